@@ -13,6 +13,7 @@ from typing import Any, NamedTuple, get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+import tickloom
 from tickloom.catalog import named_queries
 from tickloom.learning.anomalies import detect_anomalies
 from tickloom.learning.confirmation import train_confirmation_model
@@ -93,7 +94,11 @@ JOBS = {
     "minute-totals": _stream(start_minute_totals, ticks="tick_messages"),
     "move-alerts": _stream(start_move_alerts, ticks="tick_messages"),
     "extract-all": _batch(
-        extract_sources, lists="btc_list_responses", responses="btc_tx_responses", pages="eth_pages", frames="feed_frames"
+        extract_sources,
+        lists="btc_list_responses",
+        responses="btc_tx_responses",
+        pages="eth_pages",
+        frames="feed_frames",
     ),
     "extract-bitcoin": _batch(bitcoin.extract_transactions, lists="btc_list_responses", responses="btc_tx_responses"),
     "validate-lists": _batch(bitcoin.extract_summaries, lists="btc_list_responses"),
@@ -151,12 +156,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, besides ``list``, ``query`` and ``show``."""
-    parser = argparse.ArgumentParser(prog="tickloom", description="Spark jobs for crypto prices and chain transactions.")
+    parser = argparse.ArgumentParser(prog="tickloom", description=tickloom.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add_command(name: str, summary: str, description: str | None = None) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description or summary)
-        command.add_argument("--save", metavar="FOLDER", help="write the resulting rows to a new folder, not the screen")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder, not the screen")
         return command
 
     commands.add_parser("list", help="List the named queries.")
@@ -170,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
         hints = get_type_hints(job.run)
         for parameter in inspect.signature(job.run).parameters.values():
             if source := job.inputs.get(parameter.name):
-                command.add_argument(_flag(parameter.name), metavar="PATH", help=f"in place of the table {source.table}")
+                command.add_argument(_flag(parameter.name), metavar="PATH", help=f"in place of {source.table}")
             else:
                 command.add_argument(_flag(parameter.name), **_option(hints[parameter.name], parameter.default))
     return parser
@@ -193,7 +198,8 @@ def _option(hint: Any, default: Any) -> dict[str, Any]:
         hint = get_args(hint)[0]
     if hint is bool:
         return {"action": "store_true"}
-    presence = {"required": True} if default is inspect.Parameter.empty else {"default": default, "help": f"[{default}]"}
+    is_required = default is inspect.Parameter.empty
+    presence = {"required": True} if is_required else {"default": default, "help": f"[{default}]"}
     if get_origin(hint) is Sequence:
         return {"type": get_args(hint)[0], "nargs": "+", **presence}
     return {"type": _instant if hint is datetime else hint, **presence}

@@ -41,9 +41,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS
 
 
-def lookback_bounds(
-    ts: Column | str, lookback_s: Column | int = DAY, tolerance_s: Column | int = HOUR
-) -> Column:
+def lookback_bounds(ts: Column | str, lookback_s: Column | int = DAY, tolerance_s: Column | int = HOUR) -> Column:
     """The range ``struct(lo, hi)`` in which the price of ``lookback_s`` ago is looked for.
 
     It starts that long before the whole second of ``ts`` and includes both of its ends.

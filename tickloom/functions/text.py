@@ -24,12 +24,9 @@ def strip(text: Column) -> Column:
 
 def lower_ascii(text: Column | str) -> Column:
     """Put the letters A to Z in lower case and leave every other character alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
-def has_token(tokens: Column, token: str) -> Column:
-    """Whether a list separated by white space, such as an HTML class, holds ``token``."""
-    return F.array_contains(F.split(tokens, r"\s+"), token)
+    is_ascii = F.octet_length(text) == F.length(text)
+    # Translating is far slower than `lower`, so it is kept for the rare text that needs it.
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def recipient_name(text: Column) -> Column:

@@ -7,10 +7,15 @@ give a value only if it has the wanted JSON type. An absent member is SQL null,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ANY_OBJECT = "map<string,variant>"
+ANY_ARRAY = "array<variant>"
+
 # Field metadata for a member that may be left out but, if present, must not be null.
 MAY_BE_ABSENT = {"may_be_absent": True}
 
@@ -19,6 +24,8 @@ _SCALARS = {
     T.StringType(): ("STRING", "a string"),
     T.BooleanType(): ("BOOLEAN", "a boolean"),
 }
+# The JSON type of a value by the first character of its text. Any other character begins a number.
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def member(value: Column, *keys: str) -> Column:
@@ -30,17 +37,20 @@ def member(value: Column, *keys: str) -> Column:
 
 def as_object(value: Column) -> Column:
     """The members of an object as a map, or null."""
-    return value.try_cast("map<string,variant>")
+    return value.try_cast(ANY_OBJECT)
 
 
 def as_array(value: Column) -> Column:
     """The elements of an array, or null."""
-    return value.try_cast("array<variant>")
+    return value.try_cast(ANY_ARRAY)
 
 
-def as_number(value: Column) -> Column:
-    """A JSON number as a double, or null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+def as_number(value: Column, spelled: Sequence[str] = ()) -> Column:
+    """A JSON number as a double, or null. The strings in ``spelled``, such as ``"NaN"``, count as numbers."""
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    if spelled:
+        is_number |= value.try_cast("string").isin(*spelled)
+    return F.when(is_number, value.try_cast("double"))
 
 
 def as_integer(value: Column) -> Column:
@@ -48,53 +58,44 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string, or null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def is_object(value: Column) -> Column:
-    """Whether the value is a JSON object; never null. No member is copied to find out."""
-    return value.try_cast("struct<_:boolean>").isNotNull()
-
+def json_kind(value: Column) -> Column:
+    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null for an absent value."""
+    kinds = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
+    return F.when(value.isNotNull(), F.coalesce(kinds[F.to_json(value).substr(1, 1)], F.lit("number")))
 
-def is_array(value: Column) -> Column:
-    """Whether the value is a JSON array; never null."""
-    return as_array(value).isNotNull()
 
+def skeleton(schema: T.DataType) -> T.DataType:
+    """The objects and arrays that ``schema`` requires, with a variant in every other place.
 
-def json_kind(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    scalar = F.schema_of_variant(value)
-    return (
-        F.when(is_object(value), "object")
-        .when(is_array(value), "array")
-        .when(F.is_variant_null(value), "null")
-        .when(~scalar.isin("STRING", "BOOLEAN"), "number")
-        .otherwise(F.lower(scalar))
-    )
+    One cast to it takes a whole document apart, and leaves null where a container is of the wrong kind.
+    """
+    if isinstance(schema, T.ArrayType):
+        return T.ArrayType(skeleton(schema.elementType))
+    if isinstance(schema, T.StructType):
+        kinds = (T.VariantType() if field.nullable else skeleton(field.dataType) for field in schema)
+        return T.StructType([T.StructField(name, kind) for name, kind in zip(schema.names, kinds)])
+    return T.VariantType()
 
 
 def schema_error(value: Column, schema: T.DataType, path: str = "$") -> Column:
-    """Describe the first place at which ``value`` breaks ``schema``; null if it fits.
+    """Describe the first place at which ``value``, cast to its :func:`skeleton`, breaks ``schema``.
 
-    Nullable fields may be absent or null, fields marked :data:`MAY_BE_ABSENT` only absent, and
-    array elements neither. Members that the schema does not name are ignored.
+    The result is null if it fits. Nullable fields may be absent or null, fields marked
+    :data:`MAY_BE_ABSENT` only absent, and array elements neither.
     """
     if isinstance(schema, T.StructType):
-        errors = [_field_error(member(value, field.name), field, path) for field in schema]
-        return F.when(is_object(value), F.coalesce(*errors)).otherwise(f"{path} must be an object")
+        errors = [_field_error(value[field.name], field, path) for field in schema]
+        return F.when(value.isNull(), f"{path} must be an object").otherwise(F.coalesce(*errors))
     if isinstance(schema, T.ArrayType):
-        errors = F.transform(as_array(value), lambda item: schema_error(item, schema.elementType, f"{path}[*]"))
-        return F.get(F.coalesce(F.array_compact(errors), F.lit([f"{path} must be an array"])), 0)
+        errors = F.transform(value, lambda item: schema_error(item, schema.elementType, f"{path}[*]"))
+        return F.when(value.isNull(), f"{path} must be an array").otherwise(F.get(F.array_compact(errors), 0))
     variant_type, description = _SCALARS[schema]
     return F.when(~F.schema_of_variant(value).eqNullSafe(variant_type), f"{path} must be {description}")
 
 
 def _field_error(value: Column, field: T.StructField, parent: str) -> Column:
-    error = schema_error(value, field.dataType, f"{parent}.{field.name}")
-    if field.metadata == MAY_BE_ABSENT:
-        return F.when(value.isNotNull(), error)
-    if field.nullable:
-        return F.when(value.isNotNull() & ~F.is_variant_null(value), error)
-    return error
+    path = f"{parent}.{field.name}"
+    if not field.nullable:
+        return schema_error(value, field.dataType, path)
+    is_given = value.isNotNull() if field.metadata == MAY_BE_ABSENT else value.isNotNull() & ~F.is_variant_null(value)
+    return F.when(is_given, schema_error(value.try_cast(skeleton(field.dataType)), field.dataType, path))

@@ -22,36 +22,32 @@ from tickloom.sources.tables import read_table
 
 _COUNTER_NAME = r"_(total|count|sum|offset)\z"
 _HEALTH_METRICS = ("up", "scrape_duration_seconds", "kafka_brokers")
-_BAND = (0.05, 0.5, 0.95)
+_BAND = {"low": 0.05, "expected": 0.5, "high": 0.95}
 _MIN_TRAINING_SAMPLES = 20
 _MIN_RELATIVE_SPREAD, _MIN_SPREAD = 0.01, 1e-9
 
 
 def signals(samples: DataFrame) -> DataFrame:
     """Each finite sample with the ``signal`` that is watched for its metric, and that signal's ``kind``."""
-    value, before, kind = F.col("sample_value"), F.col("before"), F.col("kind")
-    stepped = with_running(settled(samples).where(is_finite(value)), SERIES, ["ts"], {"before": previous(F.struct("ts", value))})
+    metric, value, before = F.col("metric"), F.col("sample_value"), F.col("before")
+    finite = settled(samples).where(is_finite(value))
+    stepped = with_running(finite, SERIES, ["ts"], {"before": previous(F.struct("ts", value))})
     step, elapsed = value - before["sample_value"], seconds_between(before["ts"], "ts")
-    metric = F.col("metric")
+    kind = F.when(metric.rlike(_COUNTER_NAME), "rate").when(metric.isin(*_HEALTH_METRICS), "level").otherwise("step")
     signal = (
         F.when(kind == "rate", F.when(step < 0, value).otherwise(step) / elapsed)
         .when(kind == "level", value)
         .otherwise(step / F.sqrt(F.greatest(elapsed / MINUTE, F.lit(1.0))))
     )
-    return (
-        stepped.withColumn("kind", F.when(metric.rlike(_COUNTER_NAME), "rate").when(metric.isin(*_HEALTH_METRICS), "level").otherwise("step"))
-        .withColumn("signal", signal)
-        .where(is_finite("signal"))
-        .drop("before")
-    )
+    return stepped.withColumns({"kind": kind, "signal": signal}).where(is_finite("signal")).drop("before")
 
 
 def learn_bands(observed: DataFrame) -> DataFrame:
     """The usual band of each series and, in rows without an ``instance``, of each metric over all targets."""
-    band = F.percentile_approx("signal", _BAND)
+    band = F.percentile_approx("signal", list(_BAND.values()))
     return (
         observed.groupingSets([SERIES, ["job", "metric"]], *SERIES)
-        .agg(F.count("*").alias("samples"), *(band[i].alias(name) for i, name in enumerate(("low", "expected", "high"))))
+        .agg(F.count("*").alias("samples"), *(band[i].alias(name) for i, name in enumerate(_BAND)))
         .where(F.col("samples") >= _MIN_TRAINING_SAMPLES)
     )
 

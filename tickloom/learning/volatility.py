@@ -29,6 +29,7 @@ def volatility_examples(quotes: DataFrame) -> DataFrame:
     last, before_last = F.lag("log_return").over(hours), F.lag("log_return", 2, 0.0).over(hours)
     size = _log_size(F.abs("log_return"))
     is_unanswered_jump = (F.abs(last) > _FEED_ERROR) & (F.abs(last + before_last) > _FEED_ERROR)
+    rebound = F.when(F.col("jumped"), _log_size(F.col("previous")) - F.col("usual_size")).otherwise(0.0)
     return (
         hourly_returns(in_dollars(quotes))
         .withColumns(
@@ -41,7 +42,7 @@ def volatility_examples(quotes: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("previous").isNotNull())
-        .withColumn("rebound", F.when(F.col("jumped"), _log_size(F.col("previous")) - F.col("usual_size")).otherwise(0.0))
+        .withColumn("rebound", rebound)
         .select("asset", "hour_start", "actual", "previous", *_FEATURES)
     )
 
@@ -66,12 +67,16 @@ def train_volatility_model(quotes: DataFrame, output: str) -> DataFrame:
     else:
         model = training.rule_of_thumb("usual_size + rebound", "prediction")
     forecasts = forecast_moves(training.save_and_reload(spark, model, output), test)
-    guesses = {"error": F.col("forecast"), "error_of_previous": F.col("previous"), "error_of_zero": F.lit(0.0)}
-    errors = (F.nvl(F.avg(F.abs(guess - F.col("actual"))), F.lit(math.nan)).alias(name) for name, guess in guesses.items())
-    append_report(spark, f"{output}/reports", forecasts.agg(F.count("*").alias("test_examples"), *errors).first().asDict())
+    append_report(spark, f"{output}/reports", _quality(forecasts))
     return forecasts
 
 
+def _quality(forecasts: DataFrame) -> dict[str, float]:
+    guesses = {"error": F.col("forecast"), "error_of_previous": F.col("previous"), "error_of_zero": F.lit(0.0)}
+    errors = (F.avg(F.abs(guess - F.col("actual"))).alias(name) for name, guess in guesses.items())
+    return forecasts.agg(F.count("*").alias("test_examples"), *errors).fillna(math.nan, list(guesses)).first().asDict()
+
+
 def _log_size(move: Column) -> Column:
     return F.log(move + _SMALLEST_MOVE)
 

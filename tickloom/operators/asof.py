@@ -18,24 +18,17 @@ def asof_join(
 ) -> DataFrame:
     """Add ``match``: the earliest or latest point of the row's key with a ``ts`` from ``lo`` to ``hi``.
 
-    ``points`` has at most one row per key and ``ts``. Rows and points are laid on one time line and
-    each row picks up the nearest point, so the work is a sort and never a comparison of all pairs.
+    ``points`` has no nulls and at most one row per key and ``ts``. Rows and points are laid on one time
+    line and each row picks up the nearest point, so the work is a sort and never a comparison of all pairs.
     """
-    probes = rows.withColumns({"_at": lo if take_earliest else hi, "_tie": F.lit(0)})
-    # A point at the very instant of a probe must come before it in the direction of the sweep.
-    marks = points.select(
-        *keys,
-        F.col("ts").alias("_at"),
-        F.lit(1 if take_earliest else -1).alias("_tie"),
-        F.struct(*(name for name in points.columns if name not in keys)).alias("match"),
-    )
-    nearest = Running(last_present, F.col("match"), backward=take_earliest)
-    line = probes.unionByName(marks, allowMissingColumns=True)
-    return (
-        with_running(line, keys, ["_at", "_tie"], {"match": nearest})
-        .where(F.col("_tie") == 0)
-        .select(*rows.columns, F.when(F.col("match.ts").between(lo, hi), F.col("match")).alias("match"))
-    )
+    carried = {name: f"_point_{name}" for name in points.columns if name not in keys}
+    probes = rows.withColumns({"_at": lo if take_earliest else hi, "_is_probe": F.lit(True)})
+    marks = points.withColumn("_at", F.col("ts")).withColumnsRenamed(carried)
+    nearest = {name: Running(last_present, F.col(name), backward=take_earliest) for name in carried.values()}
+    swept = with_running(probes.unionByName(marks, allowMissingColumns=True), keys, ["_at"], nearest)
+    match = F.struct(*(F.col(column).alias(name) for name, column in carried.items()))
+    in_range = F.col(carried["ts"]).between(lo, hi)
+    return swept.where("_is_probe").select(*rows.columns, F.when(in_range, match).alias("match"))
 
 
 def lookback_price(
@@ -49,7 +42,7 @@ def lookback_price(
     """
     priced = history.where(F.col("price").isNotNull())
     by_second = priced.select(*PAIR, *QUOTE_ORDER, "price", F.unix_seconds("ts").alias("second"))
-    points = earliest(by_second, [*PAIR, "second"], QUOTE_ORDER).drop("second")
+    points = earliest(by_second, ["second", *PAIR], QUOTE_ORDER).drop("second")
     bounds = lookback_bounds("ts", lookback_s, tolerance_s)
     matched = asof_join(quotes, points, PAIR, bounds["lo"], bounds["hi"], take_earliest=True)
     found = [F.col("match")[name].alias(f"ref_{name}") for name in ("seq", "ts", "price")]

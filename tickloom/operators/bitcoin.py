@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.bitcoin import default_witness
-from tickloom.functions.variants import as_array
-from tickloom.operators.documents import accepted, is_http_ok, parse_responses, validate_records
+from tickloom.functions.variants import ANY_ARRAY, skeleton
+from tickloom.operators.documents import RESPONSE_ORDER, accepted, is_http_ok, parse_responses, validate_records
 from tickloom.operators.picking import latest
-from tickloom.operators.polls import RESPONSE_ORDER
 from tickloom.sources.quarantine import rejects
 from tickloom.sources.schemas import BTC_SUMMARY, BTC_TRANSACTION
 
@@ -19,18 +18,17 @@ def check_lists(responses: DataFrame) -> DataFrame:
 
     A bad row has an ``error``, the offending JSON as ``content``, and null in all of the entry's fields.
     """
-    elements = parse_responses(responses, "array").select(
+    elements = parse_responses(responses, ANY_ARRAY).select(
         "response_id",
         "fetched_at",
         "error",
         F.when(F.col("error").isNotNull(), F.col("body")).alias("body"),
-        F.posexplode_outer(as_array(F.col("doc"))).alias("pos", "element"),
-    )
-    entries = elements.where(F.col("pos").isNotNull() | F.col("error").isNotNull()).withColumnRenamed("element", "doc")
-    content = F.when(F.col("error").isNotNull(), F.coalesce(F.to_json("doc"), "body"))
-    return validate_records(entries, BTC_SUMMARY).select(
-        "response_id", "pos", "fetched_at", "record.*", "error", content.alias("content")
+        F.posexplode_outer("doc").alias("pos", "element"),
     )
+    entries = elements.where(F.col("pos").isNotNull() | F.col("error").isNotNull())
+    checked = validate_records(entries.withColumn("doc", F.col("element").try_cast(skeleton(BTC_SUMMARY))), BTC_SUMMARY)
+    content = F.when(F.col("error").isNotNull(), F.coalesce(F.to_json("element"), "body"))
+    return checked.select("response_id", "pos", "fetched_at", "record.*", "error", content.alias("content"))
 
 
 def summaries(responses: DataFrame) -> DataFrame:
@@ -52,7 +50,8 @@ def check_details(responses: DataFrame) -> DataFrame:
         .otherwise("valid")
     )
     content = F.when(F.col("error").isNotNull(), F.col("body"))
-    return validate_records(parse_responses(responses), BTC_TRANSACTION).select(
+    parsed = parse_responses(responses, skeleton(BTC_TRANSACTION).simpleString())
+    return validate_records(parsed, BTC_TRANSACTION).select(
         *responses.drop("body").columns, "record", verdict.alias("verdict"), "error", content.alias("content")
     )
 
@@ -60,9 +59,10 @@ def check_details(responses: DataFrame) -> DataFrame:
 def accepted_details(checked: DataFrame) -> DataFrame:
     """The valid responses as nested rows. ``txid`` is the id asked for and ``stated_txid`` the body's."""
     fields = [f"record.{name}" for name in BTC_TRANSACTION.names if name not in ("txid", "status")]
+    stated_txid = F.col("record.txid").alias("stated_txid")
     return (
         accepted(checked)
-        .select("txid", "response_id", "fetched_at", F.col("record.txid").alias("stated_txid"), *fields, "record.status.*")
+        .select("txid", "response_id", "fetched_at", stated_txid, *fields, "record.status.*")
         .withColumn("vin", default_witness(F.col("vin")))
     )
 
@@ -112,7 +112,9 @@ def spent_outputs() -> Column:
     return F.transform(
         "vin",
         lambda spend: F.struct(
-            spend["txid"].alias("spent_txid"), spend["vout"].alias("spent_idx"), spend["is_coinbase"].alias("is_coinbase")
+            spend["txid"].alias("spent_txid"),
+            spend["vout"].alias("spent_idx"),
+            spend["is_coinbase"].alias("is_coinbase"),
         ),
     ).alias("spends")
 

@@ -22,15 +22,16 @@ def as_candles(quotes: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def merge_candles(candles: DataFrame, *period: Column | str) -> DataFrame:
+def merge_candles(candles: DataFrame, period: Column | str) -> DataFrame:
     """One candle per pair and ``period``, from candles of distinct quotes."""
-    return candles.groupBy(*PAIR, *period).agg(
+    merged = candles.groupBy(period, *PAIR).agg(
         F.min("open").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max("close").alias("close"),
         F.sum("quotes").alias("quotes"),
     )
+    return merged.select(*candles.columns)
 
 
 def finish_candles(candles: DataFrame) -> DataFrame:

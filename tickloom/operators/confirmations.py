@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.bitcoin import fee_rate
-from tickloom.operators.polls import RESPONSE_ORDER
+from tickloom.operators.documents import RESPONSE_ORDER
 
 
 def as_progress(details: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.variants import is_array, is_object, schema_error
+from tickloom.functions.variants import ANY_OBJECT, schema_error
 
 HTTP_OK = 200
 
-_SHAPES = {"object": is_object, "array": is_array}
+# Of several attempts at the same call, the last in this order counts.
+RESPONSE_ORDER = ["fetched_at", "response_id"]
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -23,8 +24,11 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
-def parse_documents(rows: DataFrame, column: str, shape: str = "object") -> DataFrame:
-    """Add the variant ``doc`` if the whole of ``column`` is one UTF-8 JSON ``shape``, else an ``error``.
+def parse_documents(rows: DataFrame, column: str, shape: str = ANY_OBJECT) -> DataFrame:
+    """Add ``doc`` if the whole of ``column`` is one UTF-8 JSON object or array, else an ``error``.
+
+    ``shape`` is the type of ``doc``: structs, maps and arrays around variants. A part of the document
+    that does not have its shape becomes null and spoils nothing beside it.
 
     Spark's parsers stop after the first value and would accept ``{} junk``. The text is therefore
     parsed inside an array, followed by its own hash, which comes out second only if nothing else did.
@@ -32,11 +36,11 @@ def parse_documents(rows: DataFrame, column: str, shape: str = "object") -> Data
     text = F.col(column).cast("string")
     seal = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    parts = rows.withColumn("_parts", F.try_parse_json(wrapped).try_cast("array<variant>"))
-    first, second = F.get("_parts", 0), F.get("_parts", 1)
-    doc = F.when((second.try_cast("long") == seal) & _SHAPES[shape](first), first)
-    error = F.when(F.col(column).isNull(), f"no {column}").when(F.isnull("doc"), f"not a complete JSON {shape}")
-    return compute_once(parts, doc=doc).drop("_parts").withColumn("error", error)
+    parsed = rows.withColumn("_parts", F.try_parse_json(wrapped))
+    doc = F.when(F.try_variant_get("_parts", "$[1]", "long") == seal, F.try_variant_get("_parts", "$[0]", shape))
+    kind = "array" if shape.startswith("array") else "object"
+    error = F.when(F.isnull(column), f"no {column}").when(F.isnull("doc"), f"not a complete JSON {kind}")
+    return compute_once(parsed, doc=doc).select(*rows.columns, "doc", error.alias("error"))
 
 
 def is_http_ok() -> Column:
@@ -44,21 +48,27 @@ def is_http_ok() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 
-def parse_responses(responses: DataFrame, shape: str = "object") -> DataFrame:
+def parse_responses(responses: DataFrame, shape: str = ANY_OBJECT) -> DataFrame:
     """:func:`parse_documents` for the ``body`` of HTTP responses; a failed call has no ``doc``."""
+    is_ok = is_http_ok()
     failure = F.coalesce(F.concat(F.lit("HTTP status "), F.col("http_status").cast("string")), F.lit("no response"))
     return parse_documents(responses, "body", shape).withColumns(
-        {"doc": F.when(is_http_ok(), F.col("doc")), "error": F.when(is_http_ok(), F.col("error")).otherwise(failure)}
+        {"doc": F.when(is_ok, F.col("doc")), "error": F.when(is_ok, F.col("error")).otherwise(failure)}
     )
 
 
 def validate_records(documents: DataFrame, schema: StructType) -> DataFrame:
-    """Turn each ``doc`` into a typed ``record``, or say in ``error`` where it breaks ``schema``."""
+    """Turn each ``doc``, given in the skeleton of ``schema``, into a typed ``record``.
+
+    Where it breaks the schema, ``error`` says how and all fields of the record are null. Only the
+    fields that a query goes on to use are converted.
+    """
     checked = compute_once(documents, error=F.coalesce("error", schema_error(F.col("doc"), schema)))
-    record = F.when(F.col("error").isNull(), F.col("doc").try_cast(schema.simpleString()))
-    return compute_once(checked, record=record)
+    doc, is_valid = F.col("doc"), F.isnull("error")
+    fields = (F.when(is_valid, doc[f.name].try_cast(f.dataType.simpleString())).alias(f.name) for f in schema)
+    return checked.withColumn("record", F.struct(*fields))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows without an ``error``."""
-    return checked.where(F.col("error").isNull()).drop("error")
+    return checked.where(F.isnull("error")).drop("error")

@@ -2,86 +2,48 @@
 
 from __future__ import annotations
 
-from enum import IntEnum
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import text
 from tickloom.operators.documents import accepted, compute_once
-from tickloom.operators.markup import matching, scan_table_rows
+from tickloom.operators.markup import Piece, Selector, table_rows
 from tickloom.operators.picking import latest
 from tickloom.sources.quarantine import rejects
 
-
-class Cell(IntEnum):
-    """The layout of the explorer's table: the position of each cell that is read."""
-
-    HASH = 1
-    METHOD = 2
-    BLOCK = 3
-    AGE = 4
-    SENDER = 7
-    RECIPIENT = 9
-    AMOUNTS = 10
-    FEE = 11
-
-
-# How the page marks the anchor with the hash, and the anchors and attribute with a full address.
-HASH_CLASS = "myFnExpandBox_searchVal"
-ADDRESS_TITLE = "Copy Address"
-ADDRESS_ATTRIBUTE = "data-clipboard-text"
-
-ROW_WIDTH = max(Cell) + 1
-FIELDS = "txid method blockno amount value_usd fee age from_id from_name to_id to_name".split()
+# The layout of the explorer's table: the cell, and the element in it, that shows each field.
+LAYOUT = {
+    "txid": Piece(1, Selector("a", "class", "myFnExpandBox_searchVal")),
+    "method": Piece(2),
+    "blockno": Piece(3),
+    "age": Piece(4),
+    "from_id": Piece(7, Selector("a", "title", "Copy Address"), attribute="data-clipboard-text"),
+    "from_name": Piece(7, Selector("a")),
+    "to_id": Piece(9, Selector("a", "title", "Copy Address"), attribute="data-clipboard-text"),
+    "to_name": Piece(9, Selector("a")),
+    "amount": Piece(10, Selector("span")),
+    "value_usd": Piece(10, Selector("span"), nth=1),
+    "fee": Piece(11),
+}
+ROW_WIDTH = max(piece.cell for piece in LAYOUT.values()) + 1
+
+FIELDS = ["txid", "method", "blockno", "amount", "value_usd", "fee", "age", "from_id", "from_name", "to_id", "to_name"]
 SIGHTING_ORDER = ["fetched_at", "page_id", "pos"]
 
-_OPTIONAL_FIELDS = ("from_name", "to_name")
+_REQUIRED_FIELDS = [name for name in FIELDS if name not in ("from_name", "to_name")]
 
 
-def scan_pages(pages: DataFrame) -> DataFrame:
-    """Each page, whatever its status, with the table ``rows`` that it holds."""
-    snapshots = pages.select("page_id", "fetched_at", "html")
-    return scan_table_rows(snapshots, [cell.value for cell in Cell])
+def drop_header_row(rows: DataFrame) -> DataFrame:
+    """Leave out the first ``tr`` of each page, whatever it holds and whichever table it is in."""
+    return rows.where(~F.col("pos").eqNullSafe(0))
 
 
-def drop_header_row(scanned: DataFrame) -> DataFrame:
-    """One row per ``tr`` but the first of its page, whatever that holds and whichever table it is in.
+def displayed_fields(pages: DataFrame) -> DataFrame:
+    """Each data row's ``width`` and its fields as the page shows them, null where a piece is missing.
 
     A page without any ``tr``, such as a blocked fetch, leaves one row that has no ``pos``.
     """
-    rows = scanned.select("page_id", "fetched_at", F.posexplode_outer("rows").alias("pos", "row"))
-    return rows.where(~F.col("pos").eqNullSafe(0))
-
-
-def displayed_fields(pages: DataFrame) -> DataFrame:
-    """Each data row's ``width`` and its fields as the page shows them, null where a piece is missing."""
-
-    def cell(position: Cell) -> Column:
-        return F.col("row.cells")[position.value]
-
-    def first_anchor(position: Cell, attribute: str | None = None, value: str | None = None) -> Column:
-        return F.get(matching(cell(position)["anchors"], attribute, value), 0)
-
-    def address(position: Cell) -> Column:
-        return first_anchor(position, "title", ADDRESS_TITLE)["attrs"][ADDRESS_ATTRIBUTE]
-
-    shown = compute_once(
-        drop_header_row(scan_pages(pages)),
-        width=F.col("row.width"),
-        txid=first_anchor(Cell.HASH, "class", HASH_CLASS)["text"],
-        method=cell(Cell.METHOD)["text"],
-        blockno=cell(Cell.BLOCK)["text"],
-        amount=F.get(cell(Cell.AMOUNTS)["spans"], 0),
-        value_usd=F.get(cell(Cell.AMOUNTS)["spans"], 1),
-        fee=cell(Cell.FEE)["text"],
-        age=cell(Cell.AGE)["text"],
-        from_id=address(Cell.SENDER),
-        from_name=first_anchor(Cell.SENDER)["text"],
-        to_id=address(Cell.RECIPIENT),
-        to_name=first_anchor(Cell.RECIPIENT)["text"],
-    )
-    return shown.drop("row")
+    return drop_header_row(table_rows(pages.select("page_id", "fetched_at", "html"), LAYOUT))
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
@@ -92,16 +54,21 @@ def check_pages(pages: DataFrame) -> DataFrame:
         amount=text.parse_amount(F.col("amount")),
         value_usd=text.parse_money(F.col("value_usd")),
         fee=text.parse_number(F.col("fee")),
-        from_name=text.sender_name(F.col("from_name"), F.col("from_id")),
-        to_name=text.recipient_name(F.col("to_name")),
     )
     error = F.coalesce(
         F.when(F.isnull("pos"), "the page has no table rows"),
         F.when(F.col("width") < ROW_WIDTH, f"fewer than {ROW_WIDTH} cells"),
-        *(F.when(F.isnull(name), f"{name} is missing or unreadable") for name in FIELDS if name not in _OPTIONAL_FIELDS),
+        *(F.when(F.isnull(name), f"{name} is missing or unreadable") for name in _REQUIRED_FIELDS),
+    )
+    checked = typed.withColumns(
+        {
+            "from_name": text.sender_name(F.col("from_name"), F.col("from_id")),
+            "to_name": text.recipient_name(F.col("to_name")),
+            "error": error,
+            "content": F.when(error.isNotNull(), F.to_json("shown")),
+        }
     )
-    content = F.when(error.isNotNull(), F.to_json("shown"))
-    return typed.select("page_id", "pos", *FIELDS, "fetched_at", "width", error.alias("error"), content.alias("content"))
+    return checked.select("page_id", "pos", *FIELDS, "fetched_at", "width", "error", "content")
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
@@ -122,7 +89,7 @@ def sightings(pages: DataFrame) -> DataFrame:
 def as_transactions(seen: DataFrame) -> DataFrame:
     """Sightings in the form of the transaction table, with hashes and addresses in lower case."""
     return seen.withColumns({name: text.lower_ascii(name) for name in ("txid", "from_id", "to_id")}).select(
-        *(name for name in FIELDS if name not in ("age", *_OPTIONAL_FIELDS)),
+        *(name for name in _REQUIRED_FIELDS if name != "age"),
         F.col("fetched_at").alias("first_seen"),
         F.col("fetched_at").alias("last_seen"),
         "page_id",

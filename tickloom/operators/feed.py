@@ -19,7 +19,7 @@ _NODES = "array<struct<path:string,value:variant>>"
 
 
 def check_frames(frames: DataFrame) -> DataFrame:
-    """Each frame with its parsed ``doc``, or an ``error`` if it is no JSON object."""
+    """Each frame with its members as the map ``doc``, or an ``error`` if it is no JSON object."""
     return parse_documents(frames, "payload")
 
 
@@ -30,7 +30,7 @@ def rejected_frames(checked: DataFrame) -> DataFrame:
 
 def sections(checked: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:
     """One row per top-level member of each readable frame; only the ``wanted`` ones, if given."""
-    members = accepted(checked).select("*", F.explode(as_object(F.col("doc"))).alias("section", "value"))
+    members = accepted(checked).select("*", F.explode("doc").alias("section", "value"))
     if wanted is not None:
         members = members.where(F.col("section").isin(*wanted))
     value = F.col("value")
@@ -45,10 +45,10 @@ def sections(checked: DataFrame, wanted: Sequence[str] | None = None) -> DataFra
     )
 
 
-def nested_values(rows: DataFrame, column: str) -> DataFrame:
+def nested_values(rows: DataFrame, column: str, root_path: Column | str = "") -> DataFrame:
     """Replace a variant ``column`` by one row per ``value`` in it, at any depth, with its ``path``.
 
-    The value itself has the empty path. Each step of the fold opens one more level, and a document
+    The value itself has ``root_path``. Each step of the fold opens one more level, and a document
     has no more levels than opening brackets.
     """
 
@@ -57,12 +57,19 @@ def nested_values(rows: DataFrame, column: str) -> DataFrame:
         opened = F.struct(F.concat(walk["done"], walk["level"]).alias("done"), deeper.alias("level"))
         return F.when(F.size(walk["level"]) > 0, opened).otherwise(walk)
 
-    root = F.array(F.struct(F.lit(""), F.col(column))).cast(_NODES)
+    root = F.array(F.struct(F.lit(root_path), F.col(column))).cast(_NODES)
     steps = F.sequence(F.lit(0), F.regexp_count(F.to_json(column), F.lit(r"[\[{]")))
     start = F.struct(F.array().cast(_NODES).alias("done"), root.alias("level"))
     return rows.select("*", F.inline(F.aggregate(steps, start, descend)["done"])).drop(column)
 
 
+def key_path(key: Column) -> Column:
+    """The step of a path that leads to the member ``key``."""
+    for character, escape in KEY_ESCAPES:
+        key = F.replace(key, F.lit(character), F.lit(escape))
+    return F.concat(F.lit("/"), key)
+
+
 def path_keys(path: str) -> list[str]:
     """The keys along a path that passes through no array."""
     keys = path.split("/")[1:]
@@ -73,14 +80,8 @@ def path_keys(path: str) -> list[str]:
 
 def _children(node: Column) -> Column:
     def child(step: Column, value: Column) -> Column:
-        return F.struct(F.concat(node["path"], F.lit("/"), step).alias("path"), value.alias("value"))
+        return F.struct(F.concat(node["path"], step).alias("path"), value.alias("value"))
 
-    members = F.transform(F.map_entries(as_object(node["value"])), lambda m: child(_escape(m["key"]), m["value"]))
-    elements = F.transform(as_array(node["value"]), lambda element: child(F.lit(ANY_ELEMENT), element))
+    members = F.transform(F.map_entries(as_object(node["value"])), lambda m: child(key_path(m["key"]), m["value"]))
+    elements = F.transform(as_array(node["value"]), lambda element: child(F.lit(f"/{ANY_ELEMENT}"), element))
     return F.coalesce(members, elements, F.array().cast(_NODES))
-
-
-def _escape(key: Column) -> Column:
-    for character, escape in KEY_ESCAPES:
-        key = F.replace(key, F.lit(character), F.lit(escape))
-    return key

@@ -124,7 +124,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         scores = start = state.rows.withColumn("score", score / sums["total"])
         floor = start.withColumns({"before": score, "score": F.lit(base)})
         for _ in range(_RANK_STEPS_PER_WRITE):
-            inflow = links.join(scores, "node").select(F.col("dst").alias("node"), (score * F.col("share")).alias("score"))
+            inflow = links.join(scores, "node").select("dst", score * F.col("share")).toDF("node", "score")
             scores = (
                 floor.unionByName(inflow, allowMissingColumns=True)
                 .groupBy("node")

@@ -1,7 +1,7 @@
 """Find elements in stored HTML, however broken it is.
 
 Spark's XML functions need well-formed input, so matching tags up is the one step done in Python, a
-page at a time inside each task. What the elements mean is left to column expressions.
+page at a time inside each task. It hands back plain text; what that means is left to column expressions.
 
 An end tag closes the nearest open element of its name and everything opened inside it. A start tag
 closes nothing, stray end tags are ignored, and what is still open ends with the page. Comments,
@@ -13,17 +13,17 @@ from __future__ import annotations
 import re
 import sys
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator
-from html import unescape
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from html import entities, unescape
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
-
-from tickloom.functions.text import has_token
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,108 +40,145 @@ _TAG = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(#?\w+[;=]?)", re.ASCII)
 
-_ELEMENT = "struct<text:string,attrs:map<string,string>>"
 _PAGES_PER_CHUNK = 64
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class _Page:
-    """The elements of some tags in one page, each as ``[start, end, attribute text]`` by start tag."""
+class Selector(NamedTuple):
+    """Elements of ``tag`` whose ``attribute`` is ``value`` or, for ``class``, has it as a token.
 
-    def __init__(self, html: str, tags: Collection[str]) -> None:
-        parts = _TAG.split(html)
-        stride = _TAG.groups + 1
-        self._texts = [unescape(text) if "&" in text else text for text in parts[::stride]]
-        self.elements: dict[str, list[list]] = {tag: [] for tag in tags}
-        open_names, open_elements = [""], [None]
-        for at, (name, attributes, closer) in enumerate(zip(parts[2::stride], parts[3::stride], parts[4::stride]), 1):
-            if not closer:
-                continue
-            name = name.lower()
-            if name[0] != "/":
-                is_empty = closer == "/>" or name in _VOID_TAGS
-                element = None
-                if name in self.elements:
-                    element = [at, at if is_empty else len(self._texts), attributes]
-                    self.elements[name].append(element)
-                if not is_empty:
-                    open_names.append(name)
-                    open_elements.append(element)
-            elif (name := name[1:]) == open_names[-1] or name in open_names:
-                while True:
-                    if element := open_elements.pop():
-                        element[1] = at
-                    if open_names.pop() == name:
-                        break
+    Without a value, every element of the tag matches.
+    """
 
-    def inside(self, parent: list, tag: str) -> list[list]:
-        elements = self.elements[tag]
-        return elements[bisect_left(elements, [parent[0] + 1]) : bisect_left(elements, [parent[1]])]
+    tag: str
+    attribute: str | None = None
+    value: str | None = None
 
-    def text(self, element: list) -> str:
-        return "".join(self._texts[element[0] : element[1]])
 
-    def text_and_attributes(self, element: list) -> tuple[str, dict[str, str]]:
-        found = _ATTRIBUTE.findall(element[2])
-        return self.text(element), {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+class Piece(NamedTuple):
+    """Where a table row shows a value: in a ``cell``, or in the ``nth`` match of ``selector`` inside it.
+
+    The value is that element's text, or its ``attribute`` if one is named.
+    """
 
+    cell: int
+    selector: Selector | None = None
+    nth: int = 0
+    attribute: str | None = None
 
-def scan_elements(pages: DataFrame, tags: Collection[str]) -> DataFrame:
-    """Replace ``html`` by ``elements``: for each of ``tags``, the ``text`` and ``attrs`` of its elements."""
-    tags = frozenset(tag.lower() for tag in tags)
 
-    def read(html: str) -> dict:
-        page = _Page(html, tags)
-        return {tag: [page.text_and_attributes(element) for element in found] for tag, found in page.elements.items()}
+def find_elements(pages: DataFrame, searches: Mapping[str, Selector]) -> DataFrame:
+    """Replace ``html`` by one row per ``search`` and matching element, with its ``text`` and ``attrs``.
 
-    return _map_pages(pages, read, "elements", f"map<string,array<{_ELEMENT}>>")
+    Nested matches count, and ``pos`` numbers them by start tag. A page is read once for all searches.
+    """
 
+    def read(html: str) -> list[tuple]:
+        page = _Page(html, (selector.tag for selector in searches.values()))
+        return [
+            (name, pos, page.text(element), page.attributes(element))
+            for name, selector in searches.items()
+            for pos, element in enumerate(page.find(selector))
+        ]
 
-def matching(elements: Column, attribute: str | None = None, value: str | None = None) -> Column:
-    """The elements whose ``attribute`` is ``value``; for ``class``, has it as a token. No value keeps all."""
-    if not attribute or not value:
-        return elements
-    name = attribute.lower()
-    if name == "class":
-        return F.filter(elements, lambda e: (e["attrs"][name] == value) | has_token(e["attrs"][name], value))
-    return F.filter(elements, lambda e: e["attrs"][name] == value)
+    found = _map_pages(pages, read, "search string, pos int, text string, attrs map<string,string>")
+    return found.select("*", F.inline("found")).drop("found")
 
 
 def html_elements(pages: DataFrame, tag: str, attribute: str | None = None, value: str | None = None) -> DataFrame:
-    """One row per matching element of each page, nested ones included, numbered by start tag."""
-    found = matching(F.col("elements")[tag.lower()], attribute, value)
-    return (
-        scan_elements(pages.select("page_id", "html"), [tag])
-        .select("page_id", F.posexplode(found).alias("pos", "element"))
-        .select("page_id", "pos", "element.*")
-    )
+    """Find the elements of a tag in each page; unless the value is empty, only those whose attribute has it."""
+    return find_elements(pages.select("page_id", "html"), {tag: Selector(tag, attribute, value)}).drop("search")
 
 
-def scan_table_rows(pages: DataFrame, positions: Collection[int]) -> DataFrame:
-    """Replace ``html`` by ``rows``: for every ``tr``, its ``width`` and its ``cells`` at ``positions``.
+def table_rows(pages: DataFrame, pieces: Mapping[str, Piece]) -> DataFrame:
+    """Replace ``html`` by one row per ``tr``: its ``pos`` in the page, its ``width`` in cells, and its ``pieces``.
 
-    A cell has its ``text``, its ``anchors`` as elements and the texts of its ``spans``.
+    A piece that the row lacks is null. A page without any ``tr`` leaves one row that has no ``pos``.
     """
+    tags = {"tr", "td", *(piece.selector.tag for piece in pieces.values() if piece.selector)}
+
+    def read(html: str) -> list[tuple]:
+        page = _Page(html, tags)
+        rows = (page.inside(row, "td") for row in page.find(Selector("tr")))
+        return [(len(cells), *[page.show(cells, piece) for piece in pieces.values()]) for cells in rows]
+
+    found = _map_pages(pages, read, ", ".join(["width int", *(f"`{name}` string" for name in pieces)]))
+    rows = found.select("*", F.posexplode_outer("found").alias("pos", "row"))
+    return rows.select("*", "row.*").drop("found", "row")
 
-    def read(html: str) -> list:
-        page = _Page(html, ("tr", "td", "a", "span"))
 
-        def read_cell(cell: list) -> tuple:
-            anchors = [page.text_and_attributes(anchor) for anchor in page.inside(cell, "a")]
-            return page.text(cell), anchors, [page.text(span) for span in page.inside(cell, "span")]
+class _Page:
+    """The elements of some tags in one page, each as ``[start, end, attribute text]`` by start tag.
+
+    ``start`` and ``end`` index the pieces of text between the page's tags.
+    """
+
+    def __init__(self, html: str, tags: Iterable[str]) -> None:
+        parts = _TAG.split(html)
+        stride = _TAG.groups + 1
+        self._texts = [unescape(text) if "&" in text else text for text in parts[::stride]]
+        self._elements = elements = {tag.lower(): [] for tag in tags}
+        page_end, open_names, open_elements = len(self._texts), [""], [None]
+        found = zip(parts[2::stride], parts[3::stride], parts[4::stride])
+        for at, (name, attributes, closer) in enumerate(found, 1):
+            if not closer:  # a comment, or a tag that the end of the page cuts off
+                continue
+            name = name.lower()
+            if name[0] == "/":
+                name = name[1:]
+                is_open = name == open_names[-1] or name in open_names
+                while is_open:
+                    if element := open_elements.pop():
+                        element[1] = at
+                    is_open = open_names.pop() != name
+            else:
+                is_empty, element = closer == "/>" or name in _VOID_TAGS, None
+                if name in elements:
+                    element = [at, at if is_empty else page_end, attributes]
+                    elements[name].append(element)
+                if not is_empty:
+                    open_names.append(name)
+                    open_elements.append(element)
+
+    def inside(self, parent: list, tag: str) -> list[list]:
+        elements = self._elements[tag]
+        return elements[bisect_left(elements, [parent[0] + 1]) : bisect_left(elements, [parent[1]])]
+
+    def find(self, selector: Selector, parent: list | None = None) -> Iterator[list]:
+        tag, name, value = selector.tag.lower(), (selector.attribute or "").lower(), selector.value
+        for element in self.inside(parent, tag) if parent else self._elements[tag]:
+            actual = self.attributes(element).get(name, "") if name and value else value
+            if actual == value or (name == "class" and value in actual.split()):
+                yield element
+
+    def show(self, cells: list[list], piece: Piece) -> str | None:
+        element = cells[piece.cell] if piece.cell < len(cells) else None
+        if element and piece.selector:
+            element = next(islice(self.find(piece.selector, element), piece.nth, None), None)
+        return element and (self.attributes(element).get(piece.attribute) if piece.attribute else self.text(element))
+
+    def text(self, element: list) -> str:
+        return "".join(self._texts[element[0] : element[1]])
+
+    def attributes(self, element: list) -> dict[str, str]:
+        found = _ATTRIBUTE.findall(element[2])
+        return {name.lower(): _decode_attribute(double or single or bare) for name, double, single, bare in found}
 
-        rows = (page.inside(row, "td") for row in page.elements["tr"])
-        return [(len(cells), {i: read_cell(cells[i]) for i in positions if i < len(cells)}) for cells in rows]
 
-    cell = f"struct<text:string,anchors:array<{_ELEMENT}>,spans:array<string>>"
-    return _map_pages(pages, read, "rows", f"array<struct<width:int,cells:map<int,{cell}>>>")
+def _decode_attribute(value: str) -> str:
+    """Only whole entity names count here, so that the link ``?a=1&copy=2`` stays as it is."""
+    if "&" not in value:
+        return value
+    return _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" else entities.html5.get(m[1], m[0]), value)
 
 
-def _map_pages(pages: DataFrame, read: Callable[[str], object], name: str, ddl: str) -> DataFrame:
-    result = StructField(name, DataType.fromDDL(ddl))
+def _map_pages(pages: DataFrame, read: Callable[[str], list[tuple]], fields: str) -> DataFrame:
+    """Replace ``html`` by ``found``: the records that ``read`` finds in it, which have ``fields``."""
+    result = StructField("found", ArrayType(DataType.fromDDL(fields)))
     arrow_type = to_arrow_type(result.dataType)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +186,6 @@ def _map_pages(pages: DataFrame, read: Callable[[str], object], name: str, ddl:
             for offset in range(0, len(batch), _PAGES_PER_CHUNK):
                 chunk = batch.slice(offset, _PAGES_PER_CHUNK)
                 values = pa.array([read(html or "") for html in chunk["html"].to_pylist()], arrow_type)
-                yield chunk.append_column(name, values).drop_columns(["html"])
+                yield chunk.append_column("found", values).drop_columns(["html"])
 
     return pages.mapInArrow(read_batches, StructType([*pages.drop("html").schema, result]))

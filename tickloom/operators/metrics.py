@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import price_changes
-from tickloom.functions.variants import as_number, as_string, member
+from tickloom.functions.variants import as_number
 from tickloom.operators.documents import accepted, compute_once, parse_documents
 from tickloom.operators.ticks import TICK_ASSETS
 from tickloom.sources.quarantine import rejects
@@ -53,8 +53,9 @@ def metric_messages(ticks: DataFrame) -> DataFrame:
 
 def check_metrics(messages: DataFrame, names: Sequence[str] = GAUGES) -> DataFrame:
     """Each message with one column per metric, null if absent, and an ``error`` if it is unusable."""
-    members = {name: member(F.col("doc"), name) for name in names}
-    read = compute_once(parse_documents(messages, "payload"), **{n: _reading(v) for n, v in members.items()})
+    members = {name: F.col("doc")[name] for name in names}
+    parsed = parse_documents(messages, "payload", ", ".join(f"`{name}` variant" for name in names))
+    read = compute_once(parsed, **{name: as_number(value, spelled=_NON_FINITE) for name, value in members.items()})
     mistyped = [F.when(F.col(n).isNull() & value.isNotNull(), f"{n} is no number") for n, value in members.items()]
     return read.select(*MESSAGE_ID, "ts", *names, "payload", F.coalesce("error", *mistyped).alias("error"))
 
@@ -81,7 +82,3 @@ def decode_metrics(messages: DataFrame, names: Sequence[str] = GAUGES) -> DataFr
 def rejected_metrics(checked: DataFrame) -> DataFrame:
     """The unusable messages, for a quarantine."""
     return rejects(checked, "metrics", message_id(), "ts", "payload")
-
-
-def _reading(value: Column) -> Column:
-    return F.coalesce(as_number(value), F.when(as_string(value).isin(*_NON_FINITE), value.try_cast("double")))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:
     """Each key's last row in ``order``, whole, beside the ``extras`` aggregated over all its rows.
 
-    An extra that is named like a column takes that column's place.
+    An extra that is named like a column takes that column's place. Spark sorts by ``keys`` to do this,
+    which is fastest if the most varied key comes first.
     """
     return _pick(F.max_by, rows, keys, order, extras)
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.variants import as_array, as_integer, as_number, as_object, is_object, member
-from tickloom.operators.documents import accepted, compute_once, parse_responses
+from tickloom.functions.variants import as_integer, as_number, as_object
+from tickloom.operators.documents import RESPONSE_ORDER, accepted, compute_once, parse_responses
 from tickloom.operators.picking import latest
 from tickloom.operators.quotes import PAIR
 
 POLLED_PAIR = ["poll_id", *PAIR]
-RESPONSE_ORDER = ["fetched_at", "response_id"]
 
 _LAST_MILLISECOND_OF_YEAR_9999 = 253_402_300_799_999
 
@@ -22,11 +21,12 @@ def check_spot_prices(responses: DataFrame) -> DataFrame:
     An error concerns the whole response, an asset or a single price, and spoils nothing beside it.
     ``content`` is the offending JSON.
     """
-    assets = parse_responses(responses).select("*", F.explode_outer(as_object(F.col("doc"))).alias("asset", "prices"))
-    cells = assets.select("*", F.explode_outer(as_object(F.col("prices"))).alias("currency", "cell"))
+    assets = parse_responses(responses).select("*", F.explode_outer("doc").alias("asset", "prices"))
+    by_currency = as_object(F.col("prices"))
+    cells = assets.select("*", F.explode_outer(by_currency).alias("currency", "cell"))
     error = (
         F.when(F.col("asset").isNull(), F.col("error"))
-        .when(F.col("currency").isNull(), F.when(~is_object(F.col("prices")), "the asset's prices are no object"))
+        .when(F.col("currency").isNull(), F.when(by_currency.isNull(), "the asset's prices are no object"))
         .when(F.col("price").isNull(), "the price is no JSON number")
     )
     content = F.coalesce(F.to_json("cell"), F.to_json("prices"), "body")
@@ -46,14 +46,9 @@ def spot_prices(responses: DataFrame) -> DataFrame:
 
 def history_points(responses: DataFrame) -> DataFrame:
     """Every entry of a readable response's ``prices`` with its position; unreadable halves are null."""
-    entries = accepted(parse_responses(responses)).select(
-        "*", F.posexplode(as_array(member(F.col("doc"), "prices"))).alias("pos", "entry")
-    )
-    halves = compute_once(
-        entries,
-        millis=as_integer(F.try_variant_get("entry", "$[0]", "variant")),
-        price=as_number(F.try_variant_get("entry", "$[1]", "variant")),
-    )
+    readable = accepted(parse_responses(responses, "struct<prices:array<array<variant>>>"))
+    entries = readable.select("*", F.posexplode("doc.prices").alias("pos", "entry"))
+    halves = compute_once(entries, millis=as_integer(F.get("entry", 0)), price=as_number(F.get("entry", 1)))
     ts = F.when(F.col("millis").between(0, _LAST_MILLISECOND_OF_YEAR_9999), F.timestamp_millis("millis"))
     return halves.select("response_id", "pos", *PAIR, ts.alias("ts"), "price", "fetched_at")
 
@@ -63,8 +58,8 @@ def first_price(responses: DataFrame) -> DataFrame:
 
     If that entry has no price the result is null; other entries and earlier attempts don't stand in.
     """
-    ref_price = as_number(F.try_variant_get("doc", "$.prices[0][1]", "variant"))
-    readable = accepted(parse_responses(responses.where(F.col("poll_id").isNotNull())))
+    ref_price = as_number(F.try_variant_get("doc.prices", "$[0][1]", "variant"))
+    readable = accepted(parse_responses(responses.where(F.col("poll_id").isNotNull()), "struct<prices:variant>"))
     attempts = readable.select(*POLLED_PAIR, *RESPONSE_ORDER, ref_price.alias("ref_price"))
     return latest(attempts, POLLED_PAIR, RESPONSE_ORDER).drop(*RESPONSE_ORDER)
 

@@ -42,7 +42,7 @@ def hourly_closes(quotes: DataFrame) -> DataFrame:
     """The last usable price of each pair and UTC hour."""
     return (
         usable(quotes)
-        .groupBy(*PAIR, period_start("ts", HOUR).alias("hour_start"))
+        .groupBy(period_start("ts", HOUR).alias("hour_start"), *PAIR)
         .agg(F.max_by("price", F.struct(*QUOTE_ORDER)).alias("close"))
     )
 

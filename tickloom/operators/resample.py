@@ -41,7 +41,7 @@ def sample_and_hold(
     if step_s <= 0 or (max_age_s is not None and max_age_s <= 0):
         raise ValueError("step_s and max_age_s must be positive")
     time = order[0]
-    slots = latest(readings.withColumn("_first", next_grid_index(time, step_s)), [*keys, "_first"], order)
+    slots = latest(readings.withColumn("_first", next_grid_index(time, step_s)), ["_first", *keys], order)
     ends = [F.lead("_first").over(Window.partitionBy(*keys).orderBy("_first")) - 1]
     if max_age_s is not None:
         ends.append(next_grid_index(add_seconds(time, max_age_s), step_s) - 1)

@@ -82,7 +82,8 @@ def with_running(
     seeded = sliced.unionByName(_seeds(sliced, keys, order, columns), allowMissingColumns=True)
 
     def in_slice(running: Running) -> WindowSpec:
-        window = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *_directed(order, running))
+        # A sort settles most comparisons on its first column alone, so the most varied one leads.
+        window = Window.partitionBy("_slice", *keys).orderBy("_is_row", *_directed(order, running))
         return _before(window) if running.exclusive else window
 
     results = {name: running.fold(F.col(name)).over(in_slice(running)) for name, running in columns.items()}
@@ -91,19 +92,21 @@ def with_running(
 
 def _seeds(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     """One row per slice that holds the folds of all slices before it."""
+    # Without a struct in its buffer, the aggregate can hash its input instead of sorting it.
+    place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
     def summary(name: str, running: Running) -> Column:
         if running.fold is not last_present:
             return running.fold(F.col(name))
         pick = F.min_by if running.backward else F.max_by
-        return pick(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
+        return pick(name, F.when(F.col(name).isNotNull(), place))
 
     def inherited(name: str, running: Running) -> Column:
         slices = Window.partitionBy(*keys).orderBy(*_directed(["_slice"], running))
         return running.fold(F.col(name)).over(_before(slices))
 
     return (
-        sliced.groupBy(*keys, "_slice")
+        sliced.groupBy("_slice", *keys)
         .agg(*(summary(name, running).alias(name) for name, running in columns.items()))
         .withColumns({name: inherited(name, running) for name, running in columns.items()})
         .withColumn("_is_row", F.lit(False))

@@ -58,7 +58,7 @@ def with_neighbourhood(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     def neighbours(window: WindowSpec) -> Column:
         return F.collect_list(value).over(window.orderBy(*order).rowsBetween(-reach, reach))
 
-    in_slice = Window.partitionBy(*keys, "_slice")
+    in_slice = Window.partitionBy("_slice", *keys)
     rank = F.row_number().over(in_slice.orderBy(*order))
     sliced = rows.withColumn("_slice", period_index(order[0], slice_seconds(rows.sparkSession)))
     ranked = sliced.withColumn("_from_end", F.least(rank, F.count("*").over(in_slice) + 1 - rank))
@@ -81,7 +81,7 @@ def with_decaying_average(
     the slice, and only the first needs a pass along the series, over one row per slice.
     """
     time = order[0]
-    slice_key = [*keys, "_slice"]
+    slice_key = ["_slice", *keys]
 
     def log_remaining(since: Column | str, until: Column | str) -> Column:
         return seconds_between(since, until) * (-math.log(2) / half_life_s)
@@ -110,7 +110,7 @@ def with_decaying_average(
         F.zeroifnull(F.exp(gap) * before["_remains"]).alias("factor"),
         (F.zeroifnull(F.exp(gap) * before["_added"]) - F.expm1(gap) * F.col("head")[value]).alias("term"),
     )
-    starts = _solve_recurrence(steps.repartition(*keys).sortWithinPartitions(*slice_key))
+    starts = _solve_recurrence(steps.repartition(*keys).sortWithinPartitions(*keys, "_slice"))
     smoothed = F.col("_start") * F.col("_remains") + F.col("_added")
     return local.join(starts.select(*slice_key, F.col("term").alias("_start")), slice_key).select(
         *rows.columns, smoothed.alias("smoothed")

@@ -8,30 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import basket_total, price_performance
-from tickloom.functions.variants import as_number, member
+from tickloom.functions.variants import as_number
 from tickloom.operators.documents import compute_once, parse_documents
-from tickloom.operators.quotes import PAIR, USD
+from tickloom.operators.quotes import USD
 from tickloom.sources.topics import MESSAGE_ID
 
 TICK_ASSETS = ("bitcoin", "ethereum")
 YESTERDAY = "_yesterday"
+DOLLAR_PRICES = f"map<string,struct<{USD}:variant,{USD}{YESTERDAY}:variant>>"
 
 
-def poll_message(prices: Column) -> list[Column]:
-    """The columns of a poll's message, given its list of ``(asset, currency, price, ref_price)``.
+def poll_message(tick: Column) -> list[Column]:
+    """The columns of the message that carries a poll's ``tick``.
 
     The poll's id serves as the offset, which makes a message recognisable after a restart.
     """
-
-    def members(pair: Column) -> Column:
-        earlier = F.concat(pair["currency"], F.lit(YESTERDAY))
-        return F.map_entries(F.create_map(pair["currency"], pair["price"], earlier, pair["ref_price"]))
-
-    def asset_entry(asset: Column) -> Column:
-        own_pairs = F.filter(prices, lambda pair: pair["asset"] == asset)
-        return F.struct(asset, F.map_from_entries(F.flatten(F.transform(own_pairs, members))))
-
-    tick = F.map_from_entries(F.transform(F.array_distinct(prices["asset"]), asset_entry))
     return [
         F.lit(0).cast("long").alias("partition_no"),
         F.col("poll_id").alias("offset_no"),
@@ -42,8 +33,19 @@ def poll_message(prices: Column) -> list[Column]:
 
 def encode_ticks(prices: DataFrame) -> DataFrame:
     """Pack the rows of each poll into one message. A group is no larger than the response it came from."""
-    pairs = F.sort_array(F.collect_list(F.struct(*PAIR, "price", "ref_price")))
-    return prices.groupBy("poll_id", "ts").agg(pairs.alias("pairs")).select(*poll_message(F.col("pairs")))
+
+    def as_map(entries: Column) -> Column:
+        return F.map_from_entries(F.sort_array(entries))
+
+    members = F.create_map("currency", "price", F.concat("currency", F.lit(YESTERDAY)), "ref_price")
+    return (
+        prices.repartition("poll_id")
+        .groupBy("poll_id", "ts", "asset")
+        .agg(F.flatten(F.collect_list(F.map_entries(members))).alias("members"))
+        .groupBy("poll_id", "ts")
+        .agg(as_map(F.collect_list(F.struct("asset", "members"))).alias("assets"))
+        .select(*poll_message(F.transform_values("assets", lambda _, entries: as_map(entries))))
+    )
 
 
 def decode_ticks(messages: DataFrame, assets: Sequence[str] = TICK_ASSETS, price_type: str = "double") -> DataFrame:
@@ -54,13 +56,15 @@ def decode_ticks(messages: DataFrame, assets: Sequence[str] = TICK_ASSETS, price
     """
 
     def asset_prices(asset: str) -> Column:
+        quoted = F.col("doc")[asset]
         return F.struct(
             F.lit(asset).alias("asset"),
-            as_number(member(F.col("doc"), asset, USD)).cast(price_type).alias("price"),
-            as_number(member(F.col("doc"), asset, USD + YESTERDAY)).cast(price_type).alias("ref_price"),
+            as_number(quoted[USD]).cast(price_type).alias("price"),
+            as_number(quoted[USD + YESTERDAY]).cast(price_type).alias("ref_price"),
         )
 
-    ticks = compute_once(parse_documents(messages, "payload"), prices=F.array(*map(asset_prices, assets)))
+    parsed = parse_documents(messages, "payload", DOLLAR_PRICES)
+    ticks = compute_once(parsed, prices=F.array(*map(asset_prices, assets)))
     total = basket_total(*(F.col("prices")[i]["price"] for i in range(len(assets))))
     return ticks.select(*MESSAGE_ID, "ts", "payload", "prices", total.alias("total_usd"), "error")
 

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.bitcoin import total_satoshis
 from tickloom.operators import bitcoin
-from tickloom.operators.documents import accepted
+from tickloom.operators.documents import RESPONSE_ORDER, accepted
 from tickloom.operators.picking import latest
-from tickloom.operators.polls import RESPONSE_ORDER
 from tickloom.sources.folders import replace_days
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.quarantine import extend_quarantine, fail_on_rejects, replace_quarantine
 from tickloom.sources.scratch import cached, materialize, scratch_folder
-from tickloom.sources.tables import read_table, split_into_loads
+from tickloom.sources.tables import read_table, read_tables, split_into_loads
 
 
 def resolve_lists(lists: DataFrame, responses: DataFrame) -> DataFrame:
@@ -118,7 +117,7 @@ def _headers(details: DataFrame) -> DataFrame:
 
 def btc_extract_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every list entry, with the totals of its transaction."""
-    lists, responses = read_table(spark, data_dir, "btc_list_responses"), read_table(spark, data_dir, "btc_tx_responses")
+    lists, responses = read_tables(spark, data_dir, "btc_list_responses", "btc_tx_responses")
     return extract_transactions(lists, responses, scratch_folder(spark, "bitcoin"))
 
 
@@ -142,7 +141,11 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         bitcoin.check_details(read_table(spark, data_dir, "btc_tx_responses"))
         .groupBy("verdict", F.col("error").alias("reason"))
-        .agg(F.count("*").alias("responses"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
     )
 
 
@@ -161,22 +164,19 @@ def default_witness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def btc_lookup_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail response to which each valid list entry resolves, if any."""
-    lists, responses = read_table(spark, data_dir, "btc_list_responses"), read_table(spark, data_dir, "btc_tx_responses")
-    return (
-        resolve_lists(lists, responses)
-        .where(F.col("txid").isNotNull())
-        .select("response_id", "pos", "txid", F.col("transaction.response_id").alias("detail_response_id"), "transaction.fee")
-    )
+    resolved = resolve_lists(*read_tables(spark, data_dir, "btc_list_responses", "btc_tx_responses"))
+    detail_id = F.col("transaction.response_id").alias("detail_response_id")
+    return resolved.where(F.col("txid").isNotNull()).select("response_id", "pos", "txid", detail_id, "transaction.fee")
 
 
 def btc_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after all responses have been merged into it, load by load."""
     output = scratch_folder(spark, "bitcoin")
-    for load in split_into_loads(read_table(spark, data_dir, "btc_tx_responses"), "fetched_at"):
+    for load in split_into_loads(read_table(spark, data_dir, "btc_tx_responses"), F.col("response_id")):
         stored = load_transactions(load, output)
     return _headers(stored)
 
 
 def btc_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announced transactions that should be fetched again."""
-    return fetch_backlog(read_table(spark, data_dir, "btc_list_responses"), read_table(spark, data_dir, "btc_tx_responses"))
+    return fetch_backlog(*read_tables(spark, data_dir, "btc_list_responses", "btc_tx_responses"))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.bitcoin import fee_rate, total_satoshis, virtual_size
 from tickloom.functions.clock import DAY, HOUR, MINUTE, next_grid_index, period_index, period_start
 from tickloom.operators import bitcoin
+from tickloom.operators.documents import RESPONSE_ORDER
 from tickloom.operators.picking import earliest
-from tickloom.operators.polls import RESPONSE_ORDER
 from tickloom.operators.quantiles import approx_quantiles, exact_median
 from tickloom.operators.resample import explode_range
 from tickloom.operators.running import Running, with_running
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, read_tables
 
 
 def reconcile_fees(lists: DataFrame, responses: DataFrame) -> DataFrame:
@@ -72,10 +72,11 @@ def waiting_transactions(responses: DataFrame, step_s: int = 10 * MINUTE) -> Dat
     )
     bounds = responses.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     grid = explode_range(bounds, next_grid_index("first", step_s), period_index("last", step_s), "step")
+    net_changes = [F.sum(F.zeroifnull(name)).alias(name) for name in amounts]
     steps = (
         changes.unionByName(grid.select("step", F.lit(True).alias("is_observed")), allowMissingColumns=True)
         .groupBy("step")
-        .agg(F.bool_or("is_observed").alias("is_observed"), *(F.sum(F.zeroifnull(name)).alias(name) for name in amounts))
+        .agg(F.bool_or("is_observed").alias("is_observed"), *net_changes)
     )
     sums = {name: Running(F.sum, F.col(name)) for name in amounts}
     return (
@@ -98,7 +99,7 @@ def fee_rate_bands(lists: DataFrame) -> DataFrame:
 
 def btc_fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose stated fee does not add up."""
-    return reconcile_fees(read_table(spark, data_dir, "btc_list_responses"), read_table(spark, data_dir, "btc_tx_responses"))
+    return reconcile_fees(*read_tables(spark, data_dir, "btc_list_responses", "btc_tx_responses"))
 
 
 def btc_block_fees(spark: SparkSession, data_dir: str) -> DataFrame:

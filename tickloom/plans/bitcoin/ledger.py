@@ -22,7 +22,8 @@ def ledger(responses: DataFrame) -> DataFrame:
 
     inputs = F.transform("vin", lambda spend, idx: entry("in", idx, spend["prevout"], spend))
     outputs = F.transform("vout", lambda output, idx: entry("out", idx, output))
-    return bitcoin.transactions(responses, F.concat(inputs, outputs).alias("entries")).select("txid", F.inline("entries"))
+    entries = F.concat(inputs, outputs).alias("entries")
+    return bitcoin.transactions(responses, entries).select("txid", F.inline("entries"))
 
 
 def unspent_outputs(responses: DataFrame) -> DataFrame:
@@ -70,6 +71,7 @@ def address_balances(responses: DataFrame) -> DataFrame:
 
     all_moves = F.concat(moves("vin.prevout", False), moves("vout", True)).alias("moves")
     value, is_received = F.col("value"), F.col("is_received")
+    amounts = {"received": F.when(is_received, value).otherwise(0), "spent": F.when(is_received, 0).otherwise(value)}
     blocks = Window.partitionBy("address").orderBy("block_height")
     return (
         bitcoin.transactions(responses, "confirmed", "block_height", all_moves)
@@ -77,10 +79,9 @@ def address_balances(responses: DataFrame) -> DataFrame:
         .select("txid", "block_height", F.inline("moves"))
         .where(F.col("address").isNotNull())
         .groupBy("txid", "address", "block_height")
-        .agg(F.try_sum(F.when(is_received, value).otherwise(0)), F.try_sum(F.when(is_received, 0).otherwise(value)))
-        .toDF("txid", "address", "block_height", "received", "spent")
+        .agg(*(F.try_sum(amount).alias(name) for name, amount in amounts.items()))
         .groupBy("address", "block_height")
-        .agg(F.count("*").alias("transactions"), F.try_sum("received").alias("received"), F.try_sum("spent").alias("spent"))
+        .agg(F.count("*").alias("transactions"), *(F.try_sum(name).alias(name) for name in amounts))
         .withColumn("balance", F.try_sum(F.try_subtract("received", "spent")).over(blocks))
     )
 

@@ -15,7 +15,7 @@ from tickloom.operators.asof import asof_join
 from tickloom.operators.quotes import in_dollars, usable
 from tickloom.sources.folders import read_folders, replace_partitions
 from tickloom.sources.scratch import materialize, scratch_folder
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_tables
 
 # A chain is named like the asset in which its fees are paid.
 BITCOIN, ETHEREUM = CHAINS = ("bitcoin", "ethereum")
@@ -39,7 +39,8 @@ def fees_in_dollars(responses: DataFrame, pages: DataFrame, quotes: DataFrame, m
         .groupBy(F.col("asset").alias("chain"), "ts")
         .agg(F.max_by("price", "seq").alias("price"))
     )
-    matched = asof_join(fees, prices, ["chain"], add_seconds("seen_at", -max_age_s), F.col("seen_at"), take_earliest=False)
+    seen_at = F.col("seen_at")
+    matched = asof_join(fees, prices, ["chain"], add_seconds(seen_at, -max_age_s), seen_at, take_earliest=False)
     return matched.select(*fees.columns, "match.price", (F.col("fee_coins") * F.col("match.price")).alias("fee_usd"))
 
 
@@ -79,10 +80,10 @@ def addresses_by_day(sketches: DataFrame) -> DataFrame:
 
 def chain_fees_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fee of every transaction on both chains, in dollars."""
-    return fees_in_dollars(*(read_table(spark, data_dir, name) for name in ("btc_tx_responses", "eth_pages", "price_quotes")))
+    return fees_in_dollars(*read_tables(spark, data_dir, "btc_tx_responses", "eth_pages", "price_quotes"))
 
 
 def approx_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct addresses per chain, per day and so far."""
-    responses, pages = read_table(spark, data_dir, "btc_tx_responses"), read_table(spark, data_dir, "eth_pages")
+    responses, pages = read_tables(spark, data_dir, "btc_tx_responses", "eth_pages")
     return addresses_by_day(store_address_sketches(responses, pages, scratch_folder(spark, "addresses")))

@@ -2,40 +2,45 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import bitcoin, ethereum, feed
 from tickloom.plans.bitcoin.extract import listed_transactions, resolve_lists
+from tickloom.session import side_by_side
 from tickloom.sources.folders import replace_days
 from tickloom.sources.keyed_table import read_output
 from tickloom.sources.quarantine import quarantine_path, replace_quarantine
 from tickloom.sources.scratch import cached, scratch_folder
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_tables
 
 
-def extract_sources(lists: DataFrame, responses: DataFrame, pages: DataFrame, frames: DataFrame, output: str) -> DataFrame:
+def extract_sources(
+    lists: DataFrame, responses: DataFrame, pages: DataFrame, frames: DataFrame, output: str
+) -> DataFrame:
     """Write one table of records per source and a shared quarantine, and report on what they hold.
 
     Every table has the input's dates replaced, so a rerun completes it without repeating rows.
     """
+    spark = lists.sparkSession
     with (
         cached(resolve_lists(lists, responses)) as resolved,
         cached(ethereum.check_pages(pages)) as rows,
         cached(feed.check_frames(frames.distinct())) as parsed,
     ):
-        records = {
-            "bitcoin": replace_days(listed_transactions(resolved), f"{output}/bitcoin", "fetched_at"),
-            "ethereum": replace_days(ethereum.accepted_rows(rows), f"{output}/ethereum", "fetched_at"),
-            "feed": replace_days(feed.sections(parsed), f"{output}/feed", "received_at"),
+        writes = {
+            "bitcoin": partial(replace_days, listed_transactions(resolved), f"{output}/bitcoin", "fetched_at"),
+            "ethereum": partial(replace_days, ethereum.accepted_rows(rows), f"{output}/ethereum", "fetched_at"),
+            "feed": partial(replace_days, feed.sections(parsed), f"{output}/feed", "received_at"),
         }
-        rejected = bitcoin.rejected_entries(resolved).union(ethereum.rejected_rows(rows)).union(feed.rejected_frames(parsed))
+        records = dict(zip(writes, side_by_side(spark, writes.values())))
+        rejected = [bitcoin.rejected_entries(resolved), ethereum.rejected_rows(rows), feed.rejected_frames(parsed)]
         times = lists.select("fetched_at").union(pages.select("fetched_at")).union(frames.select("received_at"))
-        replace_quarantine(rejected, output, times)
+        replace_quarantine(reduce(DataFrame.union, rejected), output, times)
     documents = {"bitcoin": lists, "ethereum": pages, "feed": frames.select("frame_id").distinct()}
-    return _report(documents, records, read_output(lists.sparkSession, quarantine_path(output)))
+    return _report(documents, records, read_output(spark, quarantine_path(output)))
 
 
 def _report(documents: dict[str, DataFrame], records: dict[str, DataFrame], quarantine: DataFrame) -> DataFrame:
@@ -53,5 +58,5 @@ def _report(documents: dict[str, DataFrame], records: dict[str, DataFrame], quar
 
 def extract_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each extractor accepted and rejected."""
-    names = ("btc_list_responses", "btc_tx_responses", "eth_pages", "feed_frames")
-    return extract_sources(*(read_table(spark, data_dir, name) for name in names), scratch_folder(spark, "extract"))
+    inputs = read_tables(spark, data_dir, "btc_list_responses", "btc_tx_responses", "eth_pages", "feed_frames")
+    return extract_sources(*inputs, scratch_folder(spark, "extract"))

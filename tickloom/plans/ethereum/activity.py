@@ -57,7 +57,10 @@ def address_profiles(transactions: DataFrame) -> DataFrame:
 
 def name_versions(sightings: DataFrame) -> DataFrame:
     """One row per address and unbroken run of one display name, valid until the next run begins."""
-    sides = [F.struct(lower_ascii(f"{side}_id").alias("address"), F.col(f"{side}_name").alias("name")) for side in ("from", "to")]
+    sides = [
+        F.struct(lower_ascii(f"{side}_id").alias("address"), F.col(f"{side}_name").alias("name"))
+        for side in ("from", "to")
+    ]
     order = [*ethereum.SIGHTING_ORDER, "side"]
     observed = sightings.select(*ethereum.SIGHTING_ORDER, F.posexplode(F.array(*sides)).alias("side", "party"))
     named = materialize(observed.select(*order, "party.*").where(F.col("name") != ""))

@@ -60,7 +60,7 @@ def eth_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def eth_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after all pages have been merged into it, load by load."""
     output = scratch_folder(spark, "ethereum")
-    for load in split_into_loads(read_table(spark, data_dir, "eth_pages"), "fetched_at"):
+    for load in split_into_loads(read_table(spark, data_dir, "eth_pages"), F.col("page_id")):
         stored = load_transactions(load, output)
     return stored
 

@@ -13,10 +13,10 @@ from tickloom.sources.tables import read_table
 
 def profile_paths(frames: DataFrame) -> DataFrame:
     """For every nested path and JSON type: how often it occurs, in how many frames, and from when to when."""
-    documents = accepted(feed.check_frames(frames.distinct())).select("frame_id", "received_at", "doc")
+    readable = accepted(feed.check_frames(frames.distinct()))
+    members = readable.select("frame_id", "received_at", F.explode("doc").alias("key", "member"))
     return (
-        feed.nested_values(documents, "doc")
-        .where(F.col("path") != "")
+        feed.nested_values(members, "member", feed.key_path(F.col("key")))
         .groupBy("path", json_kind(F.col("value")).alias("kind"))
         .agg(
             F.count("*").alias("occurrences"),

@@ -14,14 +14,16 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_day
-from tickloom.functions.variants import as_array, as_integer, is_object, json_kind, member
+from tickloom.functions.variants import as_array, as_integer, as_object, json_kind, member
 from tickloom.operators import feed
+from tickloom.session import side_by_side
 from tickloom.sources.folders import append_new, days_of, read_folders, replace_days
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.scratch import materialize, scratch_folder
@@ -42,17 +44,21 @@ def load_typed_tables(frames: DataFrame, output: str) -> DataFrame:
     """
     spark = frames.sparkSession
     records = materialize(split_records(frames))
-    append_new(records.sortWithinPartitions(utc_day("received_at"), "section"), f"{output}/records", "received_at", _RECORD)
-    stored = read_folders(spark, [f"{output}/records"], records.withColumn("day", utc_day("received_at")).schema)
+    day = utc_day("received_at")
+    append_new(records.sortWithinPartitions(day, "section"), f"{output}/records", "received_at", _RECORD)
+    stored = read_folders(spark, [f"{output}/records"], records.withColumn("day", day).schema)
     catalogue = KeyedTable(spark, f"{output}/columns", _COLUMN)
     columns = materialize(_widen(_observed_kinds(records), catalogue.read() if catalogue.exists() else None))
     load_days = days_of(records, "received_at")
-    for section, fields in _loaded_sections(columns):
+
+    def write_table(section: str, fields: Sequence[Row]) -> None:
         own = stored.where(F.col("section") == section)
         if not any(field.is_widened for field in fields):
             own = own.where(F.col("day").isin(load_days))
         typed = own.withColumn("record", F.parse_json("record")).select(*_ENVELOPE, *_typed_columns(fields))
         replace_days(typed, f"{output}/tables/{table_name(section)}", "received_at")
+
+    side_by_side(spark, (partial(write_table, *section) for section in _loaded_sections(columns)))
     catalogue.overwrite(columns.select(*_COLUMN, "kinds", "data_type"))
     return catalogue.read()
 
@@ -67,7 +73,7 @@ def split_records(frames: DataFrame) -> DataFrame:
 
 def table_name(section: str) -> str:
     """The folder of a section's table: the key itself if that is safe on every file system."""
-    slug = re.sub(r"[^a-z0-9-]+", "_", section.lower()).strip("_")[:_MAX_NAME_LENGTH]
+    slug = _slug(section, keep="-")
     return section if slug and slug == section else f"{slug or 'section'}_{_digest(section)}"
 
 
@@ -83,13 +89,14 @@ def _widen(observed: DataFrame, known: DataFrame | None) -> DataFrame:
     sightings = observed.withColumn("is_known", F.lit(False))
     if known is not None:
         sightings = sightings.union(known.select(*_COLUMN, F.explode("kinds"), F.lit(True)))
-    merged = sightings.distinct().groupBy(*_COLUMN).agg(
+    by_column = sightings.distinct().groupBy(*_COLUMN)
+    merged = by_column.agg(
         F.sort_array(F.collect_set("kind")).alias("kinds"),
         F.collect_set(F.when(F.col("is_known"), F.col("kind"))).alias("known_kinds"),
         F.bool_or(~F.col("is_known")).alias("is_loaded"),
     )
-    data_type = _narrowest_type("kinds")
-    return merged.withColumns({"data_type": data_type, "is_widened": ~data_type.eqNullSafe(_narrowest_type("known_kinds"))})
+    data_type, known_type = _narrowest_type("kinds"), _narrowest_type("known_kinds")
+    return merged.withColumns({"data_type": data_type, "is_widened": ~data_type.eqNullSafe(known_type)})
 
 
 def _narrowest_type(kinds: str) -> Column:
@@ -114,16 +121,20 @@ def _loaded_sections(columns: DataFrame) -> Iterator[tuple[str, list[Row]]]:
 
 
 def _typed_columns(fields: Sequence[Row]) -> list[Column]:
-    names = [re.sub(r"[^a-z0-9]+", "_", field.path.lower()).strip("_")[:_MAX_NAME_LENGTH] or "value" for field in fields]
+    names = [_slug(field.path) or "value" for field in fields]
     uses = Counter([*names, *_ENVELOPE, "day"])
     columns = []
     for name, field in zip(names, fields):
         value = member(F.col("record"), *feed.path_keys(field.path))
-        typed = F.when(~is_object(value), value.try_cast(field.data_type))
+        typed = F.when(as_object(value).isNull(), value.try_cast(field.data_type))
         columns.append(typed.alias(name if uses[name] == 1 else f"{name}_{_digest(field.path)}"))
     return columns
 
 
+def _slug(text: str, keep: str = "") -> str:
+    return re.sub(f"[^a-z0-9{keep}]+", "_", text.lower()).strip("_")[:_MAX_NAME_LENGTH]
+
+
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:12]
 

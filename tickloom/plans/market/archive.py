@@ -56,7 +56,8 @@ def update_snapshot(quotes: DataFrame, output: str) -> DataFrame:
     """Merge a load of quotes into the table of each pair's current, highest and lowest price."""
     price, ts = F.col("price"), F.col("ts")
     table = KeyedTable(quotes.sparkSession, f"{output}/snapshot", PAIR)
-    table.merge(usable(quotes).withColumns({"high": price, "high_ts": ts, "low": price, "low_ts": ts}), _merge_snapshots)
+    singles = usable(quotes).withColumns({"high": price, "high_ts": ts, "low": price, "low_ts": ts})
+    table.merge(singles, _merge_snapshots)
     return table.read()
 
 
@@ -75,7 +76,7 @@ def _merge_snapshots(snapshots: DataFrame) -> DataFrame:
 def quote_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all quotes, load by load, and account for every row."""
     quotes, output = read_table(spark, data_dir, "price_quotes"), scratch_folder(spark, "quote-archive")
-    for load in split_into_loads(quotes, "ts"):
+    for load in split_into_loads(quotes, F.col("seq")):
         load_quotes(load, output)
     return account_for_quotes(quotes)
 
@@ -83,6 +84,6 @@ def quote_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market snapshot after all quotes have been merged into it, load by load."""
     output = scratch_folder(spark, "market-snapshot")
-    for load in split_into_loads(read_table(spark, data_dir, "price_quotes"), "ts"):
+    for load in split_into_loads(read_table(spark, data_dir, "price_quotes"), F.col("seq")):
         snapshot = update_snapshot(load, output)
     return snapshot

@@ -29,7 +29,8 @@ def horizon_returns(quotes: DataFrame, hours: Sequence[int] = (1, 24, 72)) -> Da
     horizon = F.col("hours")
     matched = asof.lookback_price(probes, usable(quotes), horizon * clock.HOUR, horizon * (clock.HOUR // HOURS_PER_DAY))
     change = price_performance(F.col("price"), F.col("ref_price"))
-    return matched.groupBy(*quotes.columns).agg(*(F.max(F.when(horizon == h, change)).alias(f"return_{h}h") for h in hours))
+    returns = (F.max(F.when(horizon == h, change)).alias(f"return_{h}h") for h in hours)
+    return matched.groupBy(*quotes.columns).agg(*returns)
 
 
 def rank_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
@@ -42,12 +43,12 @@ def rank_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
     by_day = compared.select("asset", clock.utc_day("ts").alias("day"), *QUOTE_ORDER, "price", "ref_price")
     performance = price_performance(F.col("price"), F.col("ref_price"))
     side = F.when(performance > 0, "gainer").when(performance < 0, "loser")
-    ranking = Window.partitionBy("day", "side").orderBy(F.abs("performance").desc(), "asset")
+    place = F.row_number().over(Window.partitionBy("day", "side").orderBy(F.abs("performance").desc(), "asset"))
     return (
         latest(by_day, ["asset", "day"], QUOTE_ORDER)
         .withColumns({"performance": performance, "side": side})
         .where(F.col("side").isNotNull())
-        .select("day", "side", F.row_number().over(ranking).alias("place"), "asset", "price", "ref_price", "performance")
+        .select("day", "side", place.alias("place"), "asset", "price", "ref_price", "performance")
         .where(F.col("place") <= places)
     )
 

@@ -13,7 +13,7 @@ from tickloom.operators.quotes import PAIR, QUOTE_ORDER, clean, usable, watched
 from tickloom.operators.resample import sample_and_hold
 from tickloom.operators.running import following, with_running
 from tickloom.operators.sliding import with_decaying_average, with_trailing_stats
-from tickloom.sources.tables import read_table, time_range
+from tickloom.sources.tables import read_table, read_tables, time_range
 
 RESOLUTIONS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
@@ -100,4 +100,4 @@ def smoothed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_value_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched basket's value, minute by minute."""
-    return basket_values(read_table(spark, data_dir, "price_quotes"), read_table(spark, data_dir, "watchlist"))
+    return basket_values(*read_tables(spark, data_dir, "price_quotes", "watchlist"))

@@ -9,7 +9,7 @@ from tickloom.functions.clock import utc_day
 from tickloom.operators.picking import earliest
 from tickloom.operators.quotes import PAIR, QUOTE_ORDER, clean, hourly_returns, in_dollars, watched
 from tickloom.operators.running import Running, with_running
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, read_tables
 
 
 def realised_volatility(quotes: DataFrame) -> DataFrame:
@@ -73,13 +73,14 @@ def benchmark_correlations(quotes: DataFrame, watchlist: DataFrame, min_hours: i
         return F.when(F.min(name) < F.max(name), F.var_pop(name))
 
     covariance = F.covar_pop("log_return", "benchmark_return")
+    spread = F.sqrt(variance("log_return") * variance("benchmark_return"))
     return (
         returns.join(benchmarks, "hour_start")
         .where(F.col("asset") != F.col("benchmark"))
         .groupBy("asset", "benchmark")
         .agg(
             F.count("*").alias("hours"),
-            F.try_divide(covariance, F.sqrt(variance("log_return") * variance("benchmark_return"))).alias("correlation"),
+            F.try_divide(covariance, spread).alias("correlation"),
             F.try_divide(covariance, variance("benchmark_return")).alias("beta"),
         )
         .where(F.col("hours") >= min_hours)
@@ -98,4 +99,4 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely every asset follows each watched asset."""
-    return benchmark_correlations(read_table(spark, data_dir, "price_quotes"), read_table(spark, data_dir, "watchlist"))
+    return benchmark_correlations(*read_tables(spark, data_dir, "price_quotes", "watchlist"))

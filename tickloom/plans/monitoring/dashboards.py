@@ -46,14 +46,17 @@ def answer_panels(samples: DataFrame, panels: Mapping[str, Panel], end: datetime
     return recent.select(F.explode(F.array_compact(F.array(*shown_in))).alias("panel"), *recent.columns)
 
 
-def chart(samples: DataFrame, metrics: Sequence[str], span_s: int = 30 * MINUTE, end: datetime | None = None) -> DataFrame:
+def chart(
+    samples: DataFrame, metrics: Sequence[str], span_s: int = 30 * MINUTE, end: datetime | None = None
+) -> DataFrame:
     """The samples of the named metrics over a trailing range, as one panel of your own."""
     return answer_panels(samples, {"chart": Panel(metrics, span_s)}, end).drop("panel")
 
 
 def current_values(samples: DataFrame, stale_after_s: int = series.STALE_AFTER_S) -> DataFrame:
     """Each series' newest value, its age at the table's end, and whether that makes it stale."""
-    aged = series.latest_values(samples).withColumn("age_seconds", seconds_between("ts", samples.agg(F.max("ts")).scalar()))
+    now = samples.agg(F.max("ts")).scalar()
+    aged = series.latest_values(samples).withColumn("age_seconds", seconds_between("ts", now))
     return aged.withColumn("stale", F.col("age_seconds") >= stale_after_s)
 
 

@@ -27,6 +27,7 @@ def stage_report(log: DataFrame) -> DataFrame:
     }
     keys = ["stage", "producer", "day"]
     level = F.when(F.isnull("producer"), "fleet").when(F.isnull("day"), "producer").otherwise("day")
+    mean = F.try_divide("total_seconds", "timed")
     # The rollup triples its input, so it gets the daily rows and not the log.
     return (
         log.distinct()
@@ -34,7 +35,7 @@ def stage_report(log: DataFrame) -> DataFrame:
         .agg(*(total.alias(name) for name, total in sums.items()), F.max(duration).alias("max_seconds"))
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(*(F.sum(name).alias(name) for name in sums), F.max("max_seconds").alias("max_seconds"))
-        .select(level.alias("level"), *keys, *sums, F.try_divide("total_seconds", "timed").alias("mean_seconds"), "max_seconds")
+        .select(level.alias("level"), *keys, *sums, mean.alias("mean_seconds"), "max_seconds")
     )
 
 

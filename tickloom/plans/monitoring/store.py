@@ -15,7 +15,7 @@ from tickloom.operators.series import SAMPLE_ORDER, SERIES, STALE_AFTER_S
 from tickloom.operators.ticks import batch_total, decode_ticks
 from tickloom.sources import folders
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, read_tables
 from tickloom.sources.topics import MESSAGE_ID, MESSAGE_ORDER
 
 # The labels of the monitored jobs, and the instance of those that run only once.
@@ -63,7 +63,9 @@ def regular_samples(samples: DataFrame, step_s: int = MINUTE, max_age_s: int = S
 
 def downsample(samples: DataFrame, output: str, steps_s: Sequence[int] = (5 * MINUTE, HOUR)) -> DataFrame:
     """Store summaries of the finite samples for each length of period, replacing the dates covered."""
-    periods = [F.struct(F.lit(step).alias("step_seconds"), period_start("ts", step).alias("period_start")) for step in steps_s]
+    periods = [
+        F.struct(F.lit(step).alias("step_seconds"), period_start("ts", step).alias("period_start")) for step in steps_s
+    ]
     summaries = (
         series.settled(samples)
         .where(is_finite("sample_value"))
@@ -82,12 +84,12 @@ def downsample(samples: DataFrame, output: str, steps_s: Sequence[int] = (5 * MI
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the four jobs as one labelled collection, before sampling."""
-    return job_readings(*(read_table(spark, data_dir, name) for name in _INPUTS)).drop("seq")
+    return job_readings(*read_tables(spark, data_dir, *_INPUTS)).drop("seq")
 
 
 def collect_metric_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of minute samples from all four jobs."""
-    return collect_samples(*(read_table(spark, data_dir, name) for name in _INPUTS), scratch_folder(spark, "store"))
+    return collect_samples(*read_tables(spark, data_dir, *_INPUTS), scratch_folder(spark, "store"))
 
 
 def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:

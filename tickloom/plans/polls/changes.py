@@ -11,7 +11,7 @@ from tickloom.operators import polls
 from tickloom.operators.asof import lookback_price
 from tickloom.operators.quotes import PAIR, with_changes
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, read_tables
 
 
 def polled_prices(spot: DataFrame, history: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def first_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polled price with its time and yesterday's price."""
-    return polled_prices(read_table(spark, data_dir, "spot_responses"), read_table(spark, data_dir, "history_responses"))
+    return polled_prices(*read_tables(spark, data_dir, "spot_responses", "history_responses"))
 
 
 def poll_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import polls
-from tickloom.operators.documents import accepted
+from tickloom.operators.documents import RESPONSE_ORDER, accepted
 from tickloom.operators.picking import latest
 from tickloom.operators.quotes import PAIR
 from tickloom.sources.folders import replace_days
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.quarantine import rejects, replace_quarantine
 from tickloom.sources.scratch import cached, scratch_folder
-from tickloom.sources.tables import read_table, split_into_loads
+from tickloom.sources.tables import read_table, read_tables, split_into_loads
 
-_POINT = [*PAIR, "ts"]
-_REVISION_ORDER = [*polls.RESPONSE_ORDER, "pos"]
+_POINT = ["ts", *PAIR]
+_REVISION_ORDER = [*RESPONSE_ORDER, "pos"]
 
 
 def decode_spot_responses(responses: DataFrame, watchlist: DataFrame, output: str) -> DataFrame:
@@ -42,12 +42,12 @@ def load_price_history(responses: DataFrame, output: str) -> DataFrame:
     """
     table = KeyedTable(responses.sparkSession, f"{output}/history", _POINT, time="ts")
     table.merge(readable_points(responses), lambda points: latest(points, _POINT, _REVISION_ORDER))
-    return table.read().select(*_POINT, "price", "response_id")
+    return table.read().select(*PAIR, "ts", "price", "response_id")
 
 
 def spot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quote per poll, asset and currency, with whether the pair is watched."""
-    responses, watchlist = read_table(spark, data_dir, "spot_responses"), read_table(spark, data_dir, "watchlist")
+    responses, watchlist = read_tables(spark, data_dir, "spot_responses", "watchlist")
     return decode_spot_responses(responses, watchlist, scratch_folder(spark, "spot"))
 
 
@@ -64,6 +64,6 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history after all responses have been merged into it, load by load."""
     output = scratch_folder(spark, "price-history")
-    for load in split_into_loads(read_table(spark, data_dir, "history_responses"), "fetched_at"):
+    for load in split_into_loads(read_table(spark, data_dir, "history_responses"), F.col("response_id")):
         history = load_price_history(load, output)
     return history

@@ -7,10 +7,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.variants import as_number, member
+from tickloom.functions.variants import as_number
 from tickloom.operators import polls, ticks
 from tickloom.operators.documents import accepted, compute_once, parse_responses
 from tickloom.operators.quotes import USD, in_dollars
@@ -19,7 +19,7 @@ from tickloom.sources import topics
 from tickloom.sources.folders import append_report
 from tickloom.sources.quarantine import rejects, replace_quarantine
 from tickloom.sources.scratch import cached, materialize, scratch_folder
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_tables
 
 
 @dataclass
@@ -43,33 +43,23 @@ class ProducerReport:
 def check_polls(spot: DataFrame, history: DataFrame) -> DataFrame:
     """Each poll as a tick message, with an ``error`` that names what is missing if it has no full tick."""
     assets = ticks.TICK_ASSETS
+    ref_prices = (F.max(F.when(F.col("asset") == asset, F.col("ref_price"))).alias(asset) for asset in assets)
     yesterday = (
         polls.first_price(in_dollars(history).where(F.col("asset").isin(*assets)))
         .groupBy("poll_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("asset", "ref_price"))).alias("yesterday"))
+        .agg(F.struct(*ref_prices).alias("yesterday"))
     )
-    today = F.create_map(*(part for asset in assets for part in (F.lit(asset), as_number(member(F.col("doc"), asset, USD)))))
-    polled = compute_once(parse_responses(spot), today=today).select(
-        "poll_id", F.col("fetched_at").alias("ts"), "today", "body", "error"
-    )
-    joined = polled.join(yesterday, "poll_id", "left")
-    gaps = [
-        F.when(F.col(day)[asset].isNull(), f"no {asset} price for {day}")
-        for asset in assets
-        for day in ("today", "yesterday")
-    ]
-    prices = F.array(
-        *(
-            F.struct(
-                F.lit(asset).alias("asset"),
-                F.lit(USD).alias("currency"),
-                F.col("today")[asset].alias("price"),
-                F.col("yesterday")[asset].alias("ref_price"),
-            )
-            for asset in assets
-        )
+    today = F.struct(*(as_number(F.col("doc")[asset][USD]).alias(asset) for asset in assets))
+    polled = compute_once(parse_responses(spot, ticks.DOLLAR_PRICES), today=today).withColumnRenamed("fetched_at", "ts")
+    members = {"today": USD, "yesterday": USD + ticks.YESTERDAY}
+
+    def prices_of(asset: str) -> Column:
+        return F.struct(*(F.col(day)[asset].alias(name) for day, name in members.items())).alias(asset)
+
+    gaps = (F.when(F.col(day)[asset].isNull(), f"no {asset} price for {day}") for asset in assets for day in members)
+    return polled.join(yesterday, "poll_id", "left").select(
+        *ticks.poll_message(F.struct(*map(prices_of, assets))), "body", F.coalesce("error", *gaps).alias("error")
     )
-    return joined.select(*ticks.poll_message(prices), "body", F.coalesce("error", *gaps).alias("error"))
 
 
 def run_producer(spot: DataFrame, history: DataFrame, destination: str, output: str) -> ProducerReport:
@@ -96,7 +86,7 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that the producer publishes, read back from its topic."""
     output = scratch_folder(spark, "producer")
     topic = f"{output}/ticks"
-    spot, history = read_table(spark, data_dir, "spot_responses"), read_table(spark, data_dir, "history_responses")
+    spot, history = read_tables(spark, data_dir, "spot_responses", "history_responses")
     run_producer(spot, history, topic, output)
     published = ticks.decode_ticks(topics.read_messages(spark, topic))
     return published.select(

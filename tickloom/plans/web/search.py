@@ -2,44 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import markup
+from tickloom.operators.markup import Selector
 from tickloom.sources.tables import read_table
 
-
-class Search(NamedTuple):
-    """Elements of ``tag`` and, unless ``value`` is empty, with that value of ``attribute``."""
-
-    tag: str
-    attribute: str | None = None
-    value: str | None = None
-
-
-STANDARD_SEARCHES = {"links": Search("a"), "paragraphs": Search("p"), "ads": Search("div", "class", "ad")}
-
-
-def search_pages(pages: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
-    """One row per page, named search and matching element, with its ``href`` and its ``text``."""
-    scanned = markup.scan_elements(pages.select("page_id", "html"), [search.tag for search in searches.values()])
-    results = [
-        F.struct(F.lit(name).alias("search"), markup.matching(F.col("elements")[tag.lower()], *wanted).alias("found"))
-        for name, (tag, *wanted) in searches.items()
-    ]
-    return (
-        scanned.select("page_id", F.inline(F.array(*results)))
-        .select("page_id", "search", F.posexplode("found").alias("pos", "element"))
-        .select("page_id", "search", "pos", F.col("element.attrs")["href"].alias("href"), "element.text")
-    )
+STANDARD_SEARCHES = {"links": Selector("a"), "paragraphs": Selector("p"), "ads": Selector("div", "class", "ad")}
 
 
 def html_find_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links, paragraphs and advertisements of every page."""
-    return search_pages(read_table(spark, data_dir, "pages"), STANDARD_SEARCHES)
+    found = markup.find_elements(read_table(spark, data_dir, "pages").select("page_id", "html"), STANDARD_SEARCHES)
+    return found.select("page_id", "search", "pos", F.col("attrs")["href"].alias("href"), "text")
 
 
 def html_elements(spark: SparkSession, data_dir: str) -> DataFrame:

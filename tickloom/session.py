@@ -1,9 +1,12 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and a way to keep it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -17,7 +20,21 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONCURRENT_ACTIONS = 4
+
+Result = TypeVar("Result")
+
 
 def build_session(name: str = "tickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent actions concurrently, so that one's last tasks don't leave the cluster idle.
+
+    The results come in the order of the actions. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

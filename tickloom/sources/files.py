@@ -25,8 +25,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
-    def file_size(self) -> int:
-        return self._fs.getFileStatus(self._hadoop_path).getLen()
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
 
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""

@@ -25,7 +25,7 @@ def days_of(rows: DataFrame, *times: Column | str) -> list[date]:
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
     """The Parquet files of some folders; no folders give no rows."""
     if not folders:
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
     return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
@@ -48,6 +48,16 @@ def replace_days(rows: DataFrame, path: str, time: str, within: Sequence[str] =
     return read_folders(rows.sparkSession, [path], dated.schema).select(*rows.columns)
 
 
+def not_yet_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys ``stored`` lacks.
+
+    An anti join alone would shuffle all stored keys. Narrowing them to the load's own first lets Spark
+    broadcast the load where it is small enough, and merely scan the table.
+    """
+    repeated = stored.select(*keys).join(rows, list(keys), "left_semi")
+    return rows.join(repeated, list(keys), "left_anti").select(*rows.columns)
+
+
 def append_new(rows: DataFrame, path: str, time: str, keys: Sequence[str]) -> None:
     """Add to a dated table the rows whose keys their date does not hold yet.
 
@@ -56,8 +66,7 @@ def append_new(rows: DataFrame, path: str, time: str, keys: Sequence[str]) -> No
     spark = rows.sparkSession
     dated = rows.withColumn("day", utc_day(time))
     if Location(spark, path).names():
-        stored = read_days(spark, path, dated.schema, days_of(rows, time))
-        dated = dated.join(stored, list(keys), "left_anti")
+        dated = not_yet_in(read_days(spark, path, dated.schema, days_of(rows, time)), dated, keys)
     dated.write.mode("append").partitionBy("day").parquet(path)
 
 

@@ -11,7 +11,7 @@ from tickloom.sources.files import Location
 from tickloom.sources.schemas import TABLES
 
 _DOCUMENT_COLUMNS = {"body", "payload", "html"}
-_SMALL_FILE_BYTES_PER_CORE = 16 * 2**20
+_SMALL_INPUT_BYTES_PER_CORE = 16 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, name), TABLES[name])
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of a data folder, in the order of their ``names``."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder, as a stream of its present and future files."""
     return stream_files(spark, table_path(data_dir, name), TABLES[name])
@@ -51,21 +56,21 @@ def time_range(rows: DataFrame, time: str) -> tuple[Column, Column]:
     return F.timestamp_micros(F.lit(first).cast("long")), F.timestamp_micros(F.lit(last).cast("long"))
 
 
-def split_into_loads(rows: DataFrame, time: str, loads: int = 2) -> list[DataFrame]:
-    """Cut a backlog into equally long time ranges that together hold every row once."""
-    first, last = map(F.unix_micros, time_range(rows, time))
-    edges = [F.timestamp_micros(first + F.floor((last - first) * (i / loads))) for i in range(loads)]
-    edges.append(F.timestamp_micros(last + 1))
-    return [rows.where((F.col(time) >= start) & (F.col(time) < end)) for start, end in pairwise(edges)]
+def split_into_loads(rows: DataFrame, number: Column, loads: int = 2) -> list[DataFrame]:
+    """Cut a backlog into equally wide ranges of a whole ``number``. Together they hold every row once."""
+    first, last = rows.agg(F.zeroifnull(F.min(number)), F.zeroifnull(F.max(number))).first()
+    edges = [first + (last + 1 - first) * i // loads for i in range(loads + 1)]
+    return [rows.where(number.between(start, end - 1)) for start, end in pairwise(edges) if start < end]
 
 
 def _spread_documents(rows: DataFrame, path: str) -> DataFrame:
-    """Share out a small file of documents, which is quick to scan but slow for one core to parse."""
+    """Share out a small input of documents, which is quick to scan but slow for a few cores to parse."""
     spark = rows.sparkSession
     if _DOCUMENT_COLUMNS.isdisjoint(rows.columns):
         return rows
     cores = spark.sparkContext.defaultParallelism
     location = Location(spark, path)
-    if location.is_file() and location.file_size() < cores * _SMALL_FILE_BYTES_PER_CORE:
+    has_few_files = rows.isStreaming or len(rows.inputFiles()) < cores
+    if has_few_files and location.exists() and location.size() < cores * _SMALL_INPUT_BYTES_PER_CORE:
         return rows.repartition(cores, rows.columns[0])
     return rows

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.files import Location
-from tickloom.sources.folders import write_batch
+from tickloom.sources.folders import not_yet_in, write_batch
 from tickloom.sources.schemas import MESSAGE
 from tickloom.sources.tables import read_files, stream_files
 
@@ -70,7 +70,7 @@ def unsent(messages: DataFrame, topic: str) -> DataFrame:
         origins = records.select(F.inline("headers")).where(F.col("key") == _ORIGIN_HEADER)
         return messages.join(origins, message_id() == origins["value"].cast("string"), "left_anti")
     if Location(spark, topic).names():
-        return messages.join(read_messages(spark, topic), MESSAGE_ID, "left_anti")
+        return not_yet_in(read_messages(spark, topic), messages, MESSAGE_ID)
     return messages
 
 

@@ -68,14 +68,17 @@ def _new_pairs(sightings: DataFrame, within_s: int) -> DataFrame:
 def start_confirmations(responses: DataFrame, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Keep in ``transactions`` the first and the last valid response of each transaction."""
     table = KeyedTable(responses.sparkSession, f"{output}/transactions", ["txid"], time="first_seen")
-    progress = as_progress(bitcoin.details(responses))
-    return start_batches(progress, lambda batch, batch_id: table.merge(batch, merge_progress, batch_id), output, trigger)
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, merge_progress, batch_id)
+
+    return start_batches(as_progress(bitcoin.details(responses)), follow, output, trigger)
 
 
 def stream_btc_detail_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List entries with the details that arrived within ten minutes of them."""
     output = scratch_folder(spark, "detail-matches")
-    lists, responses = stream_table(spark, data_dir, "btc_list_responses"), stream_table(spark, data_dir, "btc_tx_responses")
+    lists, responses = (stream_table(spark, data_dir, name) for name in ("btc_list_responses", "btc_tx_responses"))
     start_detail_matches(lists, responses, output).awaitTermination()
     return read_output(spark, f"{output}/matches").drop("batch_id")
 

@@ -11,7 +11,7 @@ from tickloom.operators.resample import sample_and_hold
 from tickloom.plans.polls.producer import run_producer
 from tickloom.sources.folders import write_samples
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_tables
 from tickloom.sources.topics import MESSAGE_ORDER, read_messages, stream_messages
 from tickloom.streaming.metrics import start_consumer, start_metrics_job
 
@@ -42,5 +42,5 @@ def gauge_chart(messages: DataFrame) -> DataFrame:
 
 def prices_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute series at the end of the price chain."""
-    spot, history = read_table(spark, data_dir, "spot_responses"), read_table(spark, data_dir, "history_responses")
+    spot, history = read_tables(spark, data_dir, "spot_responses", "history_responses")
     return run_price_chain(spot, history, scratch_folder(spark, "price-chain"))

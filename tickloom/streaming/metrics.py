@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +17,12 @@ from tickloom.sources.folders import write_batch
 from tickloom.sources.keyed_table import KeyedTable, read_output
 from tickloom.sources.quarantine import quarantine_path
 from tickloom.sources.scratch import cached, scratch_folder
-from tickloom.sources.tables import stream_table
+from tickloom.sources.tables import read_table, split_into_loads, stream_table
 from tickloom.sources.topics import MESSAGE_ID, MESSAGE_ORDER
 from tickloom.streaming.runner import AVAILABLE_NOW, start_batches
 
+_REPLAYED_DELIVERIES = 4
+
 
 def start_metrics_job(ticks: DataFrame, destination: str, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Publish each tick's 24-hour difference, return and growth, computed from 32-bit prices.
@@ -39,7 +43,7 @@ def start_metrics_job(ticks: DataFrame, destination: str, output: str, trigger:
 
 def start_batch_totals(ticks: DataFrame, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Record the basket total of every micro-batch, as the metrics job does, without publishing anything."""
-    return start_batches(ticks, lambda batch, batch_id: _record_total(_live_prices(batch), batch_id, output), output, trigger)
+    return start_batches(_live_prices(ticks), partial(_record_total, output=output), output, trigger)
 
 
 def start_consumer(messages: DataFrame, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
@@ -84,9 +88,15 @@ def stream_tick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of the total gauge: one row per micro-batch, with the ticks and times that it covered."""
+    """The history of the total gauge: one row per micro-batch, with the ticks and times that it covered.
+
+    A stored topic would be drained in one batch, so it is replayed in several deliveries, in time order.
+    """
     output = scratch_folder(spark, "batch-totals")
-    start_batch_totals(stream_table(spark, data_dir, "tick_messages"), output).awaitTermination()
+    ticks, topic = read_table(spark, data_dir, "tick_messages"), f"{output}/ticks"
+    for delivery in split_into_loads(ticks, F.unix_micros("ts"), _REPLAYED_DELIVERIES):
+        topics.write_messages(delivery, topic)
+        start_batch_totals(topics.stream_messages(spark, topic), output).awaitTermination()
     totals = read_output(spark, f"{output}/totals")
     return totals.select(F.col("batch_id").cast("long"), "ticks", "total_usd", "first_ts", "last_ts")
 

@@ -22,7 +22,12 @@ from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, start_batches
 
 
 def start_producer(
-    spot: DataFrame, watchlist: DataFrame, history_path: str, destination: str, output: str, trigger: str = AVAILABLE_NOW
+    spot: DataFrame,
+    watchlist: DataFrame,
+    history_path: str,
+    destination: str,
+    output: str,
+    trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Publish one tick per poll, pairing its watched prices with the quotes stored a day earlier.
 
@@ -68,8 +73,8 @@ def start_error_rates(
     table = KeyedTable(log.sparkSession, f"{output}/rates", keys, time="window_start")
 
     def add_up(counts: DataFrame) -> DataFrame:
-        sent, errors = F.sum("sent"), F.sum("errors")
-        return counts.groupBy(*keys).agg(sent.alias("sent"), errors.alias("errors"), (errors / (sent + errors)).alias("error_rate"))
+        totals = counts.groupBy(*keys).agg(F.sum("sent").alias("sent"), F.sum("errors").alias("errors"))
+        return totals.withColumn("error_rate", F.col("errors") / (F.col("sent") + F.col("errors")))
 
     def count(batch: DataFrame, batch_id: int) -> None:
         # Counting per slide first means that counts, not sends, are copied into the overlapping windows.

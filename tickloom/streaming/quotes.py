@@ -41,14 +41,17 @@ def start_changes(quotes: DataFrame, output: str, trigger: str = AVAILABLE_NOW)
     return start_batches(quotes.where(F.col("price").isNotNull()), revise, output, trigger)
 
 
-def start_candles(quotes: DataFrame, output: str, window_s: int = 5 * MINUTE, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+def start_candles(
+    quotes: DataFrame, output: str, window_s: int = 5 * MINUTE, trigger: str = AVAILABLE_NOW
+) -> StreamingQuery:
     """Keep ``candles`` current for every pair, merging each quote into its window exactly once."""
     seen = BatchLog(f"{output}/quotes", "ts")
     table = KeyedTable(quotes.sparkSession, f"{output}/candles", [*PAIR, "window_start"], time="window_start")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = as_candles(seen.append_unseen(batch, ["seq"], batch_id), period_start("ts", window_s).alias("window_start"))
-        table.merge(fresh, lambda candles: merge_candles(candles, "window_start"), batch_id)
+        fresh = seen.append_unseen(batch, ["seq"], batch_id)
+        singles = as_candles(fresh, period_start("ts", window_s).alias("window_start"))
+        table.merge(singles, lambda candles: merge_candles(candles, "window_start"), batch_id)
 
     return start_batches(usable(quotes), merge, output, trigger)
 

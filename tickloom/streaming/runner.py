@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import utc_day
-from tickloom.sources.folders import days_of, read_days, replace_partitions
+from tickloom.sources.folders import days_of, not_yet_in, read_days, replace_partitions
 
 AVAILABLE_NOW = "available-now"
 
@@ -71,8 +71,7 @@ class BatchLog:
     def append_unseen(self, batch: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Log and return the rows that no earlier batch had. Rows with equal ``keys`` must be copies."""
         days = days_of(batch, self._time)
-        unseen = batch.distinct().join(self.earlier(batch, days, batch_id), list(keys), "left_anti")
-        return self.append(unseen.select(*batch.columns), days, batch_id)
+        return self.append(not_yet_in(self.earlier(batch, days, batch_id), batch.distinct(), keys), days, batch_id)
 
     def _read(self, like: DataFrame, days: Iterable[date]) -> DataFrame:
         schema = StructType(list(like.schema)).add("day", "date").add("batch_id", "long")

@@ -23,7 +23,8 @@ _ALERT = ["asset", "direction", "hour_start"]
 def start_archive(ticks: DataFrame, metrics: DataFrame, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Copy both topics byte for byte into ``archive``, by topic and date. Spark's file sink writes each once."""
     messages = label_topics(ticks=ticks, metrics=metrics).withColumn("day", utc_day("ts"))
-    return checkpointed(messages, output, trigger).partitionBy("topic", "day").format("parquet").start(f"{output}/archive")
+    writer = checkpointed(messages, output, trigger).format("parquet").partitionBy("topic", "day")
+    return writer.start(f"{output}/archive")
 
 
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
@@ -53,7 +54,11 @@ def start_minute_totals(
 
 
 def start_move_alerts(
-    ticks: DataFrame, output: str, threshold: float = 0.02, max_lateness: str | None = None, trigger: str = AVAILABLE_NOW
+    ticks: DataFrame,
+    output: str,
+    threshold: float = 0.02,
+    max_lateness: str | None = None,
+    trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Raise one alert per asset, direction and hour in which the 24-hour return reaches ``threshold``.
 
