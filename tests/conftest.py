@@ -1,11 +1,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
+from tests.support import deliver
 from tickloom.session import build_session
+from tickloom.sources.schemas import TABLES
+from tickloom.sources.tables import table_path
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +35,43 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in TABLES:
+        deliver(table_path(folder, name), name, [])
+    return folder
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """Run the test on the realistic tables, and again on the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, object], None]]:
+    """Change settings of the shared session for one test."""
+    with ExitStack() as undo:
+
+        def change(name: str, value: object) -> None:
+            before = spark.conf.get(name, None)
+            undo.callback(lambda: spark.conf.unset(name) if before is None else spark.conf.set(name, before))
+            spark.conf.set(name, str(value))
+
+        yield change
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

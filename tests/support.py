@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
+import random
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -49,17 +52,17 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 def deliver(folder: Path | str, schema: str, rows: Iterable[Sequence]) -> str:
     """Drop one more Parquet file into a folder, as a collector would."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), Path(folder) / f"{uuid.uuid4().hex}.parquet")
+    draft = Path(folder) / "_draft"
+    pq.write_table(arrow_table(schema, rows), draft)
+    draft.rename(draft.with_name(f"{uuid.uuid4().hex}.parquet"))
     return str(folder)
 
 
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    values = []
-    for column in (table.select(list(columns)) if columns else table).columns:
-        values.append((column.cast(_ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(column.type) else column).to_pylist())
-    return sorted(zip(*values), key=_sort_key)
+    chosen = table.select(list(columns)) if columns else table
+    return sorted(zip(*map(_values, chosen.columns)), key=_sort_key)
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
@@ -67,6 +70,35 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return [dict(zip(names, row)) for row in tuples(result)]
 
 
+def grouped(rows: Iterable, key: Callable[..., Hashable]) -> dict[Hashable, list]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
+def strict_json(content: str | bytes | None) -> object:
+    """The value of one complete UTF-8 JSON text, or ``None``."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no JSON")
+
+    try:
+        return json.loads(content.decode() if isinstance(content, bytes) else content or "", parse_constant=refuse)
+    except ValueError:
+        return None
+
+
+def input_table(data_dir: str, name: str) -> pa.Table:
+    return pq.read_table(table_path(data_dir, name))
+
+
+def scattered(table: pa.Table, parts: int) -> list[pa.Table]:
+    """The rows dealt out at random, so that most come late and copies come apart. Always the same deal."""
+    order = random.Random(0).sample(range(table.num_rows), table.num_rows)
+    return [table.take(order[part::parts]) for part in range(parts)]
+
+
 def stated(name: str, data_dir: str) -> pa.Table:
     """What the named SQL statement gives for the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -93,6 +125,12 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     assert_rows(tuples(actual), tuples(expected))
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    if not pa.types.is_timestamp(column.type):
+        return column.to_pylist()
+    return [time and time.replace(tzinfo=UTC) for time in column.cast(pa.timestamp("us")).to_pylist()]
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-14) or (math.isnan(got) and math.isnan(wanted))

@@ -12,8 +12,7 @@ STATED_QUERIES = [name for name in named_queries() if name in statement_files()]
 
 
 @pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_statement(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
+def test_query_matches_its_statement(spark, data_dir, name):
     expected = stated(name, data_dir)
     assert expected.num_rows > 0
     assert_same_table(named_queries()[name](spark, data_dir), expected)

@@ -24,8 +24,8 @@ _SCALARS = {
     T.StringType(): ("STRING", "a string"),
     T.BooleanType(): ("BOOLEAN", "a boolean"),
 }
-# The JSON type of a value by the first character of its text. Any other character begins a number.
-_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The JSON types by Spark's names for them. Every other name is that of a kind of number.
+_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def member(value: Column, *keys: str) -> Column:
@@ -61,7 +61,8 @@ def as_integer(value: Column) -> Column:
 def json_kind(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null for an absent value."""
     kinds = F.create_map(*(F.lit(part) for entry in _KINDS.items() for part in entry))
-    return F.when(value.isNotNull(), F.coalesce(kinds[F.to_json(value).substr(1, 1)], F.lit("number")))
+    outer_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.when(value.isNotNull(), F.coalesce(kinds[outer_type], F.lit("number")))
 
 
 def skeleton(schema: T.DataType) -> T.DataType:

@@ -28,14 +28,17 @@ _MIN_RELATIVE_SPREAD, _MIN_SPREAD = 0.01, 1e-9
 
 
 def signals(samples: DataFrame) -> DataFrame:
-    """Each finite sample with the ``signal`` that is watched for its metric, and that signal's ``kind``."""
+    """Each finite sample with the ``signal`` that is watched for its metric, and that signal's ``kind``.
+
+    A counter that has fallen was restarted. How much it counted before that is unknown, so it has no rate.
+    """
     metric, value, before = F.col("metric"), F.col("sample_value"), F.col("before")
     finite = settled(samples).where(is_finite(value))
     stepped = with_running(finite, SERIES, ["ts"], {"before": previous(F.struct("ts", value))})
     step, elapsed = value - before["sample_value"], seconds_between(before["ts"], "ts")
     kind = F.when(metric.rlike(_COUNTER_NAME), "rate").when(metric.isin(*_HEALTH_METRICS), "level").otherwise("step")
     signal = (
-        F.when(kind == "rate", F.when(step < 0, value).otherwise(step) / elapsed)
+        F.when(kind == "rate", F.when(step >= 0, step / elapsed))
         .when(kind == "level", value)
         .otherwise(step / F.sqrt(F.greatest(elapsed / MINUTE, F.lit(1.0))))
     )

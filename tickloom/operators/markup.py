@@ -28,9 +28,10 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# A comment; a declaration or nameless end tag; or a tag, which for a script or style takes in its content.
 _TAG = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | [!?][^>]*+>
+    r"""<(?: !--(?: -?> | .*?(?:--!?>|\Z) )
+           | (?: [!?] | /(?=[^a-z]) ) [^>]*+>?
            | (?=(?P<raw>script|style)[\s/>])?
              (?P<name>/?[a-z][^\s/>]*+)
              (?P<attributes>(?: [^>=/]++ | =\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+) | /(?!>) )*+)

@@ -1,5 +1,7 @@
-WITH lists AS (SELECT *, try_cast(body AS JSON) -> '$[*]' AS entries FROM btc_list_responses WHERE http_status = 200),
-elements AS (SELECT *, (generate_subscripts(entries, 1) - 1)::INT AS pos, unnest(entries) AS element FROM lists),
+-- uses: btc_readable_lists
+WITH elements AS (
+    SELECT *, (generate_subscripts(entries, 1) - 1)::INT AS pos, unnest(entries) AS element FROM btc_readable_lists
+),
 checked AS (
     SELECT *, CASE WHEN json_type(element, '$.txid') = 'VARCHAR' AND list_bool_and([
         (json_type(element, path) IN ('UBIGINT', 'BIGINT') AND try_cast(element ->> path AS BIGINT) IS NOT NULL) IS TRUE

@@ -1,6 +1,6 @@
--- uses: btc_extract_transactions, eth_page_audit, feed_documents
+-- uses: btc_readable_lists, btc_extract_transactions, eth_page_audit, feed_documents
 SELECT 'bitcoin' AS source, count(*) AS documents,
-    count(*) FILTER ((http_status = 200 AND json_type(try_cast(body AS JSON)) = 'ARRAY') IS NOT TRUE) AS unreadable,
+    count(*) - (SELECT count(*) FROM btc_readable_lists) AS unreadable,
     (SELECT count(*) FROM btc_extract_transactions WHERE outcome = 'ok') AS records,
     (SELECT count(*) FROM btc_extract_transactions WHERE outcome <> 'ok') AS rejected
 FROM btc_list_responses
