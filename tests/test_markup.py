@@ -62,7 +62,7 @@ def test_tag_soup_matches_the_tree(spark):
         *("<p>", "</p>", "<P >", "</div>", "</a>", "</A\n>", "<b>", "</b>", "<br>", "</br>", "<p/>", "<a href='x'/>"),
         *("<div>", "<div class=ad>", '<DIV CLASS="top\tad">', '<div class="Ad ads">', "<a href>", "<a href=/x/>"),
         *('<a href = "?a=1&x=2&amp;b=&#65;&lt">', "<a title='1 > 0' href=y>", '<a href="1"href="2">'),
-        *("<!-- <p> -->", "<!DOCTYPE html>", "<?xml?>", "</>", "</ p>"),
+        *("<!-- <p> -->", "<!DOCTYPE html>", "<?xml?>", "</>"),
         *("<script>'</p><a>'</script>", "<STYLE>p{}</style >"),
         *("text", " \n", "1 < 2", "a > b", "&eacute;&#x41;&nbsp;", "R&D ", "\U0001f600"),
     ]
@@ -79,6 +79,7 @@ def test_markup_that_python_misreads_follows_the_html_standard(spark):
         '<a>in an attribute<a href="x': (None, "in an attribute"),
         "<a>in a comment<!-- <a>": (None, "in a comment"),
         "<a>in a declaration<!x": (None, "in a declaration"),
+        "<a>a space voids </ a>an end tag": (None, "a space voids an end tag"),
         "<a>odd <!-->comment <!-- a --!>ends<!-- -->": (None, "odd comment ends"),
         "<a href='?a=1&copy=2&copy;'>": ("?a=1&copy=2©", ""),
     }

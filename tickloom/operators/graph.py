@@ -100,38 +100,51 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     scores are written and held for the few steps until the next write, which has the same fixed point.
     Iteration ends once no score changes by more than ``tolerance`` of itself.
     """
-    counted = materialize(edges.groupBy("src", "dst").count())
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), F.lit(0).alias("links_in"), F.col("count").alias("links_out")),
-        F.struct(F.col("dst").alias("node"), F.col("count").alias("links_in"), F.lit(0).alias("links_out")),
-    )
-    degrees = [F.sum(name).alias(name) for name in ("links_in", "links_out")]
-    nodes = materialize(counted.select(F.inline(ends)).groupBy("node").agg(*degrees))
-    share = (damping * F.col("count") / F.col("links_out")).alias("share")
-    links = materialize(counted.withColumnRenamed("src", "node").join(nodes, "node").select("node", "dst", share))
-
+    nodes, links = _numbered(materialize(edges.groupBy("src", "dst").count()))
     score = F.col("score")
     measures = {
         "nodes": F.count("*"),
         "total": F.sum(score),
-        "idle": F.sum(F.when(F.col("links_out") == 0, score).otherwise(0.0)),
+        "idle": F.sum(F.when(F.col("is_idle"), score).otherwise(0.0)),
         "change": F.max(F.abs(F.col("before") / score - 1)),
     }
-    state = LoopState(nodes)
-    sums = state.advance(nodes.withColumns({"before": F.lit(math.inf), "score": F.lit(1.0)}), **measures)
+    state = LoopState(nodes.select("id", (F.col("links_out") == 0).alias("is_idle")))
+    sums = state.advance(state.rows.withColumns({"before": F.lit(math.inf), "score": F.lit(1.0)}), **measures)
     while sums["nodes"] and sums["change"] > tolerance:
         base = (1 - damping + damping * sums["idle"] / sums["total"]) / sums["nodes"]
-        scores = start = state.rows.withColumn("score", score / sums["total"])
-        floor = start.withColumns({"before": score, "score": F.lit(base)})
+        scores = state.rows.withColumn("score", score / sums["total"])
+        floor = scores.withColumns({"before": score, "score": F.lit(base)})
         for _ in range(_RANK_STEPS_PER_WRITE):
-            inflow = links.join(scores, "node").select("dst", score * F.col("share")).toDF("node", "score")
+            inflow = links.join(scores, "id").select("target", damping * score * F.col("share")).toDF("id", "score")
             scores = (
                 floor.unionByName(inflow, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*degrees, F.sum("before").alias("before"), F.sum(score).alias("score"))
+                .groupBy("id")
+                .agg(F.max("is_idle").alias("is_idle"), F.max("before").alias("before"), F.sum(score).alias("score"))
             )
         sums = state.advance(scores, **measures)
-    return state.rows.select("node", (score / F.lit(sums["total"])).alias("score"), "links_in", "links_out")
+    normalised = (score / F.lit(sums["total"])).alias("score")
+    return nodes.join(state.rows, "id").select("node", normalised, "links_in", "links_out")
+
+
+def _numbered(counted_edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes with an ``id`` and their degrees, and each link's ``share`` of its source's links.
+
+    Every step of an iteration shuffles the ids, and a number is far smaller than an address. The
+    numbering is stored before it is used, so a task that is run again cannot change it.
+    """
+    ends = F.array(
+        F.struct(F.col("src").alias("node"), F.lit(0).alias("links_in"), F.col("count").alias("links_out")),
+        F.struct(F.col("dst").alias("node"), F.col("count").alias("links_in"), F.lit(0).alias("links_out")),
+    )
+    degrees = [F.sum(name).alias(name) for name in ("links_in", "links_out")]
+    by_node = counted_edges.select(F.inline(ends)).groupBy("node").agg(*degrees)
+    nodes = materialize(by_node.withColumn("id", F.monotonically_increasing_id()))
+    links = (
+        counted_edges.join(nodes.withColumnRenamed("node", "src"), "src")
+        .join(nodes.select("node", "id").toDF("dst", "target"), "dst")
+        .select("id", "target", (F.col("count") / F.col("links_out")).alias("share"))
+    )
+    return nodes, materialize(links)
 
 
 def earliest_arrivals(edges: DataFrame, source: Column | str) -> DataFrame:

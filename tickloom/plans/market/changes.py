@@ -30,16 +30,19 @@ def horizon_returns(quotes: DataFrame, hours: Sequence[int] = (1, 24, 72)) -> Da
     matched = asof.lookback_price(probes, usable(quotes), horizon * clock.HOUR, horizon * (clock.HOUR // HOURS_PER_DAY))
     change = price_performance(F.col("price"), F.col("ref_price"))
     returns = (F.max(F.when(horizon == h, change)).alias(f"return_{h}h") for h in hours)
-    return matched.groupBy(*quotes.columns).agg(*returns)
+    # A quote's lookups lie in different slices, so combining them before the shuffle would gain nothing.
+    return matched.repartition("seq").groupBy(*quotes.columns).agg(*returns)
 
 
 def rank_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
     """Each day's biggest gainers and losers in dollars, by each asset's last 24-hour return of the day.
 
+    The quotes of one second share their earlier price, so only the last of each second is looked up.
     Spark applies the limit on ``place`` before the shuffle, so a day's assets never meet in one task.
     """
     dollars = in_dollars(quotes)
-    compared = asof.lookback_price(clean(dollars), dollars).where(is_usable(F.col("ref_price")))
+    closes = latest(usable(dollars).withColumn("second", F.unix_seconds("ts")), ["second", "asset"], QUOTE_ORDER)
+    compared = asof.lookback_price(closes, dollars).where(is_usable(F.col("ref_price")))
     by_day = compared.select("asset", clock.utc_day("ts").alias("day"), *QUOTE_ORDER, "price", "ref_price")
     performance = price_performance(F.col("price"), F.col("ref_price"))
     side = F.when(performance > 0, "gainer").when(performance < 0, "loser")

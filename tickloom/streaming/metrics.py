@@ -83,8 +83,9 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tick_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the metrics job publishes, with their six metrics decoded again."""
-    values = [F.col(name).cast("float" if name.endswith("_diff") else "double") for name in metrics.GAUGES]
-    return metrics.check_metrics(stream_metrics(spark, data_dir)).select(*MESSAGE_ID, "ts", *values, "payload")
+    schema = ", ".join(f"{name} {'float' if name.endswith('_diff') else 'double'}" for name in metrics.GAUGES)
+    decoded = stream_metrics(spark, data_dir).withColumn("values", F.from_json("payload", schema))
+    return decoded.select(*MESSAGE_ID, "ts", "values.*", "payload")
 
 
 def stream_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
