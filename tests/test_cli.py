@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from tests.support import assert_same_table, at, deliver, stated, tuples
@@ -19,7 +21,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_every_job_explains_its_options(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([job, "--help"])
-    assert "--data" in capsys.readouterr().out
+    shown = capsys.readouterr().out.replace("-", "_")
+    assert all(f"__{name}" in shown for name in inspect.signature(JOBS[job].run).parameters.keys() - {"spark"})
+    assert ("__data" in shown) == bool(JOBS[job].inputs)
 
 
 def test_a_missing_input_is_named(capsys):

@@ -90,16 +90,20 @@ def test_error_rates(replay, check):
     check("stream_send_error_rate", replay(producer.start_error_rates, "producer_log")("rates"))
 
 
-def test_changes_are_revised_by_late_history(replay, check):
-    check("stream_lookback_changes", replay(quotes.start_changes, "price_quotes")("changes"))
+def test_changes_are_revised_by_late_history(spark, replay, check, output):
+    replay(quotes.start_changes, "price_quotes")
+    check("stream_lookback_changes", quotes.read_changes(spark, output))
 
 
 def test_candles(replay, check):
     check("stream_price_candles", finish_candles(replay(quotes.start_candles, "price_quotes")("candles")))
 
 
-def test_deduplication(replay, check):
-    check("stream_dedup_ticks", replay(ticks.start_deduplication, "tick_messages")("messages"))
+def test_deduplication(spark, replay, check, odd_dir, output):
+    stored = replay(ticks.start_deduplication, "tick_messages")("messages")
+    check("stream_dedup_ticks", ticks.read_distinct_messages(spark, output))
+    content = ("partition_no", "ts", "payload")
+    assert tuples(stored, *content) == list(dict.fromkeys(tuples(input_table(odd_dir, "tick_messages"), *content)))
 
 
 def test_minute_totals(replay, check):

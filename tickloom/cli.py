@@ -28,7 +28,8 @@ from tickloom.plans.ethereum.activity import store_name_directory
 from tickloom.plans.ethereum.network import trace_funds
 from tickloom.plans.feed.typed_tables import load_typed_tables
 from tickloom.plans.market.archive import load_quotes, update_snapshot
-from tickloom.plans.monitoring.dashboards import chart
+from tickloom.plans.monitoring.dashboards import chart, chart_store
+from tickloom.plans.monitoring.exposition import export_current_values
 from tickloom.plans.monitoring.store import collect_samples, downsample, regular_samples
 from tickloom.plans.polls.decode import decode_spot_responses, load_price_history
 from tickloom.plans.polls.producer import run_producer
@@ -123,6 +124,8 @@ JOBS = {
     "resample": _batch(regular_samples, samples="metric_samples"),
     "downsample": _batch(downsample, samples="metric_samples"),
     "chart": _batch(chart, samples="metric_samples"),
+    "chart-store": _batch(chart_store),
+    "export-metrics": _batch(export_current_values, samples="metric_samples"),
     "train-confirmation": _batch(train_confirmation_model, responses="btc_tx_responses"),
     "train-volatility": _batch(train_volatility_model, quotes="price_quotes"),
     "train-segments": _batch(train_segment_model, pages="eth_pages"),
@@ -171,12 +174,13 @@ def build_parser() -> argparse.ArgumentParser:
     add_command("show", "Read a table that a job has written.").add_argument("path")
     for name, job in JOBS.items():
         command = add_command(name, _summary(job.run), inspect.getdoc(job.run))
-        command.add_argument("--data", metavar="FOLDER", help="holds the input tables that are not given one by one")
+        if job.inputs:
+            command.add_argument("--data", metavar="FOLDER", help="holds the input tables not given one by one")
         hints = get_type_hints(job.run)
         for parameter in inspect.signature(job.run).parameters.values():
             if source := job.inputs.get(parameter.name):
                 command.add_argument(_flag(parameter.name), metavar="PATH", help=f"in place of {source.table}")
-            else:
+            elif parameter.name != "spark":
                 command.add_argument(_flag(parameter.name), **_option(hints[parameter.name], parameter.default))
     return parser
 
@@ -187,7 +191,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Any:
     if options.command == "show":
         return read_output(spark, options.path)
     job = JOBS[options.command]
-    arguments = {name: getattr(options, name) for name in inspect.signature(job.run).parameters}
+    available = vars(options) | {"spark": spark}
+    arguments = {name: available[name] for name in inspect.signature(job.run).parameters}
     for name, source in job.inputs.items():
         arguments[name] = source.open(spark, arguments[name] or tables.table_path(options.data, source.table))
     return job.run(**arguments)

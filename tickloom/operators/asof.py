@@ -11,6 +11,7 @@ from tickloom.functions.clock import DAY, HOUR, lookback_bounds
 from tickloom.operators.picking import earliest
 from tickloom.operators.quotes import PAIR, QUOTE_ORDER
 from tickloom.operators.running import Running, last_present, with_running
+from tickloom.sources.tables import time_range
 
 
 def asof_join(
@@ -47,3 +48,9 @@ def lookback_price(
     matched = asof_join(quotes, points, PAIR, bounds["lo"], bounds["hi"], take_earliest=True)
     found = [F.col("match")[name].alias(f"ref_{name}") for name in ("seq", "ts", "price")]
     return matched.select(*quotes.columns, *found)
+
+
+def within_lookback(history: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The stretch of ``history`` that a batch of ``quotes`` looks back to, by a filter that reaches the scan."""
+    first, last = time_range(quotes, "ts")
+    return history.where(F.col("ts").between(lookback_bounds(first)["lo"], lookback_bounds(last)["hi"]))

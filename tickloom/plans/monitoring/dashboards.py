@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import DAY, MINUTE, seconds_between
 from tickloom.operators import series
 from tickloom.operators.metrics import GAUGES
+from tickloom.sources.folders import read_days
+from tickloom.sources.schemas import SAMPLE_STORE
 from tickloom.sources.tables import read_table, time_range
 
 
@@ -53,6 +56,16 @@ def chart(
     return answer_panels(samples, {"chart": Panel(metrics, span_s)}, end).drop("panel")
 
 
+def chart_store(
+    spark: SparkSession, store: str, metrics: Sequence[str], end: datetime, span_s: int = 30 * MINUTE
+) -> DataFrame:
+    """Chart the named metrics from a store of collected samples, opening only the days in the range."""
+    first, last = (time.astimezone(UTC).date() for time in (end - timedelta(seconds=span_s), end))
+    days = (first + timedelta(days=n) for n in range((last - first).days + 1))
+    stored = read_days(spark, store, StructType.fromDDL(SAMPLE_STORE), days).drop("day")
+    return series.select_series(stored.withColumnRenamed("sample_ts", "ts"), metrics, end, span_s)
+
+
 def current_values(samples: DataFrame, stale_after_s: int = series.STALE_AFTER_S) -> DataFrame:
     """Each series' newest value, its age at the table's end, and whether that makes it stale."""
     now = samples.agg(F.max("ts")).scalar()

@@ -65,7 +65,7 @@ def drop_empty_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metric message of each of those ticks."""
+    """The metric message of each tick that has at least one metric."""
     return metrics.encode_metrics(drop_empty_metrics(spark, data_dir)).drop(*metrics.GAUGES)
 
 

@@ -35,6 +35,11 @@ def read_days(spark: SparkSession, path: str, schema: StructType, days: Iterable
     return read_folders(spark, [f"{path}/{name}" for name in sorted(present)], schema, basePath=path)
 
 
+def gather_by_day(rows: DataFrame, time: str) -> DataFrame:
+    """Add ``day`` and bring each date's rows together in pieces of file size, for a write without tiny files."""
+    return rows.withColumn("day", utc_day(time)).hint("rebalance", "day")
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write the partitions that ``rows`` fall in, leaving all others as they are."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -49,13 +54,13 @@ def replace_days(rows: DataFrame, path: str, time: str, within: Sequence[str] =
 
 
 def not_yet_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys ``stored`` lacks.
+    """The ``rows`` whose keys the much larger table ``stored`` lacks."""
+    return rows.join(_shared_keys(stored, rows, keys), list(keys), "left_anti").select(*rows.columns)
 
-    An anti join alone would shuffle all stored keys. Narrowing them to the load's own first lets Spark
-    broadcast the load where it is small enough, and merely scan the table.
-    """
-    repeated = stored.select(*keys).join(rows, list(keys), "left_semi")
-    return rows.join(repeated, list(keys), "left_anti").select(*rows.columns)
+
+def already_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys the much larger table ``stored`` holds."""
+    return rows.join(_shared_keys(stored, rows, keys), list(keys), "left_semi").select(*rows.columns)
 
 
 def append_new(rows: DataFrame, path: str, time: str, keys: Sequence[str]) -> None:
@@ -84,8 +89,10 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
 
 
 def write_samples(samples: DataFrame, path: str, time: str = "sample_ts") -> DataFrame:
-    """Store metric samples by date, so that a chart reads only the days it shows; return the store."""
-    return replace_days(samples, path, time)
+    """Store metric samples by date and in order, so that a chart skips most of them; return the store."""
+    dated = gather_by_day(samples, time).sortWithinPartitions("day", "metric", time)
+    replace_partitions(dated, path, "day")
+    return read_folders(samples.sparkSession, [path], dated.schema).select(*samples.columns)
 
 
 def append_report(spark: SparkSession, path: str, figures: Mapping[str, float]) -> None:
@@ -94,3 +101,8 @@ def append_report(spark: SparkSession, path: str, figures: Mapping[str, float])
     columns = [F.lit(value).alias(name) for name, value in figures.items()]
     row = spark.range(1, numPartitions=1).select(F.current_timestamp().alias("reported_at"), *columns)
     row.write.mode("append").parquet(path)
+
+
+def _shared_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Only the right side of such a join can be broadcast. This way a small load spares the table its shuffle.
+    return stored.select(*keys).join(rows, list(keys), "left_semi")

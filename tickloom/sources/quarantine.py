@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.sources.folders import gather_by_day
 from tickloom.sources.keyed_table import KeyedTable
 
 _KEY = ["source", "document_id", "position", "ts"]
@@ -51,7 +52,8 @@ def replace_quarantine(rejected: DataFrame, output: str, input_times: DataFrame)
 
     A record that an earlier run rejected and this one accepts thereby leaves the quarantine.
     """
-    _table(rejected.sparkSession, output).overwrite(rejected, covering=input_times.toDF("ts"))
+    gathered = gather_by_day(rejected, "ts").drop("day")
+    _table(rejected.sparkSession, output).overwrite(gathered, covering=input_times.toDF("ts"))
 
 
 def extend_quarantine(rejected: DataFrame, output: str) -> None:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import MINUTE, lookback_bounds, period_start
+from tickloom.functions.clock import MINUTE, period_start
 from tickloom.operators import series
-from tickloom.operators.asof import lookback_price
+from tickloom.operators.asof import lookback_price, within_lookback
 from tickloom.operators.polls import spot_prices
 from tickloom.operators.quotes import watched
 from tickloom.operators.ticks import encode_ticks
@@ -17,7 +17,7 @@ from tickloom.sources.folders import write_batch
 from tickloom.sources.keyed_table import KeyedTable, read_output
 from tickloom.sources.schemas import TABLES
 from tickloom.sources.scratch import cached, scratch_folder
-from tickloom.sources.tables import read_files, read_table, stream_table, table_path, time_range
+from tickloom.sources.tables import read_files, read_table, stream_table, table_path
 from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, start_batches
 
 
@@ -37,9 +37,7 @@ def start_producer(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(watched(spot_prices(batch), watchlist)) as polled:
-            first, last = time_range(polled, "ts")
-            in_reach = F.col("ts").between(lookback_bounds(first)["lo"], lookback_bounds(last)["hi"])
-            history = read_files(batch.sparkSession, history_path, TABLES["price_quotes"]).where(in_reach)
+            history = within_lookback(read_files(batch.sparkSession, history_path, TABLES["price_quotes"]), polled)
             paired = lookback_price(polled, watched(history, watchlist)).drop("ref_seq", "ref_ts")
             prices = write_batch(paired, f"{output}/prices", batch_id)
         topics.write_message_batch(encode_ticks(prices), destination, batch_id, output)

@@ -10,37 +10,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import HOUR, MINUTE, lookback_bounds, period_index, period_start
-from tickloom.operators.asof import lookback_price
+from tickloom.operators.asof import lookback_price, within_lookback
 from tickloom.operators.candles import as_candles, finish_candles, merge_candles
-from tickloom.operators.quotes import PAIR, QUOTE_ORDER, usable, with_changes
-from tickloom.sources.folders import days_of
+from tickloom.operators.picking import latest
+from tickloom.operators.quotes import PAIR, usable, with_changes
+from tickloom.sources.folders import days_of, write_batch
 from tickloom.sources.keyed_table import KeyedTable, read_output
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import stream_table
 from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, start_batches
 
 
 def start_changes(quotes: DataFrame, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Keep in ``changes`` the 24-hour changes of a stream that is its own ``history``.
+    """Keep the 24-hour changes of a stream that is its own ``history``, revising them after late quotes.
 
-    A batch computes the rows of its own quotes, and again those of the stored quotes that look back
-    to an hour in which it brought the pair something new. A match can only ever be replaced by an
-    earlier one, so no row needs to be withdrawn.
+    A batch appends the rows of its own quotes, and revisions for the stored quotes that look back to
+    an hour in which it brought their pair something new. Nothing stored is rewritten. A match can only
+    be replaced by an earlier one, so no row needs to be withdrawn either. See :func:`read_changes`.
     """
     history = BatchLog(f"{output}/history", "ts")
-    table = KeyedTable(quotes.sparkSession, f"{output}/changes", QUOTE_ORDER, time="ts")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         fresh = history.append_unseen(batch, ["seq"], batch_id)
         days = days_of(fresh, "ts")
         affected = _looking_back_to(history.earlier(fresh, _shifted(days, 0, 1), batch_id), fresh)
-        candidates = history.earlier(fresh, _shifted(days, -1, 0, 1), batch_id).unionByName(fresh)
-        matched = lookback_price(fresh.unionByName(affected), candidates).where(F.col("ref_seq").isNotNull())
-        table.upsert(with_changes(matched.drop("ref_ts")), batch_id)
+        probes = fresh.withColumn("revised", F.lit(False)).unionByName(affected.withColumn("revised", F.lit(True)))
+        known = history.earlier(fresh, _shifted(days, -1, 0, 1), batch_id).unionByName(fresh)
+        matched = lookback_price(probes, within_lookback(known, probes)).where(F.col("ref_seq").isNotNull())
+        write_batch(with_changes(matched.drop("ref_ts")), f"{output}/changes", batch_id)
 
     return start_batches(quotes.where(F.col("price").isNotNull()), revise, output, trigger)
 
 
+def read_changes(spark: SparkSession, output: str) -> DataFrame:
+    """The current change of each quote. Only the few revisions are reduced; other rows are read as written."""
+    log = read_output(spark, f"{output}/changes")
+    # Once stored, the revisions have a known size, by which Spark decides whether to broadcast them.
+    revisions = materialize(latest(log.where("revised"), ["seq"], ["batch_id"]))
+    unrevised = log.where(~F.col("revised")).join(revisions, "seq", "left_anti")
+    return unrevised.unionByName(revisions).drop("revised", "batch_id")
+
+
 def start_candles(
     quotes: DataFrame, output: str, window_s: int = 5 * MINUTE, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -72,7 +82,7 @@ def stream_lookback_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour changes of every streamed quote that has an earlier price."""
     output = scratch_folder(spark, "live-changes")
     start_changes(stream_table(spark, data_dir, "price_quotes"), output).awaitTermination()
-    return read_output(spark, f"{output}/changes")
+    return read_changes(spark, output)
 
 
 def stream_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:

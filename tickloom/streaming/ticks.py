@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import utc_day
+from tickloom.operators.picking import earliest
 from tickloom.operators.ticks import batch_total, decode_ticks, tick_returns
-from tickloom.sources.folders import write_batch
+from tickloom.sources.folders import already_in, days_of, write_batch
 from tickloom.sources.keyed_table import KeyedTable, read_output
 from tickloom.sources.schemas import MESSAGE
 from tickloom.sources.scratch import cached, scratch_folder
 from tickloom.sources.tables import stream_table
 from tickloom.sources.topics import MESSAGE_ID, label_topics
-from tickloom.streaming.runner import AVAILABLE_NOW, checkpointed, forget_after, start_batches, start_updates
+from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, checkpointed, forget_after, start_batches, start_updates
 
-_COPIES = ["partition_no", "ts", "payload"]
+_COPIES = ["ts", "partition_no", "digest"]
 _ALERT = ["asset", "direction", "hour_start"]
 
 
@@ -33,14 +34,30 @@ def read_archive(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_deduplication(ticks: DataFrame, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Keep each distinct message once in ``messages``, with its lowest offset and its number of copies."""
-    table = KeyedTable(ticks.sparkSession, f"{output}/messages", _COPIES, time="ts")
+    """Append each distinct message once to ``messages``, however much later its copies come.
+
+    Copies in later batches are noted in ``late_copies``, so that stored payloads are never rewritten.
+    """
+    messages = BatchLog(f"{output}/messages", "ts")
+
+    def deduplicate(batch: DataFrame, batch_id: int) -> None:
+        days = days_of(batch, "ts")
+        counted = earliest(batch, _COPIES, ["offset_no"], copies=F.count("*"), payload=F.any_value("payload"))
+        repeated = already_in(messages.earlier(counted, days, batch_id), counted, _COPIES).drop("payload")
+        late = write_batch(repeated, f"{output}/late_copies", batch_id)
+        messages.append(counted.join(late, _COPIES, "left_anti"), days, batch_id)
+
+    digest = F.unhex(F.coalesce(F.sha2("payload", 256), F.lit("")))
+    return start_batches(ticks.withColumn("digest", digest), deduplicate, output, trigger)
 
-    def collapse(messages: DataFrame) -> DataFrame:
-        return messages.groupBy(*_COPIES).agg(F.min("offset_no").alias("offset_no"), F.sum("copies").alias("copies"))
 
-    singles = ticks.withColumn("copies", F.lit(1))
-    return start_batches(singles, lambda batch, batch_id: table.merge(batch, collapse, batch_id), output, trigger)
+def read_distinct_messages(spark: SparkSession, output: str) -> DataFrame:
+    """Each distinct message with the lowest offset and the number of all its ``copies`` so far."""
+    stored = spark.read.schema(f"{MESSAGE}, copies long, digest binary").parquet(f"{output}/messages")
+    late = read_output(spark, f"{output}/late_copies").groupBy(*_COPIES)
+    joined = stored.join(late.agg(F.min("offset_no").alias("lowest"), F.sum("copies").alias("more")), _COPIES, "left")
+    offset, copies = F.least("offset_no", "lowest"), F.col("copies") + F.zeroifnull("more")
+    return joined.select("partition_no", offset.alias("offset_no"), "ts", copies.alias("copies"), "payload")
 
 
 def start_minute_totals(
@@ -104,7 +121,7 @@ def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick topic without the copies that send retries leave."""
     output = scratch_folder(spark, "distinct-ticks")
     start_deduplication(stream_table(spark, data_dir, "tick_messages"), output).awaitTermination()
-    return read_output(spark, f"{output}/messages").select(*MESSAGE_ID, "ts", "copies")
+    return read_distinct_messages(spark, output).drop("payload")
 
 
 def stream_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
