@@ -12,6 +12,7 @@ from tests import payloads
 from tests.support import assert_same_table, at, frame, input_table, records, stated, strict_json, tuples
 from tickloom.catalog import named_queries
 from tickloom.plans.bitcoin import extract as bitcoin
+from tickloom.plans.bitcoin.ledger import ledger
 from tickloom.plans.chains.extract_all import extract_sources
 from tickloom.plans.ethereum import extract as ethereum
 from tickloom.plans.feed.typed_tables import feed_typed_tables, load_typed_tables, table_name
@@ -31,6 +32,11 @@ def test_verdicts_come_with_a_reason_unless_valid(spark, data_dir):
     assert counted == [(*reason, count) for reason, count in reasons.items()]
 
 
+def test_reports_run_on_the_stored_details(spark, odd_dir, output):
+    bitcoin.validate_details(*read_tables(spark, odd_dir, "btc_tx_responses"), output)
+    assert_same_table(ledger(read_output(spark, f"{output}/details")), stated("btc_ledger_entries", odd_dir))
+
+
 def test_list_entries_resolve_in_order_and_the_rest_is_quarantined(spark, output):
     entries = [payloads.summary("t", fee=1), None, payloads.summary("unknown"), payloads.summary("t")]
     lists = frame(spark, "btc_list_responses", [(1, at(), 200, json.dumps(entries)), (2, at(), 200, "{}")])

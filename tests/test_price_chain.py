@@ -55,6 +55,13 @@ def test_a_poll_becomes_one_message_with_all_its_prices(spark, data_dir, query,
     assert {(poll, ts): json.loads(payload) for *_, poll, ts, payload in messages} == expected
 
 
+def test_a_currency_named_like_an_earlier_price_keeps_its_own(spark):
+    schema = "poll_id long, ts timestamp, asset string, currency string, price double, ref_price double"
+    prices = frame(spark, schema, [(1, at(), "a", "usd", 1.0, 2.0), (1, at(), "a", "usd_yesterday", 3.0, None)])
+    ((payload,),) = tuples(ticks.encode_ticks(prices), "payload")
+    assert json.loads(payload) == {"a": {"usd": 1, "usd_yesterday": 3, "usd_yesterday_yesterday": None}}
+
+
 @pytest.mark.parametrize("query", ["encode_metrics", "write_messages", "stream_metrics"])
 def test_metric_messages_list_the_present_metrics_in_order(spark, odd_dir, query):
     decoded = []

@@ -77,12 +77,12 @@ def details(responses: DataFrame) -> DataFrame:
     return accepted_details(check_details(responses))
 
 
-def transactions(responses: DataFrame, *columns: Column | str) -> DataFrame:
+def transactions(valid_details: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of each transaction's latest valid response, and when it was ``first_seen``.
 
     The columns are chosen before the shuffle, so scripts and witnesses travel only if they are wanted.
     """
-    states = details(responses).select("txid", *RESPONSE_ORDER, *columns)
+    states = valid_details.select("txid", *RESPONSE_ORDER, *columns)
     return latest(states, ["txid"], RESPONSE_ORDER, first_seen=F.min("fetched_at")).drop(*RESPONSE_ORDER)
 
 

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import add_seconds
+from tickloom.functions.clock import add_seconds, next_grid_index
 from tickloom.functions.numbers import finite_or_null
 from tickloom.operators.picking import latest
 from tickloom.operators.running import count_so_far, with_running
@@ -20,7 +20,9 @@ SAMPLE_ORDER = ["ts", "seq"]
 STALE_AFTER_S = 300
 
 # The steps that a producer logs. It logs its uptime when it dies.
-FETCH, SEND, UPTIME = STAGES = ("fetch", "send", "uptime")
+FETCH, SEND, UPTIME = "fetch", "send", "uptime"
+STAGES = (FETCH, SEND, UPTIME)
+SENT_COUNTER, ERROR_COUNTER = "messages_sent_total", "errors_sending_total"
 
 
 def with_values(samples: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def select_series(samples: DataFrame, names: Sequence[str], end: Column | dateti
 
 def union_series(readings_by_job: Mapping[str, DataFrame]) -> DataFrame:
     """Merge the readings of several jobs into one collection, labelled with their ``job``."""
-    labelled = (readings.select(F.lit(job).alias("job"), "*") for job, readings in readings_by_job.items())
+    columns = ["instance", "metric", "ts", F.col("sample_value").cast("double")]
+    labelled = (readings.select(F.lit(job).alias("job"), *columns) for job, readings in readings_by_job.items())
     return reduce(DataFrame.unionByName, labelled)
 
 
@@ -57,8 +60,8 @@ def delivery_counts() -> list[Column]:
     """Aggregates over log entries: acknowledged and failed sends. An unanswered send is neither."""
     is_send = F.col("stage") == SEND
     return [
-        F.count_if(is_send & F.col("ok")).alias("messages_sent_total"),
-        F.count_if(is_send & ~F.col("ok")).alias("errors_sending_total"),
+        F.count_if(is_send & F.col("ok")).alias(SENT_COUNTER),
+        F.count_if(is_send & ~F.col("ok")).alias(ERROR_COUNTER),
     ]
 
 
@@ -74,6 +77,17 @@ def stage_timings(stages: Sequence[str] = STAGES) -> list[Column]:
 
 def counters_after_each_send(log: DataFrame) -> DataFrame:
     """The sent and error counters as they stood after every send. Each process run starts from 0."""
-    sends = log.where(F.col("stage") == SEND).select("seq", "instance", "ts", "ok").distinct()
-    counters = {"messages_sent_total": count_so_far(F.col("ok")), "errors_sending_total": count_so_far(~F.col("ok"))}
-    return with_running(sends, ["instance"], SAMPLE_ORDER, counters).drop("ok")
+    counters = {SENT_COUNTER: count_so_far(F.col("ok")), ERROR_COUNTER: count_so_far(~F.col("ok"))}
+    return with_running(_sends(log).drop("stage"), ["instance"], SAMPLE_ORDER, counters).drop("ok")
+
+
+def counters_by_step(log: DataFrame, step_s: int) -> DataFrame:
+    """The same counters after just the last send up to each multiple of ``step_s``, so no send is sorted."""
+    steps = _sends(log).groupBy("instance", next_grid_index("ts", step_s))
+    so_far = Window.partitionBy("instance").orderBy("ts")
+    counters = (F.sum(name).over(so_far).alias(name) for name in (SENT_COUNTER, ERROR_COUNTER))
+    return steps.agg(F.max("ts").alias("ts"), *delivery_counts()).select("instance", "ts", *counters)
+
+
+def _sends(log: DataFrame) -> DataFrame:
+    return log.where(F.col("stage") == SEND).select("seq", "instance", "ts", "stage", "ok").distinct()

@@ -32,19 +32,26 @@ def poll_message(tick: Column) -> list[Column]:
 
 
 def encode_ticks(prices: DataFrame) -> DataFrame:
-    """Pack the rows of each poll into one message. A group is no larger than the response it came from."""
+    """Pack the rows of each poll into one message. A group is no larger than the response it came from.
 
-    def as_map(entries: Column) -> Column:
-        return F.map_from_entries(F.sort_array(entries))
+    Should a currency be named like another's earlier price, its own price takes that member.
+    """
+
+    def entries(key: str, value: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(key, value)))
 
+    poll = ["poll_id", "ts"]
     members = F.create_map("currency", "price", F.concat("currency", F.lit(YESTERDAY)), "ref_price")
     return (
         prices.repartition("poll_id")
-        .groupBy("poll_id", "ts", "asset")
-        .agg(F.flatten(F.collect_list(F.map_entries(members))).alias("members"))
-        .groupBy("poll_id", "ts")
-        .agg(as_map(F.collect_list(F.struct("asset", "members"))).alias("assets"))
-        .select(*poll_message(F.transform_values("assets", lambda _, entries: as_map(entries))))
+        .select(*poll, "asset", F.posexplode(members).alias("age", "member", "price"))
+        .groupBy(*poll, "asset", "member")
+        .agg(F.min_by("price", "age").alias("price"))
+        .groupBy(*poll, "asset")
+        .agg(entries("member", "price").alias("members"))
+        .groupBy(*poll)
+        .agg(F.map_from_entries(entries("asset", "members")).alias("assets"))
+        .select(*poll_message(F.transform_values("assets", lambda _, own: F.map_from_entries(own))))
     )
 
 

@@ -9,9 +9,10 @@ from tickloom.functions.bitcoin import total_satoshis
 from tickloom.operators import bitcoin
 from tickloom.operators.documents import RESPONSE_ORDER, accepted
 from tickloom.operators.picking import latest
+from tickloom.plans.bitcoin.inputs import valid_details, valid_summaries
 from tickloom.sources.folders import replace_days
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.quarantine import extend_quarantine, fail_on_rejects, replace_quarantine
+from tickloom.sources.quarantine import extend_quarantine, replace_quarantine
 from tickloom.sources.scratch import cached, materialize, scratch_folder
 from tickloom.sources.tables import read_table, read_tables, split_into_loads
 
@@ -31,13 +32,10 @@ def extract_transactions(lists: DataFrame, responses: DataFrame, output: str, st
 
     With ``strict``, any bad record fails the job before it writes. Returns each entry's outcome.
     """
-    resolved = materialize(resolve_lists(lists, responses))
-    rejected = bitcoin.rejected_entries(resolved)
-    if strict:
-        fail_on_rejects(rejected)
-    replace_quarantine(rejected, output, lists.select("fetched_at"))
-    replace_days(listed_transactions(resolved), f"{output}/transactions", "fetched_at")
-    return _outcomes(resolved)
+    with cached(resolve_lists(lists, responses)) as resolved:
+        replace_quarantine(bitcoin.rejected_entries(resolved), output, lists.select("fetched_at"), strict)
+        replace_days(listed_transactions(resolved), f"{output}/transactions", "fetched_at")
+        return materialize(_outcomes(resolved))
 
 
 def extract_summaries(lists: DataFrame, output: str) -> DataFrame:
@@ -54,13 +52,10 @@ def validate_details(responses: DataFrame, output: str, strict: bool = False) ->
 
     With ``strict``, any bad response fails the job before it writes.
     """
-    checked = materialize(bitcoin.check_details(responses))
-    rejected = bitcoin.rejected_details(checked)
-    if strict:
-        fail_on_rejects(rejected)
-    replace_quarantine(rejected, output, responses.select("fetched_at"))
-    replace_days(bitcoin.accepted_details(checked), f"{output}/details", "fetched_at")
-    return checked.select("response_id", "txid", "verdict", F.col("error").alias("reason"))
+    with cached(bitcoin.check_details(responses)) as checked:
+        replace_quarantine(bitcoin.rejected_details(checked), output, responses.select("fetched_at"), strict)
+        replace_days(bitcoin.accepted_details(checked), f"{output}/details", "fetched_at")
+        return materialize(checked.select("response_id", "txid", "verdict", F.col("error").alias("reason")))
 
 
 def load_transactions(responses: DataFrame, output: str) -> DataFrame:
@@ -128,7 +123,7 @@ def btc_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def btc_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid summaries in list order."""
-    return bitcoin.summaries(read_table(spark, data_dir, "btc_list_responses"))
+    return valid_summaries(spark, data_dir)
 
 
 def btc_validate_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,14 +146,12 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def btc_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction in every valid detail response, refetches included."""
-    return _headers(bitcoin.details(read_table(spark, data_dir, "btc_tx_responses")))
+    return _headers(valid_details(spark, data_dir))
 
 
 def default_witness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many witness items each input of each valid response has; 0 where the key is absent."""
-    spends = bitcoin.details(read_table(spark, data_dir, "btc_tx_responses")).select(
-        "response_id", F.posexplode("vin.witness").alias("idx", "witness")
-    )
+    spends = valid_details(spark, data_dir).select("response_id", F.posexplode("vin.witness").alias("idx", "witness"))
     return spends.select("response_id", "idx", F.array_size("witness").alias("witness_items"))
 
 

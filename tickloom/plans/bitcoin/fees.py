@@ -13,17 +13,18 @@ from tickloom.operators.picking import earliest
 from tickloom.operators.quantiles import approx_quantiles, exact_median
 from tickloom.operators.resample import explode_range
 from tickloom.operators.running import Running, with_running
+from tickloom.plans.bitcoin.inputs import valid_details, valid_summaries
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import read_table, read_tables
+from tickloom.sources.tables import read_table
 
 
-def reconcile_fees(lists: DataFrame, responses: DataFrame) -> DataFrame:
+def reconcile_fees(summaries: DataFrame, details: DataFrame) -> DataFrame:
     """The transactions whose fee differs from inputs minus outputs, or from a list that announced them."""
     implied = F.try_subtract(total_satoshis("vin.prevout.value"), total_satoshis("vout.value"))
-    listed = bitcoin.summaries(lists).groupBy("txid", F.col("fee").alias("listed_fee")).count()
+    listed = summaries.groupBy("txid", F.col("fee").alias("listed_fee")).count()
     differing = F.when(F.col("listed_fee") != F.col("fee"), F.col("count"))
     return (
-        bitcoin.transactions(responses, "fee", implied.alias("implied_fee"))
+        bitcoin.transactions(details, "fee", implied.alias("implied_fee"))
         .join(listed, "txid", "left")
         .groupBy("txid", "fee", "implied_fee")
         .agg(F.zeroifnull(F.sum("count")).alias("listings"), F.zeroifnull(F.sum(differing)).alias("differing_listings"))
@@ -31,11 +32,11 @@ def reconcile_fees(lists: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def block_fees(responses: DataFrame) -> DataFrame:
+def block_fees(details: DataFrame) -> DataFrame:
     """Size, fees and fee rates of the confirmed transactions at each height, and the hashes seen for it."""
     weight = F.col("weight")
     mined = materialize(
-        bitcoin.transactions(responses, "confirmed", "block_height", "block_hash", "fee", "weight")
+        bitcoin.transactions(details, "confirmed", "block_height", "block_hash", "fee", "weight")
         .where(F.col("confirmed") & F.col("block_height").isNotNull() & (weight > 0))
         .select("block_height", "block_hash", "fee", "weight", fee_rate(F.col("fee"), weight).alias("rate"))
     )
@@ -52,8 +53,8 @@ def block_fees(responses: DataFrame) -> DataFrame:
     )
 
 
-def waiting_transactions(responses: DataFrame, step_s: int = 10 * MINUTE) -> DataFrame:
-    """At every step of the observed time, how many transactions were waiting, their weight and their fees.
+def waiting_transactions(details: DataFrame, calls: DataFrame, step_s: int = 10 * MINUTE) -> DataFrame:
+    """How many transactions were waiting, their weight and their fees, at each step of the time that ``calls`` span.
 
     A wait adds its transaction at one step and takes it away at another, and a running sum over the
     steps does the rest, so a long wait costs no more than a short one.
@@ -61,7 +62,7 @@ def waiting_transactions(responses: DataFrame, step_s: int = 10 * MINUTE) -> Dat
     block_time = F.col("block_time")
     mined_at = F.ceil(block_time / step_s)
     waits = (
-        bitcoin.transactions(responses, "confirmed", "block_time", "weight", "fee")
+        bitcoin.transactions(details, "confirmed", "block_time", "weight", "fee")
         .withColumn("seen_at", next_grid_index("first_seen", step_s))
         .where(F.col("confirmed") & (F.col("seen_at") < mined_at))
     )
@@ -70,7 +71,7 @@ def waiting_transactions(responses: DataFrame, step_s: int = 10 * MINUTE) -> Dat
         F.when(F.col("sign") > 0, F.col("seen_at")).otherwise(mined_at).alias("step"),
         *((amount.cast("decimal(28,0)") * F.col("sign")).alias(name) for name, amount in amounts.items()),
     )
-    bounds = responses.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    bounds = calls.agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     grid = explode_range(bounds, next_grid_index("first", step_s), period_index("last", step_s), "step")
     net_changes = [F.sum(F.zeroifnull(name)).alias(name) for name in amounts]
     steps = (
@@ -89,9 +90,9 @@ def waiting_transactions(responses: DataFrame, step_s: int = 10 * MINUTE) -> Dat
     )
 
 
-def fee_rate_bands(lists: DataFrame) -> DataFrame:
+def fee_rate_bands(summaries: DataFrame) -> DataFrame:
     """Low, typical and high fee rates per hour. A transaction counts once, when it is first listed."""
-    entries = bitcoin.summaries(lists).where(F.col("vsize") > 0)
+    entries = summaries.where(F.col("vsize") > 0)
     rates = entries.select("txid", *RESPONSE_ORDER, "pos", (F.col("fee") / F.col("vsize")).alias("rate"))
     first_listed = earliest(rates, ["txid"], [*RESPONSE_ORDER, "pos"])
     return approx_quantiles(first_listed, [period_start("fetched_at", HOUR).alias("hour_start")], "rate", (10, 50, 90))
@@ -99,19 +100,19 @@ def fee_rate_bands(lists: DataFrame) -> DataFrame:
 
 def btc_fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose stated fee does not add up."""
-    return reconcile_fees(*read_tables(spark, data_dir, "btc_list_responses", "btc_tx_responses"))
+    return reconcile_fees(valid_summaries(spark, data_dir), valid_details(spark, data_dir))
 
 
 def btc_block_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the observed transactions in each block."""
-    return block_fees(read_table(spark, data_dir, "btc_tx_responses"))
+    return block_fees(valid_details(spark, data_dir))
 
 
 def btc_waiting_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog of unconfirmed transactions, every ten minutes."""
-    return waiting_transactions(read_table(spark, data_dir, "btc_tx_responses"))
+    return waiting_transactions(valid_details(spark, data_dir), read_table(spark, data_dir, "btc_tx_responses"))
 
 
 def approx_fee_rate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly guide to what fee rate to bid."""
-    return fee_rate_bands(read_table(spark, data_dir, "btc_list_responses"))
+    return fee_rate_bands(valid_summaries(spark, data_dir))

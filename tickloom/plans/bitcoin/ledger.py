@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators import bitcoin
+from tickloom.plans.bitcoin.inputs import valid_details
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import read_table
 
 _OUTPOINT = ["spent_txid", "spent_idx"]
 
 
-def ledger(responses: DataFrame) -> DataFrame:
+def ledger(details: DataFrame) -> DataFrame:
     """One row per input and per output. Only inputs name a spent output, a sequence and a witness."""
 
     def entry(side: str, idx: Column, output: Column, spend: Column | None = None) -> Column:
@@ -23,14 +23,14 @@ def ledger(responses: DataFrame) -> DataFrame:
     inputs = F.transform("vin", lambda spend, idx: entry("in", idx, spend["prevout"], spend))
     outputs = F.transform("vout", lambda output, idx: entry("out", idx, output))
     entries = F.concat(inputs, outputs).alias("entries")
-    return bitcoin.transactions(responses, entries).select("txid", F.inline("entries"))
+    return bitcoin.transactions(details, entries).select("txid", F.inline("entries"))
 
 
-def unspent_outputs(responses: DataFrame) -> DataFrame:
+def unspent_outputs(details: DataFrame) -> DataFrame:
     """The confirmed outputs that no confirmed transaction spends, and whether a pending one does."""
     outputs = F.transform("vout", lambda output, idx: F.struct(idx.alias("idx"), *bitcoin.payment(output)))
     states = materialize(
-        bitcoin.transactions(responses, "confirmed", "block_height", bitcoin.spent_outputs(), outputs.alias("outputs"))
+        bitcoin.transactions(details, "confirmed", "block_height", bitcoin.spent_outputs(), outputs.alias("outputs"))
     )
     spends = (
         states.select("confirmed", F.inline("spends"))
@@ -47,10 +47,10 @@ def unspent_outputs(responses: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_spends(responses: DataFrame) -> DataFrame:
+def conflicting_spends(details: DataFrame) -> DataFrame:
     """Each transaction that claims an output which another claims too. Coinbase inputs claim nothing."""
     claims = materialize(
-        bitcoin.transactions(responses, "fee", "confirmed", bitcoin.spent_outputs())
+        bitcoin.transactions(details, "fee", "confirmed", bitcoin.spent_outputs())
         .select(F.inline(F.array_distinct("spends")), "txid", "fee", "confirmed")
         .where(~F.col("is_coinbase"))
         .drop("is_coinbase")
@@ -59,7 +59,7 @@ def conflicting_spends(responses: DataFrame) -> DataFrame:
     return claims.join(contested, _OUTPOINT)
 
 
-def address_balances(responses: DataFrame) -> DataFrame:
+def address_balances(details: DataFrame) -> DataFrame:
     """What each address received and spent per block, and its running balance from zero.
 
     Two map-side aggregates leave even the busiest address one row per block for the window.
@@ -74,7 +74,7 @@ def address_balances(responses: DataFrame) -> DataFrame:
     amounts = {"received": F.when(is_received, value).otherwise(0), "spent": F.when(is_received, 0).otherwise(value)}
     blocks = Window.partitionBy("address").orderBy("block_height")
     return (
-        bitcoin.transactions(responses, "confirmed", "block_height", all_moves)
+        bitcoin.transactions(details, "confirmed", "block_height", all_moves)
         .where(F.col("confirmed") & F.col("block_height").isNotNull())
         .select("txid", "block_height", F.inline("moves"))
         .where(F.col("address").isNotNull())
@@ -88,19 +88,19 @@ def address_balances(responses: DataFrame) -> DataFrame:
 
 def btc_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions flattened into inputs and outputs."""
-    return ledger(read_table(spark, data_dir, "btc_tx_responses"))
+    return ledger(valid_details(spark, data_dir))
 
 
 def btc_unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outputs that are confirmed and, as far as observed, not yet spent."""
-    return unspent_outputs(read_table(spark, data_dir, "btc_tx_responses"))
+    return unspent_outputs(valid_details(spark, data_dir))
 
 
 def btc_conflicting_spends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fee replacements and double spends."""
-    return conflicting_spends(read_table(spark, data_dir, "btc_tx_responses"))
+    return conflicting_spends(valid_details(spark, data_dir))
 
 
 def btc_address_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's turnover and net balance by block."""
-    return address_balances(read_table(spark, data_dir, "btc_tx_responses"))
+    return address_balances(valid_details(spark, data_dir))

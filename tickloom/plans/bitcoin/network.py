@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import bitcoin, graph
+from tickloom.plans.bitcoin.inputs import valid_details
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import read_table
 
 
-def address_clusters(responses: DataFrame) -> DataFrame:
+def address_clusters(details: DataFrame) -> DataFrame:
     """Each address with its likely wallet: addresses that are spent together share an owner.
 
     A transaction links its inputs to the smallest of them, which connects them without listing pairs.
     """
     states = materialize(
         bitcoin.transactions(
-            responses, bitcoin.addresses("vin.prevout").alias("spenders"), bitcoin.addresses("vout").alias("payees")
+            details, bitcoin.addresses("vin.prevout").alias("spenders"), bitcoin.addresses("vout").alias("payees")
         ).select("spenders", "payees")
     )
     links = states.withColumn("dst", F.array_min("spenders")).select(F.explode("spenders").alias("src"), "dst")
@@ -34,9 +34,9 @@ def address_clusters(responses: DataFrame) -> DataFrame:
     )
 
 
-def spend_depths(responses: DataFrame) -> DataFrame:
+def spend_depths(details: DataFrame) -> DataFrame:
     """The longest chain of observed spends that leads to each transaction, and the one it begins with."""
-    named = materialize(bitcoin.transactions(responses, F.array_distinct("vin.txid").alias("named")).drop("first_seen"))
+    named = materialize(bitcoin.transactions(details, F.array_distinct("vin.txid").alias("named")).drop("first_seen"))
     known = named.select(F.col("txid").alias("parent"))
     # A transaction's parents come from its own inputs, so the list is no larger than one response.
     parents = (
@@ -55,9 +55,9 @@ def spend_depths(responses: DataFrame) -> DataFrame:
 
 def btc_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All addresses grouped into likely wallets."""
-    return address_clusters(read_table(spark, data_dir, "btc_tx_responses"))
+    return address_clusters(valid_details(spark, data_dir))
 
 
 def btc_spend_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep in the observed chains of spends each transaction lies."""
-    return spend_depths(read_table(spark, data_dir, "btc_tx_responses"))
+    return spend_depths(valid_details(spark, data_dir))

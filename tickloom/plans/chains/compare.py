@@ -24,13 +24,15 @@ BITCOIN, ETHEREUM = CHAINS = ("bitcoin", "ethereum")
 _SKETCH_BITS = 14
 
 
-def fees_in_dollars(responses: DataFrame, pages: DataFrame, quotes: DataFrame, max_age_s: int = HOUR) -> DataFrame:
+def fees_in_dollars(
+    btc_details: DataFrame, eth_transactions: DataFrame, quotes: DataFrame, max_age_s: int = HOUR
+) -> DataFrame:
     """Each transaction's fee at the last dollar quote before it was first seen, if that is recent enough."""
     in_coins = F.col("fee") / SATOSHIS_PER_COIN
     fees = materialize(
-        bitcoin.transactions(responses, "fee")
+        bitcoin.transactions(btc_details, "fee")
         .select(F.lit(BITCOIN), "txid", "first_seen", in_coins)
-        .union(ethereum.transactions(pages).select(F.lit(ETHEREUM), "txid", "first_seen", "fee"))
+        .union(eth_transactions.select(F.lit(ETHEREUM), "txid", "first_seen", "fee"))
         .toDF("chain", "txid", "seen_at", "fee_coins")
     )
     prices = (
@@ -80,7 +82,8 @@ def addresses_by_day(sketches: DataFrame) -> DataFrame:
 
 def chain_fees_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fee of every transaction on both chains, in dollars."""
-    return fees_in_dollars(*read_tables(spark, data_dir, "btc_tx_responses", "eth_pages", "price_quotes"))
+    responses, pages, quotes = read_tables(spark, data_dir, "btc_tx_responses", "eth_pages", "price_quotes")
+    return fees_in_dollars(bitcoin.details(responses), ethereum.transactions(pages), quotes)
 
 
 def approx_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.operators import ethereum
 from tickloom.sources.folders import replace_days
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.quarantine import fail_on_rejects, replace_quarantine
+from tickloom.sources.quarantine import replace_quarantine
 from tickloom.sources.scratch import cached, scratch_folder
 from tickloom.sources.tables import read_table, split_into_loads
 
@@ -19,10 +19,7 @@ def extract_transactions(pages: DataFrame, output: str, strict: bool = False) ->
     With ``strict``, any bad row fails the job before it writes.
     """
     with cached(ethereum.check_pages(pages)) as checked:
-        rejected = ethereum.rejected_rows(checked)
-        if strict:
-            fail_on_rejects(rejected)
-        replace_quarantine(rejected, output, pages.select("fetched_at"))
+        replace_quarantine(ethereum.rejected_rows(checked), output, pages.select("fetched_at"), strict)
         return replace_days(ethereum.accepted_rows(checked), f"{output}/records", "fetched_at")
 
 

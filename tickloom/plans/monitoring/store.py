@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, MINUTE, add_seconds, period_start
+from tickloom.functions.clock import HOUR, MINUTE, add_seconds, next_grid_index, period_start
 from tickloom.functions.numbers import is_finite
 from tickloom.operators import resample, series
-from tickloom.operators.metrics import decode_metrics
+from tickloom.operators.documents import accepted
+from tickloom.operators.metrics import check_metrics, decode_metrics, unpivot_metrics
+from tickloom.operators.picking import latest
 from tickloom.operators.series import SAMPLE_ORDER, SERIES, STALE_AFTER_S
 from tickloom.operators.ticks import batch_total, decode_ticks
 from tickloom.sources import folders
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import read_table, read_tables
-from tickloom.sources.topics import MESSAGE_ID, MESSAGE_ORDER
+from tickloom.sources.topics import MESSAGE_ORDER
 
 # The labels of the monitored jobs, and the instance of those that run only once.
 BROKER_JOB = "kafka"
@@ -29,30 +31,30 @@ _INPUTS = ("metric_samples", "producer_log", "tick_messages", "metric_messages")
 
 
 def job_readings(samples: DataFrame, log: DataFrame, ticks: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Every value that a metric of the four jobs took, with a ``seq`` that breaks ties in time."""
+    """For each metric of the four jobs and each minute in which it was set, the last value that it took.
 
-    def readings(rows: DataFrame, *tie: Column | str) -> DataFrame:
-        return rows.select("instance", "metric", "ts", F.array(*tie).alias("seq"), F.col("sample_value").cast("double"))
-
-    sole = F.lit(SOLE_INSTANCE)
-    broker = series.with_values(samples).where(F.col("job") == BROKER_JOB)
-    counters = series.counters_after_each_send(log).unpivot(["instance", *SAMPLE_ORDER], None, "metric", "sample_value")
+    A scrape cannot see the others, so every job is reduced to minutes before its metrics become rows.
+    """
+    minute = next_grid_index("ts", MINUTE).alias("minute")
+    scraped = series.with_values(samples).where(F.col("job") == BROKER_JOB).select("*", minute)
+    counters = series.counters_by_step(log, MINUTE).unpivot(["instance", "ts"], None, "metric", "sample_value")
     minute_end = add_seconds(period_start("ts", MINUTE), MINUTE).alias("ts")
     totals = batch_total(decode_ticks(ticks), minute_end).unpivot("ts", "total_usd", "metric", "sample_value")
-    return series.union_series(
-        {
-            BROKER_JOB: readings(broker, "seq"),
-            PRODUCER_JOB: readings(counters, "seq"),
-            METRICS_JOB: readings(totals.withColumn("instance", sole)),
-            CONSUMER_JOB: readings(decode_metrics(metrics).withColumn("instance", sole), *MESSAGE_ID),
-        }
-    )
+    settings = accepted(check_metrics(metrics)).drop("payload").select("*", minute)
+    gauges = unpivot_metrics(latest(settings, ["minute"], MESSAGE_ORDER))
+    by_job = {
+        BROKER_JOB: latest(scraped, ["minute", *SERIES], SAMPLE_ORDER),
+        PRODUCER_JOB: counters,
+        METRICS_JOB: totals.withColumn("instance", F.lit(SOLE_INSTANCE)),
+        CONSUMER_JOB: gauges.withColumn("instance", F.lit(SOLE_INSTANCE)),
+    }
+    return series.union_series(by_job)
 
 
 def collect_samples(samples: DataFrame, log: DataFrame, ticks: DataFrame, metrics: DataFrame, output: str) -> DataFrame:
     """Sample the metrics of all jobs every minute into one store, replacing the dates covered."""
-    sampled = regular_samples(job_readings(samples, log, ticks, metrics)).drop("source_ts")
-    return folders.write_samples(sampled, f"{output}/samples")
+    held = resample.sample_and_hold(job_readings(samples, log, ticks, metrics), SERIES, ["ts"], MINUTE, STALE_AFTER_S)
+    return folders.write_samples(held.select(*SERIES, "sample_ts", "sample_value"), f"{output}/samples")
 
 
 def regular_samples(samples: DataFrame, step_s: int = MINUTE, max_age_s: int = STALE_AFTER_S) -> DataFrame:
@@ -83,8 +85,8 @@ def downsample(samples: DataFrame, output: str, steps_s: Sequence[int] = (5 * MI
 
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings of the four jobs as one labelled collection, before sampling."""
-    return job_readings(*read_tables(spark, data_dir, *_INPUTS)).drop("seq")
+    """Each minute's last readings of the four jobs, as one labelled collection."""
+    return job_readings(*read_tables(spark, data_dir, *_INPUTS))
 
 
 def collect_metric_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,11 +47,15 @@ def quarantine_path(output: str) -> str:
     return f"{output}/quarantine"
 
 
-def replace_quarantine(rejected: DataFrame, output: str, input_times: DataFrame) -> None:
+def replace_quarantine(rejected: DataFrame, output: str, input_times: DataFrame, strict: bool = False) -> None:
     """Store the rejects of a job that has reprocessed the dates of ``input_times``.
 
     A record that an earlier run rejected and this one accepts thereby leaves the quarantine.
+    With ``strict``, any reject raises :class:`BadRecordError` instead, and nothing is written.
     """
+    if strict and (bad := rejected.drop("content").first()):
+        where = "" if bad.position is None else f" at {bad.position}"
+        raise BadRecordError(f"{bad.source} document {bad.document_id}{where}: {bad.reason}")
     gathered = gather_by_day(rejected, "ts").drop("day")
     _table(rejected.sparkSession, output).overwrite(gathered, covering=input_times.toDF("ts"))
 
@@ -61,13 +65,5 @@ def extend_quarantine(rejected: DataFrame, output: str) -> None:
     _table(rejected.sparkSession, output).merge(rejected, DataFrame.distinct)
 
 
-def fail_on_rejects(rejected: DataFrame) -> None:
-    """Strict mode: raise if there is any bad record."""
-    bad = rejected.drop("content").first()
-    if bad:
-        where = "" if bad.position is None else f" at {bad.position}"
-        raise BadRecordError(f"{bad.source} document {bad.document_id}{where}: {bad.reason}")
-
-
 def _table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, quarantine_path(output), _KEY, time="ts")

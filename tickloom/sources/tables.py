@@ -70,7 +70,7 @@ def _spread_documents(rows: DataFrame, path: str) -> DataFrame:
         return rows
     cores = spark.sparkContext.defaultParallelism
     location = Location(spark, path)
-    has_few_files = rows.isStreaming or len(rows.inputFiles()) < cores
+    has_few_files = location.is_file() if rows.isStreaming else len(rows.inputFiles()) < cores
     if has_few_files and location.exists() and location.size() < cores * _SMALL_INPUT_BYTES_PER_CORE:
         return rows.repartition(cores, rows.columns[0])
     return rows
