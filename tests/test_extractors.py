@@ -15,6 +15,7 @@ from tickloom.plans.bitcoin import extract as bitcoin
 from tickloom.plans.bitcoin.ledger import ledger
 from tickloom.plans.chains.extract_all import extract_sources
 from tickloom.plans.ethereum import extract as ethereum
+from tickloom.plans.feed.profile import profile_paths
 from tickloom.plans.feed.typed_tables import feed_typed_tables, load_typed_tables, table_name
 from tickloom.sources.keyed_table import read_output
 from tickloom.sources.quarantine import BadRecordError
@@ -105,6 +106,15 @@ def test_sections_parse_back_to_the_members_of_their_frame(spark, data_dir, quer
     assert [(*row, json.loads(content)) for *row, content in sections] == sorted(expected)
 
 
+def test_the_profile_reaches_the_bottom_of_deep_and_of_wide_frames(spark):
+    deep = '{"a": ["]]\\"]}", ' + "[" * 200 + "]" * 200 + "]}"
+    wide = json.dumps({"b": [{"c": [i]} for i in range(50_000)]})
+    profile = profile_paths(frame(spark, "feed_frames", [(1, 0, at(), deep), (2, 0, at(), wide)]))
+    found = {(path, kind): count for path, kind, count in tuples(profile, "path", "kind", "occurrences")}
+    assert found["/a" + "/*" * 200, "array"] == 1
+    assert found["/b/*/c/*", "number"] == 50_000
+
+
 def test_typed_tables_widen_and_keep_their_earlier_rows(spark, output):
     def load(frame_id, day, payload):
         return load_typed_tables(frame(spark, "feed_frames", [(frame_id, 0, at(days=day), payload)] * 2), output)

@@ -24,6 +24,7 @@ def test_price_changes(spark):
         (0.0, 100.0, -100.0, -1.0, -1.0),
         (5.0, 0.0, 5.0, None, None),
         (-2.0, 1.0, -3.0, -3.0, math.nan),
+        (math.inf, -1.0, math.inf, -math.inf, math.nan),
         (math.nan, 1.0, math.nan, math.nan, math.nan),
         (7.0, None, None, None, None),
     ]

@@ -87,6 +87,11 @@ def test_markup_that_python_misreads_follows_the_html_standard(spark):
     assert [row[1:] for row in tuples(links.select("page_id", "attrs.href", "text"))] == list(cases.values())
 
 
+def test_stray_end_tags_do_not_search_everything_that_is_open(spark):
+    pages = frame(spark, PAGES, [(1, "<p>a" + "<b>" * 200_000 + "</i>" * 200_000 + "b</p>c")])
+    assert tuples(html_elements(pages, "p"), "text") == [("ab",)]
+
+
 def test_an_empty_value_turns_the_filter_off(spark):
     pages = frame(spark, PAGES, [(1, '<a rel="x y">1</a><a rel=x>2</a><a>3</a>')])
     assert tuples(html_elements(pages, "A", "REL", "x"), "pos", "text") == [(0, "2")]

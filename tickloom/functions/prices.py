@@ -34,7 +34,8 @@ def price_performance(price: Column, ref_price: Column) -> Column:
 
 def price_growth(price: Column, ref_price: Column, periods: int = HOURS_PER_DAY) -> Column:
     """The compound rate per period; null if the earlier price is zero, NaN if the signs differ."""
-    return F.pow(F.try_divide(price, ref_price), 1 / periods) - 1
+    ratio = F.try_divide(price, ref_price)
+    return F.when(ratio < 0, math.nan).otherwise(F.pow(ratio, 1 / periods) - 1)
 
 
 def price_changes(price: Column, ref_price: Column) -> dict[str, Column]:

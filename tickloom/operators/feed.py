@@ -16,6 +16,7 @@ ANY_ELEMENT = "*"
 KEY_ESCAPES = (("~", "~0"), ("/", "~1"), (ANY_ELEMENT, "~2"))
 
 _NODES = "array<struct<path:string,value:variant>>"
+_ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++'
 
 
 def check_frames(frames: DataFrame) -> DataFrame:
@@ -48,8 +49,7 @@ def sections(checked: DataFrame, wanted: Sequence[str] | None = None) -> DataFra
 def nested_values(rows: DataFrame, column: str, root_path: Column | str = "") -> DataFrame:
     """Replace a variant ``column`` by one row per ``value`` in it, at any depth, with its ``path``.
 
-    The value itself has ``root_path``. Each step of the fold opens one more level, and a document
-    has no more levels than opening brackets.
+    The value itself has ``root_path``. Each step of the fold opens one more level.
     """
 
     def descend(walk: Column, _: Column) -> Column:
@@ -58,7 +58,7 @@ def nested_values(rows: DataFrame, column: str, root_path: Column | str = "") ->
         return F.when(F.size(walk["level"]) > 0, opened).otherwise(walk)
 
     root = F.array(F.struct(F.lit(root_path), F.col(column))).cast(_NODES)
-    steps = F.sequence(F.lit(0), F.regexp_count(F.to_json(column), F.lit(r"[\[{]")))
+    steps = F.sequence(F.lit(0), _depth(F.col(column)))
     start = F.struct(F.array().cast(_NODES).alias("done"), root.alias("level"))
     return rows.select("*", F.inline(F.aggregate(steps, start, descend)["done"])).drop(column)
 
@@ -78,6 +78,17 @@ def path_keys(path: str) -> list[str]:
     return keys
 
 
+def _depth(value: Column) -> Column:
+    """How deeply objects and arrays are nested in a value; 0 for a scalar."""
+
+    def follow(seen: Column, bracket: Column) -> Column:
+        now = seen["now"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(now, seen["deepest"]).alias("deepest"))
+
+    brackets = F.split(F.regexp_replace(F.to_json(value), _ALL_BUT_BRACKETS, ""), "")
+    return F.aggregate(brackets, F.struct(F.lit(0).alias("now"), F.lit(0).alias("deepest")), follow)["deepest"]
+
+
 def _children(node: Column) -> Column:
     def child(step: Column, value: Column) -> Column:
         return F.struct(F.concat(node["path"], step).alias("path"), value.alias("value"))

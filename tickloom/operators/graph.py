@@ -93,7 +93,7 @@ def _follow_waits(state: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each ``node``'s PageRank ``score``, with its ``links_in`` and ``links_out``. Parallel edges all count.
 
     The score of nodes without outgoing links is shared among all. That share is measured whenever the

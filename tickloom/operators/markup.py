@@ -123,38 +123,35 @@ class _Page:
         stride = _TAG.groups + 1
         self._texts = [unescape(text) if "&" in text else text for text in parts[::stride]]
         self._elements = elements = {tag.lower(): [] for tag in tags}
-        page_end, open_names, open_elements = len(self._texts), [""], [None]
+        page_end, still_open, innermost = len(self._texts), [], {}
         found = zip(parts[2::stride], parts[3::stride], parts[4::stride])
         for at, (name, attributes, closer) in enumerate(found, 1):
             if not closer:  # a comment, or a tag that the end of the page cuts off
                 continue
             name = name.lower()
             if name[0] == "/":
-                name = name[1:]
-                is_open = name == open_names[-1] or name in open_names
-                while is_open:
-                    if element := open_elements.pop():
-                        element[1] = at
-                    is_open = open_names.pop() != name
+                depth = innermost.get(name[1:])
+                while depth is not None and len(still_open) > depth:
+                    closed, element, outer_depth = still_open.pop()
+                    innermost[closed] = outer_depth
+                    element[1] = at
             else:
-                is_empty, element = closer == "/>" or name in _VOID_TAGS, None
+                element = [at, at, attributes]
                 if name in elements:
-                    element = [at, at if is_empty else page_end, attributes]
                     elements[name].append(element)
-                if not is_empty:
-                    open_names.append(name)
-                    open_elements.append(element)
+                if closer == ">" and name not in _VOID_TAGS:
+                    element[1] = page_end
+                    still_open.append((name, element, innermost.get(name)))
+                    innermost[name] = len(still_open) - 1
 
     def inside(self, parent: list, tag: str) -> list[list]:
         elements = self._elements[tag]
         return elements[bisect_left(elements, [parent[0] + 1]) : bisect_left(elements, [parent[1]])]
 
-    def find(self, selector: Selector, parent: list | None = None) -> Iterator[list]:
+    def find(self, selector: Selector, parent: list | None = None) -> Iterable[list]:
         tag, name, value = selector.tag.lower(), (selector.attribute or "").lower(), selector.value
-        for element in self.inside(parent, tag) if parent else self._elements[tag]:
-            actual = self.attributes(element).get(name, "") if name and value else value
-            if actual == value or (name == "class" and value in actual.split()):
-                yield element
+        elements = self.inside(parent, tag) if parent else self._elements[tag]
+        return (element for element in elements if self._has(element, name, value)) if name and value else elements
 
     def show(self, cells: list[list], piece: Piece) -> str | None:
         element = cells[piece.cell] if piece.cell < len(cells) else None
@@ -169,6 +166,12 @@ class _Page:
         found = _ATTRIBUTE.findall(element[2])
         return {name.lower(): _decode_attribute(double or single or bare) for name, double, single, bare in found}
 
+    def _has(self, element: list, name: str, value: str) -> bool:
+        if value not in element[2] and "&" not in element[2]:
+            return False
+        actual = self.attributes(element).get(name, "")
+        return actual == value or (name == "class" and value in actual.split())
+
 
 def _decode_attribute(value: str) -> str:
     """Only whole entity names count here, so that the link ``?a=1&copy=2`` stays as it is."""

@@ -21,7 +21,8 @@ def check_spot_prices(responses: DataFrame) -> DataFrame:
     An error concerns the whole response, an asset or a single price, and spoils nothing beside it.
     ``content`` is the offending JSON.
     """
-    assets = parse_responses(responses).select("*", F.explode_outer("doc").alias("asset", "prices"))
+    parsed = parse_responses(responses).withColumn("body", F.when(F.col("error").isNotNull(), F.col("body")))
+    assets = parsed.select("*", F.explode_outer("doc").alias("asset", "prices"))
     by_currency = as_object(F.col("prices"))
     cells = assets.select("*", F.explode_outer(by_currency).alias("currency", "cell"))
     error = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,7 @@ class KeyedTable:
         if not base.loads:
             self._commit(base, rows, (), batch_id)
             return
-        with cached(rows):
+        with cached(rows) if self.time else nullcontext():
             touched = self._touched(base, rows)
             self._commit(base, apply(self._read(base, touched), rows), touched, batch_id)
 

@@ -20,6 +20,7 @@ from tickloom.sources.tables import read_files, stream_files
 MESSAGE_ID = ["partition_no", "offset_no"]
 MESSAGE_ORDER = ["ts", *MESSAGE_ID]
 PREVIEW_ROWS = 20
+KAFKA_CONNECTOR = "kafka"
 
 _KAFKA_SCHEME = "kafka://"
 _ORIGIN_HEADER = "origin"
@@ -33,7 +34,7 @@ def message_id() -> Column:
 def read_messages(spark: SparkSession, topic: str) -> DataFrame:
     """Everything that the topic holds now."""
     if _is_kafka(topic):
-        return _from_kafka(spark.read.format("kafka").options(**_subscription(topic)).load())
+        return _from_kafka(spark.read.format(KAFKA_CONNECTOR).options(**_subscription(topic)).load())
     return read_files(spark, topic, MESSAGE)
 
 
@@ -41,7 +42,7 @@ def stream_messages(spark: SparkSession, topic: str, batch_size: int | None = No
     """The topic from its start. ``batch_size`` counts a broker's messages or a folder's files."""
     if _is_kafka(topic):
         pace = {"maxOffsetsPerTrigger": batch_size} if batch_size else {}
-        return _from_kafka(spark.readStream.format("kafka").options(**_subscription(topic), **pace).load())
+        return _from_kafka(spark.readStream.format(KAFKA_CONNECTOR).options(**_subscription(topic), **pace).load())
     return stream_files(spark, topic, MESSAGE, batch_size)
 
 
@@ -57,7 +58,7 @@ def write_messages(messages: DataFrame, topic: str) -> None:
         servers, name = _kafka_address(topic)
         origin = F.struct(F.lit(_ORIGIN_HEADER).alias("key"), message_id().cast("binary").alias("value"))
         records = messages.select(F.col("payload").cast("binary").alias("value"), F.array(origin).alias("headers"))
-        records.write.format("kafka").mode("append").options(**servers, topic=name).save()
+        records.write.format(KAFKA_CONNECTOR).mode("append").options(**servers, topic=name).save()
     else:
         _envelopes(messages).write.mode("append").parquet(topic)
 
@@ -66,7 +67,7 @@ def unsent(messages: DataFrame, topic: str) -> DataFrame:
     """Those of ``messages`` that the topic does not hold yet."""
     spark = messages.sparkSession
     if _is_kafka(topic):
-        records = spark.read.format("kafka").options(**_subscription(topic), includeHeaders="true").load()
+        records = spark.read.format(KAFKA_CONNECTOR).options(**_subscription(topic), includeHeaders="true").load()
         origins = records.select(F.inline("headers")).where(F.col("key") == _ORIGIN_HEADER)
         return messages.join(origins, message_id() == origins["value"].cast("string"), "left_anti")
     if Location(spark, topic).names():
