@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from tests.support import assert_same_table, at, deliver, stated, tuples
+from tests.support import assert_rows, assert_same_table, at, deliver, stated, tuples
 from tickloom.catalog import named_queries
 from tickloom.cli import JOBS, main
 
@@ -45,6 +45,12 @@ def test_options_become_parameters(spark, tmp_path, output):
     assert tuples(spark.read.parquet(output), "metric", "ts") == [("a", at(1)), ("b", at(2))]
 
 
+def test_only_the_named_days_are_collected(spark, odd_dir, output):
+    main(["collect-samples", "--data", odd_dir, "--output", output, "--days", "2025-03-02"])
+    expected = [row for row in tuples(stated("collect_metric_store", odd_dir)) if at(days=1) <= row[3] < at(days=2)]
+    assert_rows(tuples(spark.read.parquet(f"{output}/samples").drop("day")), expected)
+
+
 def test_a_stream_is_drained_and_its_table_can_be_shown(spark, odd_dir, output, capsys):
     main(["consumer", "--data", odd_dir, "--output", output])
     main(["show", f"{output}/gauges"])

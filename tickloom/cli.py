@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from types import UnionType
 from typing import Any, NamedTuple, get_args, get_origin, get_type_hints
 
@@ -206,8 +206,12 @@ def _option(hint: Any, default: Any) -> dict[str, Any]:
     is_required = default is inspect.Parameter.empty
     presence = {"required": True} if is_required else {"default": default, "help": f"[{default}]"}
     if get_origin(hint) is Sequence:
-        return {"type": get_args(hint)[0], "nargs": "+", **presence}
-    return {"type": _instant if hint is datetime else hint, **presence}
+        return {"type": _parser_of(get_args(hint)[0]), "nargs": "+", **presence}
+    return {"type": _parser_of(hint), **presence}
+
+
+def _parser_of(kind: type) -> Callable[[str], Any]:
+    return {datetime: _instant, date: date.fromisoformat}.get(kind, kind)
 
 
 def _instant(text: str) -> datetime:

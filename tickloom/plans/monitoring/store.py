@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, MINUTE, add_seconds, next_grid_index, period_start
+from tickloom.functions.clock import HOUR, MINUTE, add_seconds, next_grid_index, period_start, utc_day
 from tickloom.functions.numbers import is_finite
 from tickloom.operators import resample, series
 from tickloom.operators.documents import accepted
@@ -51,9 +52,22 @@ def job_readings(samples: DataFrame, log: DataFrame, ticks: DataFrame, metrics:
     return series.union_series(by_job)
 
 
-def collect_samples(samples: DataFrame, log: DataFrame, ticks: DataFrame, metrics: DataFrame, output: str) -> DataFrame:
-    """Sample the metrics of all jobs every minute into one store, replacing the dates covered."""
+def collect_samples(
+    samples: DataFrame,
+    log: DataFrame,
+    ticks: DataFrame,
+    metrics: DataFrame,
+    output: str,
+    days: Sequence[date] | None = None,
+) -> DataFrame:
+    """Sample the metrics of all jobs every minute into one store, replacing the dates covered.
+
+    To redo some dates, name them in ``days`` and don't cut the input down to them: counters run from
+    the start of their process, and a value that is held past midnight would replace the next date too.
+    """
     held = resample.sample_and_hold(job_readings(samples, log, ticks, metrics), SERIES, ["ts"], MINUTE, STALE_AFTER_S)
+    if days:
+        held = held.where(utc_day("sample_ts").isin(*days))
     return folders.write_samples(held.select(*SERIES, "sample_ts", "sample_value"), f"{output}/samples")
 
 
