@@ -9,6 +9,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -60,14 +61,14 @@ def deliver(folder: Path | str, schema: str, rows: Iterable[Sequence]) -> str:
 
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _arrow(result)
     chosen = table.select(list(columns)) if columns else table
     return sorted(zip(*map(_values, chosen.columns)), key=_sort_key)
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
-    names = result.columns if isinstance(result, DataFrame) else result.column_names
-    return [dict(zip(names, row)) for row in tuples(result)]
+    table = _arrow(result)
+    return [dict(zip(table.column_names, row)) for row in tuples(table)]
 
 
 def grouped(rows: Iterable, key: Callable[..., Hashable]) -> dict[Hashable, list]:
@@ -99,6 +100,7 @@ def scattered(table: pa.Table, parts: int) -> list[pa.Table]:
     return [table.take(order[part::parts]) for part in range(parts)]
 
 
+@cache
 def stated(name: str, data_dir: str) -> pa.Table:
     """What the named SQL statement gives for the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -118,13 +120,17 @@ def assert_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    actual = result.toArrow()
+    actual = _arrow(result)
     assert [(f.name, _family(f.type)) for f in actual.schema] == [(f.name, _family(f.type)) for f in expected.schema]
     assert_rows(tuples(actual), tuples(expected))
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _values(column: pa.ChunkedArray) -> list:
     if not pa.types.is_timestamp(column.type):
         return column.to_pylist()

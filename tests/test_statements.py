@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_table, stated
@@ -11,8 +13,22 @@ from tickloom.statements import statement_files
 STATED_QUERIES = [name for name in named_queries() if name in statement_files()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results for the selected tests. A small query leaves most cores idle, so several run at once."""
+
+    def run(name, data_dir):
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    cases = [(params["name"], request.getfixturevalue(params["data_dir"])) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_statement(spark, data_dir, name):
+def test_query_matches_its_statement(results, data_dir, name):
     expected = stated(name, data_dir)
     assert expected.num_rows > 0
-    assert_same_table(named_queries()[name](spark, data_dir), expected)
+    assert_same_table(results[name, data_dir].result(), expected)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ AVAILABLE_NOW = "available-now"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 4
+_CHANGING_A_SETTING = Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -80,9 +82,10 @@ class BatchLog:
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    with _CHANGING_A_SETTING:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
