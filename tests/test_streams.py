@@ -23,11 +23,13 @@ DELIVERIES = 3
 
 
 @pytest.fixture
-def replay(spark, odd_dir, tmp_path, output):
+def replay(spark, odd_dir, tmp_path, output, configure):
     """Run a job over the odd tables, and give a reader of the tables that it wrote.
 
     The second batch is made to look as if the job had died after writing it but before noting that.
     """
+    # One batch per delivery, also where a watermark would add an empty one.
+    configure("spark.sql.streaming.noDataMicroBatches.enabled", "false")
 
     def run(start, *tables):
         parts = {name: scattered(input_table(odd_dir, name), DELIVERIES) for name in tables}
@@ -43,6 +45,12 @@ def replay(spark, odd_dir, tmp_path, output):
     return run
 
 
+@pytest.fixture(params=[None, "7 days"])
+def max_lateness(request):
+    """No bound, and one that every odd row stays within."""
+    return request.param
+
+
 @pytest.fixture
 def check(odd_dir):
     def same_as(statement, result):
@@ -82,12 +90,14 @@ def test_continuous_producer(spark, replay, check, odd_dir, output):
     assert tuples(read_messages(spark, f"{output}/topic"), "offset_no") == sorted(set(tuples(prices, "poll_id")))
 
 
-def test_counters(replay, check):
-    check("stream_producer_counters", replay(producer.start_counters, "producer_log")("counters"))
+def test_counters(replay, check, max_lateness):
+    table = replay(partial(producer.start_counters, max_lateness=max_lateness), "producer_log")
+    check("stream_producer_counters", table("counters"))
 
 
-def test_error_rates(replay, check):
-    check("stream_send_error_rate", replay(producer.start_error_rates, "producer_log")("rates"))
+def test_error_rates(replay, check, max_lateness):
+    table = replay(partial(producer.start_error_rates, max_lateness=max_lateness), "producer_log")
+    check("stream_send_error_rate", table("rates"))
 
 
 def test_changes_are_revised_by_late_history(spark, replay, check, output):
@@ -95,8 +105,9 @@ def test_changes_are_revised_by_late_history(spark, replay, check, output):
     check("stream_lookback_changes", quotes.read_changes(spark, output))
 
 
-def test_candles(replay, check):
-    check("stream_price_candles", finish_candles(replay(quotes.start_candles, "price_quotes")("candles")))
+def test_candles(replay, check, max_lateness):
+    table = replay(partial(quotes.start_candles, max_lateness=max_lateness), "price_quotes")
+    check("stream_price_candles", finish_candles(table("candles")))
 
 
 def test_deduplication(spark, replay, check, odd_dir, output):
@@ -132,12 +143,13 @@ def test_confirmations(replay, check):
     check("stream_btc_confirmations", waits(replay(bitcoin.start_confirmations, "btc_tx_responses")("transactions")))
 
 
-def test_sessions_are_merged_by_late_frames(replay, check):
-    check("stream_feed_sessions", replay(feed.start_sessions, "feed_frames")("sessions"))
+def test_sessions_are_merged_by_late_frames(replay, check, max_lateness):
+    table = replay(partial(feed.start_sessions, max_lateness=max_lateness), "feed_frames")
+    check("stream_feed_sessions", table("sessions"))
 
 
-def test_wanted_sections(spark, replay, odd_dir):
-    table = replay(partial(feed.start_sections, wanted=["a", ""]), "feed_frames")
+def test_wanted_sections(spark, replay, odd_dir, max_lateness):
+    table = replay(partial(feed.start_sections, wanted=["a", ""], max_lateness=max_lateness), "feed_frames")
     checked = frames.check_frames(read_table(spark, odd_dir, "feed_frames").distinct())
     assert tuples(table("sections")) == [row for row in tuples(frames.sections(checked)) if row[1] in ("a", "")]
     assert tuples(table("quarantine")) == tuples(frames.rejected_frames(checked))
@@ -156,6 +168,16 @@ def test_a_bound_on_lateness_closes_old_minutes(spark, tmp_path, output):
     assert tuples(read_output(spark, f"{output}/totals")) == [(at(), 1, 5.0), (at(hours=3), 2, 10.0)]
 
 
+def test_a_bound_on_lateness_forgets_old_keys_without_counting_their_copies(spark, tmp_path, output):
+    old, new = ((seq, at(hours=3 * seq), "p", "run", "send", True, 1.0) for seq in (0, 1))
+    for entries in ([old, new], [old, new, (2, *new[1:])]):
+        log = stream_files(spark, deliver(tmp_path / "log", "producer_log", entries), TABLES["producer_log"])
+        query = producer.start_counters(log, output, max_lateness="1 hour")
+        query.awaitTermination()
+    assert tuples(read_output(spark, f"{output}/counters"), "messages_sent_total") == [(3,)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_batch_totals_add_up_the_ticks_of_their_own_times(spark, data_dir):
     baskets = {(partition, offset): total for partition, offset, total in tuples(stated("basket_total", data_dir))}
     timed = [(ts, baskets[p, o]) for p, o, ts in tuples(input_table(data_dir, "tick_messages"), *MESSAGE_ID, "ts")]

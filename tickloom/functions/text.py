@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import finite_or_null
 
+# How an address begins, and how long the unit after an amount is.
 ADDRESS_PREFIX = "0x"
 UNIT_LENGTH = len(" ETH")
 

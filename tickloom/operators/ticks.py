@@ -13,6 +13,7 @@ from tickloom.operators.documents import compute_once, parse_documents
 from tickloom.operators.quotes import USD
 from tickloom.sources.topics import MESSAGE_ID
 
+# The assets of a standard tick, and the suffix of the member that holds the earlier price.
 TICK_ASSETS = ("bitcoin", "ethereum")
 YESTERDAY = "_yesterday"
 DOLLAR_PRICES = f"map<string,struct<{USD}:variant,{USD}{YESTERDAY}:variant>>"

@@ -15,40 +15,44 @@ from tickloom.sources.keyed_table import KeyedTable, read_output
 from tickloom.sources.quarantine import quarantine_path
 from tickloom.sources.scratch import cached, scratch_folder
 from tickloom.sources.tables import stream_table
-from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, start_batches
+from tickloom.streaming.runner import AVAILABLE_NOW, start_distinct_batches
 
 
 def start_sections(
-    frames: DataFrame, output: str, wanted: Sequence[str] | None = None, trigger: str = AVAILABLE_NOW
+    frames: DataFrame,
+    output: str,
+    wanted: Sequence[str] | None = None,
+    max_lateness: str | None = None,
+    trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Append each new frame's top-level members, or only the ``wanted`` ones, to ``sections``."""
-    seen = BatchLog(f"{output}/frames", "received_at")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(feed.check_frames(seen.append_unseen(batch, ["frame_id"], batch_id))) as checked:
+        with cached(feed.check_frames(batch)) as checked:
             write_batch(feed.rejected_frames(checked), quarantine_path(output), batch_id)
             write_batch(feed.sections(checked, wanted), f"{output}/sections", batch_id)
 
-    return start_batches(frames, split, output, trigger)
+    return start_distinct_batches(frames, "frame_id", "received_at", split, output, max_lateness, trigger)
 
 
-def start_sessions(frames: DataFrame, output: str, gap_s: int = MINUTE, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+def start_sessions(
+    frames: DataFrame, output: str, gap_s: int = MINUTE, max_lateness: str | None = None, trigger: str = AVAILABLE_NOW
+) -> StreamingQuery:
     """Keep in ``sessions`` each connection's periods without a silence of more than ``gap_s``.
 
     A streaming ``session_window`` shows a session only once a watermark has closed it, and then ignores
     late frames. Here open sessions are in the table too, and a late frame can still join two of them.
     """
-    seen = BatchLog(f"{output}/frames", "received_at")
     table = KeyedTable(frames.sparkSession, f"{output}/sessions", ["connection_id"], time="started_at")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         at = F.col("received_at")
-        fresh = seen.append_unseen(batch, ["frame_id"], batch_id)
-        singles = fresh.withColumns({"started_at": at, "ended_at": at, "frames": F.lit(1)})
+        singles = batch.withColumns({"started_at": at, "ended_at": at, "frames": F.lit(1)})
         table.merge(singles, lambda sessions: merge_sessions(sessions, gap_s), batch_id)
 
     size = F.zeroifnull(F.octet_length("payload")).alias("payload_bytes")
-    return start_batches(frames.select("frame_id", "connection_id", "received_at", size), extend, output, trigger)
+    sized = frames.select("frame_id", "connection_id", "received_at", size)
+    return start_distinct_batches(sized, "frame_id", "received_at", extend, output, max_lateness, trigger)
 
 
 def merge_sessions(sessions: DataFrame, gap_s: int) -> DataFrame:

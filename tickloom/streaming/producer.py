@@ -18,7 +18,7 @@ from tickloom.sources.keyed_table import KeyedTable, read_output
 from tickloom.sources.schemas import TABLES
 from tickloom.sources.scratch import cached, scratch_folder
 from tickloom.sources.tables import read_files, read_table, stream_table, table_path
-from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, start_batches
+from tickloom.streaming.runner import AVAILABLE_NOW, start_batches, start_distinct_batches
 
 
 def start_producer(
@@ -45,29 +45,34 @@ def start_producer(
     return start_batches(spot, publish, output, trigger)
 
 
-def start_counters(log: DataFrame, output: str, by: str = "instance", trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+def start_counters(
+    log: DataFrame, output: str, by: str = "instance", max_lateness: str | None = None, trigger: str = AVAILABLE_NOW
+) -> StreamingQuery:
     """Keep in ``counters`` the sent and failed messages and the stage timings, per ``instance`` or ``producer``."""
-    seen = BatchLog(f"{output}/entries", "ts")
     table = KeyedTable(log.sparkSession, f"{output}/counters", [by])
 
     def add_up(counters: DataFrame) -> DataFrame:
         return counters.groupBy(by).agg(*(F.sum(name).alias(name) for name in counters.drop(by).columns))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        entries = seen.append_unseen(batch, ["seq"], batch_id)
-        table.merge(entries.groupBy(by).agg(*series.delivery_counts(), *series.stage_timings()), add_up, batch_id)
+        table.merge(batch.groupBy(by).agg(*series.delivery_counts(), *series.stage_timings()), add_up, batch_id)
 
-    return start_batches(log.select("seq", "ts", by, "stage", "ok", "duration_s"), count, output, trigger)
+    entries = log.select("seq", "ts", by, "stage", "ok", "duration_s")
+    return start_distinct_batches(entries, "seq", "ts", count, output, max_lateness, trigger)
 
 
 def start_error_rates(
-    log: DataFrame, output: str, window_s: int = 30 * MINUTE, slide_s: int = 5 * MINUTE, trigger: str = AVAILABLE_NOW
+    log: DataFrame,
+    output: str,
+    window_s: int = 30 * MINUTE,
+    slide_s: int = 5 * MINUTE,
+    max_lateness: str | None = None,
+    trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Keep in ``rates`` each producer's share of failed sends over sliding windows."""
     if window_s % slide_s:
         raise ValueError("window_s must be a multiple of slide_s")
     keys = ["producer", "window_start"]
-    seen = BatchLog(f"{output}/sends", "ts")
     table = KeyedTable(log.sparkSession, f"{output}/rates", keys, time="window_start")
 
     def add_up(counts: DataFrame) -> DataFrame:
@@ -76,16 +81,14 @@ def start_error_rates(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         # Counting per slide first means that counts, not sends, are copied into the overlapping windows.
-        slides = (
-            seen.append_unseen(batch, ["seq"], batch_id)
-            .groupBy("producer", period_start("ts", slide_s).alias("ts"))
-            .agg(F.count_if("ok").alias("sent"), F.count_if(~F.col("ok")).alias("errors"))
+        slides = batch.groupBy("producer", period_start("ts", slide_s).alias("ts")).agg(
+            F.count_if("ok").alias("sent"), F.count_if(~F.col("ok")).alias("errors")
         )
         window = F.window("ts", f"{window_s} seconds", f"{slide_s} seconds")
         table.merge(slides.withColumn("window_start", window["start"]), add_up, batch_id)
 
-    sends = log.where((F.col("stage") == series.SEND) & F.col("ok").isNotNull())
-    return start_batches(sends.select("seq", "ts", "producer", "ok"), count, output, trigger)
+    sends = log.where((F.col("stage") == series.SEND) & F.col("ok").isNotNull()).select("seq", "ts", "producer", "ok")
+    return start_distinct_batches(sends, "seq", "ts", count, output, max_lateness, trigger)
 
 
 def _run_producer(spark: SparkSession, data_dir: str) -> str:

@@ -18,7 +18,7 @@ from tickloom.sources.folders import days_of, write_batch
 from tickloom.sources.keyed_table import KeyedTable, read_output
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import stream_table
-from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, start_batches
+from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, start_batches, start_distinct_batches
 
 
 def start_changes(quotes: DataFrame, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
@@ -52,18 +52,20 @@ def read_changes(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_candles(
-    quotes: DataFrame, output: str, window_s: int = 5 * MINUTE, trigger: str = AVAILABLE_NOW
+    quotes: DataFrame,
+    output: str,
+    window_s: int = 5 * MINUTE,
+    max_lateness: str | None = None,
+    trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Keep ``candles`` current for every pair, merging each quote into its window exactly once."""
-    seen = BatchLog(f"{output}/quotes", "ts")
     table = KeyedTable(quotes.sparkSession, f"{output}/candles", [*PAIR, "window_start"], time="window_start")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = seen.append_unseen(batch, ["seq"], batch_id)
-        singles = as_candles(fresh, period_start("ts", window_s).alias("window_start"))
+        singles = as_candles(batch, period_start("ts", window_s).alias("window_start"))
         table.merge(singles, lambda candles: merge_candles(candles, "window_start"), batch_id)
 
-    return start_batches(usable(quotes), merge, output, trigger)
+    return start_distinct_batches(usable(quotes), "seq", "ts", merge, output, max_lateness, trigger)
 
 
 def _looking_back_to(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import utc_day
 from tickloom.sources.folders import days_of, not_yet_in, read_days, replace_partitions
+from tickloom.sources.scratch import cached
 
 AVAILABLE_NOW = "available-now"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 4
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CHANGING_A_SETTING = Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -38,6 +41,33 @@ def start_batches(stream: DataFrame, handle: BatchHandler, output: str, trigger:
     return checkpointed(stream, output, trigger).foreachBatch(handle).start()
 
 
+def start_distinct_batches(
+    stream: DataFrame, key: str, time: str, handle: BatchHandler, output: str, max_lateness: str | None, trigger: str
+) -> StreamingQuery:
+    """Like :func:`start_batches`, but of the copies that share a ``key`` only the first reaches ``handle``.
+
+    By default a copy is recognised however late it comes, from a log of all rows. With ``max_lateness``,
+    Spark's state store holds just the recent keys. That spares each batch its scan of the log, but rows
+    that come later still are dropped. The choice holds for the life of ``output``.
+    """
+    seen = BatchLog(f"{output}/seen", time)
+
+    def handle_unseen(batch: DataFrame, batch_id: int) -> None:
+        handle(seen.append_unseen(batch, [key], batch_id), batch_id)
+
+    def handle_whole(batch: DataFrame, batch_id: int) -> None:
+        # The state advances only as the batch is read, and a handler may skip a batch that it has had.
+        with cached(batch):
+            batch.count()
+            handle(batch, batch_id)
+
+    if not max_lateness:
+        return start_batches(stream, handle_unseen, output, trigger)
+    recent = stream.withWatermark(time, max_lateness).dropDuplicates([key, time])
+    with _setting(stream.sparkSession, _STATE_STORE, _STATE_ON_DISK):
+        return start_batches(recent, handle_whole, output, trigger)
+
+
 def start_updates(aggregate: DataFrame, handle: BatchHandler, output: str, trigger: str) -> StreamingQuery:
     """Hand the changed rows of a streaming aggregate with few keys to ``handle``.
 
@@ -81,7 +111,7 @@ class BatchLog:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+def _setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     with _CHANGING_A_SETTING:
         before = spark.conf.get(name)
         spark.conf.set(name, value)
