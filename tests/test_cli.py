@@ -51,6 +51,15 @@ def test_only_the_named_days_are_collected(spark, odd_dir, output):
     assert_rows(tuples(spark.read.parquet(f"{output}/samples").drop("day")), expected)
 
 
+def test_a_backlog_can_be_taken_in_small_batches(spark, tmp_path, output):
+    for offset in range(2):
+        topic = deliver(tmp_path / "topic", "tick_messages", [(offset, 0, at(), b"resent")])
+    main(["dedup-ticks", "--ticks", topic, "--output", output, "--batch-size", "1"])
+    main(["show-distinct-ticks", "--output", output, "--save", f"{output}/saved"])
+    assert spark.read.parquet(f"{output}/late_copies").count() == 1
+    assert tuples(spark.read.parquet(f"{output}/saved")) == [(0, 0, at(), 2, b"resent")]
+
+
 def test_a_stream_is_drained_and_its_table_can_be_shown(spark, odd_dir, output, capsys):
     main(["consumer", "--data", odd_dir, "--output", output])
     main(["show", f"{output}/gauges"])

@@ -43,8 +43,14 @@ from tickloom.streaming.end_to_end import run_price_chain
 from tickloom.streaming.feed import start_sections, start_sessions
 from tickloom.streaming.metrics import start_batch_totals, start_consumer, start_metrics_job
 from tickloom.streaming.producer import start_counters, start_error_rates, start_producer
-from tickloom.streaming.quotes import start_candles, start_changes
-from tickloom.streaming.ticks import start_archive, start_deduplication, start_minute_totals, start_move_alerts
+from tickloom.streaming.quotes import read_changes, start_candles, start_changes
+from tickloom.streaming.ticks import (
+    read_distinct_messages,
+    start_archive,
+    start_deduplication,
+    start_minute_totals,
+    start_move_alerts,
+)
 
 
 class Input(NamedTuple):
@@ -53,11 +59,14 @@ class Input(NamedTuple):
     table: str
     is_stream: bool = False
 
-    def open(self, spark: SparkSession, address: str) -> DataFrame:
+    def open(self, spark: SparkSession, address: str, batch_size: int | None) -> DataFrame:
         schema = TABLES[self.table]
-        if schema == MESSAGE:
-            return (topics.stream_messages if self.is_stream else topics.read_messages)(spark, address)
-        return (tables.stream_files if self.is_stream else tables.read_files)(spark, address, schema)
+        is_topic = schema == MESSAGE
+        if not self.is_stream:
+            return topics.read_messages(spark, address) if is_topic else tables.read_files(spark, address, schema)
+        if is_topic:
+            return topics.stream_messages(spark, address, batch_size)
+        return tables.stream_files(spark, address, schema, batch_size)
 
 
 class Job(NamedTuple):
@@ -86,11 +95,13 @@ JOBS = {
     "load-quotes": _batch(load_quotes, quotes="price_quotes"),
     "update-snapshot": _batch(update_snapshot, quotes="price_quotes"),
     "live-changes": _stream(start_changes, quotes="price_quotes"),
+    "show-changes": _batch(read_changes),
     "live-candles": _stream(start_candles, quotes="price_quotes"),
     "backfill-ticks": _batch(backfill_changes, messages="tick_messages"),
     "decode-metrics": _batch(store_gauge_readings, messages="metric_messages"),
     "archive-topics": _stream(start_archive, ticks="tick_messages", metrics="metric_messages"),
     "dedup-ticks": _stream(start_deduplication, ticks="tick_messages"),
+    "show-distinct-ticks": _batch(read_distinct_messages),
     "batch-totals": _stream(start_batch_totals, ticks="tick_messages"),
     "minute-totals": _stream(start_minute_totals, ticks="tick_messages"),
     "move-alerts": _stream(start_move_alerts, ticks="tick_messages"),
@@ -176,6 +187,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = add_command(name, _summary(job.run), inspect.getdoc(job.run))
         if job.inputs:
             command.add_argument("--data", metavar="FOLDER", help="holds the input tables not given one by one")
+        if any(source.is_stream for source in job.inputs.values()):
+            command.add_argument("--batch-size", type=int, help="files, or a broker's messages, per micro-batch [all]")
         hints = get_type_hints(job.run)
         for parameter in inspect.signature(job.run).parameters.values():
             if source := job.inputs.get(parameter.name):
@@ -194,7 +207,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Any:
     available = vars(options) | {"spark": spark}
     arguments = {name: available[name] for name in inspect.signature(job.run).parameters}
     for name, source in job.inputs.items():
-        arguments[name] = source.open(spark, arguments[name] or tables.table_path(options.data, source.table))
+        address = arguments[name] or tables.table_path(options.data, source.table)
+        arguments[name] = source.open(spark, address, available.get("batch_size"))
     return job.run(**arguments)
 
 
