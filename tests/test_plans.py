@@ -76,10 +76,11 @@ def test_filters_reach_the_scan(plan, name, filters):
 
 
 @pytest.mark.parametrize("operator", [lambda rows: lookback_price(rows, rows), counters_after_each_send])
-def test_a_single_series_is_spread_over_all_tasks(spark, configure, operator):
+@pytest.mark.parametrize("gap", [6_000_000, 5], ids=["over a week", "within a second"])
+def test_a_single_series_is_spread_over_all_tasks(spark, configure, operator, gap):
     configure("spark.sql.adaptive.enabled", "false")
     constants = {"asset": "a", "currency": "usd", "price": 1.0, "instance": "i", "stage": "send", "ok": True}
-    rows = spark.range(100_000).select(F.col("id").alias("seq"), F.timestamp_seconds(F.col("id") * 6).alias("ts"))
+    rows = spark.range(100_000).select(F.col("id").alias("seq"), F.timestamp_micros(F.col("id") * gap).alias("ts"))
     result = operator(rows.withColumns({name: F.lit(value) for name, value in constants.items()}))
     tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count(result.columns[-1])).collect()
     assert max(rows_in_task for _, rows_in_task, _ in tasks) < 25_000

@@ -1,9 +1,11 @@
-"""The sliced operators against brute force, with slices both narrower and wider than the data."""
+"""The sliced operators against brute force, with slices that are narrow, wide, or cut to fit a burst."""
 
 from __future__ import annotations
 
+import operator
 import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -15,18 +17,20 @@ from tickloom.operators.asof import asof_join, lookback_price
 from tickloom.operators.quantiles import exact_median
 from tickloom.operators.resample import explode_range, sample_and_hold
 from tickloom.operators.running import Running
+from tickloom.operators.slices import SLICE_SETTING, with_slices
 
 SERIES = "key string, ts timestamp, seq long, value double"
 ORDER = ["ts", "seq"]
 
 
-@pytest.fixture(params=[7, 600, 10**9])
+@pytest.fixture(params=[7, 600, 10**9, ""])
 def series(request, configure):
-    """Rows by key, in order: one long series with ties and gaps, a short one, and a single row."""
-    configure(running.SLICE_SETTING, request.param)
+    """Rows by key, in order: one long series with ties, gaps and a burst, a short one, and a single row."""
+    configure(SLICE_SETTING, request.param)
     dice = random.Random(request.param)
     keys = ["long"] * 300 + ["short"] * 4 + ["single"]
     times = [at(dice.randrange(80) / 2, minutes=dice.choice([0, 1, 10, 500])) for _ in keys]
+    keys, times = keys + ["long"] * 600, times + [at(600 + i / 1_000) for i in range(600)]
     rows = [(key, ts, seq, float(dice.randrange(1, 50))) for seq, (key, ts) in enumerate(zip(keys, times))]
     return list(grouped(sorted(rows), lambda row: row[0]).values())
 
@@ -35,6 +39,13 @@ def as_frame(spark, series):
     return frame(spark, SERIES, sorted((row for rows in series for row in rows), key=lambda row: row[2]))
 
 
+def test_a_burst_is_cut_into_slices_that_keep_their_order(spark):
+    times = [at(minutes=i) for i in range(20_000)] + [at(30 + i / 100_000, hours=5) for i in range(40_000)]
+    numbers = [number for _, number in tuples(with_slices(frame(spark, "ts timestamp", zip(times)), "ts"))]
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) < len(times) / 20
+
+
 def test_running_values(spark, series):
     value = F.col("value")
     large = F.when(value > 47, value)
@@ -86,16 +97,15 @@ def test_decaying_average_never_restarts(spark, series):
     assert_rows(tuples(result, "seq", "smoothed"), expected)
 
 
-@pytest.mark.parametrize("pick", [min, max])
-def test_asof_join_finds_the_point_at_either_end_of_the_range(spark, series, pick):
+@pytest.mark.parametrize(("pick", "on_its_side"), [(min, operator.ge), (max, operator.le)])
+def test_asof_join_finds_the_nearest_point_in_either_direction(spark, series, pick, on_its_side):
     points = [list({row[1]: row for row in rows[::9]}.values()) for rows in series[:-1]]
-    reach = timedelta(seconds=2)
     expected = []
     for key, ts, seq, _ in (row for rows in series for row in rows):
-        near = [point[1:] for rows in points for point in rows if point[0] == key and abs(point[1] - ts) <= reach]
+        near = [point[1:] for rows in points for point in rows if point[0] == key and on_its_side(point[1], ts)]
         expected.append((seq, *pick(near, default=(None, None, None))))
-    lo, hi = F.col("ts") - reach, F.col("ts") + reach
-    result = asof_join(as_frame(spark, series), as_frame(spark, points), ["key"], lo, hi, take_earliest=pick is min)
+    timed_points = as_frame(spark, points).withColumn("at", F.col("ts"))
+    result = asof_join(as_frame(spark, series), timed_points, ["key"], F.col("ts"), forward=pick is min)
     assert_rows(tuples(result.select("seq", "match.*")), expected)
 
 

@@ -31,9 +31,9 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(period_index(ts, DAY).cast("int"))
 
 
-def add_seconds(ts: Column | str, seconds: int) -> Column:
+def add_seconds(ts: Column | str, seconds: Column | int) -> Column:
     """``ts`` moved by a whole number of seconds."""
-    return F.timestamp_micros(F.unix_micros(ts) + seconds * MICROS)
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("long") * MICROS)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

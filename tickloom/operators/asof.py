@@ -7,29 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, HOUR, lookback_bounds
+from tickloom.functions.clock import DAY, HOUR, MICROS, add_seconds, lookback_bounds
 from tickloom.operators.picking import earliest
 from tickloom.operators.quotes import PAIR, QUOTE_ORDER
 from tickloom.operators.running import Running, last_present, with_running
 from tickloom.sources.tables import time_range
 
 
-def asof_join(
-    rows: DataFrame, points: DataFrame, keys: Sequence[str], lo: Column, hi: Column, *, take_earliest: bool
-) -> DataFrame:
-    """Add ``match``: the earliest or latest point of the row's key with a ``ts`` from ``lo`` to ``hi``.
+def asof_join(rows: DataFrame, points: DataFrame, keys: Sequence[str], at: Column, *, forward: bool) -> DataFrame:
+    """Add ``match``: the key's last point at or before the time ``at`` or, with ``forward``, its first at or after.
 
-    ``points`` has no nulls and at most one row per key and ``ts``. Rows and points are laid on one time
-    line and each row picks up the nearest point, so the work is a sort and never a comparison of all pairs.
+    ``points`` has its own time in a column ``at``, one row at most per key and time, and no nulls. Rows
+    and points are laid on one time line and each row picks up the nearest point, so the work is a sort
+    and never a comparison of all pairs. Without a point, all fields of ``match`` are null.
     """
-    carried = {name: f"_point_{name}" for name in points.columns if name not in keys}
-    probes = rows.withColumns({"_at": lo if take_earliest else hi, "_is_probe": F.lit(True)})
-    marks = points.withColumn("_at", F.col("ts")).withColumnsRenamed(carried)
-    nearest = {name: Running(last_present, F.col(name), backward=take_earliest) for name in carried.values()}
+    carried = {name: f"_point_{name}" for name in points.drop("at", *keys).columns}
+    probes = rows.withColumns({"_at": at, "_is_probe": F.lit(True)})
+    marks = points.withColumnsRenamed({**carried, "at": "_at"})
+    nearest = {name: Running(last_present, F.col(name), backward=forward) for name in carried.values()}
     swept = with_running(probes.unionByName(marks, allowMissingColumns=True), keys, ["_at"], nearest)
     match = F.struct(*(F.col(column).alias(name) for name, column in carried.items()))
-    in_range = F.col(carried["ts"]).between(lo, hi)
-    return swept.where("_is_probe").select(*rows.columns, F.when(in_range, match).alias("match"))
+    return swept.where("_is_probe").select(*rows.columns, match.alias("match"))
 
 
 def lookback_price(
@@ -43,10 +41,12 @@ def lookback_price(
     """
     priced = history.where(F.col("price").isNotNull())
     by_second = priced.select(*PAIR, *QUOTE_ORDER, "price", F.unix_seconds("ts").alias("second"))
-    points = earliest(by_second, ["second", *PAIR], QUOTE_ORDER).drop("second")
-    bounds = lookback_bounds("ts", lookback_s, tolerance_s)
-    matched = asof_join(quotes, points, PAIR, bounds["lo"], bounds["hi"], take_earliest=True)
-    found = [F.col("match")[name].alias(f"ref_{name}") for name in ("seq", "ts", "price")]
+    # A point stands at the end of its second, so that quotes can keep the fractions by which a burst is split.
+    second_end = F.timestamp_micros((F.col("second") + 1) * MICROS - 1)
+    points = earliest(by_second, ["second", *PAIR], QUOTE_ORDER).withColumn("at", second_end).drop("second")
+    matched = asof_join(quotes, points, PAIR, add_seconds("ts", -lookback_s), forward=True)
+    in_range = F.col("match.ts") <= lookback_bounds("ts", lookback_s, tolerance_s)["hi"]
+    found = [F.when(in_range, F.col("match")[name]).alias(f"ref_{name}") for name in ("seq", "ts", "price")]
     return matched.select(*quotes.columns, *found)
 
 

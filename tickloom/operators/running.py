@@ -11,21 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, HOUR, period_index
-
-SLICE_SETTING = "spark.tickloom.sliceSeconds"
-
-
-def slice_seconds(spark: SparkSession) -> int:
-    """The width of a time slice: so narrow that one day of one series fills every shuffle partition.
-
-    Set :data:`SLICE_SETTING` lower still if much of a table can arrive in a burst of minutes.
-    """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return int(spark.conf.get(SLICE_SETTING, None) or min(HOUR, max(1, DAY // partitions)))
+from tickloom.operators.slices import with_slices
 
 
 def last_present(value: Column) -> Column:
@@ -75,10 +64,9 @@ def with_running(
     ``slice_no`` must never fall along ``order``. By default it is the time slice of the first order
     column, which is then a timestamp.
     """
-    if slice_no is None:
-        slice_no = period_index(order[0], slice_seconds(rows.sparkSession))
+    placed = with_slices(rows, order[0]) if slice_no is None else rows.withColumn("_slice", slice_no)
     values = {name: running.value for name, running in columns.items()}
-    sliced = rows.withColumns({**values, "_slice": slice_no, "_is_row": F.lit(True)})
+    sliced = placed.withColumns({**values, "_is_row": F.lit(True)})
     seeded = sliced.unionByName(_seeds(sliced, keys, order, columns), allowMissingColumns=True)
 
     def in_slice(running: Running) -> WindowSpec:

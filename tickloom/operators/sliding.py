@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROS, period_index, seconds_between
-from tickloom.operators.running import Running, slice_seconds, with_running
+from tickloom.operators.running import Running, with_running
+from tickloom.operators.slices import with_slices
 
 
 def with_trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value: str, span_s: int) -> DataFrame:
@@ -24,7 +25,7 @@ def with_trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value:
     placed = rows.withColumn("_own", F.explode(F.lit([True, False]))).withColumns(
         {
             "_block": F.when(F.col("_own"), block).otherwise(block + 1),
-            "_offset": F.pmod(F.unix_micros(time), F.lit(span_s * MICROS)),
+            "_offset": F.timestamp_micros(F.pmod(F.unix_micros(time), F.lit(span_s * MICROS))),
         }
     )
     measures = {
@@ -37,14 +38,13 @@ def with_trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value:
     for name, (fold, measured) in measures.items():
         parts[f"_head_{name}"] = Running(fold, F.when(F.col("_own"), measured))
         parts[f"_tail_{name}"] = Running(fold, F.when(~F.col("_own"), measured), backward=True)
-    slice_no = F.floor(F.col("_offset") / (slice_seconds(rows.sparkSession) * MICROS))
     trailing = F.struct(
         (F.col("_head_count") + F.zeroifnull("_tail_count")).alias("count"),
         (F.col("_head_sum") + F.zeroifnull("_tail_sum")).alias("sum"),
         F.least("_head_min", "_tail_min").alias("min"),
         F.greatest("_head_max", "_tail_max").alias("max"),
     )
-    swept = with_running(placed, [*keys, "_block"], ["_offset", "_own"], parts, slice_no)
+    swept = with_running(placed, [*keys, "_block"], ["_offset", "_own"], parts)
     return swept.where("_own").select(*rows.columns, trailing.alias("trailing"))
 
 
@@ -60,7 +60,7 @@ def with_neighbourhood(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
     in_slice = Window.partitionBy("_slice", *keys)
     rank = F.row_number().over(in_slice.orderBy(*order))
-    sliced = rows.withColumn("_slice", period_index(order[0], slice_seconds(rows.sparkSession)))
+    sliced = with_slices(rows, order[0])
     ranked = sliced.withColumn("_from_end", F.least(rank, F.count("*").over(in_slice) + 1 - rank))
     inner = ranked.withColumn("neighbourhood", neighbours(in_slice)).where(F.col("_from_end") > reach)
     outer = (
@@ -87,19 +87,12 @@ def with_decaying_average(
         return seconds_between(since, until) * (-math.log(2) / half_life_s)
 
     # No slice is longer than the half-life, so dividing by what remains at most doubles a value.
-    width = min(half_life_s, slice_seconds(rows.sparkSession))
+    sliced = with_slices(rows, time, max_width_s=half_life_s)
     in_slice = Window.partitionBy(*slice_key).orderBy(*order)
     weight = -F.expm1(log_remaining(F.lag(time).over(in_slice), time))
-    local = (
-        rows.withColumn("_slice", period_index(time, width))
-        .withColumns(
-            {
-                "_remains": F.exp(log_remaining(F.first(time).over(in_slice), time)),
-                "_added": F.zeroifnull(weight * F.col(value)),
-            }
-        )
-        .withColumn("_added", F.col("_remains") * F.sum(F.col("_added") / F.col("_remains")).over(in_slice))
-    )
+    remains = F.exp(log_remaining(F.first(time).over(in_slice), time))
+    weighted = sliced.withColumns({"_remains": remains, "_added": F.zeroifnull(weight * F.col(value))})
+    local = weighted.withColumn("_added", F.col("_remains") * F.sum(F.col("_added") / F.col("_remains")).over(in_slice))
     slices = local.groupBy(*slice_key).agg(
         F.min(F.struct(*order, value)).alias("head"), F.max(F.struct(*order, "_remains", "_added")).alias("tail")
     )

@@ -41,9 +41,9 @@ def fees_in_dollars(
         .groupBy(F.col("asset").alias("chain"), "ts")
         .agg(F.max_by("price", "seq").alias("price"))
     )
-    seen_at = F.col("seen_at")
-    matched = asof_join(fees, prices, ["chain"], add_seconds(seen_at, -max_age_s), seen_at, take_earliest=False)
-    return matched.select(*fees.columns, "match.price", (F.col("fee_coins") * F.col("match.price")).alias("fee_usd"))
+    matched = asof_join(fees, prices.withColumn("at", F.col("ts")), ["chain"], F.col("seen_at"), forward=False)
+    price = F.when(F.col("match.ts") >= add_seconds("seen_at", -max_age_s), F.col("match.price"))
+    return matched.select(*fees.columns, price.alias("price"), (F.col("fee_coins") * price).alias("fee_usd"))
 
 
 def store_address_sketches(responses: DataFrame, pages: DataFrame, output: str) -> DataFrame:

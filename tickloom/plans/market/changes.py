@@ -11,7 +11,7 @@ from tickloom.functions import clock
 from tickloom.functions.prices import HOURS_PER_DAY, is_usable, price_performance
 from tickloom.operators import asof
 from tickloom.operators.picking import latest
-from tickloom.operators.quotes import QUOTE_ORDER, clean, in_dollars, usable, with_changes
+from tickloom.operators.quotes import PAIR, QUOTE_ORDER, clean, in_dollars, usable, with_changes
 from tickloom.sources.tables import read_table
 
 
@@ -41,14 +41,18 @@ def rank_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
     Spark applies the limit on ``place`` before the shuffle, so a day's assets never meet in one task.
     """
     dollars = in_dollars(quotes)
-    closes = latest(usable(dollars).withColumn("second", F.unix_seconds("ts")), ["second", "asset"], QUOTE_ORDER)
+    closes = (
+        usable(dollars)
+        .groupBy(clock.period_start("ts", 1).alias("ts"), *PAIR)
+        .agg(F.max_by("price", F.struct(*QUOTE_ORDER)).alias("price"))
+    )
     compared = asof.lookback_price(closes, dollars).where(is_usable(F.col("ref_price")))
-    by_day = compared.select("asset", clock.utc_day("ts").alias("day"), *QUOTE_ORDER, "price", "ref_price")
+    by_day = compared.select("asset", clock.utc_day("ts").alias("day"), "ts", "price", "ref_price")
     performance = price_performance(F.col("price"), F.col("ref_price"))
     side = F.when(performance > 0, "gainer").when(performance < 0, "loser")
     place = F.row_number().over(Window.partitionBy("day", "side").orderBy(F.abs("performance").desc(), "asset"))
     return (
-        latest(by_day, ["asset", "day"], QUOTE_ORDER)
+        latest(by_day, ["asset", "day"], ["ts"])
         .withColumns({"performance": performance, "side": side})
         .where(F.col("side").isNotNull())
         .select("day", "side", place.alias("place"), "asset", "price", "ref_price", "performance")
