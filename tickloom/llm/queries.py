@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.bpe import BpeCodec
 from tickloom.llm.exact_dedup import exact_duplicates
+from tickloom.llm.jaccard_join import JaccardJoin
+from tickloom.llm.language import identify_language, train_language_model
 from tickloom.llm.mixing import cyclic_weights, mix_sources
+from tickloom.llm.secret_scan import SHAPE_KINDS, find_secrets
+from tickloom.llm.substring_dedup import remove_repeats
 from tickloom.llm.token_store import write_token_store
+from tickloom.llm.toxicity import score_toxicity, train_toxicity_model
+from tickloom.llm.vector_search import VectorIndex, quantize
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import table_path
 
@@ -18,6 +24,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.7
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,7 +61,69 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier string of 100 bytes, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among those that share 85 percent of their four-word shingles."""
+    return JaccardJoin(read_corpus_table(spark, data_dir), words=4, threshold=0.85).components()
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is held out of training."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(2, of=4)
+    model = train_language_model(docs.where(~held_out))
+    guessed = docs.select("doc_id", identify_language(spark, model).alias("guess"))
+    return guessed.select("doc_id", held_out.alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those found by shape, and the spans of all."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column | str) -> Column:
+        return F.array_join(F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    scanned = read_corpus_table(spark, data_dir).select("doc_id", find_secrets("text").alias("findings"))
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPE_KINDS),
+        F.sha2(listed(of_kinds(*SHAPE_KINDS)), 256).alias("base_sha256"),
+        listed("findings").alias("spans"),
+        F.array_min("findings.guess_cost").alias("least_guess_cost"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A third of the labels is held out of training."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(1, of=3)
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", score_toxicity(spark, model)["score"].alias("score"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the greatest inner product after quantising."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
+    return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     docs = read_corpus_table(spark, data_dir)
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), budget_share=1.0, max_epochs=3).usage
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
