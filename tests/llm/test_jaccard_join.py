@@ -5,10 +5,12 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.brute_force import components, shingles, similar_pairs
 from tests.llm.corpus import ODD_TEXTS, as_docs, edited, numbered, prose, with_odd_ids
+from tickloom.llm.arrays import chunks
 from tickloom.llm.fingerprints import CROWD, count_fingerprints
 from tickloom.llm.jaccard_join import JaccardJoin
 from tickloom.llm.signatures import prefix_signatures, shingle_sets
@@ -66,6 +68,14 @@ def test_sets_at_the_threshold_share_a_signature_within_reach(threshold):
         assert usable[0] & usable[1]
 
 
+def test_a_text_has_the_same_shingles_in_any_chunk_of_a_batch():
+    texts = [text or "" for text in corpus().values()]
+    batch = pa.record_batch({"text": pa.array(texts, pa.binary())})
+    hashes, offsets = zip(*(shingle_sets(chunk["text"], 4) for chunk in chunks([batch[:50], batch[50:]], "text", 9_000)))
+    assert np.concatenate(list(map(np.diff, offsets))).tolist() == [len(shingles(text, 4)) for text in texts]
+    assert np.array_equal(np.concatenate(hashes), shingle_sets(batch["text"], 4)[0])
+
+
 def test_a_long_set_of_frequent_tokens_has_fewer_signatures_than_tokens():
     tokens = np.random.default_rng(6).integers(2**62, size=50_000)
     signatures, _ = prefix_signatures(tokens, np.full(50_000, CROWD), 50_000, Fraction("0.85"), (16, 512))

@@ -16,10 +16,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
-from tickloom.llm.arrays import group_offsets, offsets_of, owners_of, ranges_of, scramble
+from tickloom.llm.arrays import binaries, flat_bytes, group_offsets, offsets_of, owners_of, ranges_of, scramble
 from tickloom.llm.characters import blank_separated
 
 # A token in more documents than the first number is indexed in pairs, and beyond the second in triples.
@@ -31,8 +30,10 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
     Words are separated by ASCII blanks, and A to Z count as lower case. A shorter text is one shingle.
     """
-    split = blank_separated(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
-    spellings = split.distinct.view(pa.large_binary()).to_pylist()
+    data, text_offsets = flat_bytes(texts)
+    is_capital = data - np.uint8(ord("A")) <= ord("Z") - ord("A")
+    split = blank_separated(binaries(data | is_capital.view(np.uint8) << 5, text_offsets).view(pa.string()))
+    spellings = split.distinct.view(pa.binary()).to_pylist()
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     lengths = np.diff(split.offsets)
     # Each text is followed by enough blank words to fill a shingle, so none reaches into the next text.
