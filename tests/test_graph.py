@@ -48,6 +48,22 @@ def test_longest_paths_through_chains_merges_and_cycles(spark):
     assert_rows(tuples(paths), [(node, *result) for node, result in depths_and_origins(parents).items()])
 
 
+def test_a_ladder_beside_many_roots_takes_few_steps_that_write_no_finished_node_again(spark, monkeypatch):
+    written, advance = [], graph.LoopState.advance
+
+    def counting(state, rows, **measures):
+        written.append(advance(state, rows, **measures))
+        return written[-1]
+
+    monkeypatch.setattr(graph.LoopState, "advance", counting)
+    parents = {node: set(range(max(0, node - 2), node)) if node < 40 else set() for node in range(1_000)}
+    rows = [(node, sorted(above)) for node, above in parents.items()]
+    paths = graph.longest_paths(spark.createDataFrame(rows, "node long, parents array<long>"))
+    assert_rows(tuples(paths), [(node, *result) for node, result in depths_and_origins(parents).items()])
+    assert sum(step["finished"] for step in written) == len(parents)
+    assert len(written) < 15
+
+
 def test_spend_depth_follows_the_ledger(spark, data_dir):
     parents = {txid: set() for (txid,) in tuples(stated("btc_transaction_upsert", data_dir), "txid")}
     for txid, spent in tuples(stated("btc_ledger_entries", data_dir), "txid", "spent_txid"):

@@ -9,6 +9,7 @@ from tickloom.functions.bitcoin import default_witness
 from tickloom.functions.variants import ANY_ARRAY, skeleton
 from tickloom.operators.documents import RESPONSE_ORDER, accepted, is_http_ok, parse_responses, validate_records
 from tickloom.operators.picking import latest
+from tickloom.operators.skew import join_summary
 from tickloom.sources.quarantine import rejects
 from tickloom.sources.schemas import BTC_SUMMARY, BTC_TRANSACTION
 
@@ -89,11 +90,11 @@ def transactions(valid_details: DataFrame, *columns: Column | str) -> DataFrame:
 def lookup_details(entries: DataFrame, valid_details: DataFrame) -> DataFrame:
     """Give each checked list entry its latest detail as ``transaction``; having none is an ``error``.
 
-    Details are first reduced to one per id, so an id that is listed very often meets a single row,
-    and adaptive execution can split its entries among tasks.
+    Details are first reduced to one per id, so an id that is listed very often meets a single row.
+    :func:`join_summary` lets its entries be split among tasks.
     """
     current = latest(valid_details, ["txid"], RESPONSE_ORDER)
-    joined = entries.join(current.select("txid", F.struct("*").alias("transaction")), "txid", "left")
+    joined = join_summary(entries, current.select("txid", F.struct("*").alias("transaction")), ["txid"], "left")
     is_missing = F.col("error").isNull() & F.col("transaction").isNull()
     return joined.select(
         "response_id",

@@ -2,7 +2,8 @@
 
 Each runs until its result is final, and writes its state to shared storage as it goes, so a lost
 executor repeats one step at most. A node's neighbours are only ever aggregated or joined, never
-gathered in one task: aggregates combine map-side, and adaptive execution splits a hub's join rows.
+gathered in one task. Aggregates combine map-side. Each join takes stored tables or goes through
+:func:`join_summary`, which are the forms in which adaptive execution can split a hub's rows.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.scratch import LoopState, materialize
+from tickloom.operators.skew import join_summary
+from tickloom.sources.scratch import LoopState, materialize, scratch_folder
 
 _RANK_STEPS_PER_WRITE = 4
+_MOST_WAITS_TO_SKIP = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point each node past its parent, at the smallest node that the parent points at."""
     lowest = pointers.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return pointers.join(lowest, "parent", "left").select(
+    return join_summary(pointers, lowest, ["parent"], "left").select(
         "node", F.coalesce("grandparent", "parent").alias("parent"), F.col("grandparent").isNotNull().alias("moved")
     )
 
@@ -46,7 +49,7 @@ def _small_star(pointers: DataFrame) -> DataFrame:
     lowest = pointers.groupBy("node").agg(F.min("parent").alias("lowest"))
     is_extra = F.col("parent") != F.col("lowest")
     return (
-        pointers.join(lowest, "node")
+        join_summary(pointers, lowest, ["node"])
         .groupBy(F.when(is_extra, F.col("parent")).otherwise(F.col("node")).alias("node"), F.col("lowest"))
         .agg(F.bool_or(is_extra | F.col("moved")).alias("moved"))
         .withColumnRenamed("lowest", "parent")
@@ -58,38 +61,55 @@ def longest_paths(nodes: DataFrame) -> DataFrame:
 
     Among equally long paths the smallest origin wins. Both are null on a cycle and below it.
 
-    A node waits for a list of ancestors. It takes over the result of one that is finished, and skips
-    one that itself waits for just one more, so a plain chain needs only logarithmically many steps
-    and no list ever grows. ``best`` holds the negated depth, so that its minimum is the winner.
+    A node waits for a list of ancestors. In each step it takes over the results of those that have just
+    finished, and skips those that themselves wait for only a few, so chains and ladders need far fewer steps
+    than they have levels. Finished nodes are set aside, and a step reads and writes only the open ones and
+    those of the step before. ``best`` holds the negated depth, so that its minimum is the winner.
     """
+    spark = nodes.sparkSession
     waits = F.transform("parents", lambda parent: F.struct(parent.alias("ancestor"), F.lit(1).alias("hops")))
     as_root = F.struct(F.lit(0).alias("negated_depth"), F.col("node").alias("origin"))
     is_open = F.size("waits") > 0
-    state = LoopState(nodes)
-    first = nodes.select("node", waits.alias("waits"), as_root.alias("best"))
-    before, still_open = None, state.advance(first, open=F.count_if(is_open))["open"]
-    while still_open and still_open != before:
-        revised = state.rows.where(~is_open).unionByName(_follow_waits(state.rows))
-        before, still_open = still_open, state.advance(revised, open=F.count_if(is_open))["open"]
+    counts = {"open": F.count_if(is_open), "finished": F.count_if(~is_open)}
     best = F.when(~is_open, F.col("best"))
-    return state.rows.select("node", (-best["negated_depth"]).alias("depth"), best["origin"].alias("origin"))
+    result = ["node", (-best["negated_depth"]).alias("depth"), best["origin"].alias("origin")]
 
+    state, set_aside = LoopState(nodes), scratch_folder(spark, "paths")
+    step = state.advance(nodes.select("node", waits.alias("waits"), as_root.alias("best")), **counts)
+    while step["open"] and step["finished"]:
+        finished = state.rows.where(~is_open)
+        finished.select(*result).write.mode("append").parquet(set_aside)
+        # After this, nobody waits for a finished node, so skipping can't lead to one that was set aside.
+        waiting = _follow_waits(state.rows.where(is_open), finished)
+        step = state.advance(_follow_waits(waiting, waiting.where(F.size("waits") <= _MOST_WAITS_TO_SKIP)), **counts)
+    last = state.rows.select(*result)
+    return spark.read.schema(last.schema).parquet(set_aside).union(last)
 
-def _follow_waits(state: DataFrame) -> DataFrame:
-    passable = state.where(F.size("waits") <= 1).select(
-        F.col("node").alias("ancestor"), F.col("best").alias("above"), F.get("waits", 0).alias("beyond")
-    )
+
+def _follow_waits(waiting: DataFrame, passable: DataFrame) -> DataFrame:
+    """Replace each wait for a ``passable`` node by that node's result so far and its own waits.
+
+    Only a short list may grow, so none gets longer than the node's parents or the square of the limit.
+    """
+    ancestors = passable.select(F.col("node").alias("ancestor"), F.col("best").alias("above"), F.col("waits").alias("beyond"))
     above, beyond, hops = F.col("above"), F.col("beyond"), F.col("hops")
+    passes = above.isNotNull() & (F.col("may_grow") | (F.size(beyond) <= 1))
     # Distances double for ever on a cycle. They are never used there, so overflow may void them.
-    through = F.when(above.isNotNull(), above.withField("negated_depth", F.try_subtract(above["negated_depth"], hops)))
-    wait = F.when(above.isNull(), F.struct("ancestor", "hops")).otherwise(
-        beyond.withField("hops", F.try_add(beyond["hops"], hops))
-    )
+    through = F.when(passes, above.withField("negated_depth", F.try_subtract(above["negated_depth"], hops)))
+    further = F.transform(beyond, lambda wait: wait.withField("hops", F.try_add(wait["hops"], hops)))
+    waits = F.when(passes, further).otherwise(F.array(F.struct("ancestor", "hops")))
+    each = waiting.select("node", "best", (F.size("waits") <= _MOST_WAITS_TO_SKIP).alias("may_grow"), F.inline_outer("waits"))
     return (
-        state.select("node", "best", F.inline("waits"))
-        .join(passable, "ancestor", "left")
+        join_summary(each, ancestors, ["ancestor"], "left")
+        .select("node", F.least("best", through).alias("best"), F.inline_outer(waits))
+        .repartition("node")
+        .groupBy("node", "ancestor")
+        .agg(F.max("hops").alias("hops"), F.min("best").alias("best"))
         .groupBy("node")
-        .agg(F.collect_set(wait).alias("waits"), F.min(F.least("best", through)).alias("best"))
+        .agg(
+            F.collect_list(F.when(F.isnotnull("ancestor"), F.struct("ancestor", "hops"))).alias("waits"),
+            F.min("best").alias("best"),
+        )
     )
 
 
@@ -115,7 +135,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         scores = state.rows.withColumn("score", score / sums["total"])
         floor = scores.withColumns({"before": score, "score": F.lit(base)})
         for _ in range(_RANK_STEPS_PER_WRITE):
-            inflow = links.join(scores, "id").select("target", damping * score * F.col("share")).toDF("id", "score")
+            flows = join_summary(links, scores, ["id"])
+            inflow = flows.select("target", damping * score * F.col("share")).toDF("id", "score")
             scores = (
                 floor.unionByName(inflow, allowMissingColumns=True)
                 .groupBy("id")

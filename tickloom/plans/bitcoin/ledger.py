@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators import bitcoin
+from tickloom.operators.skew import join_summary
 from tickloom.plans.bitcoin.inputs import valid_details
 from tickloom.sources.scratch import materialize
 
@@ -56,7 +57,7 @@ def conflicting_spends(details: DataFrame) -> DataFrame:
         .drop("is_coinbase")
     )
     contested = claims.groupBy(*_OUTPOINT).agg(F.count("*").alias("claimants")).where(F.col("claimants") > 1)
-    return claims.join(contested, _OUTPOINT)
+    return join_summary(claims, contested, _OUTPOINT)
 
 
 def address_balances(details: DataFrame) -> DataFrame:

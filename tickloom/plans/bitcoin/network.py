@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import bitcoin, graph
+from tickloom.operators.skew import join_summary
 from tickloom.plans.bitcoin.inputs import valid_details
 from tickloom.sources.scratch import materialize
 
 
 def address_clusters(details: DataFrame) -> DataFrame:
-    """Each address with its likely wallet: addresses that are spent together share an owner.
-
-    A transaction links its inputs to the smallest of them, which connects them without listing pairs.
-    """
+    """Each address with its likely wallet: addresses that are spent together share an owner."""
     states = materialize(
         bitcoin.transactions(
             details, bitcoin.addresses("vin.prevout").alias("spenders"), bitcoin.addresses("vout").alias("payees")
         ).select("spenders", "payees")
     )
-    links = states.withColumn("dst", F.array_min("spenders")).select(F.explode("spenders").alias("src"), "dst")
-    components = graph.connected_components(links)
+    components = _wallets(states)
     members = (
         states.select(F.explode(F.concat("spenders", "payees")).alias("node"))
         .distinct()
@@ -29,11 +26,38 @@ def address_clusters(details: DataFrame) -> DataFrame:
         .select(F.col("node").alias("address"), F.coalesce("component", "node").alias("cluster_id"))
     )
     others = components.groupBy(F.col("component").alias("cluster_id")).count()
-    return members.join(others, "cluster_id", "left").select(
+    return join_summary(members, others, ["cluster_id"], "left").select(
         "address", "cluster_id", (F.zeroifnull("count") + 1).alias("cluster_size")
     )
 
 
+def wallet_flows(details: DataFrame) -> DataFrame:
+    """What confirmed transactions paid from each likely wallet to each other one, or back to itself as change."""
+    outputs = F.transform("vout", lambda output: F.struct(*bitcoin.payment(output)).dropFields("script_type"))
+    spenders = bitcoin.addresses("vin.prevout").alias("spenders")
+    states = materialize(bitcoin.transactions(details, "confirmed", spenders, outputs.alias("outputs")))
+    components = _wallets(states)
+
+    def with_wallet(rows: DataFrame, name: str) -> DataFrame:
+        joined = rows.where(F.isnotnull("address")).join(components.toDF("address", name), "address", "left")
+        return joined.withColumn(name, F.coalesce(name, "address")).drop("address")
+
+    paying = states.where("confirmed").select("txid", F.array_min("spenders").alias("address"), "outputs")
+    payments = with_wallet(with_wallet(paying, "payer").select("txid", "payer", F.inline("outputs")), "payee")
+    return payments.groupBy("payer", "payee").agg(
+        F.count_distinct("txid").alias("transactions"),
+        F.count("*").alias("outputs"),
+        F.sum(F.col("value").cast("decimal(28)")).try_cast("long").alias("value"),
+        (F.col("payer") == F.col("payee")).alias("is_change"),
+    )
+
+
+def _wallets(states: DataFrame) -> DataFrame:
+    """A transaction links its ``spenders`` to the smallest of them, which connects them without listing pairs."""
+    links = states.withColumn("dst", F.array_min("spenders")).select(F.explode("spenders").alias("src"), "dst")
+    return graph.connected_components(links)
+
+
 def spend_depths(details: DataFrame) -> DataFrame:
     """The longest chain of observed spends that leads to each transaction, and the one it begins with."""
     named = materialize(bitcoin.transactions(details, F.array_distinct("vin.txid").alias("named")).drop("first_seen"))
@@ -58,6 +82,11 @@ def btc_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_clusters(valid_details(spark, data_dir))
 
 
+def btc_wallet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network of payments between likely wallets."""
+    return wallet_flows(valid_details(spark, data_dir))
+
+
 def btc_spend_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep in the observed chains of spends each transaction lies."""
     return spend_depths(valid_details(spark, data_dir))
