@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, grouped, tuples
-from tickloom.operators import running, sliding
+from tickloom.operators import running, slices, sliding
 from tickloom.operators.asof import asof_join, lookback_price
 from tickloom.operators.quantiles import exact_median
 from tickloom.operators.resample import explode_range, sample_and_hold
@@ -24,9 +24,11 @@ ORDER = ["ts", "seq"]
 
 
 @pytest.fixture(params=[7, 600, 10**9, ""])
-def series(request, configure):
+def series(request, configure, monkeypatch):
     """Rows by key, in order: one long series with ties, gaps and a burst, a short one, and a single row."""
     configure(SLICE_SETTING, request.param)
+    # So few rows would otherwise be a single measured slice.
+    monkeypatch.setattr(slices, "_FIRST_SAMPLE", 0.9)
     dice = random.Random(request.param)
     keys = ["long"] * 300 + ["short"] * 4 + ["single"]
     times = [at(dice.randrange(80) / 2, minutes=dice.choice([0, 1, 10, 500])) for _ in keys]
@@ -41,11 +43,17 @@ def as_frame(spark, series):
 
 def test_a_burst_is_cut_into_slices_that_keep_their_order(spark):
     times = [at(minutes=i) for i in range(20_000)] + [at(30 + i / 100_000, hours=5) for i in range(40_000)]
-    numbers = [number for _, number in tuples(with_slices(frame(spark, "ts timestamp", zip(times)), "ts"))]
+    numbers = [number for _, number in tuples(with_slices(frame(spark, "ts timestamp", zip(times)), [], ["ts"]))]
     assert numbers == sorted(numbers)
     assert max(Counter(numbers).values()) < len(times) / 20
 
 
+def test_sparse_series_get_few_slices_however_wide_the_shuffle(spark, configure):
+    configure("spark.sql.shuffle.partitions", 20_000)
+    rows = spark.range(100_000).select((F.col("id") % 100).alias("key"), F.timestamp_seconds("id").alias("ts"))
+    assert len(set(tuples(with_slices(rows, ["key"], ["ts"]), "key", "_slice"))) < 500
+
+
 def test_running_values(spark, series):
     value = F.col("value")
     large = F.when(value > 47, value)

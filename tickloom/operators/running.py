@@ -58,20 +58,23 @@ def with_running(
     order: Sequence[str],
     columns: Mapping[str, Running],
     slice_no: Column | None = None,
+    tie_break: str | None = None,
 ) -> DataFrame:
     """Add running ``columns`` to each series of ``keys``.
 
-    ``slice_no`` must never fall along ``order``. By default it is the time slice of the first order
-    column, which is then a timestamp.
+    ``slice_no`` must never fall along ``order``. By default the slices are measured, and ``order`` must begin
+    with a timestamp. ``tie_break`` orders tied rows further, so that a slice can end between them. It is for
+    ties among which at most one row has a value.
     """
-    placed = with_slices(rows, order[0]) if slice_no is None else rows.withColumn("_slice", slice_no)
+    full_order = [*order, tie_break] if tie_break else order
+    placed = with_slices(rows, keys, full_order) if slice_no is None else rows.withColumn("_slice", slice_no)
     values = {name: running.value for name, running in columns.items()}
     sliced = placed.withColumns({**values, "_is_row": F.lit(True)})
     seeded = sliced.unionByName(_seeds(sliced, keys, order, columns), allowMissingColumns=True)
 
     def in_slice(running: Running) -> WindowSpec:
         # A sort settles most comparisons on its first column alone, so the most varied one leads.
-        window = Window.partitionBy("_slice", *keys).orderBy("_is_row", *_directed(order, running))
+        window = Window.partitionBy("_slice", *keys).orderBy("_is_row", *_directed(full_order, running))
         return _before(window) if running.exclusive else window
 
     results = {name: running.fold(F.col(name)).over(in_slice(running)) for name, running in columns.items()}

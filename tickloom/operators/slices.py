@@ -1,51 +1,65 @@
-"""Cut time into slices so fine that no task has to sort much of any one series."""
+"""Cut series into slices of about equal size, so that no task has to sort much of any one series."""
 
 from __future__ import annotations
 
-import math
+import json
+from collections.abc import Sequence
+from itertools import takewhile
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, HOUR, MICROS, period_index
+from tickloom.functions.clock import period_index
 
 SLICE_SETTING = "spark.tickloom.sliceSeconds"
 
 _SLICES_PER_PARTITION = 8
-_QUANTILES = 1_000
-# Bursts are located from the one instant in 64 that has a lower hash. Every row still gets its slice.
-_MEASURED_HASHES = -(2**63) + 2**58
+_MOST_SLICES = 2**16
+_SAMPLES_PER_SLICE = 8
+_MOST_SAMPLES = _MOST_SLICES * _SAMPLES_PER_SLICE
+_FIRST_SAMPLE = 1 / 64
+_LEAST_LONG = -(2**63)
+_WHOLE_TYPES = ("timestamp", "bigint", "int", "boolean")
 
 
-def with_slices(rows: DataFrame, time: str, max_width_s: int | None = None) -> DataFrame:
-    """Add ``_slice``, a number that never falls as ``time`` goes on. Where it steps affects only speed.
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_width_s: int | None = None) -> DataFrame:
+    """Add ``_slice``, a number that never falls along a series' ``order``. Where it steps affects only speed.
 
-    A slice is so narrow that one day of one series fills every shuffle partition. A first look at the
-    rows finds any bursts, in which slices are cut again until each holds a small share of the table.
-    :data:`SLICE_SETTING` fixes the width instead, and saves that look where rows are known to be even.
+    All series are laid end to end, and that line is cut into equal shares, as measured on a sample. A short
+    series thus stays whole, while a long one is cut wherever its rows are, also between rows of one instant.
+    ``order`` begins with a time, and no slice spans more than ``max_width_s`` of it. :data:`SLICE_SETTING`
+    cuts by time alone, and saves the sample where rows are known to be even.
     """
     settings = rows.sparkSession.conf
-    partitions, fixed_width = int(settings.get("spark.sql.shuffle.partitions")), settings.get(SLICE_SETTING, None)
-    width = int(fixed_width) if fixed_width else min(HOUR, max(1, DAY // partitions))
-    width = min(width, max_width_s or width)
-    cuts = [] if fixed_width else _cuts_in_bursts(rows, time, width, _SLICES_PER_PARTITION * partitions)
-    if not cuts:
-        return rows.withColumn("_slice", period_index(time, width))
-    count_cuts = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_micros", outputCol="_cuts_before")
-    counted = count_cuts.transform(rows.withColumn("_micros", F.unix_micros(time)))
-    return counted.select(*rows.columns, (period_index(time, width) + F.floor("_cuts_before")).alias("_slice"))
-
-
-def _cuts_in_bursts(rows: DataFrame, time: str, width_s: int, shares: int) -> list[float]:
-    """The times that divide ``rows`` into equal ``shares``, where several of these fit into ``width_s``."""
-    # Spark pushes a filter on the time below any aggregate by time, so this hardly shuffles.
-    measured = rows.where(F.xxhash64(time) < _MEASURED_HASHES).select(F.unix_micros(time).alias("micros"))
-    ranks = np.linspace(0, 1, min(shares, _QUANTILES) + 1)
-    (quantiles,) = measured.selectExpr(f"percentile_approx(micros, array({', '.join(map(str, ranks))}))").first()
-    if not quantiles:
-        return []
-    edges = np.unique(np.interp(np.linspace(0, 1, shares + 1), ranks, quantiles))
-    is_short = 2 * np.diff(edges) < width_s * MICROS
-    return np.union1d(edges[:-1][is_short], edges[1:][is_short]).tolist()
+    if fixed_width := settings.get(SLICE_SETTING, None):
+        return rows.withColumn("_slice", period_index(order[0], min(int(fixed_width), max_width_s or int(fixed_width))))
+    types = dict(rows.dtypes)
+    leading = list(takewhile(lambda name: types[name] in _WHOLE_TYPES, order))
+    numbers = (F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("long") for name in leading)
+    place = F.array(F.xxhash64(F.lit(0), *keys), *(F.coalesce(number, F.lit(_LEAST_LONG)) for number in numbers))
+    sample = _sampled_places(rows, place, F.xxhash64(*keys, *leading))
+    wanted = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    halvings = max(1, min(wanted, len(sample) // _SAMPLES_PER_SLICE)).bit_length() - 1
+
+    # A binary search, unrolled: each step halves every slice at the median of its sample.
+    sliced = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+    for step in range(halvings):
+        medians = sample[np.arange(1, 2 << step, 2) * len(sample) >> step + 1]
+        cut = F.get(F.from_json(F.lit(json.dumps(medians.tolist())), "array<array<long>>"), "_slice")
+        sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + (F.col("_place") >= cut).cast("int"))
+    if max_width_s:
+        sliced = sliced.withColumn("_slice", F.col("_slice") + period_index(order[0], max_width_s))
+    return sliced.drop("_place")
+
+
+def _sampled_places(rows: DataFrame, place: Column, row_hash: Column) -> np.ndarray:
+    """The places of a bounded sample, in order. Spark pushes its filter below any aggregate by these columns."""
+
+    def sampled(share: float) -> DataFrame:
+        return rows.where(row_hash < _LEAST_LONG + int(share * 2**64)).select(place.alias("place"))
+
+    sample = sampled(_FIRST_SAMPLE).limit(_MOST_SAMPLES + 1).collect()
+    if len(sample) > _MOST_SAMPLES:
+        sample = sampled(_FIRST_SAMPLE * _MOST_SAMPLES / sampled(_FIRST_SAMPLE).count()).collect()
+    return np.array(sorted(row.place for row in sample), np.int64)

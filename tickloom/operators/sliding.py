@@ -13,6 +13,9 @@ from tickloom.functions.clock import MICROS, period_index, seconds_between
 from tickloom.operators.running import Running, with_running
 from tickloom.operators.slices import with_slices
 
+# Within a slice, values are divided by what remains of its start. This keeps that far from overflowing.
+_HALF_LIVES_PER_SLICE = 64
+
 
 def with_trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value: str, span_s: int) -> DataFrame:
     """Add ``trailing``: the ``count``, ``sum``, ``min`` and ``max`` of the values in ``(time - span, time]``.
@@ -51,7 +54,7 @@ def with_trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value:
 def with_neighbourhood(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach: int) -> DataFrame:
     """Add ``neighbourhood``: the values of the row and of up to ``reach`` rows on each side.
 
-    Most rows find their neighbours within their own time slice. Those near a slice's ends find them
+    Most rows find their neighbours within their own slice. Those near a slice's ends find them
     in a second window over the series that holds just the ``2 * reach`` rows at each end of each slice.
     """
 
@@ -60,7 +63,7 @@ def with_neighbourhood(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
     in_slice = Window.partitionBy("_slice", *keys)
     rank = F.row_number().over(in_slice.orderBy(*order))
-    sliced = with_slices(rows, order[0])
+    sliced = with_slices(rows, keys, order)
     ranked = sliced.withColumn("_from_end", F.least(rank, F.count("*").over(in_slice) + 1 - rank))
     inner = ranked.withColumn("neighbourhood", neighbours(in_slice)).where(F.col("_from_end") > reach)
     outer = (
@@ -86,8 +89,7 @@ def with_decaying_average(
     def log_remaining(since: Column | str, until: Column | str) -> Column:
         return seconds_between(since, until) * (-math.log(2) / half_life_s)
 
-    # No slice is longer than the half-life, so dividing by what remains at most doubles a value.
-    sliced = with_slices(rows, time, max_width_s=half_life_s)
+    sliced = with_slices(rows, keys, order, max_width_s=_HALF_LIVES_PER_SLICE * half_life_s)
     in_slice = Window.partitionBy(*slice_key).orderBy(*order)
     weight = -F.expm1(log_remaining(F.lag(time).over(in_slice), time))
     remains = F.exp(log_remaining(F.first(time).over(in_slice), time))
