@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -52,6 +53,9 @@ def test_volatility_forecast_beats_both_naive_forecasts(spark, sample_dir, outpu
         if before[:2] == now[:2] == (now[0], "usd") and (now[2] - before[2]).total_seconds() == 3_600
     ]
     assert tuples(forecasts, "asset", "hour_start") == held_out(examples)
+    moves = {(asset, hour): abs(move) for asset, currency, hour, move in returns if currency == "usd"}
+    for asset, hour, actual, previous in tuples(forecasts, "asset", "hour_start", "actual", "previous"):
+        assert (actual, previous) == pytest.approx((moves[asset, hour], moves[asset, hour - timedelta(hours=1)]))
     actual, previous, forecast = np.array(tuples(forecasts, "actual", "previous", "forecast")).T
     assert (forecast >= 0).all()
     assert np.abs(forecast - actual).mean() < min(np.abs(previous - actual).mean(), actual.mean())
@@ -91,7 +95,7 @@ def test_planted_anomalies_are_found_but_drift_and_restarts_are_not(spark, outpu
     samples = []
     for step in range(1_000):
         values = {
-            "scrape_duration_seconds": 5.0 if step == 900 else dice.uniform(0.01, 0.02),
+            "scrape_duration_seconds": 5.0 if step in (10, 500, 900) else dice.uniform(0.01, 0.02),
             "errors_sending_total": float(step % 800 + (500 if step >= 950 else 0)),
             "total_usd": math.nan if step == 990 else 1_000 + 5 * step + dice.uniform(-1, 1),
         }
@@ -99,12 +103,18 @@ def test_planted_anomalies_are_found_but_drift_and_restarts_are_not(spark, outpu
     samples.append((at(minutes=9_990), "job", "new", "scrape_duration_seconds", 3.0))
     flagged = detect_anomalies(frame(spark, "metric_samples", [(i, *row) for i, row in enumerate(samples)]), output)
     assert tuples(flagged, "ts", "instance", "metric") == [
-        (at(minutes=9_000), "old", "scrape_duration_seconds"),
+        *((at(minutes=minute), "old", "scrape_duration_seconds") for minute in (100, 5_000, 9_000)),
         (at(minutes=9_500), "old", "errors_sending_total"),
         (at(minutes=9_990), "new", "scrape_duration_seconds"),
     ]
 
 
+def test_a_spike_is_found_in_a_metric_with_a_few_minutes_of_history(spark, output):
+    durations = [0.011, 0.013, 0.012, 4.0, 0.010, 0.014, 0.012]
+    samples = [(i, at(minutes=i), "job", "new", "scrape_duration_seconds", value) for i, value in enumerate(durations)]
+    assert tuples(detect_anomalies(frame(spark, "metric_samples", samples), output), "ts") == [(at(minutes=3),)]
+
+
 @pytest.mark.parametrize("name", [name for name in named_queries() if name.startswith("learn_")])
 def test_models_cope_with_odd_rows_and_with_none(spark, odd_dir, empty_dir, name):
     assert all(None not in row for row in tuples(named_queries()[name](spark, odd_dir)))

@@ -3,17 +3,16 @@
 What is watched depends on the metric: a counter's rate per second, the level of a health metric, and
 the step from one sample to the next of any other gauge, since prices drift without being unusual. The
 model is a table with the usual band of that signal per series. Quantiles define the band, so outages
-and spikes in the training period do not stretch it.
+and spikes do not stretch it, and the samples that it was learned from can themselves be judged by it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, seconds_between
 from tickloom.functions.numbers import is_finite
-from tickloom.learning.training import split_by_time
 from tickloom.operators.running import previous, with_running
 from tickloom.operators.series import SERIES, settled
 from tickloom.sources.keyed_table import KeyedTable
@@ -22,8 +21,11 @@ from tickloom.sources.tables import read_table
 
 _COUNTER_NAME = r"_(total|count|sum|offset)\z"
 _HEALTH_METRICS = ("up", "scrape_duration_seconds", "kafka_brokers")
-_BAND = {"low": 0.05, "expected": 0.5, "high": 0.95}
-_MIN_TRAINING_SAMPLES = 20
+_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
+# Among fewer samples, the outer quantiles would be the very spikes that are looked for.
+_AMPLE_SAMPLES = 40
+# How much further from its median a normal distribution has its outer quantiles than its quartiles.
+_QUARTILES_TO_BAND = 2.44
 _MIN_RELATIVE_SPREAD, _MIN_SPREAD = 0.01, 1e-9
 
 
@@ -46,38 +48,49 @@ def signals(samples: DataFrame) -> DataFrame:
 
 
 def learn_bands(observed: DataFrame) -> DataFrame:
-    """The usual band of each series and, in rows without an ``instance``, of each metric over all targets."""
-    band = F.percentile_approx("signal", list(_BAND.values()))
-    return (
-        observed.groupingSets([SERIES, ["job", "metric"]], *SERIES)
-        .agg(F.count("*").alias("samples"), *(band[i].alias(name) for i, name in enumerate(_BAND)))
-        .where(F.col("samples") >= _MIN_TRAINING_SAMPLES)
+    """The usual band of each series and, in rows without an ``instance``, of each metric over all targets.
+
+    Every series gets one. With few samples it is estimated from their quartiles.
+    """
+    quantiles = F.percentile_approx("signal", list(_QUANTILES))
+    low, first_quartile, median, third_quartile, high = (quantiles[i] for i in range(len(_QUANTILES)))
+
+    def edge(measured: Column, quartile: Column) -> Column:
+        estimated = median + _QUARTILES_TO_BAND * (quartile - median)
+        return F.when(F.count("*") >= _AMPLE_SAMPLES, measured).otherwise(estimated)
+
+    return observed.groupingSets([SERIES, ["job", "metric"]], *SERIES).agg(
+        F.count("*").alias("samples"),
+        edge(low, first_quartile).alias("low"),
+        median.alias("expected"),
+        edge(high, third_quartile).alias("high"),
     )
 
 
 def score_signals(observed: DataFrame, bands: DataFrame) -> DataFrame:
     """Add the ``expected`` signal and a ``score``: by how many widths of the band the signal lies outside it.
 
-    A series that is too new to have a band of its own is held against that of its metric.
+    A series with few samples is held against the band of its metric. The score is null, and not zero, for a
+    metric that ``bands`` doesn't know.
     """
     fields = F.struct("low", "expected", "high")
-    own = bands.select(*SERIES, fields.alias("own"))
+    own = bands.where(F.col("samples") >= _AMPLE_SAMPLES).select(*SERIES, fields.alias("own"))
     shared = bands.where(F.isnull("instance")).select("job", "metric", fields.alias("shared"))
     band, signal = F.coalesce("own", "shared"), F.col("signal")
     width = F.greatest(band["high"] - band["low"], F.abs(band["expected"]) * _MIN_RELATIVE_SPREAD, F.lit(_MIN_SPREAD))
-    score = F.greatest(band["low"] - signal, signal - band["high"], F.lit(0.0)) / width
+    score = F.when(band.isNotNull(), F.greatest(band["low"] - signal, signal - band["high"], F.lit(0.0)) / width)
     joined = observed.join(own, SERIES, "left").join(shared, ["job", "metric"], "left")
     return joined.select(*observed.columns, band["expected"].alias("expected"), score.alias("score"))
 
 
 def detect_anomalies(samples: DataFrame, output: str, min_score: float = 3.0) -> DataFrame:
-    """Learn and store the ``bands`` from all but the last two days, and return the unusual samples of those."""
-    train, test = split_by_time(materialize(signals(samples)), "ts")
+    """Learn and store the ``bands`` from all samples, and return those among them that are unusual."""
+    observed = materialize(signals(samples))
     model = KeyedTable(samples.sparkSession, f"{output}/bands", SERIES)
-    model.overwrite(learn_bands(train))
-    return score_signals(test, model.read()).where(F.col("score") >= min_score)
+    model.overwrite(learn_bands(observed))
+    return score_signals(observed, model.read()).where(F.col("score") >= min_score)
 
 
 def learn_series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unusual samples of the last two days, such as slow scrapes and bursts of errors."""
+    """The unusual samples, such as slow scrapes and bursts of errors."""
     return detect_anomalies(read_table(spark, data_dir, "metric_samples"), scratch_folder(spark, "model"))

@@ -16,7 +16,6 @@ from tickloom.sources.tables import read_table
 BEHAVIOUR = ["sent", "received", "amount_sent", "amount_received"]
 
 _COORDINATES = [f"log_{name}" for name in BEHAVIOUR]
-_POINTS_PER_PARTITION = 500_000
 _SEED = 7
 
 
@@ -25,13 +24,15 @@ def assign_segments(model: PipelineModel, profiles: DataFrame) -> DataFrame:
     return model.transform(_with_coordinates(profiles)).select("address", *BEHAVIOUR, "segment")
 
 
-def train_segment_model(pages: DataFrame, output: str, segments: int = 5) -> DataFrame:
-    """Cluster all addresses with k-means on a logarithmic scale, save the model, and assign them with it."""
+def train_segment_model(pages: DataFrame, output: str, segments: int = 5, tasks: int = 16) -> DataFrame:
+    """Cluster all addresses with k-means on a logarithmic scale, save the model, and assign them with it.
+
+    The seeded start samples task by task. The fit therefore runs in a given number of ``tasks``, whatever the
+    size of the input and the session's settings. Raise it for many millions of addresses.
+    """
     profiles = materialize(address_profiles(ethereum.transactions(pages)).select("address", *BEHAVIOUR))
-    count = profiles.count()
-    if count:
-        # The seeded start samples partition by partition, so their layout must follow from the data alone.
-        points = profiles.repartition(1 + count // _POINTS_PER_PARTITION, "address").sortWithinPartitions("address")
+    if not profiles.isEmpty():
+        points = profiles.repartition(tasks, "address").sortWithinPartitions("address")
         k_means = KMeans(k=segments, seed=_SEED, maxIter=100, tol=1e-3, predictionCol="segment")
         model = training.fit(k_means, _COORDINATES, _with_coordinates(points))
     else:
