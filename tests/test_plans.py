@@ -53,7 +53,8 @@ def test_nothing_is_paired_forcibly_broadcast_or_sent_to_one_task(plan, name):
 
 @pytest.mark.parametrize("name", DECODERS)
 def test_json_is_parsed_once_by_code_that_gets_compiled(plan, name):
-    assert plan(name).count("parseJson") == 1
+    # The feed parses a second time only inside the condition that a frame has numbers which would be rounded.
+    assert plan(name).count("parseJson") == 1 + (name == "feed_sections")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(name, "codegen")))) < LONGEST_COMPILED_METHOD
 
 
@@ -76,7 +77,7 @@ def test_filters_reach_the_scan(plan, name, filters):
 
 
 @pytest.mark.parametrize("operator", [lambda rows: lookback_price(rows, rows), counters_after_each_send])
-@pytest.mark.parametrize("gap", [6_000_000, 5], ids=["over a week", "within a second"])
+@pytest.mark.parametrize("gap", [6_000_000, 5, 0], ids=["over a week", "within a second", "at one instant"])
 def test_a_single_series_is_spread_over_all_tasks(spark, configure, operator, gap):
     configure("spark.sql.adaptive.enabled", "false")
     constants = {"asset": "a", "currency": "usd", "price": 1.0, "instance": "i", "stage": "send", "ok": True}

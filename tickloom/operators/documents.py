@@ -13,6 +13,10 @@ HTTP_OK = 200
 # Of several attempts at the same call, the last in this order counts.
 RESPONSE_ORDER = ["fetched_at", "response_id"]
 
+# Spark's parser refuses numbers of over 1,000 digits, keys of over 50,000 characters, far longer strings,
+# and nesting of about 1,000 levels. A text can't have any of these unless it matches this.
+_NEAR_A_PARSER_LIMIT = r"(?s)\A(?:.{50000}|(?:[^\[{]*+[\[{]){990}+)|(?<![-+.0-9eE])[-+.0-9eE]{1000}"
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
@@ -39,7 +43,9 @@ def parse_documents(rows: DataFrame, column: str, shape: str = ANY_OBJECT) -> Da
     parsed = rows.withColumn("_parts", F.try_parse_json(wrapped))
     doc = F.when(F.try_variant_get("_parts", "$[1]", "long") == seal, F.try_variant_get("_parts", "$[0]", shape))
     kind = "array" if shape.startswith("array") else "object"
-    error = F.when(F.isnull(column), f"no {column}").when(F.isnull("doc"), f"not a complete JSON {kind}")
+    doubt = F.when(text.rlike(_NEAR_A_PARSER_LIMIT), ", or beyond the limits of the parser").otherwise("")
+    unreadable = F.concat(F.lit(f"not a complete JSON {kind}"), doubt)
+    error = F.when(F.isnull(column), f"no {column}").when(F.isnull("doc"), unreadable)
     return compute_once(parsed, doc=doc).select(*rows.columns, "doc", error.alias("error"))
 
 

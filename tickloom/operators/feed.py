@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.variants import as_array, as_object, json_kind
-from tickloom.operators.documents import accepted, parse_documents
+from tickloom.operators.documents import accepted, compute_once, parse_documents
 from tickloom.sources.quarantine import rejects
 
 # A path is a JSON pointer in which `*` stands for any array element. Keys are escaped in this order.
@@ -16,7 +16,11 @@ ANY_ELEMENT = "*"
 KEY_ESCAPES = (("~", "~0"), ("/", "~1"), (ANY_ELEMENT, "~2"))
 
 _NODES = "array<struct<path:string,value:variant>>"
-_ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_ALL_BUT_BRACKETS = rf'{_STRING}|[^"\[\]{{}}]++'
+# A variant holds a number exactly if it has at most 38 digits and no exponent.
+_INEXACT_NUMBER = r"-?[0-9](?:[0-9.]*+[eE][-+]?[0-9]++|[0-9.]{38,}+)"
+_UP_TO_AN_INEXACT_NUMBER = rf'\G((?:{_STRING}|(?!{_INEXACT_NUMBER})[^"])*+)({_INEXACT_NUMBER})'
 
 
 def check_frames(frames: DataFrame) -> DataFrame:
@@ -30,8 +34,19 @@ def rejected_frames(checked: DataFrame) -> DataFrame:
 
 
 def sections(checked: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:
-    """One row per top-level member of each readable frame; only the ``wanted`` ones, if given."""
-    members = accepted(checked).select("*", F.explode("doc").alias("section", "value"))
+    """One row per top-level member of each readable frame; only the ``wanted`` ones, if given.
+
+    ``content`` keeps every number's value. A frame with numbers that parsing would round is parsed a second
+    time with those as strings, which are marked by the frame's own hash and unquoted again on the way out.
+    """
+    payload = F.col("payload")
+    mark = F.concat(F.lit('"'), F.xxhash64(payload).cast("string"), F.lit(":"))
+    quoted = F.regexp_replace(payload, F.lit(_UP_TO_AN_INEXACT_NUMBER), F.concat(F.lit("$1"), "mark", F.lit('$2"')))
+    marked = compute_once(accepted(checked), mark=F.when(payload.rlike(rf"[:,\[]\s*+{_INEXACT_NUMBER}"), mark))
+    exact_values = F.when(F.isnotnull("mark"), F.map_values(as_object(F.try_parse_json(quoted))))
+    unquote = F.concat("mark", F.lit('([^"]*)"'))
+    exact = F.transform(exact_values, lambda member: F.regexp_replace(F.to_json(member), unquote, F.lit("$1")))
+    members = compute_once(marked, exact=exact).select("*", F.posexplode("doc").alias("place", "section", "value"))
     if wanted is not None:
         members = members.where(F.col("section").isin(*wanted))
     value = F.col("value")
@@ -42,7 +57,7 @@ def sections(checked: DataFrame, wanted: Sequence[str] | None = None) -> DataFra
         "received_at",
         json_kind(value).alias("kind"),
         F.array_size(F.coalesce(F.map_values(as_object(value)), as_array(value))).alias("members"),
-        F.to_json(value).alias("content"),
+        F.coalesce(F.get("exact", "place"), F.to_json(value)).alias("content"),
     )
 
 

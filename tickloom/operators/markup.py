@@ -42,6 +42,7 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?\w+[;=]?)", re.ASCII)
+_LONG_DECIMAL_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _PAGES_PER_CHUNK = 64
 
@@ -121,7 +122,7 @@ class _Page:
     def __init__(self, html: str, tags: Iterable[str]) -> None:
         parts = _TAG.split(html)
         stride = _TAG.groups + 1
-        self._texts = [unescape(text) if "&" in text else text for text in parts[::stride]]
+        self._texts = [_decode_text(text) if "&" in text else text for text in parts[::stride]]
         self._elements = elements = {tag.lower(): [] for tag in tags}
         page_end, still_open, innermost = len(self._texts), [], {}
         found = zip(parts[2::stride], parts[3::stride], parts[4::stride])
@@ -173,11 +174,16 @@ class _Page:
         return actual == value or (name == "class" and value in actual.split())
 
 
+def _decode_text(text: str) -> str:
+    """Python refuses to read thousands of digits. Eight already put a reference out of range, which gives U+FFFD."""
+    return unescape(_LONG_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _decode_attribute(value: str) -> str:
     """Only whole entity names count here, so that the link ``?a=1&copy=2`` stays as it is."""
     if "&" not in value:
         return value
-    return _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" else entities.html5.get(m[1], m[0]), value)
+    return _ENTITY.sub(lambda m: _decode_text(m[0]) if m[1][0] == "#" else entities.html5.get(m[1], m[0]), value)
 
 
 def _map_pages(pages: DataFrame, read: Callable[[str], list[tuple]], fields: str) -> DataFrame:

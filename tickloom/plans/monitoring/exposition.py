@@ -9,16 +9,20 @@ from tickloom.operators.series import SERIES, latest_values
 from tickloom.sources.tables import read_table
 
 # A line is the metric's name, its labels, its value and the time in epoch milliseconds.
-_LINE = '%s{job="%s",instance="%s"} %s %d'
+_LINE = '%s{job="%s",instance="%s"%s} %s %d'
 _NOT_IN_A_NAME = r"^[0-9]|[^a-zA-Z0-9_:]|\A\z"
 
 
 def exposition_lines(samples: DataFrame) -> DataFrame:
-    """Each series with the ``line`` for its newest sample. Characters that a name may not hold become ``_``."""
+    """Each series with the ``line`` for its newest sample.
+
+    Characters that a name may not hold become ``_``. The label ``original_name`` then keeps the series apart.
+    """
     name = F.regexp_replace("metric", _NOT_IN_A_NAME, "_")
+    original = F.when(name != F.col("metric"), F.format_string(',original_name="%s"', _label("metric"))).otherwise("")
     number = F.col("sample_value").cast("string")
     value = F.when(number == "Infinity", "+Inf").when(number == "-Infinity", "-Inf").otherwise(number)
-    line = F.format_string(_LINE, name, _label("job"), _label("instance"), value, F.unix_millis("ts"))
+    line = F.format_string(_LINE, name, _label("job"), _label("instance"), original, value, F.unix_millis("ts"))
     return latest_values(samples).select(*SERIES, line.alias("line"))
 
 
