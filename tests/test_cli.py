@@ -48,7 +48,7 @@ def test_options_become_parameters(spark, tmp_path, output):
 def test_only_the_named_days_are_collected(spark, odd_dir, output):
     main(["collect-samples", "--data", odd_dir, "--output", output, "--days", "2025-03-02"])
     expected = [row for row in tuples(stated("collect_metric_store", odd_dir)) if at(days=1) <= row[3] < at(days=2)]
-    assert_rows(tuples(spark.read.parquet(f"{output}/samples").drop("day")), expected)
+    assert_rows(tuples(spark.read.parquet(f"{output}/samples").drop("day", "seq")), expected)
 
 
 def test_a_backlog_can_be_taken_in_small_batches(spark, tmp_path, output):

@@ -11,10 +11,13 @@ import pytest
 from tests import payloads
 from tests.support import assert_same_table, at, frame, input_table, records, stated, strict_json, tuples
 from tickloom.catalog import named_queries
+from tickloom.operators import feed
+from tickloom.operators.markup import html_elements
 from tickloom.plans.bitcoin import extract as bitcoin
 from tickloom.plans.bitcoin.ledger import ledger
 from tickloom.plans.chains.extract_all import extract_sources
 from tickloom.plans.ethereum import extract as ethereum
+from tickloom.plans.feed import typed_tables
 from tickloom.plans.feed.profile import profile_paths
 from tickloom.plans.feed.typed_tables import feed_typed_tables, load_typed_tables, table_name
 from tickloom.sources.keyed_table import read_output
@@ -88,6 +91,40 @@ def test_strict_mode_fails_before_writing_but_passes_clean_input(spark, odd_dir,
     assert job(*(frame(spark, table, [clean[table]]) for table in tables), output, strict=True).count() == 1
 
 
+@pytest.mark.parametrize("status, fee", [(200, "10"), (500, 10)])
+def test_strict_extraction_refuses_a_bad_detail_even_after_a_good_one(spark, output, status, fee):
+    lists = frame(spark, "btc_list_responses", [(1, at(), 200, json.dumps([payloads.summary("t")]))])
+    attempts = enumerate([(200, payloads.transaction()), (status, payloads.transaction(fee=fee))])
+    responses = frame(spark, "btc_tx_responses", [(i, "t", at(i), code, json.dumps(body)) for i, (code, body) in attempts])
+    with pytest.raises(BadRecordError, match="bitcoin_detail document 1"):
+        bitcoin.extract_transactions(lists, responses, output, strict=True)
+
+
+def test_a_rerun_takes_back_a_record_that_it_now_rejects(spark, output):
+    def extract(*pages):
+        rows = [(day, "url", at(days=day), 200, payloads.explorer_page([row])) for day, row in enumerate(pages)]
+        return tuples(ethereum.extract_transactions(frame(spark, "eth_pages", rows), output), "page_id")
+
+    assert extract(payloads.explorer_row(), payloads.explorer_row()) == [(0,), (1,)]
+    assert extract(payloads.explorer_row(block="(pending)")) == [(1,)]
+
+
+def test_an_endless_character_reference_spoils_no_page(spark):
+    # Deliberately corrupted markup, made up for the test.
+    references = f"&#{'9' * 5_000};&#{'0' * 5_000}65;"
+    found = html_elements(frame(spark, "pages", [(1, "url", f'<a title="{references}">{references}</a>')]), "a")
+    assert tuples(found, "text", "attrs") == [("\ufffdA", [("title", "\ufffdA")])]
+
+
+def test_sections_keep_numbers_of_any_size(spark):
+    members = {"a": "1e999", "b": "1234567890" * 5, "c": f'[-0.{"3" * 45},{{"d":2.5E-400}},"1e9 \\" ,7e7",12,true]'}
+    payload = "{" + ", ".join(f'"{key}": {text}' for key, text in members.items()) + "}"
+    checked = feed.check_frames(frame(spark, "feed_frames", [(1, 0, at(), payload)]))
+    assert tuples(feed.sections(checked), "section", "content", "kind") == [
+        (*member, kind) for member, kind in zip(members.items(), ("number", "number", "array"))
+    ]
+
+
 def test_a_second_extraction_completes_the_first(spark, odd_dir, output):
     inputs = read_tables(spark, odd_dir, "btc_list_responses", "btc_tx_responses", "eth_pages", "feed_frames")
     extract_sources(*(table.where(f"{table.columns[0]} < 20") for table in inputs), output)
@@ -126,11 +163,35 @@ def test_typed_tables_widen_and_keep_their_earlier_rows(spark, output):
     assert tuples(blocks, "frame_id", "pos", "size", "pool_name", "fees") == [
         (1, 0, 1.0, None, None),
         (1, 1, 2.0, None, None),
-        (2, 0, 2.5, "x", "[1]"),
+        (2, 0, 2.5, "x", [1]),
     ]
     assert tuples(read_output(spark, f"{output}/tables/{table_name('Blocks')}"), "value") == [(True,)]
 
 
+def test_arrays_are_typed_and_objects_keyed_by_ids_become_maps(spark, output):
+    def load(frame_id, payload):
+        return load_typed_tables(frame(spark, "feed_frames", [(frame_id, 0, at(), json.dumps(payload))]), output)
+
+    fees = {f"id{i}": {"fee": i} for i in range(3_000)}
+    load(1, {"pool": {"txs": fees, "x" * 80: [{"a": 1, "B": [0.5]}]}})
+    catalogue = load(2, {"pool": {"txs": {"late": {"fee": 0.5}}}})
+    assert tuples(catalogue.dropna(), "table_name", "path", "column_name", "data_type") == [
+        ("pool", "/txs", "txs", "map<string,struct<fee:double>>"),
+        ("pool", "/" + "x" * 80, "x" * 60, "array<struct<b:array<double>,a:bigint>>"),
+    ]
+    assert catalogue.count() < 20
+    first, second = read_output(spark, f"{output}/tables/pool").orderBy("frame_id").collect()
+    assert (first.asDict(recursive=True)["txs"], first["x" * 60], second.txs) == (fees, [([0.5], 1)], {"late": (0.5,)})
+
+
+def test_sections_beyond_the_limit_share_a_table(spark, output, monkeypatch):
+    monkeypatch.setattr(typed_tables, "MOST_MEMBERS", 1)
+    load_typed_tables(frame(spark, "feed_frames", [(i, 0, at(), f'{{"usual": 0, "id{i}": {i}}}') for i in range(3)]), output)
+    assert read_output(spark, f"{output}/tables/usual").count() == 3
+    shared = read_output(spark, f"{output}/tables/{typed_tables.SHARED_TABLE}")
+    assert tuples(shared, "section", "value") == [(f"id{i}", i) for i in range(3)]
+
+
 def test_the_catalogue_types_the_columns_of_the_stored_feed(spark, sample_dir):
     types = {(row["section"], row["path"]): row["data_type"] for row in records(feed_typed_tables(spark, sample_dir))}
     assert types["mempool-blocks", "/n"] == "bigint"

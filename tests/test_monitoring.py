@@ -8,8 +8,8 @@ from datetime import UTC, datetime, timedelta
 
 from tests.support import assert_rows, at, frame, grouped, stated, tuples
 from tickloom.plans.monitoring.dashboards import chart_store
-from tickloom.plans.monitoring.exposition import export_current_values, metric_exposition
-from tickloom.plans.monitoring.store import regular_samples
+from tickloom.plans.monitoring.exposition import export_current_values, exposition_lines, metric_exposition
+from tickloom.plans.monitoring.store import downsample, regular_samples
 from tickloom.sources.folders import write_samples
 from tickloom.streaming.producer import stream_counters
 
@@ -29,11 +29,23 @@ def test_exposition_lines_parse_back_to_the_latest_samples(spark, data_dir):
 def test_the_export_escapes_names_labels_and_infinities(spark, output):
     samples = [(0, EPOCH, 'a"b', "c\\d\n", "1st.métric", math.inf), (1, EPOCH, "j", "i", "up", -math.inf)]
     assert tuples(export_current_values(frame(spark, "metric_samples", samples), output)) == [
-        (r'_st_m_tric{job="a\"b",instance="c\\d\n"} +Inf 0',),
+        (r'_st_m_tric{job="a\"b",instance="c\\d\n",original_name="1st.métric"} +Inf 0',),
         ('up{job="j",instance="i"} -Inf 0',),
     ]
 
 
+def test_series_whose_names_are_escaped_alike_stay_apart(spark):
+    samples = [(seq, EPOCH, "j", "i", name, 1.0) for seq, name in enumerate(["4xx_total", "5xx_total", "_xx_total"])]
+    assert len(set(tuples(exposition_lines(frame(spark, "metric_samples", samples)), "line"))) == 3
+
+
+def test_a_rerun_empties_a_date_that_has_no_finite_sample_any_more(spark, output):
+    samples = [(day, at(days=day), "j", "i", "up", 1.0) for day in range(2)]
+    downsample(frame(spark, "metric_samples", samples), output)
+    rewritten = frame(spark, "metric_samples", [*samples, (2, at(), "j", "i", "up", math.nan)])
+    assert tuples(downsample(rewritten, output), "step_seconds", "period_start") == [(300, at(days=1)), (3600, at(days=1))]
+
+
 def test_a_producer_counts_on_across_its_runs(spark, data_dir):
     producer_of = dict(tuples(stated("distinct_log", data_dir), "instance", "producer"))
     runs = grouped(tuples(stated("stream_producer_counters", data_dir)), lambda run: producer_of[run[0]])

@@ -12,7 +12,6 @@ from tests import payloads
 from tests.support import assert_rows, assert_same_table, at, deliver, input_table, scattered, stated, tuples
 from tickloom.operators import feed as frames
 from tickloom.operators.candles import finish_candles
-from tickloom.operators.confirmations import waits
 from tickloom.sources.keyed_table import read_output
 from tickloom.sources.schemas import TABLES
 from tickloom.sources.tables import read_table, stream_files, table_path
@@ -23,13 +22,11 @@ DELIVERIES = 3
 
 
 @pytest.fixture
-def replay(spark, odd_dir, tmp_path, output, configure):
+def replay(spark, odd_dir, tmp_path, output):
     """Run a job over the odd tables, and give a reader of the tables that it wrote.
 
     The second batch is made to look as if the job had died after writing it but before noting that.
     """
-    # One batch per delivery, also where a watermark would add an empty one.
-    configure("spark.sql.streaming.noDataMicroBatches.enabled", "false")
 
     def run(start, *tables):
         parts = {name: scattered(input_table(odd_dir, name), DELIVERIES) for name in tables}
@@ -45,12 +42,6 @@ def replay(spark, odd_dir, tmp_path, output, configure):
     return run
 
 
-@pytest.fixture(params=[None, "7 days"])
-def max_lateness(request):
-    """No bound, and one that every odd row stays within."""
-    return request.param
-
-
 @pytest.fixture
 def check(odd_dir):
     def same_as(statement, result):
@@ -90,13 +81,13 @@ def test_continuous_producer(spark, replay, check, odd_dir, output):
     assert tuples(read_messages(spark, f"{output}/topic"), "offset_no") == sorted(set(tuples(prices, "poll_id")))
 
 
-def test_counters(replay, check, max_lateness):
-    table = replay(partial(producer.start_counters, max_lateness=max_lateness), "producer_log")
+def test_counters(replay, check):
+    table = replay(producer.start_counters, "producer_log")
     check("stream_producer_counters", table("counters"))
 
 
-def test_error_rates(replay, check, max_lateness):
-    table = replay(partial(producer.start_error_rates, max_lateness=max_lateness), "producer_log")
+def test_error_rates(replay, check):
+    table = replay(producer.start_error_rates, "producer_log")
     check("stream_send_error_rate", table("rates"))
 
 
@@ -105,8 +96,8 @@ def test_changes_are_revised_by_late_history(spark, replay, check, output):
     check("stream_lookback_changes", quotes.read_changes(spark, output))
 
 
-def test_candles(replay, check, max_lateness):
-    table = replay(partial(quotes.start_candles, max_lateness=max_lateness), "price_quotes")
+def test_candles(replay, check):
+    table = replay(quotes.start_candles, "price_quotes")
     check("stream_price_candles", finish_candles(table("candles")))
 
 
@@ -139,51 +130,46 @@ def test_detail_matches(replay, check):
     check("stream_btc_detail_matches", table("matches"))
 
 
-def test_confirmations(replay, check):
-    check("stream_btc_confirmations", waits(replay(bitcoin.start_confirmations, "btc_tx_responses")("transactions")))
+def test_confirmations(spark, replay, check, output):
+    replay(bitcoin.start_confirmations, "btc_tx_responses")
+    check("stream_btc_confirmations", bitcoin.read_confirmations(spark, output))
 
 
-def test_sessions_are_merged_by_late_frames(replay, check, max_lateness):
-    table = replay(partial(feed.start_sessions, max_lateness=max_lateness), "feed_frames")
+def test_sessions_are_merged_by_late_frames(replay, check):
+    table = replay(feed.start_sessions, "feed_frames")
     check("stream_feed_sessions", table("sessions"))
 
 
-def test_wanted_sections(spark, replay, odd_dir, max_lateness):
-    table = replay(partial(feed.start_sections, wanted=["a", ""], max_lateness=max_lateness), "feed_frames")
+def test_wanted_sections(spark, replay, odd_dir):
+    table = replay(partial(feed.start_sections, wanted=["a", ""]), "feed_frames")
     checked = frames.check_frames(read_table(spark, odd_dir, "feed_frames").distinct())
     assert tuples(table("sections")) == [row for row in tuples(frames.sections(checked)) if row[1] in ("a", "")]
     assert tuples(table("quarantine")) == tuples(frames.rejected_frames(checked))
 
 
-def test_a_bound_on_lateness_closes_old_minutes(spark, tmp_path, output):
+def test_a_tick_that_is_a_month_late_still_counts(spark, tmp_path, output):
     topic, tick = tmp_path / "topic", payloads.tick(bitcoin=(5, 1))
-    deliver(topic, "tick_messages", [(0, 0, at(), tick), (1, 0, at(hours=3), tick)])
-    query = ticks.start_minute_totals(stream_messages(spark, str(topic)), output, "1 hour", trigger="0 seconds")
+    deliver(topic, "tick_messages", [(0, 0, at(), tick), (1, 0, at(days=30), tick)])
+    query = ticks.start_minute_totals(stream_messages(spark, str(topic)), output, trigger="0 seconds")
     try:
         query.processAllAvailable()
-        deliver(topic, "tick_messages", [(2, 0, at(), tick), (3, 0, at(hours=3), tick)])
+        deliver(topic, "tick_messages", [(2, 0, at(), tick), (3, 0, at(days=30), tick)])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(read_output(spark, f"{output}/totals")) == [(at(), 1, 5.0), (at(hours=3), 2, 10.0)]
-
-
-def test_a_bound_on_lateness_forgets_old_keys_without_counting_their_copies(spark, tmp_path, output):
-    old, new = ((seq, at(hours=3 * seq), "p", "run", "send", True, 1.0) for seq in (0, 1))
-    for entries in ([old, new], [old, new, (2, *new[1:])]):
-        log = stream_files(spark, deliver(tmp_path / "log", "producer_log", entries), TABLES["producer_log"])
-        query = producer.start_counters(log, output, max_lateness="1 hour")
-        query.awaitTermination()
-    assert tuples(read_output(spark, f"{output}/counters"), "messages_sent_total") == [(3,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
-
-
-def test_batch_totals_add_up_the_ticks_of_their_own_times(spark, data_dir):
-    baskets = {(partition, offset): total for partition, offset, total in tuples(stated("basket_total", data_dir))}
-    timed = [(ts, baskets[p, o]) for p, o, ts in tuples(input_table(data_dir, "tick_messages"), *MESSAGE_ID, "ts")]
-    history = tuples(metrics.stream_batch_totals(spark, data_dir), "first_ts", "last_ts", "ticks", "total_usd")
-    for first, last, count, total in history:
-        own = [basket for ts, basket in timed if first and first <= ts <= last]
-        assert (count, total) == (len(own), pytest.approx(sum(own)))
-    assert len(history) > 1
-    assert sum(batch[2] for batch in history) == len(timed)
+    assert tuples(read_output(spark, f"{output}/totals")) == [(at(), 2, 10.0), (at(days=30), 2, 10.0)]
+
+
+def test_batch_totals_add_up_the_ticks_of_each_delivery(replay, odd_dir):
+    baskets = {(partition, offset): total for partition, offset, total in tuples(stated("basket_total", odd_dir))}
+    expected = []
+    for delivery in scattered(input_table(odd_dir, "tick_messages"), DELIVERIES):
+        own = tuples(delivery, "ts", *MESSAGE_ID)
+        expected.append((len(own), sum(baskets[message[1:]] for message in own), own[0][0], own[-1][0]))
+    assert_rows(tuples(replay(metrics.start_batch_totals, "tick_messages")("totals")), expected)
+
+
+def test_the_history_of_batch_totals_covers_every_stored_tick(spark, data_dir):
+    baskets = [total for (total,) in tuples(stated("basket_total", data_dir), "total_usd")]
+    counts, totals = zip(*tuples(metrics.stream_batch_totals(spark, data_dir), "ticks", "total_usd"))
+    assert (sum(counts), sum(totals)) == (len(baskets), pytest.approx(sum(baskets)))

@@ -28,8 +28,10 @@ from tickloom.plans.ethereum.activity import store_name_directory
 from tickloom.plans.ethereum.network import trace_funds
 from tickloom.plans.feed.typed_tables import load_typed_tables
 from tickloom.plans.market.archive import load_quotes, update_snapshot
+from tickloom.plans.market.repair import repair_archive
 from tickloom.plans.monitoring.dashboards import chart, chart_store
 from tickloom.plans.monitoring.exposition import export_current_values
+from tickloom.plans.monitoring.serving import run_monitoring
 from tickloom.plans.monitoring.store import collect_samples, downsample, regular_samples
 from tickloom.plans.polls.decode import decode_spot_responses, load_price_history
 from tickloom.plans.polls.producer import run_producer
@@ -38,11 +40,11 @@ from tickloom.session import build_session
 from tickloom.sources import tables, topics
 from tickloom.sources.keyed_table import read_output
 from tickloom.sources.schemas import MESSAGE, TABLES
-from tickloom.streaming.bitcoin import start_confirmations, start_detail_matches
-from tickloom.streaming.end_to_end import run_price_chain
+from tickloom.streaming.bitcoin import read_confirmations, start_confirmations, start_detail_matches
+from tickloom.streaming.end_to_end import run_price_chain, start_monitored_chain
 from tickloom.streaming.feed import start_sections, start_sessions
 from tickloom.streaming.metrics import start_batch_totals, start_consumer, start_metrics_job
-from tickloom.streaming.producer import start_counters, start_error_rates, start_producer
+from tickloom.streaming.producer import start_counters, start_error_rates, start_monitored_producer, start_producer
 from tickloom.streaming.quotes import read_changes, start_candles, start_changes
 from tickloom.streaming.ticks import (
     read_distinct_messages,
@@ -86,13 +88,16 @@ def _stream(run: Callable[..., Any], **inputs: str) -> Job:
 
 JOBS = {
     "price-chain": _batch(run_price_chain, spot="spot_responses", history="history_responses"),
+    "live-chain": _stream(start_monitored_chain, spot="spot_responses"),
     "producer": _batch(run_producer, spot="spot_responses", history="history_responses"),
     "live-producer": _stream(start_producer, spot="spot_responses", watchlist="watchlist"),
+    "monitored-producer": _stream(start_monitored_producer, spot="spot_responses", watchlist="watchlist"),
     "metrics-job": _stream(start_metrics_job, ticks="tick_messages"),
     "consumer": _stream(start_consumer, messages="metric_messages"),
     "decode-spot": _batch(decode_spot_responses, responses="spot_responses", watchlist="watchlist"),
     "load-history": _batch(load_price_history, responses="history_responses"),
     "load-quotes": _batch(load_quotes, quotes="price_quotes"),
+    "repair-quotes": _batch(repair_archive, quotes="price_quotes", responses="history_responses"),
     "update-snapshot": _batch(update_snapshot, quotes="price_quotes"),
     "live-changes": _stream(start_changes, quotes="price_quotes"),
     "show-changes": _batch(read_changes),
@@ -118,6 +123,7 @@ JOBS = {
     "load-bitcoin": _batch(bitcoin.load_transactions, responses="btc_tx_responses"),
     "match-details": _stream(start_detail_matches, lists="btc_list_responses", responses="btc_tx_responses"),
     "confirmations": _stream(start_confirmations, responses="btc_tx_responses"),
+    "show-confirmations": _batch(read_confirmations),
     "extract-ethereum": _batch(ethereum.extract_transactions, pages="eth_pages"),
     "load-ethereum": _batch(ethereum.load_transactions, pages="eth_pages"),
     "name-directory": _batch(store_name_directory, pages="eth_pages"),
@@ -132,6 +138,9 @@ JOBS = {
     "collect-samples": _batch(
         collect_samples, samples="metric_samples", log="producer_log", ticks="tick_messages", metrics="metric_messages"
     ),
+    "monitor": _batch(
+        run_monitoring, samples="metric_samples", log="producer_log", ticks="tick_messages", metrics="metric_messages"
+    ),
     "resample": _batch(regular_samples, samples="metric_samples"),
     "downsample": _batch(downsample, samples="metric_samples"),
     "chart": _batch(chart, samples="metric_samples"),

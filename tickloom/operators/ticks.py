@@ -17,6 +17,7 @@ from tickloom.sources.topics import MESSAGE_ID
 TICK_ASSETS = ("bitcoin", "ethereum")
 YESTERDAY = "_yesterday"
 DOLLAR_PRICES = f"map<string,struct<{USD}:variant,{USD}{YESTERDAY}:variant>>"
+POLL_PARTITION = 0
 
 
 def poll_message(tick: Column) -> list[Column]:
@@ -25,7 +26,7 @@ def poll_message(tick: Column) -> list[Column]:
     The poll's id serves as the offset, which makes a message recognisable after a restart.
     """
     return [
-        F.lit(0).cast("long").alias("partition_no"),
+        F.lit(POLL_PARTITION).cast("long").alias("partition_no"),
         F.col("poll_id").alias("offset_no"),
         F.col("ts"),
         F.to_json(tick).alias("payload"),

@@ -12,7 +12,7 @@ from tickloom.operators.picking import latest
 from tickloom.plans.bitcoin.inputs import valid_details, valid_summaries
 from tickloom.sources.folders import replace_days
 from tickloom.sources.keyed_table import KeyedTable
-from tickloom.sources.quarantine import extend_quarantine, replace_quarantine
+from tickloom.sources.quarantine import extend_quarantine, refuse_any, replace_quarantine
 from tickloom.sources.scratch import cached, materialize, scratch_folder
 from tickloom.sources.tables import read_table, read_tables, split_into_loads
 
@@ -30,11 +30,13 @@ def listed_transactions(resolved: DataFrame) -> DataFrame:
 def extract_transactions(lists: DataFrame, responses: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Store the full transaction of every list entry, and quarantine what cannot be resolved.
 
-    With ``strict``, any bad record fails the job before it writes. Returns each entry's outcome.
+    With ``strict``, any bad list, entry or detail fails the job before it writes. Returns each entry's outcome.
     """
+    if strict:
+        refuse_any(bitcoin.rejected_details(bitcoin.check_details(responses)))
     with cached(resolve_lists(lists, responses)) as resolved:
         replace_quarantine(bitcoin.rejected_entries(resolved), output, lists.select("fetched_at"), strict)
-        replace_days(listed_transactions(resolved), f"{output}/transactions", "fetched_at")
+        replace_days(listed_transactions(resolved), f"{output}/transactions", "fetched_at", lists.select("fetched_at"))
         return materialize(_outcomes(resolved))
 
 
@@ -52,9 +54,10 @@ def validate_details(responses: DataFrame, output: str, strict: bool = False) ->
 
     With ``strict``, any bad response fails the job before it writes.
     """
+    times = responses.select("fetched_at")
     with cached(bitcoin.check_details(responses)) as checked:
-        replace_quarantine(bitcoin.rejected_details(checked), output, responses.select("fetched_at"), strict)
-        replace_days(bitcoin.accepted_details(checked), f"{output}/details", "fetched_at")
+        replace_quarantine(bitcoin.rejected_details(checked), output, times, strict)
+        replace_days(bitcoin.accepted_details(checked), f"{output}/details", "fetched_at", times)
         return materialize(checked.select("response_id", "txid", "verdict", F.col("error").alias("reason")))
 
 

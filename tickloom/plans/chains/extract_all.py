@@ -30,12 +30,16 @@ def extract_sources(
         cached(ethereum.check_pages(pages)) as rows,
         cached(feed.check_frames(frames.distinct())) as parsed,
     ):
-        writes = {
-            "bitcoin": partial(replace_days, listed_transactions(resolved), f"{output}/bitcoin", "fetched_at"),
-            "ethereum": partial(replace_days, ethereum.accepted_rows(rows), f"{output}/ethereum", "fetched_at"),
-            "feed": partial(replace_days, feed.sections(parsed), f"{output}/feed", "received_at"),
+        tables = {
+            "bitcoin": (listed_transactions(resolved), lists, "fetched_at"),
+            "ethereum": (ethereum.accepted_rows(rows), pages, "fetched_at"),
+            "feed": (feed.sections(parsed), frames, "received_at"),
         }
-        records = dict(zip(writes, side_by_side(spark, writes.values())))
+        writes = (
+            partial(replace_days, accepted, f"{output}/{name}", time, source.select(time))
+            for name, (accepted, source, time) in tables.items()
+        )
+        records = dict(zip(tables, side_by_side(spark, writes)))
         rejected = [bitcoin.rejected_entries(resolved), ethereum.rejected_rows(rows), feed.rejected_frames(parsed)]
         times = lists.select("fetched_at").union(pages.select("fetched_at")).union(frames.select("received_at"))
         replace_quarantine(reduce(DataFrame.union, rejected), output, times)

@@ -18,9 +18,10 @@ def extract_transactions(pages: DataFrame, output: str, strict: bool = False) ->
 
     With ``strict``, any bad row fails the job before it writes.
     """
+    times = pages.select("fetched_at")
     with cached(ethereum.check_pages(pages)) as checked:
-        replace_quarantine(ethereum.rejected_rows(checked), output, pages.select("fetched_at"), strict)
-        return replace_days(ethereum.accepted_rows(checked), f"{output}/records", "fetched_at")
+        replace_quarantine(ethereum.rejected_rows(checked), output, times, strict)
+        return replace_days(ethereum.accepted_rows(checked), f"{output}/records", "fetched_at", times)
 
 
 def load_transactions(pages: DataFrame, output: str) -> DataFrame:

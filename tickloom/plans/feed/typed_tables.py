@@ -1,10 +1,11 @@
 """Give each section of the feed a typed table, whose columns follow what the feed has sent so far.
 
-A section's value is one record or, if it is an array, one record per element. Nested objects are
-flattened into columns, and arrays inside a record stay JSON text. The job's output folder holds
+A section's value is one record or, if it is an array, one record per element. Nested objects are flattened
+into columns, and arrays get typed elements. An object that has shown more than ``MOST_MEMBERS`` keys uses them
+as ids, and becomes one map column. Likewise, sections beyond that many share one table. The output folder holds
 
 - ``records``: every record as JSON, from which a table can always be rebuilt;
-- ``columns``: the catalogue of each section's paths with the types seen there;
+- ``columns``: the catalogue of each table's paths with the kinds seen there, and the column that each became;
 - ``tables/<name>``: the typed tables, by date.
 """
 
@@ -12,54 +13,80 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tickloom.functions.clock import utc_day
 from tickloom.functions.variants import as_array, as_integer, as_object, json_kind, member
 from tickloom.operators import feed
 from tickloom.session import side_by_side
-from tickloom.sources.folders import append_new, days_of, read_folders, replace_days
+from tickloom.sources.folders import append_new, days_of, read_days, read_folders, replace_days
 from tickloom.sources.keyed_table import KeyedTable
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import read_table
 
+MOST_MEMBERS = 200
+SHARED_TABLE = "other.sections"
+
+# The step of a path that stands for any key of a map. No escaped key looks like it.
+_ANY_KEY = "~3"
 _RECORD = ["frame_id", "section", "pos"]
-_ENVELOPE = ["frame_id", "pos", "connection_id", "received_at"]
-_COLUMN = ["section", "path"]
+_ENVELOPE = ["frame_id", "section", "pos", "connection_id", "received_at"]
+_CATALOGUE = pa.schema(
+    {
+        **dict.fromkeys(["table_name", "section", "path", "column_name", "data_type"], pa.string()),
+        "kinds": pa.list_(pa.string()),
+    }
+)
 _MAX_NAME_LENGTH = 60
 
 
 def load_typed_tables(frames: DataFrame, output: str) -> DataFrame:
-    """Add a load of frames to the tables of their sections, and return the catalogue of columns.
+    """Add a load of frames to the tables of their sections, and return the catalogue.
 
-    Only the load's dates are written, unless it brings a section a new column or a wider type; then
-    that section's table is rebuilt, so that all its files share one schema. The catalogue is committed
-    last, so a load that stopped midway finds the same work to do again.
+    Only the load's dates are written, unless it brings a table a new column or a wider type; then that table
+    is rebuilt, so that all its files share one schema. The catalogue is committed last, so a load that stopped
+    midway finds the same work to do again.
     """
-    spark = frames.sparkSession
+    spark, catalogue = frames.sparkSession, KeyedTable(frames.sparkSession, f"{output}/columns")
+    known = catalogue.read() if catalogue.exists() else spark.createDataFrame(_CATALOGUE.empty_table())
+    known_rows = known.collect()
     records = materialize(split_records(frames))
-    day = utc_day("received_at")
-    append_new(records.sortWithinPartitions(day, "section"), f"{output}/records", "received_at", _RECORD)
-    stored = read_folders(spark, [f"{output}/records"], records.withColumn("day", day).schema)
-    catalogue = KeyedTable(spark, f"{output}/columns", _COLUMN)
-    columns = materialize(_widen(_observed_kinds(records), catalogue.read() if catalogue.exists() else None))
+    append_new(records, f"{output}/records", "received_at", _RECORD, order=["section"])
+
+    sections = {table_name(section): section for section in _sections_with_tables(records, known_rows)}
+    own_table = F.create_map(*(F.lit(text) for name, section in sections.items() for text in (section, name)))
+    table = F.coalesce(own_table.cast("map<string,string>")[F.col("section")], F.lit(SHARED_TABLE)).alias("table_name")
+    sightings = _observed_kinds(records, table).union(known.select("table_name", "path", F.explode("kinds")))
+    shapes = defaultdict(_Shape)
+    for name, path, kind in _with_maps(materialize(sightings.distinct())).collect():
+        shapes[name].add(path, kind)
     load_days = days_of(records, "received_at")
 
-    def write_table(section: str, fields: Sequence[Row]) -> None:
-        own = stored.where(F.col("section") == section)
-        if not any(field.is_widened for field in fields):
-            own = own.where(F.col("day").isin(load_days))
-        typed = own.withColumn("record", F.parse_json("record")).select(*_ENVELOPE, *_typed_columns(fields))
-        replace_days(typed, f"{output}/tables/{table_name(section)}", "received_at")
-
-    side_by_side(spark, (partial(write_table, *section) for section in _loaded_sections(columns)))
-    catalogue.overwrite(columns.select(*_COLUMN, "kinds", "data_type"))
+    def write_table(name: str) -> None:
+        columns = shapes[name].columns()
+        before = {(row.column_name, row.data_type) for row in known_rows if row.table_name == name and row.column_name}
+        if before == {(column, shapes[name].type_at(path).simpleString()) for path, column in columns.items()}:
+            stored = read_days(spark, f"{output}/records", records.schema, load_days)
+        else:
+            stored = read_folders(spark, [f"{output}/records"], records.schema)
+        own = stored.where(F.col("section") == sections[name] if name in sections else table == name)
+        values = (shapes[name].value_at(path).alias(column) for path, column in columns.items())
+        typed = own.withColumn("record", F.parse_json("record")).select(*_ENVELOPE, *values)
+        replace_days(typed, f"{output}/tables/{name}", "received_at")
+
+    side_by_side(spark, (partial(write_table, name) for (name,) in records.select(table).distinct().collect()))
+    entries = [
+        {"table_name": name, "section": sections.get(name), **entry}
+        for name, shape in shapes.items()
+        for entry in shape.entries()
+    ]
+    catalogue.overwrite(spark.createDataFrame(pa.Table.from_pylist(entries, _CATALOGUE)))
     return catalogue.read()
 
 
@@ -68,67 +95,113 @@ def split_records(frames: DataFrame) -> DataFrame:
     value = F.parse_json("content")
     elements = F.posexplode(F.coalesce(as_array(value), F.array(value))).alias("pos", "element")
     sections = feed.sections(feed.check_frames(frames.distinct()))
-    return sections.select("*", elements).select("section", *_ENVELOPE, F.to_json("element").alias("record"))
+    return sections.select("*", elements).select(*_ENVELOPE, F.to_json("element").alias("record"))
 
 
 def table_name(section: str) -> str:
-    """The folder of a section's table: the key itself if that is safe on every file system."""
+    """The folder of a section's own table: the key itself if that is safe on every file system."""
     slug = _slug(section, keep="-")
     return section if slug and slug == section else f"{slug or 'section'}_{_digest(section)}"
 
 
-def _observed_kinds(records: DataFrame) -> DataFrame:
-    value = F.col("value")
-    kind = F.when(as_integer(value).isNotNull(), "integer").otherwise(json_kind(value))
-    values = feed.nested_values(records.select("section", F.parse_json("record").alias("record")), "record")
-    return values.where(~F.col("path").contains(feed.ANY_ELEMENT)).select(*_COLUMN, kind.alias("kind"))
-
-
-def _widen(observed: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Every path with all kinds seen there, the narrowest type that holds them, and what this load did to it."""
-    sightings = observed.withColumn("is_known", F.lit(False))
-    if known is not None:
-        sightings = sightings.union(known.select(*_COLUMN, F.explode("kinds"), F.lit(True)))
-    by_column = sightings.distinct().groupBy(*_COLUMN)
-    merged = by_column.agg(
-        F.sort_array(F.collect_set("kind")).alias("kinds"),
-        F.collect_set(F.when(F.col("is_known"), F.col("kind"))).alias("known_kinds"),
-        F.bool_or(~F.col("is_known")).alias("is_loaded"),
-    )
-    data_type, known_type = _narrowest_type("kinds"), _narrowest_type("known_kinds")
-    return merged.withColumns({"data_type": data_type, "is_widened": ~data_type.eqNullSafe(known_type)})
-
-
-def _narrowest_type(kinds: str) -> Column:
-    def only(*allowed: str) -> Column:
-        return F.forall(kinds, lambda kind: kind.isin("null", "object", *allowed))
-
-    return (
-        F.when(only(), F.lit(None))
-        .when(only("boolean"), "boolean")
-        .when(only("integer"), "bigint")
-        .when(only("integer", "number"), "double")
-        .otherwise("string")
-    )
-
-
-def _loaded_sections(columns: DataFrame) -> Iterator[tuple[str, list[Row]]]:
-    """The schema of each section in the load, fetched one section after the other."""
-    for section, rows in groupby(columns.orderBy(*_COLUMN).toLocalIterator(), key=lambda row: row.section):
-        fields = list(rows)
-        if any(field.is_loaded for field in fields):
-            yield section, [field for field in fields if field.data_type]
+def _sections_with_tables(records: DataFrame, known: Sequence[Row]) -> set[str]:
+    """The sections that have a table already and, while there is room, the most frequent new ones."""
+    old = {row.section for row in known if row.section is not None}
+    new = records.where(~F.col("section").isin(old)).groupBy("section").count().orderBy(F.desc("count"), "section")
+    return old | {row.section for row in new.limit(MOST_MEMBERS - len(old)).collect()}
 
 
-def _typed_columns(fields: Sequence[Row]) -> list[Column]:
-    names = [_slug(field.path) or "value" for field in fields]
-    uses = Counter([*names, *_ENVELOPE, "day"])
-    columns = []
-    for name, field in zip(names, fields):
-        value = member(F.col("record"), *feed.path_keys(field.path))
-        typed = F.when(as_object(value).isNull(), value.try_cast(field.data_type))
-        columns.append(typed.alias(name if uses[name] == 1 else f"{name}_{_digest(field.path)}"))
-    return columns
+def _observed_kinds(records: DataFrame, table: Column) -> DataFrame:
+    value = F.col("value")
+    kind = F.when(as_integer(value).isNotNull(), "integer").otherwise(json_kind(value))
+    values = feed.nested_values(records.select(table, F.parse_json("record").alias("record")), "record")
+    return values.select("table_name", "path", kind.alias("kind"))
+
+
+def _with_maps(sightings: DataFrame) -> DataFrame:
+    """Merge the paths through the members of wide objects, outermost first, so that no id reaches the driver."""
+    steps = F.split("path", "/")
+    while True:
+        members = sightings.where("path != ''").select("table_name", steps.alias("steps")).distinct()
+        parent = F.slice("steps", 1, F.size("steps") - 1).alias("parent")
+        counts = members.groupBy("table_name", parent).agg(
+            F.count("*").alias("keys"), F.bool_or(F.element_at("steps", -1) == _ANY_KEY).alias("is_map")
+        )
+        wide = materialize(counts.where(F.col("keys") > F.when(F.col("is_map"), 1).otherwise(MOST_MEMBERS)))
+        depths = wide.select(F.size("parent")).distinct().collect()
+        for (depth,) in sorted(depths):
+            through = sightings.withColumn("parent", F.slice(steps, 1, depth)).join(wide, ["table_name", "parent"], "left")
+            is_member = F.isnotnull("keys") & ~F.get(steps, depth).isin(_ANY_KEY, feed.ANY_ELEMENT)
+            if not through.where(is_member).isEmpty():
+                merged = F.concat_ws("/", "parent", F.lit(_ANY_KEY), F.slice(steps, depth + 2, F.size(steps)))
+                path = F.when(is_member, merged).otherwise(F.col("path")).alias("path")
+                sightings = materialize(through.select("table_name", path, "kind").distinct())
+                break
+        else:
+            return sightings
+
+
+class _Shape:
+    """The kinds of JSON value that one table's records have shown at each path, and the types that hold them."""
+
+    def __init__(self) -> None:
+        self._kinds: dict[str, set[str]] = defaultdict(set)
+        self._members: dict[str, set[str]] = defaultdict(set)
+
+    def add(self, path: str, kind: str) -> None:
+        """Note a sighting."""
+        self._kinds[path].add(kind)
+        parent, _, step = path.rpartition("/")
+        if path and step not in (_ANY_KEY, feed.ANY_ELEMENT):
+            self._members[parent].add(path)
+
+    def columns(self) -> dict[str, str]:
+        """The name of the column for each path that gets one."""
+        paths = list(self._column_paths(""))
+        return dict(zip(paths, _distinct_names(paths, reserved=[*_ENVELOPE, "day"])))
+
+    def entries(self) -> Iterator[dict]:
+        """The table's rows of the catalogue."""
+        columns = self.columns()
+        for path, kinds in self._kinds.items():
+            data_type = self.type_at(path).simpleString() if path in columns else None
+            yield {"path": path, "kinds": sorted(kinds), "column_name": columns.get(path), "data_type": data_type}
+
+    def value_at(self, path: str) -> Column:
+        """A column's value in ``record``. Where an object is flattened, its members are in the other columns."""
+        value = member(F.col("record"), *feed.path_keys(path))
+        typed = value.try_cast(self.type_at(path, by_key=True)).cast(self.type_at(path))
+        return typed if self._is_map(path) else F.when(as_object(value).isNull(), typed)
+
+    def type_at(self, path: str, by_key: bool = False) -> T.DataType:
+        """The narrowest type for a path; JSON text if its kinds clash. ``by_key`` keeps the fields' exact keys."""
+        kinds = self._kinds.get(path, set()) - {"null"}
+        if kinds == {"array"}:
+            return T.ArrayType(self.type_at(f"{path}/{feed.ANY_ELEMENT}", by_key))
+        if kinds == {"object"} and self._is_map(path):
+            return T.MapType(T.StringType(), self.type_at(f"{path}/{_ANY_KEY}", by_key))
+        if kinds == {"object"} and (members := sorted(self._members[path])):
+            keys = [feed.path_keys(below)[-1] for below in members]
+            names = keys if by_key else _distinct_names(keys)
+            return T.StructType([T.StructField(name, self.type_at(below, by_key)) for name, below in zip(names, members)])
+        if kinds and kinds <= {"integer", "number"}:
+            return T.DoubleType() if "number" in kinds else T.LongType()
+        return T.BooleanType() if kinds == {"boolean"} else T.StringType()
+
+    def _is_map(self, path: str) -> bool:
+        return f"{path}/{_ANY_KEY}" in self._kinds
+
+    def _column_paths(self, path: str) -> Iterator[str]:
+        if self._is_map(path) or self._kinds[path] - {"null", "object"}:
+            yield path
+        for below in sorted(self._members[path]):
+            yield from self._column_paths(below)
+
+
+def _distinct_names(texts: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
+    names = [_slug(text) or "value" for text in texts]
+    uses = Counter([*names, *reserved])
+    return [name if uses[name] == 1 else f"{name}_{_digest(text)}" for name, text in zip(names, texts)]
 
 
 def _slug(text: str, keep: str = "") -> str:
@@ -142,5 +215,6 @@ def _digest(text: str) -> str:
 def feed_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the typed tables from all stored frames, and list their columns with the types inferred."""
     catalogue = load_typed_tables(read_table(spark, data_dir, "feed_frames"), scratch_folder(spark, "feed-tables"))
-    typed = catalogue.where(F.col("data_type").isNotNull())
-    return typed.select(*_COLUMN, "data_type", F.array_join("kinds", ",").alias("kinds_seen"))
+    return catalogue.where(F.col("column_name").isNotNull()).select(
+        "section", "path", "table_name", "column_name", "data_type", F.array_join("kinds", ",").alias("kinds_seen")
+    )

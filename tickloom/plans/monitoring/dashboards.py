@@ -14,7 +14,7 @@ from tickloom.functions.clock import DAY, MINUTE, seconds_between
 from tickloom.operators import series
 from tickloom.operators.metrics import GAUGES
 from tickloom.sources.folders import read_days
-from tickloom.sources.schemas import SAMPLE_STORE
+from tickloom.sources.schemas import TABLES
 from tickloom.sources.tables import read_table, time_range
 
 
@@ -62,8 +62,8 @@ def chart_store(
     """Chart the named metrics from a store of collected samples, opening only the days in the range."""
     first, last = (time.astimezone(UTC).date() for time in (end - timedelta(seconds=span_s), end))
     days = (first + timedelta(days=n) for n in range((last - first).days + 1))
-    stored = read_days(spark, store, StructType.fromDDL(SAMPLE_STORE), days).drop("day")
-    return series.select_series(stored.withColumnRenamed("sample_ts", "ts"), metrics, end, span_s)
+    stored = read_days(spark, store, StructType.fromDDL(TABLES["metric_samples"]), days)
+    return chart(stored, metrics, span_s, end)
 
 
 def current_values(samples: DataFrame, stale_after_s: int = series.STALE_AFTER_S) -> DataFrame:

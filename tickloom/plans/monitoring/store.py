@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ METRICS_JOB = "spark_consumer"
 CONSUMER_JOB = "processed_data_consumer"
 SOLE_INSTANCE = "main"
 
-_INPUTS = ("metric_samples", "producer_log", "tick_messages", "metric_messages")
+SAMPLED_TABLES = ("metric_samples", "producer_log", "tick_messages", "metric_messages")
 
 
 def job_readings(samples: DataFrame, log: DataFrame, ticks: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -66,9 +67,10 @@ def collect_samples(
     the start of their process, and a value that is held past midnight would replace the next date too.
     """
     held = resample.sample_and_hold(job_readings(samples, log, ticks, metrics), SERIES, ["ts"], MINUTE, STALE_AFTER_S)
+    covering = reduce(DataFrame.union, (source.select("ts") for source in (samples, log, ticks, metrics)))
     if days:
-        held = held.where(utc_day("sample_ts").isin(*days))
-    return folders.write_samples(held.select(*SERIES, "sample_ts", "sample_value"), f"{output}/samples")
+        held, covering = held.where(utc_day("sample_ts").isin(*days)), covering.where(utc_day("ts").isin(*days))
+    return folders.write_samples(held.select(*SERIES, "sample_ts", "sample_value"), f"{output}/samples", covering=covering)
 
 
 def regular_samples(samples: DataFrame, step_s: int = MINUTE, max_age_s: int = STALE_AFTER_S) -> DataFrame:
@@ -95,17 +97,18 @@ def downsample(samples: DataFrame, output: str, steps_s: Sequence[int] = (5 * MI
             F.max_by("sample_value", "ts").alias("last_value"),
         )
     )
-    return folders.replace_days(summaries, f"{output}/summaries", "period_start", within=["step_seconds"])
+    covering = samples.select("ts")
+    return folders.replace_days(summaries, f"{output}/summaries", "period_start", covering, within=["step_seconds"])
 
 
 def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's last readings of the four jobs, as one labelled collection."""
-    return job_readings(*read_tables(spark, data_dir, *_INPUTS))
+    return job_readings(*read_tables(spark, data_dir, *SAMPLED_TABLES))
 
 
 def collect_metric_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of minute samples from all four jobs."""
-    return collect_samples(*read_tables(spark, data_dir, *_INPUTS), scratch_folder(spark, "store"))
+    return collect_samples(*read_tables(spark, data_dir, *SAMPLED_TABLES), scratch_folder(spark, "store"))
 
 
 def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,12 @@ def decode_spot_responses(responses: DataFrame, watchlist: DataFrame, output: st
     """Store one quote per price in the spot responses, marking the watched pairs; quarantine the rest."""
     marks = watchlist.distinct().withColumn("watched", F.lit(True))
     position = F.when(F.col("asset").isNotNull(), F.concat_ws("/", *PAIR))
+    times = responses.select("fetched_at")
     with cached(polls.check_spot_prices(responses)) as checked:
         rejected = rejects(checked, "spot", "poll_id", "ts", "content", position)
-        replace_quarantine(rejected, output, responses.select("fetched_at"))
+        replace_quarantine(rejected, output, times)
         quotes = accepted(checked).join(marks, PAIR, "left").fillna({"watched": False})
-        return replace_days(quotes.select(*polls.POLLED_PAIR, "ts", "price", "watched"), f"{output}/quotes", "ts")
+        return replace_days(quotes.select(*polls.POLLED_PAIR, "ts", "price", "watched"), f"{output}/quotes", "ts", times)
 
 
 def readable_points(responses: DataFrame) -> DataFrame:
@@ -35,13 +36,18 @@ def readable_points(responses: DataFrame) -> DataFrame:
     return polls.history_points(responses).where(F.col("ts").isNotNull() & F.col("price").isNotNull())
 
 
+def latest_points(points: DataFrame) -> DataFrame:
+    """Each pair's point at each time, as the latest response gave it."""
+    return latest(points, _POINT, _REVISION_ORDER)
+
+
 def load_price_history(responses: DataFrame, output: str) -> DataFrame:
     """Merge a load of history responses into the price history, in which later responses revise points.
 
     Each point remembers where it came from, so loads may come in any order and more than once.
     """
     table = KeyedTable(responses.sparkSession, f"{output}/history", _POINT, time="ts")
-    table.merge(readable_points(responses), lambda points: latest(points, _POINT, _REVISION_ORDER))
+    table.merge(readable_points(responses), latest_points)
     return table.read().select(*PAIR, "ts", "price", "response_id")
 
 

@@ -41,7 +41,7 @@ class ProducerReport:
 
 
 def check_polls(spot: DataFrame, history: DataFrame) -> DataFrame:
-    """Each poll as a tick message, with an ``error`` that names what is missing if it has no full tick."""
+    """Each poll as a tick message, or with its ``body`` and an ``error`` that names what it lacks."""
     assets = ticks.TICK_ASSETS
     ref_prices = (F.max(F.when(F.col("asset") == asset, F.col("ref_price"))).alias(asset) for asset in assets)
     yesterday = (
@@ -57,22 +57,29 @@ def check_polls(spot: DataFrame, history: DataFrame) -> DataFrame:
         return F.struct(*(F.col(day)[asset].alias(name) for day, name in members.items())).alias(asset)
 
     gaps = (F.when(F.col(day)[asset].isNull(), f"no {asset} price for {day}") for asset in assets for day in members)
-    return polled.join(yesterday, "poll_id", "left").select(
+    checked = polled.join(yesterday, "poll_id", "left").select(
         *ticks.poll_message(F.struct(*map(prices_of, assets))), "body", F.coalesce("error", *gaps).alias("error")
     )
+    return checked.withColumn("body", F.when(F.isnotnull("error"), F.col("body")))
+
+
+def history_of(spot: DataFrame, history: DataFrame) -> DataFrame:
+    """The history responses of some polls, so that no other is parsed. The range of their ids reaches the scan."""
+    first, last = spot.agg(F.min("poll_id"), F.max("poll_id")).first()
+    return history.where(F.col("poll_id").between(first, last)).join(spot, "poll_id", "left_semi")
 
 
 def run_producer(spot: DataFrame, history: DataFrame, destination: str, output: str) -> ProducerReport:
-    """Publish the tick of every poll that the destination topic does not hold yet.
+    """Publish the tick of every poll that the destination topic does not hold yet. The others aren't parsed.
 
     Polls without a full tick are quarantined, and each run adds its counts and times to ``reports``.
     """
     report = ProducerReport()
     try:
-        with report.timing("fetch_seconds"), cached(check_polls(spot, history)) as checked:
+        with report.timing("fetch_seconds"), cached(_check_unpublished(spot, history, destination)) as checked:
             replace_quarantine(rejects(checked, "poll", "offset_no", "ts", "body"), output, spot.select("fetched_at"))
             # What is pending depends on the topic, so it must be fixed before the topic changes.
-            pending = materialize(topics.unsent(accepted(checked).drop("body"), destination))
+            pending = materialize(accepted(checked).drop("body"))
         report.errors_sending_total = count = pending.count()
         with report.timing("send_seconds"):
             topics.write_messages(pending, destination)
@@ -82,6 +89,14 @@ def run_producer(spot: DataFrame, history: DataFrame, destination: str, output:
     return report
 
 
+def _check_unpublished(spot: DataFrame, history: DataFrame, destination: str) -> DataFrame:
+    if topics.is_new(spot.sparkSession, destination):
+        return check_polls(spot, history)
+    addressed = spot.withColumns({"partition_no": F.lit(ticks.POLL_PARTITION), "offset_no": F.col("poll_id")})
+    unpublished = topics.unsent(addressed, destination).select(spot.columns)
+    return check_polls(unpublished, history_of(unpublished, history))
+
+
 def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that the producer publishes, read back from its topic."""
     output = scratch_folder(spark, "producer")

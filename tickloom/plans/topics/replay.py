@@ -23,14 +23,14 @@ def backfill_changes(messages: DataFrame, output: str, assets: Sequence[str] = T
     changes = with_changes(ticks_by_asset(decode_ticks(messages, assets))).select(
         *MESSAGE_ID, "asset", "ts", "price", "ref_price", "diff", "performance", "growth", "total_usd"
     )
-    return replace_days(changes, f"{output}/changes", "ts")
+    return replace_days(changes, f"{output}/changes", "ts", messages.select("ts"))
 
 
 def store_gauge_readings(messages: DataFrame, output: str) -> DataFrame:
     """Store the six gauge readings of every usable metric message, and quarantine the other messages."""
     with cached(metrics.check_metrics(messages)) as checked:
         replace_quarantine(metrics.rejected_metrics(checked), output, messages.select("ts"))
-        return replace_days(metrics.gauge_readings(checked), f"{output}/readings", "ts")
+        return replace_days(metrics.gauge_readings(checked), f"{output}/readings", "ts", messages.select("ts"))
 
 
 def move_episodes(returns: DataFrame, opens_at: float = 0.02, closes_below: float = 0.01) -> DataFrame:

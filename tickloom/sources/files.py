@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -80,3 +82,11 @@ class OwnFolder(Location):
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._hadoop_path)
+
+
+def count_numbered(numbered: Callable[[int], Location]) -> int:
+    """How many files exist of a series that is numbered from 1 without gaps, found without listing them."""
+    beyond = 1
+    while numbered(beyond).exists():
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not numbered(number).exists()) - 1

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,9 +35,9 @@ def read_days(spark: SparkSession, path: str, schema: StructType, days: Iterable
     return read_folders(spark, [f"{path}/{name}" for name in sorted(present)], schema, basePath=path)
 
 
-def gather_by_day(rows: DataFrame, time: str) -> DataFrame:
+def gather_by_day(rows: DataFrame, time: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``day`` and bring each date's rows together in pieces of file size, for a write without tiny files."""
-    return rows.withColumn("day", utc_day(time)).hint("rebalance", "day")
+    return rows.withColumn("day", utc_day(time)).hint("rebalance", *within, "day")
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -46,11 +46,30 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def replace_days(rows: DataFrame, path: str, time: str, within: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` by the UTC date of ``time``, replacing just those dates; return the table."""
-    dated = rows.withColumn("day", utc_day(time))
-    replace_partitions(dated, path, *within, "day")
-    return read_folders(rows.sparkSession, [path], dated.schema).select(*rows.columns)
+def replace_days(
+    rows: DataFrame,
+    path: str,
+    time: str,
+    covering: DataFrame | None = None,
+    within: Sequence[str] = (),
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Store ``rows`` by the UTC date of ``time``, replacing just those dates; return the table.
+
+    ``covering`` has the times of the input that the rows were made from. Its dates are replaced too, so one
+    that now yields no rows is emptied. ``within`` names whole-number columns whose folders come before the date.
+    """
+    spark, layout = rows.sparkSession, [*within, "day"]
+    dated = gather_by_day(rows, time, within).sortWithinPartitions(*layout, *order)
+    stale = set() if covering is None else _covered_folders(Location(spark, path), len(layout), covering)
+    written = Observation()
+    if stale:
+        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in layout))
+        dated = dated.observe(written, F.collect_set(folder).alias("folders"))
+    replace_partitions(dated, path, *layout)
+    for name in stale and stale.difference(written.get["folders"]):
+        read_folders(spark, [], dated.drop(*layout).schema).write.mode("overwrite").parquet(f"{path}/{name}")
+    return read_folders(spark, [path], dated.schema).select(*rows.columns)
 
 
 def not_yet_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,16 +82,15 @@ def already_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(_shared_keys(stored, rows, keys), list(keys), "left_semi").select(*rows.columns)
 
 
-def append_new(rows: DataFrame, path: str, time: str, keys: Sequence[str]) -> None:
+def append_new(rows: DataFrame, path: str, time: str, keys: Sequence[str], order: Sequence[str] = ()) -> None:
     """Add to a dated table the rows whose keys their date does not hold yet.
 
     Nothing stored is rewritten, and repeating a load that stopped midway adds just the rest.
     """
     spark = rows.sparkSession
-    dated = rows.withColumn("day", utc_day(time))
     if Location(spark, path).names():
-        dated = not_yet_in(read_days(spark, path, dated.schema, days_of(rows, time)), dated, keys)
-    dated.write.mode("append").partitionBy("day").parquet(path)
+        rows = not_yet_in(read_days(spark, path, rows.schema, days_of(rows, time)), rows, keys)
+    gather_by_day(rows, time).sortWithinPartitions("day", *order).write.mode("append").partitionBy("day").parquet(path)
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -88,11 +106,14 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return read_folders(rows.sparkSession, [target.path], rows.schema)
 
 
-def write_samples(samples: DataFrame, path: str, time: str = "sample_ts") -> DataFrame:
-    """Store metric samples by date and in order, so that a chart skips most of them; return the store."""
-    dated = gather_by_day(samples, time).sortWithinPartitions("day", "metric", time)
-    replace_partitions(dated, path, "day")
-    return read_folders(samples.sparkSession, [path], dated.schema).select(*samples.columns)
+def write_samples(samples: DataFrame, path: str, time: str = "sample_ts", covering: DataFrame | None = None) -> DataFrame:
+    """Store one sample per series and time, by date and in order, so that a chart skips most; return the store.
+
+    The files have the columns of ``metric_samples``, so whatever reads scraped samples can read the store.
+    """
+    scraped = samples.withColumnRenamed(time, "ts").withColumn("seq", F.lit(0).cast("long"))
+    stored = replace_days(scraped, path, "ts", covering, order=["metric", "ts"])
+    return stored.withColumnRenamed("ts", time).drop("seq")
 
 
 def append_report(spark: SparkSession, path: str, figures: Mapping[str, float]) -> None:
@@ -103,6 +124,15 @@ def append_report(spark: SparkSession, path: str, figures: Mapping[str, float])
     row.write.mode("append").parquet(path)
 
 
+def _covered_folders(table: Location, depth: int, times: DataFrame) -> set[str]:
+    """The table's folders, that many levels down, for the dates of ``times``."""
+    folders = table.names()
+    for _ in range(1, depth):
+        folders = [f"{outer}/{inner}" for outer in folders for inner in (table / outer).names()]
+    days = {f"day={day}" for day in days_of(times, *times.columns)} if folders else set()
+    return {folder for folder in folders if folder.rpartition("/")[2] in days}
+
+
 def _shared_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Only the right side of such a join can be broadcast. This way a small load spares the table its shuffle.
     return stored.select(*keys).join(rows, list(keys), "left_semi")

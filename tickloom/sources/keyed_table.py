@@ -8,12 +8,13 @@ from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import utc_day
-from tickloom.sources.files import Location, OwnFolder
-from tickloom.sources.folders import days_of, read_folders
+from tickloom.functions.clock import HOUR, period_index, utc_day
+from tickloom.sources.files import Location, OwnFolder, count_numbered
+from tickloom.sources.folders import read_folders
 from tickloom.sources.scratch import cached
 
 _COMMITS = "_commits"
@@ -23,7 +24,7 @@ _COMMITS_KEPT_READABLE = 10
 
 @dataclass(frozen=True)
 class _Commit:
-    """One state of a table: for each date's folder name, the load that holds its current rows."""
+    """One state of a table: for each period's folder name, the load that holds its current rows."""
 
     number: int = 0
     batch_id: int = -1
@@ -34,55 +35,74 @@ class _Commit:
 class KeyedTable:
     """A table whose rows get revised, for one writer and any number of readers.
 
-    A change writes the dates it touches into a new folder and then names that folder in a small
-    commit file. Until then readers see the old table, and all other dates are never rewritten.
+    A change writes the periods it touches into a new folder and then names that folder in a small
+    commit file. Until then readers see the old table, and all other periods are never rewritten.
 
-    ``time`` is the column whose UTC date places a row. A table without one is rewritten whole, which
-    suits one row per pair or gauge. If ``time`` is not among the ``keys``, a revision can move a row
-    to another date, and its old place is found by scanning the stored keys.
+    ``time`` is the column whose UTC date places a row or, if the table is ``hourly``, as suits a stream,
+    its hour. A table without one is rewritten whole, which suits one row per pair or gauge. If ``time`` is
+    not among the ``keys``, a revision can move a row, and its old place is found by scanning the stored keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), time: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), time: str | None = None, hourly: bool = False
+    ) -> None:
         self.path = path
         self.keys = list(keys)
         self.time = time
+        self._unit = "hour" if hourly else "day"
         self._spark = spark
         self._commits = Location(spark, f"{path}/{_COMMITS}")
         self._own_loads: dict[str, OwnFolder] = {}
         self._recent: deque[_Commit] = deque(maxlen=_COMMITS_KEPT_READABLE)
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._commit_file(1).exists()
+
+    def read(self, at: DataFrame | None = None, since: DataFrame | None = None) -> DataFrame:
+        """The rows as of the latest commit.
 
-    def read(self) -> DataFrame:
-        """The rows as of the latest commit."""
+        Given rows with a ``time``, only the periods that they are ``at``, or those ``since`` the first of them.
+        """
         commit = self._latest()
         if commit.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self._read(commit, commit.loads)
+        periods = set(commit.loads) if at is None else self._periods(at)
+        if since is not None:
+            first = min(self._periods(since), default=None)
+            periods = {period for period in periods if first and period >= first}
+        return self._read(commit, periods)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+        affected: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Fold ``rows`` in, with ``combine`` reducing any mix of new and stored rows to table rows.
 
         A ``combine`` that adds things up must not see rows twice. Give it the stream's ``batch_id``,
-        and a batch that is already in the table is skipped.
+        and a batch that is already in the table is skipped. ``affected`` finds the stored rows that
+        new ones change, where these aren't simply the ones with the same keys.
         """
-        self._revise(combine(rows), lambda stored, new: combine(stored.unionByName(new)), batch_id)
+        self._revise(combine(rows), lambda stored, new: combine(stored.unionByName(new)), batch_id, affected)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert ``rows``, which have distinct keys, in place of the stored rows with those keys."""
         self._revise(rows, lambda stored, new: new.unionByName(stored.join(new, self.keys, "left_anti")), batch_id)
 
     def overwrite(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
-        """Replace the table or, given ``covering``, the dates in its ``time`` column."""
+        """Replace the table or, given ``covering``, the periods of its ``time`` column."""
         base = self._latest()
         whole = covering is None or not base.loads
-        self._commit(base, rows, base.loads if whole else self._dates(covering), None)
+        self._commit(base, rows, base.loads if whole else self._periods(covering), None)
 
     def _revise(
-        self, rows: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None
+        self,
+        rows: DataFrame,
+        apply: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None,
+        affected: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         base = self._latest()
         if batch_id is not None and batch_id <= base.batch_id:
@@ -91,26 +111,34 @@ class KeyedTable:
             self._commit(base, rows, (), batch_id)
             return
         with cached(rows) if self.time else nullcontext():
-            touched = self._touched(base, rows)
+            touched = self._touched(rows, affected)
             self._commit(base, apply(self._read(base, touched), rows), touched, batch_id)
 
-    def _touched(self, base: _Commit, rows: DataFrame) -> set[str]:
+    def _touched(self, rows: DataFrame, affected: Callable[[DataFrame], DataFrame] | None) -> set[str]:
         if self.time is None:
             return {_UNDATED}
         if self.time in self.keys:
-            return self._dates(rows)
-        revised = self._read(base, base.loads).join(rows, self.keys, "left_semi")
-        return self._dates(rows.select(self.time).union(revised.select(self.time)))
+            return self._periods(rows)
+        revised = affected(rows) if affected else self.read().join(rows, self.keys, "left_semi")
+        return self._periods(rows.select(self.time).union(revised.select(self.time)))
+
+    def _period(self) -> Column:
+        """The name of a row's period. Names sort like their times."""
+        day = utc_day(self.time).cast("string")
+        return day if self._unit == "day" else F.format_string("%sT%02d", day, F.pmod(period_index(self.time, HOUR), 24))
+
+    def _periods(self, rows: DataFrame) -> set[str]:
+        return {f"{self._unit}={name}" for (name,) in rows.select(self._period()).distinct().collect()}
 
-    def _dates(self, rows: DataFrame) -> set[str]:
-        return {f"day={day}" for day in days_of(rows, self.time)}
+    def _commit_file(self, number: int) -> Location:
+        return self._commits / f"{number:012d}.json"
 
     def _latest(self) -> _Commit:
-        names = self._commits.names()
-        return _Commit(**json.loads((self._commits / names[-1]).read_text())) if names else _Commit()
+        number = count_numbered(self._commit_file)
+        return _Commit(**json.loads(self._commit_file(number).read_text())) if number else _Commit()
 
-    def _read(self, commit: _Commit, dates: Collection[str]) -> DataFrame:
-        folders = [f"{self.path}/{load}/{day}" for day, load in commit.loads.items() if day in dates]
+    def _read(self, commit: _Commit, periods: Collection[str]) -> DataFrame:
+        folders = [f"{self.path}/{load}/{period}" for period, load in commit.loads.items() if period in periods]
         return read_folders(self._spark, folders, StructType.fromJson(commit.schema))
 
     def _commit(self, base: _Commit, rows: DataFrame, replaced: Collection[str], batch_id: int | None) -> None:
@@ -119,12 +147,13 @@ class KeyedTable:
         if self.time is None:
             rows.write.mode("append").parquet(load.path)
         else:
-            rows.withColumn("day", utc_day(self.time)).write.mode("append").partitionBy("day").parquet(load.path)
-        kept = {day: name for day, name in base.loads.items() if day not in replaced}
+            gathered = rows.withColumn(self._unit, self._period()).hint("rebalance", self._unit)
+            gathered.write.mode("append").partitionBy(self._unit).parquet(load.path)
+        kept = {period: name for period, name in base.loads.items() if period not in replaced}
         written = dict.fromkeys([_UNDATED] if self.time is None else load.names(), load.name)
         last_batch = base.batch_id if batch_id is None else batch_id
         commit = _Commit(base.number + 1, last_batch, rows.schema.jsonValue(), kept | written)
-        (self._commits / f"{commit.number:012d}.json").create_text(json.dumps(asdict(commit)))
+        self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
         self._recent.append(commit)
         self._drop_superseded_loads()
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.folders import gather_by_day
 from tickloom.sources.keyed_table import KeyedTable
 
 _KEY = ["source", "document_id", "position", "ts"]
@@ -53,11 +52,16 @@ def replace_quarantine(rejected: DataFrame, output: str, input_times: DataFrame,
     A record that an earlier run rejected and this one accepts thereby leaves the quarantine.
     With ``strict``, any reject raises :class:`BadRecordError` instead, and nothing is written.
     """
-    if strict and (bad := rejected.drop("content").first()):
+    if strict:
+        refuse_any(rejected)
+    _table(rejected.sparkSession, output).overwrite(rejected, covering=input_times.toDF("ts"))
+
+
+def refuse_any(rejected: DataFrame) -> None:
+    """Raise :class:`BadRecordError` if there is a reject."""
+    if bad := rejected.drop("content").first():
         where = "" if bad.position is None else f" at {bad.position}"
         raise BadRecordError(f"{bad.source} document {bad.document_id}{where}: {bad.reason}")
-    gathered = gather_by_day(rejected, "ts").drop("day")
-    _table(rejected.sparkSession, output).overwrite(gathered, covering=input_times.toDF("ts"))
 
 
 def extend_quarantine(rejected: DataFrame, output: str) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 from tickloom.functions.variants import MAY_BE_ABSENT
 
 MESSAGE = "offset_no long, partition_no long, ts timestamp, payload binary"
-SAMPLE_STORE = "job string, instance string, metric string, sample_ts timestamp, sample_value double"
 
 # The first column of each table identifies a row or, in a topic, nearly does.
 TABLES = {

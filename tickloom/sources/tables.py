@@ -6,8 +6,10 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.sources.files import Location
+from tickloom.sources.folders import days_of, read_days
 from tickloom.sources.schemas import TABLES
 
 _DOCUMENT_COLUMNS = {"body", "payload", "html"}
@@ -39,6 +41,14 @@ def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _spread_documents(spark.read.schema(schema).parquet(path, recursiveFileLookup=True), path)
 
 
+def read_dates(spark: SparkSession, path: str, schema: str, times: DataFrame) -> DataFrame:
+    """Of a table in folders by date, just the dates that ``times`` fall on. Any other table is opened whole."""
+    location = Location(spark, path)
+    if location.is_file() or not any(name.startswith("day=") for name in location.names()):
+        return read_files(spark, path, schema)
+    return read_days(spark, path, StructType.fromDDL(schema), days_of(times, *times.columns)).drop("day")
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file, or the files that appear below a folder, as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
@@ -69,8 +79,9 @@ def _spread_documents(rows: DataFrame, path: str) -> DataFrame:
     if _DOCUMENT_COLUMNS.isdisjoint(rows.columns):
         return rows
     cores = spark.sparkContext.defaultParallelism
-    location = Location(spark, path)
-    has_few_files = location.is_file() if rows.isStreaming else len(rows.inputFiles()) < cores
-    if has_few_files and location.exists() and location.size() < cores * _SMALL_INPUT_BYTES_PER_CORE:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    if rows.isStreaming:
+        location = Location(spark, path)
+        is_small = location.is_file() and location.size() < cores * _SMALL_INPUT_BYTES_PER_CORE
+    else:
+        is_small = rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(cores, rows.columns[0]) if is_small else rows

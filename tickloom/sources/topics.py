@@ -63,6 +63,11 @@ def write_messages(messages: DataFrame, topic: str) -> None:
         _envelopes(messages).write.mode("append").parquet(topic)
 
 
+def is_new(spark: SparkSession, topic: str) -> bool:
+    """Whether the topic is a folder to which nothing has been written yet."""
+    return not _is_kafka(topic) and not Location(spark, topic).names()
+
+
 def unsent(messages: DataFrame, topic: str) -> DataFrame:
     """Those of ``messages`` that the topic does not hold yet."""
     spark = messages.sparkSession
@@ -70,9 +75,7 @@ def unsent(messages: DataFrame, topic: str) -> DataFrame:
         records = spark.read.format(KAFKA_CONNECTOR).options(**_subscription(topic), includeHeaders="true").load()
         origins = records.select(F.inline("headers")).where(F.col("key") == _ORIGIN_HEADER)
         return messages.join(origins, message_id() == origins["value"].cast("string"), "left_anti")
-    if Location(spark, topic).names():
-        return not_yet_in(read_messages(spark, topic), messages, MESSAGE_ID)
-    return messages
+    return messages if is_new(spark, topic) else not_yet_in(read_messages(spark, topic), messages, MESSAGE_ID)
 
 
 def write_message_batch(messages: DataFrame, topic: str, batch_id: int, output: str) -> None:

@@ -7,8 +7,5 @@ folder until they are drained, and return what it wrote.
 
 Late and repeated rows count whenever they come. State that grows only with time, such as a total per
 minute, lives in Spark's state store. State that grows with every row, such as the ids already seen,
-is appended to dated Parquet tables, of which a batch reads just the dates that its own rows fall on.
-
-Some jobs take ``max_lateness``, such as ``"36 hours"``. It sets a watermark, which bounds their state at
-the price of dropping whatever comes later than that.
+is appended to a log in Parquet, of which a batch reads just the minutes that its own rows fall in.
 """

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import DAY, MINUTE, add_seconds, period_index, seconds_between
+from tickloom.functions.clock import DAY, MINUTE, period_index, seconds_between
 from tickloom.operators import bitcoin
 from tickloom.operators.confirmations import as_progress, merge_progress, waits
-from tickloom.sources.folders import days_of, write_batch
-from tickloom.sources.keyed_table import KeyedTable, read_output
+from tickloom.sources.folders import write_batch
+from tickloom.sources.keyed_table import read_output
 from tickloom.sources.scratch import cached, scratch_folder
 from tickloom.sources.tables import stream_table
-from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, start_batches
+from tickloom.streaming.batch_log import BatchLog, periods_of, shifted
+from tickloom.streaming.runner import AVAILABLE_NOW, start_batches
 
 
 def start_detail_matches(
@@ -22,19 +23,19 @@ def start_detail_matches(
     """Append to ``matches`` each pair of a list entry and a valid detail fetched within ``within_s`` of it.
 
     A stream-stream join would either lose late rows to its watermark or keep every row in executor
-    state. Both sides go into one dated log instead, and a pair is written by the batch that completes it.
+    state. Both sides go into one log instead, and a pair is written by the batch that completes it.
     """
     if not 0 < within_s <= DAY:
         raise ValueError("within_s must be positive and at most a day")
     entries = bitcoin.summaries(lists).select("txid", "response_id", "fetched_at", "pos")
     details = bitcoin.details(responses).select("txid", "response_id", "fetched_at", "fee", "confirmed")
-    log = BatchLog(f"{output}/sightings", "fetched_at")
+    log = BatchLog(lists.sparkSession, f"{output}/sightings", "fetched_at")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            days = days_of(batch, *(add_seconds("fetched_at", shift) for shift in (-within_s, 0, within_s)))
-            fresh = log.append(batch, days, batch_id).withColumn("is_new", F.lit(True))
-        known = log.earlier(batch, days, batch_id).withColumn("is_new", F.lit(False))
+            periods = periods_of(batch, "fetched_at")
+            fresh = log.append(batch, periods, batch_id).withColumn("is_new", F.lit(True))
+        known = log.earlier(batch, shifted(periods, -within_s, within_s), batch_id).withColumn("is_new", F.lit(False))
         write_batch(_new_pairs(fresh.unionByName(known), within_s), f"{output}/matches", batch_id)
 
     return start_batches(entries.unionByName(details, allowMissingColumns=True), match, output, trigger)
@@ -66,15 +67,29 @@ def _new_pairs(sightings: DataFrame, within_s: int) -> DataFrame:
 
 
 def start_confirmations(responses: DataFrame, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Keep in ``transactions`` the first and the last valid response of each transaction."""
-    table = KeyedTable(responses.sparkSession, f"{output}/transactions", ["txid"], time="first_seen")
+    """Keep in ``transactions`` the first and the last valid response of each transaction.
+
+    An id says nothing about where its state is stored, so a batch looks nothing up. It appends its own states,
+    which compaction and :func:`read_confirmations` merge with the earlier ones.
+    """
+    states = _transaction_states(responses.sparkSession, output)
 
     def follow(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, merge_progress, batch_id)
+        with cached(merge_progress(batch)) as own:
+            states.append(own, periods_of(own, "first_seen"), batch_id)
 
     return start_batches(as_progress(bitcoin.details(responses)), follow, output, trigger)
 
 
+def read_confirmations(spark: SparkSession, output: str) -> DataFrame:
+    """Each transaction that was first seen pending, and how long it waited, as of the latest batch."""
+    return waits(_transaction_states(spark, output).read())
+
+
+def _transaction_states(spark: SparkSession, output: str) -> BatchLog:
+    return BatchLog(spark, f"{output}/transactions", "first_seen", compact=merge_progress)
+
+
 def stream_btc_detail_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List entries with the details that arrived within ten minutes of them."""
     output = scratch_folder(spark, "detail-matches")
@@ -87,4 +102,4 @@ def stream_btc_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction that was first seen pending, and how long it waited."""
     output = scratch_folder(spark, "confirmations")
     start_confirmations(stream_table(spark, data_dir, "btc_tx_responses"), output).awaitTermination()
-    return waits(read_output(spark, f"{output}/transactions"))
+    return read_confirmations(spark, output)

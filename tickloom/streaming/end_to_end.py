@@ -1,46 +1,95 @@
-"""The whole price chain in one run: producer, metrics job, consumer, and the charted minute series."""
+"""The whole price chain as one system: producer, metrics job, consumer, and the store that the charts read."""
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators import metrics
 from tickloom.operators.documents import accepted
-from tickloom.operators.resample import sample_and_hold
-from tickloom.plans.polls.producer import run_producer
-from tickloom.sources.folders import write_samples
-from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import read_tables
-from tickloom.sources.topics import MESSAGE_ORDER, read_messages, stream_messages
+from tickloom.plans.polls.producer import check_polls, history_of, run_producer
+from tickloom.session import side_by_side
+from tickloom.sources import topics
+from tickloom.sources.folders import write_batch
+from tickloom.sources.quarantine import quarantine_path, rejects
+from tickloom.sources.schemas import TABLES
+from tickloom.sources.scratch import cached, scratch_folder
+from tickloom.sources.tables import read_files, read_tables, stream_table, table_path
 from tickloom.streaming.metrics import start_consumer, start_metrics_job
+from tickloom.streaming.run_log import RunLog
+from tickloom.streaming.runner import AVAILABLE_NOW, start_batches
+from tickloom.streaming.sampler import basket_totals, gauge_settings, send_counts, start_sampler
 
 
 def run_price_chain(spot: DataFrame, history: DataFrame, output: str) -> DataFrame:
-    """Pass the polls through every stage, each reading the folder topic that the one before it wrote.
+    """Pass stored polls through every stage, and return the six gauges at every minute with the poll that set them.
 
-    Each stage keeps its own progress, so running the chain again handles only what is new. A late poll
-    can change any minute of the chart, so the samples are drawn afresh from the metric topic.
+    Each stage reads the folder topic of the one before it and keeps its own progress. Running the chain again
+    parses only the polls that aren't published yet, and redraws only the dates that they affect.
     """
-    spark = spot.sparkSession
-    tick_topic, metric_topic = f"{output}/topics/ticks", f"{output}/topics/metrics"
+    spark, tick_topic = spot.sparkSession, f"{output}/topics/ticks"
     run_producer(spot, history, tick_topic, f"{output}/producer")
-    start_metrics_job(stream_messages(spark, tick_topic), metric_topic, f"{output}/metrics-job").awaitTermination()
-    start_consumer(stream_messages(spark, metric_topic), f"{output}/consumer").awaitTermination()
-    return write_samples(gauge_chart(read_messages(spark, metric_topic)), f"{output}/samples")
+    _drain_later_stages(spark, tick_topic, output)
+    return read_chart_store(spark, output).select("metric", F.col("ts").alias("sample_ts"), "sample_value", "poll_id")
 
 
-def gauge_chart(messages: DataFrame) -> DataFrame:
-    """The six gauges at every minute, with the poll whose message set them, however old that is.
+def start_monitored_chain(
+    spot: DataFrame, history_path: str, destination: str, output: str, trigger: str = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Run the chain live, keeping in ``samples`` the gauges, the basket total and the producer's send counts.
 
-    The producer writes a single partition, in which a message's offset is its poll's id.
+    Each batch of polls is published to the tick topic ``destination`` and accounted for in the producer's log.
+    The later stages then catch up, so the store is current whenever a batch has ended.
     """
-    settings = accepted(metrics.check_metrics(messages)).drop("payload")
-    held = metrics.unpivot_metrics(sample_and_hold(settings, ["partition_no"], MESSAGE_ORDER))
-    return held.select("metric", "sample_ts", "sample_value", F.col("offset_no").alias("poll_id"))
+    spark, own_output = spot.sparkSession, f"{output}/producer"
+    log = RunLog(spark, own_output)
+
+    def produce(batch: DataFrame, batch_id: int) -> None:
+        with log.until_death(batch_id):
+            began = time.monotonic()
+            history = read_files(batch.sparkSession, history_path, TABLES["history_responses"])
+            with cached(batch):
+                # The history may grow, so the verdicts are fixed before anything is done about them.
+                verdicts = check_polls(batch, history_of(batch, history))
+                checked = write_batch(verdicts, f"{own_output}/polls", batch_id)
+            write_batch(rejects(checked, "poll", "offset_no", "ts", "body"), quarantine_path(own_output), batch_id)
+            polls = checked.select(F.col("offset_no").alias("poll_id"), "ts", F.col("error").alias("reason"))
+            log.fetched(polls, began, batch_id)
+            publish = partial(topics.write_message_batch, accepted(checked), destination, batch_id, own_output)
+            log.send(polls.where(F.isnull("reason")), publish, batch_id)
+            own_metrics = [basket_totals(topics.stream_messages(spark, destination)), send_counts(log.stream())]
+            _drain_later_stages(spark, destination, output, own_metrics)
+
+    return start_batches(spot, produce, output, trigger)
+
+
+def read_chart_store(spark: SparkSession, output: str) -> DataFrame:
+    """The chain's samples, in the form that the dashboards read, with the ``poll_id`` that set the gauges."""
+    return read_files(spark, f"{output}/samples", f"{TABLES['metric_samples']}, poll_id long")
+
+
+def _drain_later_stages(spark: SparkSession, tick_topic: str, output: str, readings: Sequence[DataFrame] = ()) -> None:
+    metric_topic = f"{output}/topics/metrics"
+    start_metrics_job(topics.stream_messages(spark, tick_topic), metric_topic, f"{output}/metrics-job").awaitTermination()
+    messages = topics.stream_messages(spark, metric_topic)
+    consumer = start_consumer(messages, f"{output}/consumer")
+    sampler = start_sampler([gauge_settings(messages), *readings], f"{output}/samples", f"{output}/sampler")
+    side_by_side(spark, [consumer.awaitTermination, sampler.awaitTermination])
 
 
 def prices_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute series at the end of the price chain."""
     spot, history = read_tables(spark, data_dir, "spot_responses", "history_responses")
     return run_price_chain(spot, history, scratch_folder(spark, "price-chain"))
+
+
+def stream_monitored_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live chain's store: the six gauges, the basket total and the two send counters at every minute."""
+    output, spot = scratch_folder(spark, "live-chain"), stream_table(spark, data_dir, "spot_responses")
+    history_path = table_path(data_dir, "history_responses")
+    start_monitored_chain(spot, history_path, f"{output}/topics/ticks", output).awaitTermination()
+    return read_chart_store(spark, output).select("job", "metric", F.col("ts").alias("sample_ts"), "sample_value")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import MINUTE, period_index, seconds_between
+from tickloom.functions.clock import MINUTE, add_seconds, period_index, seconds_between
 from tickloom.operators import feed
 from tickloom.sources.folders import write_batch
 from tickloom.sources.keyed_table import KeyedTable, read_output
@@ -19,11 +19,7 @@ from tickloom.streaming.runner import AVAILABLE_NOW, start_distinct_batches
 
 
 def start_sections(
-    frames: DataFrame,
-    output: str,
-    wanted: Sequence[str] | None = None,
-    max_lateness: str | None = None,
-    trigger: str = AVAILABLE_NOW,
+    frames: DataFrame, output: str, wanted: Sequence[str] | None = None, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Append each new frame's top-level members, or only the ``wanted`` ones, to ``sections``."""
 
@@ -32,27 +28,33 @@ def start_sections(
             write_batch(feed.rejected_frames(checked), quarantine_path(output), batch_id)
             write_batch(feed.sections(checked, wanted), f"{output}/sections", batch_id)
 
-    return start_distinct_batches(frames, "frame_id", "received_at", split, output, max_lateness, trigger)
+    return start_distinct_batches(frames, "frame_id", "received_at", split, output, trigger)
 
 
-def start_sessions(
-    frames: DataFrame, output: str, gap_s: int = MINUTE, max_lateness: str | None = None, trigger: str = AVAILABLE_NOW
-) -> StreamingQuery:
+def start_sessions(frames: DataFrame, output: str, gap_s: int = MINUTE, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Keep in ``sessions`` each connection's periods without a silence of more than ``gap_s``.
 
     A streaming ``session_window`` shows a session only once a watermark has closed it, and then ignores
     late frames. Here open sessions are in the table too, and a late frame can still join two of them.
+    Sessions lie in the hour of their end, and only the hours of those next to a new frame are rewritten.
     """
-    table = KeyedTable(frames.sparkSession, f"{output}/sessions", ["connection_id"], time="started_at")
+    table = KeyedTable(frames.sparkSession, f"{output}/sessions", ["connection_id"], time="ended_at", hourly=True)
+
+    def next_to(new: DataFrame) -> DataFrame:
+        reach = new.select("connection_id", add_seconds("started_at", -gap_s), add_seconds("ended_at", gap_s))
+        reach = reach.toDF("connection", "since", "until")
+        meets = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
+        stored = table.read(since=reach.select(F.col("since").alias("ended_at")))
+        return stored.join(reach, (F.col("connection_id") == F.col("connection")) & meets, "left_semi")
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         at = F.col("received_at")
         singles = batch.withColumns({"started_at": at, "ended_at": at, "frames": F.lit(1)})
-        table.merge(singles, lambda sessions: merge_sessions(sessions, gap_s), batch_id)
+        table.merge(singles, lambda sessions: merge_sessions(sessions, gap_s), batch_id, affected=next_to)
 
     size = F.zeroifnull(F.octet_length("payload")).alias("payload_bytes")
     sized = frames.select("frame_id", "connection_id", "received_at", size)
-    return start_distinct_batches(sized, "frame_id", "received_at", extend, output, max_lateness, trigger)
+    return start_distinct_batches(sized, "frame_id", "received_at", extend, output, trigger)
 
 
 def merge_sessions(sessions: DataFrame, gap_s: int) -> DataFrame:

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import MINUTE, period_start
+from tickloom.functions.clock import MINUTE, lookback_bounds, period_start
 from tickloom.operators import series
 from tickloom.operators.asof import lookback_price, within_lookback
+from tickloom.operators.documents import is_http_ok, parse_responses
+from tickloom.operators.picking import latest
 from tickloom.operators.polls import spot_prices
 from tickloom.operators.quotes import watched
 from tickloom.operators.ticks import encode_ticks
 from tickloom.sources import topics
 from tickloom.sources.folders import write_batch
 from tickloom.sources.keyed_table import KeyedTable, read_output
+from tickloom.sources.quarantine import quarantine_path, rejects
 from tickloom.sources.schemas import TABLES
 from tickloom.sources.scratch import cached, scratch_folder
-from tickloom.sources.tables import read_files, read_table, stream_table, table_path
+from tickloom.sources.tables import read_dates, read_table, stream_table, table_path
+from tickloom.streaming.run_log import RunLog
 from tickloom.streaming.runner import AVAILABLE_NOW, start_batches, start_distinct_batches
 
 
@@ -31,23 +39,63 @@ def start_producer(
 ) -> StreamingQuery:
     """Publish one tick per poll, pairing its watched prices with the quotes stored a day earlier.
 
-    The history is opened anew for every batch, so it may grow while the job runs, and only the range of
-    time that the batch looks back to is read. The prices behind the ticks are kept in ``prices``.
+    The history is opened anew for every batch, so it may grow while the job runs. Of an archive by date, only
+    the dates that the batch looks back to are opened. The prices behind the ticks are kept in ``prices``.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(watched(spot_prices(batch), watchlist)) as polled:
-            history = within_lookback(read_files(batch.sparkSession, history_path, TABLES["price_quotes"]), polled)
-            paired = lookback_price(polled, watched(history, watchlist)).drop("ref_seq", "ref_ts")
-            prices = write_batch(paired, f"{output}/prices", batch_id)
+        prices = _pair_prices(batch, batch_id, watchlist, history_path, output)
         topics.write_message_batch(encode_ticks(prices), destination, batch_id, output)
 
     return start_batches(spot, publish, output, trigger)
 
 
-def start_counters(
-    log: DataFrame, output: str, by: str = "instance", max_lateness: str | None = None, trigger: str = AVAILABLE_NOW
+def start_monitored_producer(
+    spot: DataFrame,
+    watchlist: DataFrame,
+    history_path: str,
+    destination: str,
+    output: str,
+    name: str = "producer",
+    trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
+    """Run the continuous producer and account for its work.
+
+    Every fetch and send is timed in ``log``, polls without a tick go to the quarantine, and ``monitor/counters``
+    follows the log after each batch.
+    """
+    log = RunLog(spot.sparkSession, output, name)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with log.until_death(batch_id), cached(batch):
+            began = time.monotonic()
+            prices = _pair_prices(batch, batch_id, watchlist, history_path, output)
+            priced = prices.select("poll_id", "ts").distinct()
+            failed = write_batch(_failed_polls(batch.join(priced, "poll_id", "anti")), quarantine_path(output), batch_id)
+            unpriced = failed.select(F.col("document_id").cast("long").alias("poll_id"), "ts", "reason")
+            log.fetched(unpriced.unionByName(priced, allowMissingColumns=True), began, batch_id)
+            send = partial(topics.write_message_batch, encode_ticks(prices), destination, batch_id, output)
+            log.send(priced, send, batch_id)
+            start_counters(log.stream(), f"{output}/monitor").awaitTermination()
+
+    return start_batches(spot, publish, output, trigger)
+
+
+def _failed_polls(polls: DataFrame) -> DataFrame:
+    reason = F.when(~is_http_ok(), "http").when(F.isnull("doc"), "json").otherwise("no_price")
+    return rejects(parse_responses(polls).withColumn("error", reason), "poll", "poll_id", "fetched_at", "body")
+
+
+def _pair_prices(polls: DataFrame, batch_id: int, watchlist: DataFrame, history_path: str, output: str) -> DataFrame:
+    """Store and return a batch's watched prices, each with the pair's price of a day earlier."""
+    with cached(watched(spot_prices(polls), watchlist)) as polled:
+        looked_at = polled.select(lookback_bounds("ts").alias("range")).select("range.*")
+        history = read_dates(polls.sparkSession, history_path, TABLES["price_quotes"], looked_at)
+        paired = lookback_price(polled, watched(within_lookback(history, polled), watchlist))
+        return write_batch(paired.drop("ref_seq", "ref_ts"), f"{output}/prices", batch_id)
+
+
+def start_counters(log: DataFrame, output: str, by: str = "instance", trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Keep in ``counters`` the sent and failed messages and the stage timings, per ``instance`` or ``producer``."""
     table = KeyedTable(log.sparkSession, f"{output}/counters", [by])
 
@@ -58,7 +106,7 @@ def start_counters(
         table.merge(batch.groupBy(by).agg(*series.delivery_counts(), *series.stage_timings()), add_up, batch_id)
 
     entries = log.select("seq", "ts", by, "stage", "ok", "duration_s")
-    return start_distinct_batches(entries, "seq", "ts", count, output, max_lateness, trigger)
+    return start_distinct_batches(entries, "seq", "ts", count, output, trigger)
 
 
 def start_error_rates(
@@ -66,14 +114,13 @@ def start_error_rates(
     output: str,
     window_s: int = 30 * MINUTE,
     slide_s: int = 5 * MINUTE,
-    max_lateness: str | None = None,
     trigger: str = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Keep in ``rates`` each producer's share of failed sends over sliding windows."""
     if window_s % slide_s:
         raise ValueError("window_s must be a multiple of slide_s")
     keys = ["producer", "window_start"]
-    table = KeyedTable(log.sparkSession, f"{output}/rates", keys, time="window_start")
+    table = KeyedTable(log.sparkSession, f"{output}/rates", keys, time="window_start", hourly=True)
 
     def add_up(counts: DataFrame) -> DataFrame:
         totals = counts.groupBy(*keys).agg(F.sum("sent").alias("sent"), F.sum("errors").alias("errors"))
@@ -88,13 +135,13 @@ def start_error_rates(
         table.merge(slides.withColumn("window_start", window["start"]), add_up, batch_id)
 
     sends = log.where((F.col("stage") == series.SEND) & F.col("ok").isNotNull()).select("seq", "ts", "producer", "ok")
-    return start_distinct_batches(sends, "seq", "ts", count, output, max_lateness, trigger)
+    return start_distinct_batches(sends, "seq", "ts", count, output, trigger)
 
 
-def _run_producer(spark: SparkSession, data_dir: str) -> str:
+def _run_producer(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery] = start_producer) -> str:
     output = scratch_folder(spark, "live-producer")
     spot, watchlist = stream_table(spark, data_dir, "spot_responses"), read_table(spark, data_dir, "watchlist")
-    start_producer(spot, watchlist, table_path(data_dir, "price_quotes"), f"{output}/ticks", output).awaitTermination()
+    start(spot, watchlist, table_path(data_dir, "price_quotes"), f"{output}/ticks", output).awaitTermination()
     return output
 
 
@@ -115,6 +162,13 @@ def stream_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select(F.col("offset_no").alias("poll_id"), "ts", F.col("payload").cast("string"))
 
 
+def stream_monitored_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continuous producer's own log: each poll's fetch, and the last attempt to send its tick."""
+    entries = RunLog(spark, _run_producer(spark, data_dir, start_monitored_producer)).read()
+    attempts = entries.where(F.col("stage") != series.UPTIME).select("poll_id", "stage", "ts", "ok", "reason", "duration_s")
+    return latest(attempts, ["poll_id", "stage"], ["ok"])
+
+
 def stream_producer_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters of each process run."""
     return _run_counters(spark, data_dir, "instance")

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import HOUR, MINUTE, lookback_bounds, period_index, period_start
+from tickloom.functions.clock import DAY, HOUR, MINUTE, lookback_bounds, period_index, period_start
 from tickloom.operators.asof import lookback_price, within_lookback
 from tickloom.operators.candles import as_candles, finish_candles, merge_candles
 from tickloom.operators.picking import latest
 from tickloom.operators.quotes import PAIR, usable, with_changes
-from tickloom.sources.folders import days_of, write_batch
+from tickloom.sources.folders import write_batch
 from tickloom.sources.keyed_table import KeyedTable, read_output
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import stream_table
-from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, start_batches, start_distinct_batches
+from tickloom.streaming.batch_log import BatchLog, periods_of, shifted
+from tickloom.streaming.runner import AVAILABLE_NOW, start_batches, start_distinct_batches
 
 
 def start_changes(quotes: DataFrame, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
@@ -28,14 +26,15 @@ def start_changes(quotes: DataFrame, output: str, trigger: str = AVAILABLE_NOW)
     an hour in which it brought their pair something new. Nothing stored is rewritten. A match can only
     be replaced by an earlier one, so no row needs to be withdrawn either. See :func:`read_changes`.
     """
-    history = BatchLog(f"{output}/history", "ts")
+    history = BatchLog(quotes.sparkSession, f"{output}/history", "ts")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         fresh = history.append_unseen(batch, ["seq"], batch_id)
-        days = days_of(fresh, "ts")
-        affected = _looking_back_to(history.earlier(fresh, _shifted(days, 0, 1), batch_id), fresh)
+        a_day_on = shifted(periods_of(fresh, "ts"), DAY - HOUR, DAY + 1)
+        affected = _looking_back_to(history.earlier(fresh, a_day_on, batch_id), fresh)
         probes = fresh.withColumn("revised", F.lit(False)).unionByName(affected.withColumn("revised", F.lit(True)))
-        known = history.earlier(fresh, _shifted(days, -1, 0, 1), batch_id).unionByName(fresh)
+        a_day_back = shifted(periods_of(probes, "ts"), -DAY - 1, HOUR - DAY)
+        known = history.earlier(fresh, a_day_back, batch_id).unionByName(fresh)
         matched = lookback_price(probes, within_lookback(known, probes)).where(F.col("ref_seq").isNotNull())
         write_batch(with_changes(matched.drop("ref_ts")), f"{output}/changes", batch_id)
 
@@ -52,20 +51,16 @@ def read_changes(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_candles(
-    quotes: DataFrame,
-    output: str,
-    window_s: int = 5 * MINUTE,
-    max_lateness: str | None = None,
-    trigger: str = AVAILABLE_NOW,
+    quotes: DataFrame, output: str, window_s: int = 5 * MINUTE, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep ``candles`` current for every pair, merging each quote into its window exactly once."""
-    table = KeyedTable(quotes.sparkSession, f"{output}/candles", [*PAIR, "window_start"], time="window_start")
+    table = KeyedTable(quotes.sparkSession, f"{output}/candles", [*PAIR, "window_start"], "window_start", hourly=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         singles = as_candles(batch, period_start("ts", window_s).alias("window_start"))
         table.merge(singles, lambda candles: merge_candles(candles, "window_start"), batch_id)
 
-    return start_distinct_batches(usable(quotes), "seq", "ts", merge, output, max_lateness, trigger)
+    return start_distinct_batches(usable(quotes), "seq", "ts", merge, output, trigger)
 
 
 def _looking_back_to(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -76,10 +71,6 @@ def _looking_back_to(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return looking_back.join(range_starts, [*PAIR, "hour"], "left_semi").drop("hour")
 
 
-def _shifted(days: Iterable[date], *offsets: int) -> set[date]:
-    return {day + timedelta(offset) for day in days for offset in offsets}
-
-
 def stream_lookback_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour changes of every streamed quote that has an earlier price."""
     output = scratch_folder(spark, "live-changes")

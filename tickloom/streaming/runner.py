@@ -1,27 +1,20 @@
-"""Start a stream with a checkpoint, and remember what its earlier batches have seen."""
+"""Start a stream with a checkpoint, and hand its micro-batches to a job."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import utc_day
-from tickloom.sources.folders import days_of, not_yet_in, read_days, replace_partitions
-from tickloom.sources.scratch import cached
+from tickloom.streaming.batch_log import BatchLog
 
 AVAILABLE_NOW = "available-now"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 4
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CHANGING_A_SETTING = Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -42,30 +35,19 @@ def start_batches(stream: DataFrame, handle: BatchHandler, output: str, trigger:
 
 
 def start_distinct_batches(
-    stream: DataFrame, key: str, time: str, handle: BatchHandler, output: str, max_lateness: str | None, trigger: str
+    stream: DataFrame, key: str, time: str, handle: BatchHandler, output: str, trigger: str
 ) -> StreamingQuery:
     """Like :func:`start_batches`, but of the copies that share a ``key`` only the first reaches ``handle``.
 
-    By default a copy is recognised however late it comes, from a log of all rows. With ``max_lateness``,
-    Spark's state store holds just the recent keys. That spares each batch its scan of the log, but rows
-    that come later still are dropped. The choice holds for the life of ``output``.
+    A copy is recognised however late it comes. Copies share their ``time``, so a batch looks only at what
+    was logged for the minutes of its own rows.
     """
-    seen = BatchLog(f"{output}/seen", time)
+    seen = BatchLog(stream.sparkSession, f"{output}/seen", time, compact=lambda rows: rows.select(key, time))
 
     def handle_unseen(batch: DataFrame, batch_id: int) -> None:
         handle(seen.append_unseen(batch, [key], batch_id), batch_id)
 
-    def handle_whole(batch: DataFrame, batch_id: int) -> None:
-        # The state advances only as the batch is read, and a handler may skip a batch that it has had.
-        with cached(batch):
-            batch.count()
-            handle(batch, batch_id)
-
-    if not max_lateness:
-        return start_batches(stream, handle_unseen, output, trigger)
-    recent = stream.withWatermark(time, max_lateness).dropDuplicates([key, time])
-    with _setting(stream.sparkSession, _STATE_STORE, _STATE_ON_DISK):
-        return start_batches(recent, handle_whole, output, trigger)
+    return start_batches(stream, handle_unseen, output, trigger)
 
 
 def start_updates(aggregate: DataFrame, handle: BatchHandler, output: str, trigger: str) -> StreamingQuery:
@@ -78,38 +60,6 @@ def start_updates(aggregate: DataFrame, handle: BatchHandler, output: str, trigg
         return checkpointed(aggregate, output, trigger).outputMode("update").foreachBatch(handle).start()
 
 
-def forget_after(stream: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
-    """With ``max_lateness``, let Spark drop older state and the rows that would need it; else keep all."""
-    return stream.withWatermark(time, max_lateness) if max_lateness else stream
-
-
-class BatchLog:
-    """The rows of a stream's batches so far, in folders by the date of ``time`` and by batch."""
-
-    def __init__(self, path: str, time: str) -> None:
-        self._path = path
-        self._time = time
-
-    def earlier(self, like: DataFrame, days: Iterable[date], batch_id: int) -> DataFrame:
-        """What the batches before ``batch_id`` logged for ``days``, in the columns of ``like``."""
-        return self._read(like, days).where(F.col("batch_id") < batch_id).select(*like.columns)
-
-    def append(self, rows: DataFrame, days: Iterable[date], batch_id: int) -> DataFrame:
-        """Log a batch's rows, which fall on ``days``, and return them read back. A replay replaces them."""
-        labelled = rows.withColumns({"day": utc_day(self._time), "batch_id": F.lit(batch_id)})
-        replace_partitions(labelled, self._path, "day", "batch_id")
-        return self._read(rows, days).where(F.col("batch_id") == batch_id).select(*rows.columns)
-
-    def append_unseen(self, batch: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """Log and return the rows that no earlier batch had. Rows with equal ``keys`` must be copies."""
-        days = days_of(batch, self._time)
-        return self.append(not_yet_in(self.earlier(batch, days, batch_id), batch.distinct(), keys), days, batch_id)
-
-    def _read(self, like: DataFrame, days: Iterable[date]) -> DataFrame:
-        schema = StructType(list(like.schema)).add("day", "date").add("batch_id", "long")
-        return read_days(like.sparkSession, self._path, schema, days)
-
-
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     with _CHANGING_A_SETTING:

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.clock import utc_day
 from tickloom.operators.picking import earliest
 from tickloom.operators.ticks import batch_total, decode_ticks, tick_returns
-from tickloom.sources.folders import already_in, days_of, write_batch
+from tickloom.sources.folders import already_in, write_batch
 from tickloom.sources.keyed_table import KeyedTable, read_output
 from tickloom.sources.schemas import MESSAGE
 from tickloom.sources.scratch import cached, scratch_folder
 from tickloom.sources.tables import stream_table
 from tickloom.sources.topics import MESSAGE_ID, label_topics
-from tickloom.streaming.runner import AVAILABLE_NOW, BatchLog, checkpointed, forget_after, start_batches, start_updates
+from tickloom.streaming.batch_log import BatchLog, periods_of
+from tickloom.streaming.runner import AVAILABLE_NOW, checkpointed, start_batches, start_updates
 
 _COPIES = ["ts", "partition_no", "digest"]
 _ALERT = ["asset", "direction", "hour_start"]
@@ -38,14 +39,14 @@ def start_deduplication(ticks: DataFrame, output: str, trigger: str = AVAILABLE_
 
     Copies in later batches are noted in ``late_copies``, so that stored payloads are never rewritten.
     """
-    messages = BatchLog(f"{output}/messages", "ts")
+    messages = BatchLog(ticks.sparkSession, f"{output}/messages", "ts", compact=lambda rows: rows.select(*_COPIES))
 
     def deduplicate(batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch, "ts")
+        periods = periods_of(batch, "ts")
         counted = earliest(batch, _COPIES, ["offset_no"], copies=F.count("*"), payload=F.any_value("payload"))
-        repeated = already_in(messages.earlier(counted, days, batch_id), counted, _COPIES).drop("payload")
-        late = write_batch(repeated, f"{output}/late_copies", batch_id)
-        messages.append(counted.join(late, _COPIES, "left_anti"), days, batch_id)
+        stored = messages.earlier(counted.select(*_COPIES), periods, batch_id)
+        late = write_batch(already_in(stored, counted, _COPIES).drop("payload"), f"{output}/late_copies", batch_id)
+        messages.append(counted.join(late, _COPIES, "left_anti"), periods, batch_id)
 
     digest = F.unhex(F.coalesce(F.sha2("payload", 256), F.lit("")))
     return start_batches(ticks.withColumn("digest", digest), deduplicate, output, trigger)
@@ -60,22 +61,16 @@ def read_distinct_messages(spark: SparkSession, output: str) -> DataFrame:
     return joined.select("partition_no", offset.alias("offset_no"), "ts", copies.alias("copies"), "payload")
 
 
-def start_minute_totals(
-    ticks: DataFrame, output: str, max_lateness: str | None = None, trigger: str = AVAILABLE_NOW
-) -> StreamingQuery:
+def start_minute_totals(ticks: DataFrame, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Keep in ``totals`` the baskets summed over each minute's ticks, revising minutes that get late ones."""
     table = KeyedTable(ticks.sparkSession, f"{output}/totals", ["window_start"], time="window_start")
-    totals = batch_total(forget_after(decode_ticks(ticks), "ts", max_lateness), F.window("ts", "1 minute"))
+    totals = batch_total(decode_ticks(ticks), F.window("ts", "1 minute"))
     minutes = totals.select(F.col("window.start").alias("window_start"), "ticks", "total_usd")
     return start_updates(minutes, lambda changed, _: table.upsert(changed), output, trigger)
 
 
 def start_move_alerts(
-    ticks: DataFrame,
-    output: str,
-    threshold: float = 0.02,
-    max_lateness: str | None = None,
-    trigger: str = AVAILABLE_NOW,
+    ticks: DataFrame, output: str, threshold: float = 0.02, trigger: str = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Raise one alert per asset, direction and hour in which the 24-hour return reaches ``threshold``.
 
@@ -86,7 +81,7 @@ def start_move_alerts(
     table = KeyedTable(ticks.sparkSession, f"{output}/alerts", _ALERT, time="hour_start")
     performance = F.col("performance")
     alerts = (
-        forget_after(tick_returns(ticks), "ts", max_lateness)
+        tick_returns(ticks)
         .where(F.abs(performance) >= threshold)
         .groupBy("asset", F.when(performance > 0, "up").otherwise("down").alias("direction"), F.window("ts", "1 hour"))
         .agg(
@@ -99,7 +94,7 @@ def start_move_alerts(
 
     def announce(changed: DataFrame, batch_id: int) -> None:
         with cached(changed):
-            raised = changed.join(table.read(), _ALERT, "left_anti") if table.exists() else changed
+            raised = changed.join(table.read(at=changed), _ALERT, "left_anti") if table.exists() else changed
             write_batch(raised, f"{output}/notices", batch_id)
             table.upsert(changed)
 
