@@ -7,6 +7,8 @@ An empty table passes through as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tickloom.llm.mixing import cyclic_weights, mix_sources
 from tickloom.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, TOXIC_FROM, read_corpus_table, tokenizer_file
 from tickloom.llm.steps import Step, one_per_id
 from tickloom.llm.toxicity import score_toxicity, train_toxicity_model
+from tickloom.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.drop()
         docs, previous = written.rows, written
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the encoded mix")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)

@@ -17,28 +17,17 @@ from tokenizers import Tokenizer
 from tests.llm import brute_force
 from tests.support import assert_same_table, grouped, input_table, records, tuples
 from tickloom.llm import queries
+from tickloom.llm.__main__ import main
 from tickloom.sources.tables import table_path
 from tickloom.statements import duckdb_sql
 
 TABLES = ("documents", "labels", "embeddings")
-QUERIES = [
-    queries.near_copies,
-    queries.source_mix,
-    queries.repeated_passages,
-    queries.document_toxicity,
-    queries.exact_copies,
-    queries.stored_tokens,
-    queries.bpe_round_trip,
-    queries.document_languages,
-    queries.document_secrets,
-    queries.nearest_vectors,
-]
 
 
 def run_all(spark, data_dir):
     """A small query leaves most cores idle, so several run at once."""
     with ThreadPoolExecutor(4) as pool:
-        return {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in QUERIES}
+        return {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in queries.REPORTS}
 
 
 @pytest.fixture(scope="module")
@@ -139,6 +128,11 @@ def test_each_source_comes_within_a_document_of_its_target(result, texts):
         assert abs(sum(row["taken"] for row in own) - own[0]["target"]) <= max(row["size"] for row in own)
 
 
+def test_a_report_can_be_saved_from_the_command_line(spark, result, sample_dir, output):
+    main(["document_secrets", "--data", sample_dir, "--save", output])
+    assert_same_table(spark.read.parquet(output), result(queries.document_secrets))
+
+
 def test_empty_tables_give_no_rows_of_the_usual_columns(spark, result, sample_dir, tmp_path):
     for table in TABLES:
         pq.write_table(input_table(sample_dir, table)[:0], table_path(tmp_path, table))

@@ -127,3 +127,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+REPORTS = (
+    exact_copies,
+    repeated_passages,
+    near_copies,
+    document_languages,
+    document_toxicity,
+    document_secrets,
+    nearest_vectors,
+    source_mix,
+    bpe_round_trip,
+    stored_tokens,
+)
