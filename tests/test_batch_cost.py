@@ -62,7 +62,8 @@ def test_new_frames_rewrite_only_the_sessions_next_to_them(spark, tmp_path):
 
 
 def test_only_the_wanted_dates_of_an_archive_are_opened(spark, output):
-    folders.replace_days(frame(spark, "price_quotes", [(day, at(days=day), "a", "usd", 1.0) for day in range(7)]), output, "ts")
+    week = frame(spark, "price_quotes", [(day, at(days=day), "a", "usd", 1.0) for day in range(7)])
+    folders.replace_days(week, output, "ts")
     history = read_dates(spark, output, TABLES["price_quotes"], frame(spark, "ts timestamp", [(at(days=3, hours=5),)]))
     assert (tuples(history, "seq"), len(history.inputFiles())) == ([(3,)], 1)
 

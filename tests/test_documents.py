@@ -33,9 +33,11 @@ def test_complete_objects_are_those_that_python_reads(spark):
 
 
 def test_valid_json_beyond_the_limits_of_the_parser_is_not_just_called_incomplete(spark):
-    texts = ['{"a": 1', json.dumps({"k" * 60_000: 1}), '{"a": ' + "1" * 1_200 + "}", '{"a":' * 1_100 + "1" + "}" * 1_100]
+    long_number, deep = '{"a": ' + "1" * 1_200 + "}", '{"a":' * 1_100 + "1" + "}" * 1_100
+    texts = ['{"a": 1', json.dumps({"k" * 60_000: 1}), long_number, deep]
     parsed = parse_documents(frame(spark, "id long, payload string", enumerate(texts)), "payload")
-    assert ["limits of the parser" in error for _, error in tuples(parsed.select("id", "error"))] == [False, True, True, True]
+    names_limits = ["limits of the parser" in error for _, error in tuples(parsed.select("id", "error"))]
+    assert names_limits == [False, True, True, True]
 
 
 def test_every_part_of_a_transaction_is_checked_for_presence_and_type(spark):

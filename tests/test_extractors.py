@@ -95,7 +95,8 @@ def test_strict_mode_fails_before_writing_but_passes_clean_input(spark, odd_dir,
 def test_strict_extraction_refuses_a_bad_detail_even_after_a_good_one(spark, output, status, fee):
     lists = frame(spark, "btc_list_responses", [(1, at(), 200, json.dumps([payloads.summary("t")]))])
     attempts = enumerate([(200, payloads.transaction()), (status, payloads.transaction(fee=fee))])
-    responses = frame(spark, "btc_tx_responses", [(i, "t", at(i), code, json.dumps(body)) for i, (code, body) in attempts])
+    fetched = [(i, "t", at(i), code, json.dumps(body)) for i, (code, body) in attempts]
+    responses = frame(spark, "btc_tx_responses", fetched)
     with pytest.raises(BadRecordError, match="bitcoin_detail document 1"):
         bitcoin.extract_transactions(lists, responses, output, strict=True)
 
@@ -186,7 +187,8 @@ def test_arrays_are_typed_and_objects_keyed_by_ids_become_maps(spark, output):
 
 def test_sections_beyond_the_limit_share_a_table(spark, output, monkeypatch):
     monkeypatch.setattr(typed_tables, "MOST_MEMBERS", 1)
-    load_typed_tables(frame(spark, "feed_frames", [(i, 0, at(), f'{{"usual": 0, "id{i}": {i}}}') for i in range(3)]), output)
+    frames = [(i, 0, at(), json.dumps({"usual": 0, f"id{i}": i})) for i in range(3)]
+    load_typed_tables(frame(spark, "feed_frames", frames), output)
     assert read_output(spark, f"{output}/tables/usual").count() == 3
     shared = read_output(spark, f"{output}/tables/{typed_tables.SHARED_TABLE}")
     assert tuples(shared, "section", "value") == [(f"id{i}", i) for i in range(3)]

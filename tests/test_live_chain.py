@@ -23,7 +23,8 @@ from tickloom.streaming.run_log import RunLog
 @pytest.fixture
 def polled(spark, tmp_path):
     """Deliver more spot responses, and give the stream of all."""
-    return lambda rows: stream_files(spark, deliver(tmp_path / "spot", "spot_responses", rows), TABLES["spot_responses"])
+    table = "spot_responses"
+    return lambda rows: stream_files(spark, deliver(tmp_path / table, table, rows), TABLES[table])
 
 
 def refuse(*_):
@@ -38,8 +39,9 @@ def test_the_chain_gives_the_same_store_when_polls_come_scattered(spark, polled,
     assert_same_table(store, stated("stream_monitored_chain", odd_dir))
 
 
-def test_a_new_poll_redraws_only_its_day_and_the_panels_show_a_failed_send(spark, polled, tmp_path, output, monkeypatch):
-    calls = [(poll, at(), asset, "usd", 200, payloads.history([0, 100])) for poll in range(4) for asset in ("bitcoin", "ethereum")]
+def test_a_new_poll_redraws_only_its_day_and_panels_show_a_failed_send(spark, polled, tmp_path, output, monkeypatch):
+    body = payloads.history([0, 100])
+    calls = [(poll, at(), asset, "usd", 200, body) for poll in range(4) for asset in ("bitcoin", "ethereum")]
     history = deliver(tmp_path / "history", "history_responses", [(i, *call) for i, call in enumerate(calls)])
     times = [at(-60), at(days=1), at(days=2), at(90, days=2)]
     polls = [(poll, ts, 200, '{"bitcoin": {"usd": 110}, "ethereum": {"usd": 50}}') for poll, ts in enumerate(times)]

@@ -43,7 +43,8 @@ def test_a_rerun_empties_a_date_that_has_no_finite_sample_any_more(spark, output
     samples = [(day, at(days=day), "j", "i", "up", 1.0) for day in range(2)]
     downsample(frame(spark, "metric_samples", samples), output)
     rewritten = frame(spark, "metric_samples", [*samples, (2, at(), "j", "i", "up", math.nan)])
-    assert tuples(downsample(rewritten, output), "step_seconds", "period_start") == [(300, at(days=1)), (3600, at(days=1))]
+    periods = tuples(downsample(rewritten, output), "step_seconds", "period_start")
+    assert periods == [(300, at(days=1)), (3600, at(days=1))]
 
 
 def test_a_producer_counts_on_across_its_runs(spark, data_dir):

@@ -21,7 +21,8 @@ def rows(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    return spark.range(1, ROWS, numPartitions=4).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0)
+    return spark.range(1, ROWS, numPartitions=4).withColumn("key", key)
 
 
 @pytest.fixture

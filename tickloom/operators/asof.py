@@ -24,7 +24,8 @@ def asof_join(rows: DataFrame, points: DataFrame, keys: Sequence[str], at: Colum
     carried = {name: f"_point_{name}" for name in points.drop("at", *keys).columns}
     # Rows of one instant are ordered by a hash, so that they can be split, and the sweep meets the point before them.
     probes = rows.withColumns({"_at": at, "_tie": F.shiftright(F.xxhash64(*rows.columns), 1), "_is_probe": F.lit(True)})
-    marks = points.withColumnsRenamed({**carried, "at": "_at"}).withColumn("_tie", F.lit(2**62 if forward else -(2**63)))
+    met_first = F.lit(2**62 if forward else -(2**63))
+    marks = points.withColumnsRenamed({**carried, "at": "_at"}).withColumn("_tie", met_first)
     nearest = {name: Running(last_present, F.col(name), backward=forward) for name in carried.values()}
     swept = with_running(probes.unionByName(marks, allowMissingColumns=True), keys, ["_at"], nearest, tie_break="_tie")
     match = F.struct(*(F.col(column).alias(name) for name, column in carried.items()))

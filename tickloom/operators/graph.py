@@ -91,14 +91,15 @@ def _follow_waits(waiting: DataFrame, passable: DataFrame) -> DataFrame:
 
     Only a short list may grow, so none gets longer than the node's parents or the square of the limit.
     """
-    ancestors = passable.select(F.col("node").alias("ancestor"), F.col("best").alias("above"), F.col("waits").alias("beyond"))
+    ancestors = passable.select("node", "best", "waits").toDF("ancestor", "above", "beyond")
     above, beyond, hops = F.col("above"), F.col("beyond"), F.col("hops")
     passes = above.isNotNull() & (F.col("may_grow") | (F.size(beyond) <= 1))
     # Distances double for ever on a cycle. They are never used there, so overflow may void them.
     through = F.when(passes, above.withField("negated_depth", F.try_subtract(above["negated_depth"], hops)))
     further = F.transform(beyond, lambda wait: wait.withField("hops", F.try_add(wait["hops"], hops)))
     waits = F.when(passes, further).otherwise(F.array(F.struct("ancestor", "hops")))
-    each = waiting.select("node", "best", (F.size("waits") <= _MOST_WAITS_TO_SKIP).alias("may_grow"), F.inline_outer("waits"))
+    may_grow = (F.size("waits") <= _MOST_WAITS_TO_SKIP).alias("may_grow")
+    each = waiting.select("node", "best", may_grow, F.inline_outer("waits"))
     return (
         join_summary(each, ancestors, ["ancestor"], "left")
         .select("node", F.least("best", through).alias("best"), F.inline_outer(waits))

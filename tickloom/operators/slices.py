@@ -23,7 +23,9 @@ _LEAST_LONG = -(2**63)
 _WHOLE_TYPES = ("timestamp", "bigint", "int", "boolean")
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_width_s: int | None = None) -> DataFrame:
+def with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_width_s: int | None = None
+) -> DataFrame:
     """Add ``_slice``, a number that never falls along a series' ``order``. Where it steps affects only speed.
 
     All series are laid end to end, and that line is cut into equal shares, as measured on a sample. A short

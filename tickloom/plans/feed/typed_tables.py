@@ -119,7 +119,7 @@ def _observed_kinds(records: DataFrame, table: Column) -> DataFrame:
 
 
 def _with_maps(sightings: DataFrame) -> DataFrame:
-    """Merge the paths through the members of wide objects, outermost first, so that no id reaches the driver."""
+    """Merge the paths through the members of wide objects, outermost first, so that no id is ever collected."""
     steps = F.split("path", "/")
     while True:
         members = sightings.where("path != ''").select("table_name", steps.alias("steps")).distinct()
@@ -130,7 +130,8 @@ def _with_maps(sightings: DataFrame) -> DataFrame:
         wide = materialize(counts.where(F.col("keys") > F.when(F.col("is_map"), 1).otherwise(MOST_MEMBERS)))
         depths = wide.select(F.size("parent")).distinct().collect()
         for (depth,) in sorted(depths):
-            through = sightings.withColumn("parent", F.slice(steps, 1, depth)).join(wide, ["table_name", "parent"], "left")
+            below = sightings.withColumn("parent", F.slice(steps, 1, depth))
+            through = below.join(wide, ["table_name", "parent"], "left")
             is_member = F.isnotnull("keys") & ~F.get(steps, depth).isin(_ANY_KEY, feed.ANY_ELEMENT)
             if not through.where(is_member).isEmpty():
                 merged = F.concat_ws("/", "parent", F.lit(_ANY_KEY), F.slice(steps, depth + 2, F.size(steps)))
@@ -183,7 +184,7 @@ class _Shape:
         if kinds == {"object"} and (members := sorted(self._members[path])):
             keys = [feed.path_keys(below)[-1] for below in members]
             names = keys if by_key else _distinct_names(keys)
-            return T.StructType([T.StructField(name, self.type_at(below, by_key)) for name, below in zip(names, members)])
+            return T.StructType(list(map(T.StructField, names, (self.type_at(below, by_key) for below in members))))
         if kinds and kinds <= {"integer", "number"}:
             return T.DoubleType() if "number" in kinds else T.LongType()
         return T.BooleanType() if kinds == {"boolean"} else T.StringType()

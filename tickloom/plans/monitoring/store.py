@@ -70,7 +70,8 @@ def collect_samples(
     covering = reduce(DataFrame.union, (source.select("ts") for source in (samples, log, ticks, metrics)))
     if days:
         held, covering = held.where(utc_day("sample_ts").isin(*days)), covering.where(utc_day("ts").isin(*days))
-    return folders.write_samples(held.select(*SERIES, "sample_ts", "sample_value"), f"{output}/samples", covering=covering)
+    minutes = held.select(*SERIES, "sample_ts", "sample_value")
+    return folders.write_samples(minutes, f"{output}/samples", covering=covering)
 
 
 def regular_samples(samples: DataFrame, step_s: int = MINUTE, max_age_s: int = STALE_AFTER_S) -> DataFrame:

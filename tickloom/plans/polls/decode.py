@@ -28,7 +28,8 @@ def decode_spot_responses(responses: DataFrame, watchlist: DataFrame, output: st
         rejected = rejects(checked, "spot", "poll_id", "ts", "content", position)
         replace_quarantine(rejected, output, times)
         quotes = accepted(checked).join(marks, PAIR, "left").fillna({"watched": False})
-        return replace_days(quotes.select(*polls.POLLED_PAIR, "ts", "price", "watched"), f"{output}/quotes", "ts", times)
+        stored = quotes.select(*polls.POLLED_PAIR, "ts", "price", "watched")
+        return replace_days(stored, f"{output}/quotes", "ts", times)
 
 
 def readable_points(responses: DataFrame) -> DataFrame:

@@ -106,7 +106,9 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     return read_folders(rows.sparkSession, [target.path], rows.schema)
 
 
-def write_samples(samples: DataFrame, path: str, time: str = "sample_ts", covering: DataFrame | None = None) -> DataFrame:
+def write_samples(
+    samples: DataFrame, path: str, time: str = "sample_ts", covering: DataFrame | None = None
+) -> DataFrame:
     """Store one sample per series and time, by date and in order, so that a chart skips most; return the store.
 
     The files have the columns of ``metric_samples``, so whatever reads scraped samples can read the store.

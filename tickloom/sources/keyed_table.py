@@ -125,7 +125,8 @@ class KeyedTable:
     def _period(self) -> Column:
         """The name of a row's period. Names sort like their times."""
         day = utc_day(self.time).cast("string")
-        return day if self._unit == "day" else F.format_string("%sT%02d", day, F.pmod(period_index(self.time, HOUR), 24))
+        hour = F.format_string("%sT%02d", day, F.pmod(period_index(self.time, HOUR), 24))
+        return day if self._unit == "day" else hour
 
     def _periods(self, rows: DataFrame) -> set[str]:
         return {f"{self._unit}={name}" for (name,) in rows.select(self._period()).distinct().collect()}

@@ -69,7 +69,8 @@ class BatchLog:
             if own.stop % length == 0:
                 span = range(own.stop - length, own.stop)
                 parts = [range(start, start + shorter) for start in span[::shorter]]
-                self._write(span, self._read(parts), {period for part in parts for period in self._note(part)["periods"]})
+                held = {period for part in parts for period in self._note(part)["periods"]}
+                self._write(span, self._read(parts), held)
         return read_folders(rows.sparkSession, self._folders([own]), rows.schema)
 
     def append_unseen(self, batch: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
@@ -94,7 +95,8 @@ class BatchLog:
         target = self._location(span)
         if not target.exists():
             draft = target.draft()
-            gather_by_day(rows, self._time).sortWithinPartitions("day", self._time).write.parquet(draft.path, None, "day")
+            in_order = gather_by_day(rows, self._time).sortWithinPartitions("day", self._time)
+            in_order.write.partitionBy("day").parquet(draft.path)
             note = {"schema": rows.schema.jsonValue(), "periods": sorted(periods), "days": draft.names()}
             (draft / _NOTE).create_text(json.dumps(note))
             draft.publish_as(target)

@@ -74,7 +74,8 @@ def read_chart_store(spark: SparkSession, output: str) -> DataFrame:
 
 def _drain_later_stages(spark: SparkSession, tick_topic: str, output: str, readings: Sequence[DataFrame] = ()) -> None:
     metric_topic = f"{output}/topics/metrics"
-    start_metrics_job(topics.stream_messages(spark, tick_topic), metric_topic, f"{output}/metrics-job").awaitTermination()
+    ticks = topics.stream_messages(spark, tick_topic)
+    start_metrics_job(ticks, metric_topic, f"{output}/metrics-job").awaitTermination()
     messages = topics.stream_messages(spark, metric_topic)
     consumer = start_consumer(messages, f"{output}/consumer")
     sampler = start_sampler([gauge_settings(messages), *readings], f"{output}/samples", f"{output}/sampler")

@@ -71,7 +71,8 @@ def start_monitored_producer(
             began = time.monotonic()
             prices = _pair_prices(batch, batch_id, watchlist, history_path, output)
             priced = prices.select("poll_id", "ts").distinct()
-            failed = write_batch(_failed_polls(batch.join(priced, "poll_id", "anti")), quarantine_path(output), batch_id)
+            rejected = _failed_polls(batch.join(priced, "poll_id", "anti"))
+            failed = write_batch(rejected, quarantine_path(output), batch_id)
             unpriced = failed.select(F.col("document_id").cast("long").alias("poll_id"), "ts", "reason")
             log.fetched(unpriced.unionByName(priced, allowMissingColumns=True), began, batch_id)
             send = partial(topics.write_message_batch, encode_ticks(prices), destination, batch_id, output)
@@ -165,7 +166,7 @@ def stream_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monitored_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous producer's own log: each poll's fetch, and the last attempt to send its tick."""
     entries = RunLog(spark, _run_producer(spark, data_dir, start_monitored_producer)).read()
-    attempts = entries.where(F.col("stage") != series.UPTIME).select("poll_id", "stage", "ts", "ok", "reason", "duration_s")
+    attempts = entries.where(F.isnotnull("poll_id")).select("poll_id", "stage", "ts", "ok", "reason", "duration_s")
     return latest(attempts, ["poll_id", "stage"], ["ok"])
 
 

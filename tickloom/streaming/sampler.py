@@ -18,6 +18,7 @@ from tickloom.functions.clock import MINUTE, next_grid_index, utc_day
 from tickloom.operators.documents import accepted
 from tickloom.operators.metrics import GAUGES, check_metrics
 from tickloom.operators.resample import explode_range
+from tickloom.operators.running import last_present
 from tickloom.operators.series import ERROR_COUNTER, SEND, SENT_COUNTER
 from tickloom.operators.ticks import decode_ticks
 from tickloom.plans.monitoring.store import CONSUMER_JOB, METRICS_JOB, PRODUCER_JOB, SOLE_INSTANCE
@@ -44,10 +45,13 @@ def basket_totals(ticks: DataFrame) -> DataFrame:
 def send_counts(log: DataFrame) -> DataFrame:
     """For :func:`start_sampler`: what each logged send adds to the sent and error counters."""
     outcomes = {SENT_COUNTER: F.col("ok"), ERROR_COUNTER: ~F.col("ok")}
-    return log.where(F.col("stage") == SEND).select("ts", *(hit.cast("long").alias(name) for name, hit in outcomes.items()))
+    counts = (hit.cast("long").alias(name) for name, hit in outcomes.items())
+    return log.where(F.col("stage") == SEND).select("ts", *counts)
 
 
-def start_sampler(readings: Sequence[DataFrame], store: str, output: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+def start_sampler(
+    readings: Sequence[DataFrame], store: str, output: str, trigger: str = AVAILABLE_NOW
+) -> StreamingQuery:
     """Sample streams of ``readings`` into ``store`` every minute, from the first setting of the gauges to the last."""
     stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), readings)
     summed = stream.drop("ts", "setting").columns
@@ -74,7 +78,7 @@ def _days_changed_by(batch_id: int, minutes: DataFrame, summed: Sequence[str]) -
     onwards = Window.partitionBy(F.lit(0)).orderBy(F.desc("minute"))
     is_new = F.col("batch_id") == batch_id
     lasts = F.bool_or(is_new).over(along) if set(summed) & set(_COUNTERS) else is_new
-    folds = {name: F.sum(name) if name in _COUNTERS else F.last(name, ignorenulls=True) for name in ["setting", *summed]}
+    folds = {name: F.sum(name) if name in _COUNTERS else last_present(F.col(name)) for name in ["setting", *summed]}
     held = minutes.select(
         "minute",
         *(fold.over(along).alias(name) for name, fold in folds.items()),
@@ -86,7 +90,8 @@ def _days_changed_by(batch_id: int, minutes: DataFrame, summed: Sequence[str]) -
     grid = explode_range(held, F.col("minute"), F.least(F.col("next_minute") - 1, "last_minute"), "slot")
     timed = grid.withColumn("sample_ts", F.timestamp_seconds(F.col("slot") * MINUTE))
     differs = F.col("is_changed") | (F.col("holds_on") & (F.col("slot") > F.col("minute")))
-    return timed.withColumn("redrawn", F.bool_or(differs).over(Window.partitionBy(utc_day("sample_ts")))).where("redrawn")
+    same_day = Window.partitionBy(utc_day("sample_ts"))
+    return timed.withColumn("redrawn", F.bool_or(differs).over(same_day)).where("redrawn")
 
 
 def _samples(grid: DataFrame, summed: Sequence[str]) -> DataFrame:
