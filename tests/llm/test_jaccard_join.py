@@ -71,7 +71,8 @@ def test_sets_at_the_threshold_share_a_signature_within_reach(threshold):
 def test_a_text_has_the_same_shingles_in_any_chunk_of_a_batch():
     texts = [text or "" for text in corpus().values()]
     batch = pa.record_batch({"text": pa.array(texts, pa.binary())})
-    hashes, offsets = zip(*(shingle_sets(chunk["text"], 4) for chunk in chunks([batch[:50], batch[50:]], "text", 9_000)))
+    regrouped = chunks([batch[:50], batch[50:]], "text", 9_000)
+    hashes, offsets = zip(*(shingle_sets(chunk["text"], 4) for chunk in regrouped))
     assert np.concatenate(list(map(np.diff, offsets))).tolist() == [len(shingles(text, 4)) for text in texts]
     assert np.array_equal(np.concatenate(hashes), shingle_sets(batch["text"], 4)[0])
 
@@ -84,7 +85,12 @@ def test_a_long_set_of_frequent_tokens_has_fewer_signatures_than_tokens():
 
 def test_a_large_group_of_near_copies_takes_few_verifications(spark, monkeypatch):
     verified, verify = [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda self, pairs: verified.append(pairs.count()) or verify(self, pairs))
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     docs = as_docs(spark, ((seed, edited(prose(1, 300), seed, edits=2)) for seed in range(1_000)))
     assert JaccardJoin(docs).components().select("component_id").distinct().collect() == [(0,)]
     assert sum(verified) < 3_000

@@ -34,7 +34,8 @@ def test_scores_are_those_of_plain_naive_bayes(model, text):
     counts = {lang: sum((ngrams(own) for label, own in TAUGHT if label == lang), Counter()) for lang, _ in TAUGHT}
     known, odds = sum(counts.values(), Counter()), {}
     for lang, own in counts.items():
-        logs = [n * math.log((own[gram] + 0.1) / (own.total() + 0.1 * 2**20)) for gram, n in ngrams(text).items() if gram in known]
+        smoothed_total = own.total() + 0.1 * 2**20
+        logs = [n * math.log((own[gram] + 0.1) / smoothed_total) for gram, n in ngrams(text).items() if gram in known]
         odds[lang] = math.exp((math.log([label for label, _ in TAUGHT].count(lang)) + sum(logs)) / 4)
     best = max(odds, key=odds.get)
     guess = model.predict(pa.array(["a neighbour", "", text, "ein Nachbar"]))[2].as_py()

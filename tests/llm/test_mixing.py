@@ -44,7 +44,8 @@ def test_every_prefix_of_the_stream_follows_the_targets(mix):
     assert [served.position for served in stream] == [0, *accumulate(served.size for served in stream[:-1])]
     for served in stream:
         taken[by_id[served.doc_id].source] += served.size
-        assert all(abs(taken[source] - taken.total() * target / budget) <= 2 * LONGEST for source, target in targets.items())
+        progress = taken.total() / budget
+        assert all(abs(taken[source] - progress * target) <= 2 * LONGEST for source, target in targets.items())
     assert budget - LONGEST < taken.total() <= budget
 
 
@@ -66,4 +67,5 @@ def test_the_layout_of_the_rows_does_not_matter(spark, configure, mix):
 def test_sources_without_a_usable_weight_give_nothing(spark):
     docs = as_docs(spark, [(1, "long " * 50_000, "a"), (2, "x y", "b"), (3, "x", "c"), (4, "x", "d")], SCHEMA)
     weights = spark.createDataFrame([("a", float("nan")), ("b", 1.0), ("c", None)], "source string, weight double")
-    assert sorted(mix_sources(docs, weights).usage.select("doc_id", "taken").collect()) == [(1, 0), (2, 6), (3, 0), (4, 0)]
+    taken = mix_sources(docs, weights).usage.select("doc_id", "taken")
+    assert sorted(taken.collect()) == [(1, 0), (2, 6), (3, 0), (4, 0)]

@@ -46,7 +46,8 @@ def sha256(content):
 
 
 def library_ids(name, texts):
-    encodings = Tokenizer.from_file(queries.tokenizer_file(name)).encode_batch([*texts.values()], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
+    encodings = tokenizer.encode_batch([*texts.values()], add_special_tokens=False)
     return {doc_id: encoding.ids for doc_id, encoding in zip(texts, encodings)}
 
 
@@ -96,7 +97,8 @@ def test_held_out_languages(result, sample_dir):
 
 
 def test_held_out_toxicity(result, sample_dir, texts):
-    labels, rows = dict(tuples(input_table(sample_dir, "labels"), "doc_id", "toxic")), tuples(result(queries.document_toxicity))
+    labels = dict(tuples(input_table(sample_dir, "labels"), "doc_id", "toxic"))
+    rows = tuples(result(queries.document_toxicity))
     assert [row[:2] for row in rows] == [(doc_id, zlib.crc32(b"%d" % doc_id) % 3 == 1) for doc_id in texts]
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for _, _, score, predicted in rows)
     judged = grouped((row for row in rows if row[1] and row[0] in labels), lambda row: labels[row[0]])
@@ -123,7 +125,8 @@ def test_secrets_found_by_shape_stay_among_all_spans(result, texts):
 
 def test_each_source_comes_within_a_document_of_its_target(result, texts):
     rows = records(result(queries.source_mix))
-    assert [(row["doc_id"], row["size"]) for row in rows] == [(i, len(text.encode().split())) for i, text in texts.items()]
+    sizes = [(doc_id, len(text.encode().split())) for doc_id, text in texts.items()]
+    assert [(row["doc_id"], row["size"]) for row in rows] == sizes
     for own in grouped(rows, lambda row: row["source"]).values():
         assert abs(sum(row["taken"] for row in own) - own[0]["target"]) <= max(row["size"] for row in own)
 

@@ -29,7 +29,7 @@ def test_a_value_is_cut_into_its_patterns(value, parts):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from(["pass", "word", "2001", "0101", "asdf", "abc", "x", "Q", "7", "é"]), max_size=8).map("".join))
+@given(st.lists(st.sampled_from("pass word 2001 0101 asdf abc x Q 7 é".split()), max_size=8).map("".join))
 def test_no_segmentation_is_cheaper(value):
     patterns = list(patterns_by_start(value))
 

@@ -20,7 +20,7 @@ def corpus():
             *ODD_TEXTS,
             *[original] * 3,
             *(edited(original, seed, edits=seed % 9) for seed in range(25)),
-            *(f"{prose(seed, 20)}{passage[seed % 30 : 60 + 2 * seed]}{prose(-seed, seed % 3)}" for seed in range(10, 60)),
+            *(prose(i, 20) + passage[i % 30 : 60 + 2 * i] + prose(-i, i % 3) for i in range(10, 60)),
             *(prose(70, 40)[:length] for length in (99, 99, 100, 100, 101)),
             *("".join(chance.choices("\x00é", [30, 1], k=400)) for _ in range(20)),
         ]

@@ -25,7 +25,9 @@ def searched(vectors, queries, k, page_size):
     return computed
 
 
-@pytest.mark.parametrize("count, width, spread, page_size", [(1, 3, 5, 4), (7, 2, 1, 2), (300, 3, 2, 3), (500, 20, 900, 16)])
+@pytest.mark.parametrize(
+    "count, width, spread, page_size", [(1, 3, 5, 4), (7, 2, 1, 2), (300, 3, 2, 3), (500, 20, 900, 16)]
+)
 def test_the_tree_finds_the_best_despite_ties_and_uneven_lengths(count, width, spread, page_size):
     chance = np.random.default_rng(count)
     vectors = chance.integers(-spread, spread + 1, (count, width)) * chance.integers(3, size=(count, 1))
@@ -48,7 +50,8 @@ def test_a_forest_answers_blocks_of_queries_over_odd_rows(spark):
     chance = np.random.default_rng(2)
     usable = dict(enumerate([*chance.normal(size=(200, 6)).tolist(), *[[0.5] * 6] * 100, [], [3.0], [0.0] * 9], -50))
     unusable = [(500, None), (510, [1.0, None]), (520, [math.nan]), (530, [-math.inf]), (None, [9.0] * 6)]
-    rows = as_docs(spark, [*usable.items(), *list(usable.items())[:30], *unusable], "vec_id long, embedding array<double>")
+    with_repeats = [*usable.items(), *list(usable.items())[:30], *unusable]
+    rows = as_docs(spark, with_repeats, "vec_id long, embedding array<double>")
     vectors = rows.withColumn("vector", quantize("embedding"))
     found = VectorIndex(vectors, tree_size=40, page_size=4).search(vectors.where("vec_id % 10 = 0"), block_size=12)
     floors = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in usable.items()}

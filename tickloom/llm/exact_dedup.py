@@ -95,7 +95,7 @@ def split_buckets(loads: DataFrame, page_bytes: int, depth_limit: int) -> DataFr
 
 
 def directory(buckets: DataFrame, depth: int) -> DataFrame:
-    """The pages behind each ``slot`` after ``depth`` doublings. Each doubling that a bucket sat out doubled its slots."""
+    """The pages behind each ``slot`` after ``depth`` doublings. A bucket that sat one out has twice the slots."""
     slots = F.call_function("shiftleft", F.lit(1).cast("long"), depth - F.col("depth"))
     first = F.col("prefix") * slots
     return buckets.select(F.explode(F.sequence(first, first + slots - 1)).alias("slot"), "first_page", "pages")
@@ -106,7 +106,7 @@ def _prefix(depth: Column) -> Column:
 
 
 def _compare_within_pages(owned: DataFrame) -> DataFrame:
-    """The index entries. Each points at the ``head`` of its text on its page; heads of chained pages keep their bytes."""
+    """The index entries. Each points at its text's ``head`` on its page. Heads on chained pages keep their bytes."""
     same_bytes = Window.partitionBy("page", "owner", "key", "text")
     head = F.max("doc_id").over(same_bytes)
     return owned.select(

@@ -47,8 +47,9 @@ def mix_sources(
     other columns are ignored, and an empty table gives an empty mix.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("size")
-    sized = Step(one_per_id(docs.select("doc_id", "text", "source")).select("doc_id", "source", size), all=F.sum("size"))
-    budget = budget_share * (sized["all"] or 0)
+    documents = one_per_id(docs.select("doc_id", "text", "source"))
+    sized = Step(documents.select("doc_id", "source", size), words=F.sum("size"))
+    budget = budget_share * (sized["words"] or 0)
     sources = _with_targets(_source_queues(sized.rows, weights), budget, max_epochs)
 
     shuffled = ["source", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
@@ -102,7 +103,8 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     level = 0.0
     while True:
         is_exhausted = weight * level > most
-        given, open_weight = sources.agg(F.sum(F.when(is_exhausted, most)), F.sum(F.when(~is_exhausted, weight))).first()
+        sums = sources.agg(F.sum(F.when(is_exhausted, most)), F.sum(F.when(~is_exhausted, weight)))
+        given, open_weight = sums.first()
         raised = (budget - (given or 0)) / open_weight if open_weight else level
         if raised <= level:
             return sources.withColumn("target", F.least(weight * level, most))

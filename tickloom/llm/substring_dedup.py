@@ -77,14 +77,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = CROWD) ->
 
     is_open, windows = F.col("key").isNotNull(), F.col("end") - F.col("start") - min_bytes + 1
     by_anchor = sort_suffixes(
-        pieces.rows, pieces["rows"], layout.width, layout.anchored, layout.routes, layout.match_windows, _PIECE
+        pieces.rows, pieces["rows"], layout.width, layout.anchored, layout.match_windows, _PIECE, layout.routes
     )
     matched = Step(by_anchor, open_windows=F.sum(F.when(is_open, windows)))
     pieces.drop()
     removed = matched.rows.where(~is_open)
     if open_windows := matched["open_windows"]:
         crowded = matched.rows.where(is_open)
-        by_window = sort_suffixes(crowded, open_windows, layout.window_width, layout.windows, np.asarray, _copies, _PIECE)
+        by_window = sort_suffixes(crowded, open_windows, layout.window_width, layout.windows, _copies, _PIECE)
         removed = removed.union(Step(by_window).rows)
 
     cuts = removed.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
@@ -175,7 +175,8 @@ class _Layout:
         is_crowded, shares_core = self._crowded(keys) != 0, lcps >= self.core
         has_rival = ~is_crowded & (shares_core | np.roll(shares_core, -1))
         partial = self._repeated_parts(keys[has_rival], spans[has_rival], lcps[has_rival])
-        return pa.Table.from_batches([_as_rows(np.vstack([copies, partial])), _as_rows(spans[is_crowded], keys[is_crowded])])
+        removed, left_open = _as_rows(np.vstack([copies, partial])), _as_rows(spans[is_crowded], keys[is_crowded])
+        return pa.Table.from_batches([removed, left_open])
 
     def _repeated_parts(self, keys: np.ndarray, spans: np.ndarray, lcps: np.ndarray) -> np.ndarray:
         """The part of each sorted piece that windows of earlier pieces cover.

@@ -53,13 +53,13 @@ def sort_suffixes(
     count: int,
     width: int,
     suffixes_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Suffixes]],
-    routes_of: Callable[[np.ndarray], np.ndarray],
     consume: Callable[[Merged], pa.Table],
     schema: str,
+    routes_of: Callable[[np.ndarray], np.ndarray] = lambda keys: keys,
 ) -> DataFrame:
     """Sort the ``count`` suffixes that ``suffixes_of`` makes of ``rows``, about ``RUN_BYTES`` at a time.
 
-    ``routes_of`` blanks the end of keys, and keys with the same route meet in one call of ``consume``. Each
+    ``routes_of`` may blank the end of keys, and keys with the same route meet in one call of ``consume``. Each
     shuffle partition owns one range of routes. It is split by their hash into as many buckets as it takes to
     fit memory, which keeps the splitters as few as the partitions. Of equal keys in a run only the earliest
     goes to their owner, so a string with very many copies burdens no task.

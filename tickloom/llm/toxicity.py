@@ -159,9 +159,11 @@ def _telling_expressions(sample: DataFrame, most: int) -> list[str]:
                 }
             )
 
-    continuations = sample.select("toxic", "text").mapInArrow(contexts, "toxic int, word string, context int").distinct()
+    continuations = sample.mapInArrow(contexts, "toxic int, word string, context int").distinct()
     toxic, ordinary = F.col("in_toxic"), F.col("in_ordinary")
-    by_word = continuations.groupBy("word").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_ordinary"))
+    by_word = continuations.groupBy("word").agg(
+        F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_ordinary")
+    )
     words = Step(by_word, toxic=F.sum(toxic), ordinary=F.sum(ordinary))
     if not (words["toxic"] and words["ordinary"]):
         return []

@@ -46,7 +46,7 @@ class VectorIndex:
         self._trees = Step(dealt.groupBy("part").applyInArrow(build, "part int, arrays binary")).rows
 
     def search(self, queries: DataFrame, k: int = 10, block_size: int = 512) -> DataFrame:
-        """For each query's ``vec_id`` and ``vector``, its ``k`` best others: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """The ``k`` best others for each ``vec_id`` and ``vector``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         A tie goes to the smaller id. A score beyond 64 bits is reported as the nearest one that fits.
         """
@@ -63,7 +63,8 @@ class VectorIndex:
                         continue
                     query_ids, vectors = arrays
                     hits, _ = tree.search(query_ids, vectors, k)
-                    yield pa.record_batch({"query_id": query_ids[hits.queries], "vec_id": hits.ids, "score": hits.scores})
+                    columns = {"query_id": query_ids[hits.queries], "vec_id": hits.ids, "score": hits.scores}
+                    yield pa.record_batch(columns)
 
         blocks = Step(_dealt(queries, block_size)[0].groupBy("part").applyInArrow(as_block, "arrays binary")).rows
         each_tree = F.explode(F.sequence(F.lit(0), F.lit(self._tree_count - 1))).alias("part")

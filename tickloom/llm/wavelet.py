@@ -96,7 +96,8 @@ class WaveletMatrix:
         """Rank on one plane: the ones before each of the ``ends``."""
         blocks, within = np.divmod(ends, _BLOCK_BITS)
         words = self.planes[level].reshape(-1, _BLOCK_WORDS)[blocks]
-        whole = np.bitwise_count(words).sum(axis=1, dtype=np.int64, where=np.arange(_BLOCK_WORDS) < within[:, None] >> 6)
+        is_earlier = np.arange(_BLOCK_WORDS) < within[:, None] >> 6
+        whole = np.bitwise_count(words).sum(axis=1, dtype=np.int64, where=is_earlier)
         low_bits = (np.uint64(1) << (ends & 63).astype(np.uint64)) - np.uint64(1)
         return whole + self.ones_before[level, blocks] + np.bitwise_count(self.planes[level, ends >> 6] & low_bits)
 
