@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tickloom.llm.characters import alphanumeric_words, character_classes
 from tickloom.llm.steps import Step, share, whole_text
 
 _DISCOUNT = 0.75
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (3, 4, 5, 6)
 _STEM_MARK = "*"
 _SHARED_SYMBOL = 0
 # A telling expression is at least this many times as frequent in one class as in the other.
@@ -67,8 +68,7 @@ def train_toxicity_model(
     sample.drop()
     labelled.drop()
     class_sizes = np.array([labelled["rows"] - labelled["toxic"], labelled["toxic"]])
-    slope, intercept = _calibrate(fitted["evidence"].to_numpy(), fitted["toxic"].to_numpy(), class_sizes)
-    return replace(model, slope=slope, intercept=intercept)
+    return replace(model, curve=_calibrate(fitted["evidence"].to_numpy(), fitted["toxic"].to_numpy(), class_sizes))
 
 
 def score_toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str = "text") -> Column:
@@ -86,21 +86,31 @@ def score_toxicity(spark: SparkSession, model: ToxicityModel, text: Column | str
     return score.asNondeterministic()(whole_text(text))
 
 
+class _Curve(NamedTuple):
+    """From evidence to probability. Evidence far beyond its usual ``scale``, as of a two-word insult, is damped."""
+
+    scale: float = 1.0
+    slope: float = 0.0
+    intercept: float = 0.0
+
+    def __call__(self, evidence: np.ndarray) -> np.ndarray:
+        return _logistic(self.slope * np.arcsinh(evidence / self.scale) + self.intercept)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``log_ratios[a, b]`` is the log-probability of symbol b after a in toxic text, less that in ordinary text."""
 
     vocabulary: _Vocabulary
     log_ratios: np.ndarray
-    slope: float = 1.0
-    intercept: float = 0.0
+    curve: _Curve = _Curve()
 
     def score(self, texts: pa.Array) -> pa.Array:
         """What :func:`score_toxicity` reports for a batch."""
         previous, symbols, offsets = self.vocabulary.bigrams(texts)
         lengths = np.diff(offsets)
         evidence = np.bincount(owners_of(offsets), self.log_ratios[previous, symbols], len(texts)) / lengths.clip(min=1)
-        scores = np.where(lengths > 0, _logistic(self.slope * evidence + self.intercept), 0.0)
+        scores = np.where(lengths > 0, self.curve(evidence), 0.0)
         return pa.StructArray.from_arrays([scores, pa.array(evidence, mask=lengths == 0)], ["score", "evidence"])
 
 
@@ -205,14 +215,15 @@ def _count_bigrams(sample: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
     return bigrams
 
 
-def _calibrate(evidence: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept of a logistic fit, with each class weighted back to its real size."""
+def _calibrate(evidence: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray) -> _Curve:
+    """Platt scaling: a logistic fit to smoothed labels, with each class weighted back to its real size."""
     if not len(evidence):
-        return 0.0, 0.0
+        return _Curve()
+    scale = float(np.median(np.abs(evidence))) or 1.0
     sampled = np.bincount(labels, minlength=2)
     weights = (class_sizes / sampled.clip(min=1))[labels]
     targets = np.where(labels, (class_sizes[1] + 1) / (class_sizes[1] + 2), 1 / (class_sizes[0] + 2))
-    inputs, fit = np.column_stack([evidence, np.ones(len(evidence))]), np.zeros(2)
+    inputs, fit = np.column_stack([np.arcsinh(evidence / scale), np.ones(len(evidence))]), np.zeros(2)
 
     def loss(candidate: np.ndarray) -> float:
         logits = inputs @ candidate
@@ -222,11 +233,11 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray
         predicted = _logistic(inputs @ fit)
         curvature = inputs.T @ (inputs * (weights * predicted * (1 - predicted))[:, None])
         step = np.linalg.pinv(curvature) @ inputs.T @ (weights * (targets - predicted))
-        better = min((fit + step / 4**halving for halving in range(6)), key=loss)
+        better = min((fit + step / 4**shrink for shrink in range(6)), key=loss)
         if loss(better) >= loss(fit):
             break
         fit = better
-    return float(fit[0]), float(fit[1])
+    return _Curve(scale, *fit.tolist())
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
