@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, as_docs, numbered, prose, with_odd_ids
 from tickloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
-from tickloom.llm.text_encoder import TextEncoder
+from tickloom.llm.text_encoder import TextEncoder, WordEncoder
 from tickloom.llm.token_store import write_token_store
 from tickloom.llm.wavelet import WaveletMatrix
 
@@ -25,7 +25,7 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer):
-    return TextEncoder(tokenizer.to_str(), end_id=2, by_word=True)
+    return WordEncoder(tokenizer.to_str(), end_id=2)
 
 
 @pytest.mark.parametrize("length, bits", [(0, 3), (1, 1), (511, 4), (512, 8), (1025, 9), (70_000, 16), (3_000, 18)])
@@ -51,8 +51,8 @@ def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts)
 def test_a_tokenizer_that_keeps_spaces_is_only_applied_to_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
     with pytest.raises(ValueError, match="white space"):
-        TextEncoder(tokenizer.to_str(), end_id=2, by_word=True)
-    ids, _ = TextEncoder(tokenizer.to_str(), end_id=70_000, by_word=False).encode(pa.array(["two  words"]))
+        WordEncoder(tokenizer.to_str(), end_id=2)
+    ids, _ = TextEncoder(tokenizer.to_str(), end_id=70_000).encode(pa.array(["two  words"]))
     assert ids.tolist() == [*tokenizer.encode("two  words").ids, 70_000]
 
 
@@ -68,7 +68,8 @@ def test_the_files_give_back_the_stream_and_answer_questions_on_it(spark, tokeni
 
     assert sorted(store.documents().collect()) == documents
     assert len(list(Path(output, "shards").glob("*.parquet"))) == spark.read.parquet(f"{output}/manifest").count() > 8
-    assert sorted(store.tokens_at([-1, 0, 77, len(stream) - 1, len(stream)]).collect()) == [stream[i] for i in (0, 77, -1)]
+    accessed = store.tokens_at([-1, 0, 77, len(stream) - 1, len(stream)])
+    assert sorted(accessed.collect()) == [stream[0], stream[77], stream[-1]]
     ends = [token for token in stream if token[1] == 2]
     assert sorted(store.occurrences(2).collect()) == ends
     assert sorted(store.counts([2, 65_535]).collect()) == [(2, len(ends)), (65_535, 0)]

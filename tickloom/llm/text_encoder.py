@@ -1,97 +1,143 @@
-"""A tokenizer of the tokenizers library, applied to a batch so that each distinct word is encoded once."""
+"""Tokenizers of the tokenizers library, applied to batches of whole texts or word by word.
+
+Neither encoder adds special tokens, truncates or pads. A broken UTF-8 sequence reads as U+FFFD.
+"""
 
 from __future__ import annotations
 
-import re
 import string
+from collections.abc import Iterable
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import flat_lists, slices_within
-from tickloom.llm.characters import blank_separated
+from tickloom.llm.arrays import binaries, offsets_of, ranges_of, slices_within
 
-_ENCODED_BYTES_AT_ONCE = 2**12
-_REMEMBERED_BYTES = 96 * 2**20
+_CHUNK_BYTES = 2**18
+_SLOT_BITS = 22
+_REMEMBERED_IDS = 2**24
+_SLOT = np.dtype([("head", "<u8"), ("tail", "<u8"), ("first", "<i4"), ("count", "<i4")])
+_LONGEST_REMEMBERED = 16
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # No Unicode normalisation or change of case lets one of these letters affect its neighbour.
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 class TextEncoder:
-    """Encodes whole texts without special tokens, truncation or padding, and ends each with ``end_id``.
-
-    ``by_word`` promises that the tokenizer drops white space and splits the rest by classes of characters.
-    The encoder then keeps a bounded memory of words, which lasts as long as the worker that holds it.
-    """
+    """Encodes each text as a whole, and ends it with ``end_id``. No id needs more than ``bits`` bits."""
 
-    def __init__(self, definition: str, end_id: int, by_word: bool) -> None:
+    def __init__(self, definition: str, end_id: int) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id, self._by_word = end_id, by_word
         self.bits = max(end_id, *self._tokenizer.get_vocab().values(), 1).bit_length()
-        self._list_type = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(2**self.bits - 1)))
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], self._list_type)
-        if by_word and self._pieces(" a \tb\n") != self._pieces("a") + self._pieces("b"):
-            raise ValueError("This tokenizer keeps white space, so it can't be applied word by word")
-
-        # Most words are letters and at most one closing mark. What the normaliser and the pre-tokenizer make
-        # of those characters is asked once, here, so that such words can go straight to the model.
+        self._end_id, self._id_type = end_id, np.min_scalar_type(2**self.bits - 1)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each text has."""
+        parts = slices_within(pc.binary_length(texts).to_numpy(), _CHUNK_BYTES)
+        encoded = [self._encode_chunk(texts[part].cast(pa.binary()).to_pylist()) for part in parts]
+        ended = [np.insert(ids, offsets[1:], self._end_id) for ids, offsets in encoded]
+        return np.concatenate(ended), np.concatenate([np.diff(offsets) + 1 for _, offsets in encoded])
+
+    def _encode_chunk(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        decoded = (text.decode(errors="replace") for text in texts)
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
+        return np.fromiter(chain.from_iterable(ids), self._id_type), offsets_of(list(map(len, ids)))
+
+
+class WordEncoder(TextEncoder):
+    """The same, many times faster, for a tokenizer that drops white space and splits the rest by character class.
+
+    The ids of recent words are kept in a table of fixed size, for as long as the worker lives. A new word of
+    plain letters goes straight to the tokenizer's model. What its normaliser and pre-tokenizer make of each
+    letter, of a capital at the start and of a mark at the end is asked once, when the encoder is made.
+    """
+
+    def __init__(self, definition: str, end_id: int) -> None:
+        super().__init__(definition, end_id)
+        if self._pieces(f" a \t{string.ascii_lowercase}\n") != ["a", string.ascii_lowercase]:
+            raise ValueError("This tokenizer doesn't just drop the white space between plain words")
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(token.split() != [token] or any(map(str.isalpha, token[0] + token[-2:])) for token in added):
+            raise ValueError("This tokenizer has added tokens that run across words or look like them")
         self._spellings = {
             ord(letter): piece
-            for letter in (_LATIN_LETTERS if by_word else [])
+            for letter in _LATIN_LETTERS
             for piece in self._pieces(letter)
             if self._pieces(f"a{letter}{letter}a") == [f"a{piece}{piece}a"]
         }
-        marks = [mark for mark in string.punctuation if self._pieces(f"a{mark}") == ["a", mark]]
-        self._mark_ids = {mark: self._ids(mark) for mark in ["", *marks]}
-        letters = "".join(map(chr, self._spellings))
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        is_safe = letters and not any(len(token) < 2 or token[:-1].isalpha() for token in added)
-        self._plain_word = re.compile(f"([{letters}]+)({'|'.join(map(re.escape, marks))}|)" if is_safe else "(?!)")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and how many each text has."""
-        if self._by_word:
-            words = blank_separated(texts)
-            ids, word_offsets = flat_lists(self._recall_or_encode(words.distinct.cast(pa.string())).take(words.codes))
-            offsets = word_offsets[words.offsets]
-        else:
-            ids, offsets = flat_lists(self._encode_each(texts))
-        return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
-
-    def _recall_or_encode(self, words: pa.Array) -> pa.Array:
-        asked_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new_words = words.filter(entries < 0)
-        entries[entries < 0] = len(self._known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
-        if self._known_words.nbytes + ids.nbytes < _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
-        return ids.take(entries)
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        as_plain, tokenize = self._plain_word.fullmatch, self._tokenizer.model.tokenize
-        spellings, mark_ids = self._spellings, self._mark_ids
-
-        def encode(text: str) -> list[int]:
-            if plain := as_plain(text):
-                return [token.id for token in tokenize(plain[1].translate(spellings))] + mark_ids[plain[2]]
-            return self._ids(text)
-
-        parts = slices_within(pc.binary_length(texts).to_numpy(), _ENCODED_BYTES_AT_ONCE)
-        encoded = [pa.array(list(map(encode, texts[part].to_pylist())), self._list_type) for part in parts]
-        return pa.chunked_array(encoded, self._list_type).combine_chunks()
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._plain_word = f"^[a{''.join(map(chr, self._spellings))}]+$"
+        self._ends_a_letter = np.zeros((256, 256), bool)
+        for *lead, last in (chr(letter).encode() for letter in self._spellings):
+            self._ends_a_letter[lead or slice(None), last] = True
+        self._is_mark = _byte_set(mark for mark in string.punctuation if self._pieces(f"a{mark}") == ["a", mark])
+        self._folds = _byte_set(big for big in string.ascii_uppercase if self._pieces(big) == self._pieces(big.lower()))
+        self._slots, self._ids, self._used = None, None, _REMEMBERED_IDS
+
+    def _encode_chunk(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if self._used >= _REMEMBERED_IDS:
+            self._slots, self._ids, self._used = np.zeros(2**_SLOT_BITS, _SLOT), np.zeros(0, self._id_type), 0
+        data = np.frombuffer(bytearray(b" ").join([b"", *texts, b" " * _LONGEST_REMEMBERED]), np.uint8)
+        starts, lengths = self._words(data)
+
+        # A word's key is its bytes, changed so that the zeros which pad them stand for spaces. No word has those.
+        next_eight = np.ndarray(len(data) - 7, "<u8", data ^ np.uint8(ord(" ")), strides=(1,))
+        heads = next_eight[starts] & _LOW_BYTES.take(lengths, mode="clip")
+        tails = next_eight[starts + 8] & _LOW_BYTES.take(lengths - 8, mode="clip")
+        places = (((heads ^ heads >> 29) + tails * _HASH_FACTOR) * _HASH_FACTOR >> 64 - _SLOT_BITS).view(np.int64)
+        entries, fits = self._slots.take(places), lengths <= _LONGEST_REMEMBERED
+        new = np.flatnonzero((entries["head"] != heads) | (entries["tail"] != tails) | ~fits)
+
+        words = binaries(data[ranges_of(starts[new], lengths[new])], offsets_of(lengths[new])).dictionary_encode()
+        firsts, counts = (column[words.indices.to_numpy()] for column in self._learn(words.dictionary))
+        entries[new] = np.rec.fromarrays([heads[new], tails[new], firsts, counts], _SLOT)
+        self._slots[places[new[fits[new]]]] = entries[new[fits[new]]]
+
+        first_words = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+        return self._ids.take(ranges_of(entries["first"], entries["count"])), offsets_of(entries["count"])[first_words]
+
+    def _words(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the words. A closing mark is one of its own, and a first capital is lowered."""
+        is_blank = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+        starts, ends = (np.flatnonzero(is_blank[1:] != is_blank[:-1]) + 1).reshape(-1, 2).T
+        capitals = starts[self._folds.take(data[starts])]
+        data[capitals[data[capitals + 1] < 0x80]] |= 0x20
+        marked = np.flatnonzero(self._is_mark.take(data[ends - 1]))
+        marked = marked[self._ends_a_letter[data[ends[marked] - 3], data[ends[marked] - 2]]]
+        starts, ends = np.insert(starts, marked + 1, ends[marked] - 1), np.insert(ends, marked, ends[marked] - 1)
+        return starts, ends - starts
+
+    def _learn(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Add the ids of distinct words to the memory. Returns where each word's ids start, and their number."""
+        is_plain = pc.match_substring_regex(words.view(pa.string()), self._plain_word).to_numpy(zero_copy_only=False)
+        spellings, tokenize = self._spellings, self._tokenizer.model.tokenize
+        plain = words.filter(is_plain).view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids, ends, id_of = [], [0], attrgetter("id")
+        for word in plain:
+            ids += map(id_of, tokenize(word if word.isascii() and word.islower() else word.translate(spellings)))
+            ends.append(len(ids))
+        other_ids, other_offsets = super()._encode_chunk(words.filter(~is_plain).to_pylist())
+
+        offsets = self._used + np.append(ends, len(ids) + other_offsets[1:])
+        if offsets[-1] > len(self._ids):
+            self._ids = np.pad(self._ids, (0, offsets[-1]))
+        self._ids[self._used : offsets[-1]] = np.append(np.array(ids, self._id_type), other_ids)
+        self._used = offsets[-1]
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return offsets[places], np.diff(offsets)[places]
 
     def _pieces(self, text: str) -> list[str]:
         """What the model is given for a text."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+def _byte_set(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), list(map(ord, characters)))

@@ -19,16 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import binaries, chunks, offsets_of, slices_within
-from tickloom.llm.steps import one_per_id, share, whole_text, with_running_total
-from tickloom.llm.text_encoder import TextEncoder
+from tickloom.llm.steps import id_and_bytes, share, with_running_total
+from tickloom.llm.text_encoder import TextEncoder, WordEncoder
 from tickloom.llm.wavelet import WaveletMatrix
 
 _SHARD = "first_doc_id long, n_tokens long, doc_ids binary, lengths binary, planes binary, ones_before binary"
 _MANIFEST = "first_doc_id long, n_tokens long, start long"
 _MAX_BROADCAST_SHARDS = 4_000_000
 _ROWS_AT_ONCE = 2**18
-_ENCODED_BYTES_AT_ONCE = 2**16
-_REMEMBERED_BYTES = 96 * 2**20
+_ONE_FILE_PER_ROW = {
+    "maxRecordsPerFile": 1,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 def write_token_store(
@@ -37,14 +41,15 @@ def write_token_store(
     """Encode every whole text, append ``end_id``, and store the ids in the new folder ``path``.
 
     A shard takes about ``shard_bytes`` of text, and never part of a document. ``by_word`` is for tokenizers
-    that drop white space and encode the words between it independently: each distinct word then goes
-    through the tokenizer only once.
+    that drop white space and encode the words between it independently: a frequent word then goes through
+    the tokenizer only once per worker.
 
     A null or empty text is the end id alone. Rows without an id are left out, rows that share one count
     once, other columns are ignored, and an empty table gives an empty store.
     """
     spark = docs.sparkSession
-    encoder = share(spark, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = share(spark, WordEncoder(definition, end_id) if by_word else TextEncoder(definition, end_id))
 
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chunks(batches, "text", shard_bytes):
@@ -62,10 +67,8 @@ def write_token_store(
                 }
             )
 
-    texts = one_per_id(docs.select("doc_id", "text")).select(F.col("doc_id").cast("long"), "text")
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("text", whole_text())
-    file_options = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": "false"}
-    in_order.mapInArrow(build_shards, _SHARD).write.options(**file_options).parquet(f"{path}/shards")
+    in_order = id_and_bytes(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    in_order.mapInArrow(build_shards, _SHARD).write.options(**_ONE_FILE_PER_ROW).parquet(f"{path}/shards")
     sizes = spark.read.schema(_SHARD).parquet(f"{path}/shards").select("first_doc_id", "n_tokens")
     with_running_total(sizes, ["first_doc_id"], "n_tokens", "start").write.parquet(f"{path}/manifest")
     return TokenStore(spark, path)
