@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.catalog import named_queries
 from tickloom.operators.asof import lookback_price
 from tickloom.operators.series import counters_after_each_send
+from tickloom.operators.sliding import with_trailing_stats
 
 # The JVM leaves longer methods to its interpreter.
 LONGEST_COMPILED_METHOD = 8_000
@@ -76,7 +77,14 @@ def test_filters_reach_the_scan(plan, name, filters):
     assert [wanted for wanted in filters if wanted not in pushed] == []
 
 
-@pytest.mark.parametrize("operator", [lambda rows: lookback_price(rows, rows), counters_after_each_send])
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: lookback_price(rows, rows),
+        lambda rows: with_trailing_stats(rows, ["asset"], "ts", "price", 86_400),
+        counters_after_each_send,
+    ],
+)
 @pytest.mark.parametrize("gap", [6_000_000, 5, 0], ids=["over a week", "within a second", "at one instant"])
 def test_a_single_series_is_spread_over_all_tasks(spark, configure, operator, gap):
     configure("spark.sql.adaptive.enabled", "false")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, HOUR, MICROS, add_seconds, lookback_bounds
 from tickloom.operators.picking import earliest
 from tickloom.operators.quotes import PAIR, QUOTE_ORDER
-from tickloom.operators.running import Running, last_present, with_running
+from tickloom.operators.running import AFTER_TIES, BEFORE_TIES, Running, among_ties, last_present, with_running
 from tickloom.sources.tables import time_range
 
 
@@ -22,9 +22,8 @@ def asof_join(rows: DataFrame, points: DataFrame, keys: Sequence[str], at: Colum
     and never a comparison of all pairs. Without a point, all fields of ``match`` are null.
     """
     carried = {name: f"_point_{name}" for name in points.drop("at", *keys).columns}
-    # Rows of one instant are ordered by a hash, so that they can be split, and the sweep meets the point before them.
-    probes = rows.withColumns({"_at": at, "_tie": F.shiftright(F.xxhash64(*rows.columns), 1), "_is_probe": F.lit(True)})
-    met_first = F.lit(2**62 if forward else -(2**63))
+    probes = rows.withColumns({"_at": at, "_tie": among_ties(rows), "_is_probe": F.lit(True)})
+    met_first = F.lit(AFTER_TIES if forward else BEFORE_TIES)
     marks = points.withColumnsRenamed({**carried, "at": "_at"}).withColumn("_tie", met_first)
     nearest = {name: Running(last_present, F.col(name), backward=forward) for name in carried.values()}
     swept = with_running(probes.unionByName(marks, allowMissingColumns=True), keys, ["_at"], nearest, tie_break="_tie")

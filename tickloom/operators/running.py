@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.slices import with_slices
 
+# Values of a tie-break that come before, and after, every one that :func:`among_ties` gives.
+BEFORE_TIES, AFTER_TIES = -(2**63), 2**63 - 1
+
+
+def among_ties(rows: DataFrame) -> Column:
+    """An arbitrary but fixed order for tied rows, by which they can be split among tasks."""
+    return F.shiftright(F.xxhash64(*rows.columns), 1)
+
 
 def last_present(value: Column) -> Column:
     """The fold that keeps the most recent value that is not null."""
@@ -63,8 +71,8 @@ def with_running(
     """Add running ``columns`` to each series of ``keys``.
 
     ``slice_no`` must never fall along ``order``. By default the slices are measured, and ``order`` must begin
-    with a timestamp. ``tie_break`` orders tied rows further, so that a slice can end between them. It is for
-    ties among which at most one row has a value.
+    with a timestamp. ``tie_break`` orders tied rows further, so that a slice can end between them. With
+    :func:`last_present`, at most one of the tied rows may have a value.
     """
     full_order = [*order, tie_break] if tie_break else order
     placed = with_slices(rows, keys, full_order) if slice_no is None else rows.withColumn("_slice", slice_no)

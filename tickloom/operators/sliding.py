@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROS, period_index, seconds_between
-from tickloom.operators.running import Running, with_running
+from tickloom.operators.running import BEFORE_TIES, Running, among_ties, with_running
 from tickloom.operators.slices import with_slices
 
 # Within a slice, values are divided by what remains of its start. This keeps that far from overflowing.
@@ -22,33 +22,33 @@ def with_trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value:
 
     Spark recomputes a sliding frame for each row, which is quadratic in a dense series. But with time
     cut into blocks of one span, every frame is the head of its own block plus the tail of the block
-    before. Each value is therefore copied into the next block, and two running passes do the rest.
+    before. The totals of each instant are therefore copied into the next block, and two running passes do
+    the rest. The rows themselves only pick up the results, so those of one instant can be split among tasks.
     """
-    block = period_index(time, span_s)
-    placed = rows.withColumn("_own", F.explode(F.lit([True, False]))).withColumns(
+    measures = {"count": (F.count, F.sum), "sum": (F.sum, F.sum), "min": (F.min, F.min), "max": (F.max, F.max)}
+    instants = rows.groupBy(time, *keys).agg(*(total(value).alias(name) for name, (total, _) in measures.items()))
+    copies = instants.withColumn("_shift", F.explode(F.lit([0, 1]))).select(
+        time, *keys, "_shift", F.struct(*measures).alias("_totals"), F.lit(BEFORE_TIES).alias("_tie")
+    )
+    probes = rows.withColumns({"_shift": F.lit(0), "_tie": among_ties(rows)})
+    placed = probes.unionByName(copies, allowMissingColumns=True).withColumns(
         {
-            "_block": F.when(F.col("_own"), block).otherwise(block + 1),
+            "_block": period_index(time, span_s) + F.col("_shift"),
             "_offset": F.timestamp_micros(F.pmod(F.unix_micros(time), F.lit(span_s * MICROS))),
         }
     )
-    measures = {
-        "count": (F.sum, F.lit(1).cast("long")),
-        "sum": (F.sum, F.col(value)),
-        "min": (F.min, F.col(value)),
-        "max": (F.max, F.col(value)),
-    }
     parts = {}
-    for name, (fold, measured) in measures.items():
-        parts[f"_head_{name}"] = Running(fold, F.when(F.col("_own"), measured))
-        parts[f"_tail_{name}"] = Running(fold, F.when(~F.col("_own"), measured), backward=True)
+    for name, (_, fold) in measures.items():
+        parts[f"_head_{name}"] = Running(fold, F.when(F.col("_shift") == 0, F.col("_totals")[name]))
+        parts[f"_tail_{name}"] = Running(fold, F.when(F.col("_shift") == 1, F.col("_totals")[name]), backward=True)
     trailing = F.struct(
         (F.col("_head_count") + F.zeroifnull("_tail_count")).alias("count"),
         (F.col("_head_sum") + F.zeroifnull("_tail_sum")).alias("sum"),
         F.least("_head_min", "_tail_min").alias("min"),
         F.greatest("_head_max", "_tail_max").alias("max"),
     )
-    swept = with_running(placed, [*keys, "_block"], ["_offset", "_own"], parts)
-    return swept.where("_own").select(*rows.columns, trailing.alias("trailing"))
+    swept = with_running(placed, [*keys, "_block"], ["_offset"], parts, tie_break="_tie")
+    return swept.where(F.col("_tie") != BEFORE_TIES).select(*rows.columns, trailing.alias("trailing"))
 
 
 def with_neighbourhood(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach: int) -> DataFrame:
