@@ -81,7 +81,7 @@ def test_filters_reach_the_scan(plan, name, filters):
     "operator",
     [
         lambda rows: lookback_price(rows, rows),
-        lambda rows: with_trailing_stats(rows, ["asset"], "ts", "price", 86_400),
+        lambda rows: with_trailing_stats(rows, ["asset"], "ts", "price", 86_400).select("trailing.max"),
         counters_after_each_send,
     ],
 )
