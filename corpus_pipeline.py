@@ -51,14 +51,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``token_ids``, with ``n_tokens`` and whether they decode to it (``round_trip``).
 
-    A null text has no ids. Given columns with one of the three new names are replaced.
+    A null text has no ids. Given columns with one of the three new names, or called ``decoded``, give way.
     """
-    codec = BpeCodec(spark, tokenizer_file(BYTE_TOKENIZER))
-    checks = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": codec.decode("token_ids") == F.coalesce("text", F.lit("")),
-    }
-    return docs.withColumn("token_ids", codec.encode("text")).withColumns(checks).drop("text")
+    encoded = BpeCodec(spark, tokenizer_file(BYTE_TOKENIZER)).round_trip(docs)
+    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.col("decoded") == F.col("text")}
+    return encoded.withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [

@@ -53,9 +53,10 @@ def test_any_ids_decode_like_in_the_library(tokenizer, model, ids):
 def test_odd_rows_make_the_round_trip(spark, tokenizer):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 3_000).replace(" ", "")]
     codec = BpeCodec(spark, tokenizer_file(BYTE_TOKENIZER))
-    encoded = as_docs(spark, ((None, text) for text in texts)).select(codec.encode("text").alias("ids"))
-    filled = [text or "" for text in texts]
-    assert encoded.select("ids", codec.decode("ids")).collect() == list(zip(library_ids(tokenizer, filled), filled))
+    docs, filled = as_docs(spark, ((None, text) for text in texts)), [text or "" for text in texts]
+    expected = list(zip(library_ids(tokenizer, filled), filled))
+    assert docs.withColumn("ids", codec.encode("text")).select("ids", codec.decode("ids")).collect() == expected
+    assert codec.round_trip(docs).select("token_ids", "decoded").collect() == expected
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):

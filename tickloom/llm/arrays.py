@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 * 2**20
 
+_ROW_BYTES = 8
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each item starts if the items are laid end to end, followed by the total."""
@@ -92,13 +94,16 @@ def by_chunk(function: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: i
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in the same order, regrouped so that ``column`` has about ``limit`` bytes per batch."""
-    rest = None
+    """The same rows in the same order, regrouped so that ``column`` has up to ``limit`` bytes per batch."""
+    held, held_bytes = [], 0
     for batch in batches:
-        if batch.num_rows:
-            batch = batch if rest is None else pa.concat_batches([rest, batch])
-            *full, last = slices_within(pc.binary_length(batch[column]).to_numpy() + 8, limit)
-            yield from (batch[part] for part in full)
-            rest = batch[last]
-    if rest is not None:
-        yield rest
+        sizes = pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES
+        for part in slices_within(sizes, limit):
+            size = int(sizes[part].sum())
+            if held and held_bytes + size > limit:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+            held.append(batch[part])
+            held_bytes += size
+    if held:
+        yield pa.concat_batches(held)

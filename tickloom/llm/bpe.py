@@ -9,16 +9,28 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tickloom.llm.arrays import binaries, by_chunk, flat_bytes, lists, offsets_of, owners_of, ranges_of, slices_within
+from pyspark.sql.types import StructType
+
+from tickloom.llm.arrays import (
+    binaries,
+    by_chunk,
+    chunks,
+    flat_bytes,
+    lists,
+    offsets_of,
+    owners_of,
+    ranges_of,
+    slices_within,
+)
 from tickloom.llm.characters import SPACE, Characters, character_classes
 from tickloom.llm.steps import share, whole_text
 
@@ -31,7 +43,7 @@ _DECODED_AT_ONCE = 2**20
 
 
 class BpeCodec:
-    """Column expressions for a byte-level BPE tokenizer in the JSON format of the tokenizers library.
+    """Encodes and decodes with a byte-level BPE tokenizer in the JSON format of the tokenizers library.
 
     Each row stands alone, so repeated rows, other columns and empty tables need no care.
     """
@@ -62,6 +74,24 @@ class BpeCodec:
 
         return decode(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add the ``token_ids`` of each ``text`` and what they are ``decoded`` to. A null text becomes empty.
+
+        This takes one Python worker per task, where :meth:`encode` followed by :meth:`decode` takes two.
+        Given columns with one of the two new names are replaced.
+        """
+        model, added = self._model, StructType.fromDDL("token_ids array<int>, decoded string")
+        given = docs.drop(*added.names).withColumn("text", whole_text())
+        numbered = given.toDF(*("text" if name == "text" else f"_{place}" for place, name in enumerate(given.columns)))
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, "text"):
+                ids = model.value.encode(chunk["text"])
+                yield chunk.append_column("token_ids", ids).append_column("decoded", model.value.decode(ids))
+
+        result = numbered.mapInArrow(there_and_back, StructType([*numbered.schema, *added]))
+        return result.toDF(*given.columns, *added.names)
+
 
 class ByteBpe:
     """The tables of one tokenizer, and the work that a task does with them on a batch."""

@@ -52,12 +52,11 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     codec = BpeCodec(spark, tokenizer_file(BYTE_TOKENIZER))
-    encoded = read_corpus_table(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    return codec.round_trip(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
