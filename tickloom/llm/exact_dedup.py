@@ -32,8 +32,8 @@ def exact_duplicates(docs: DataFrame, page_bytes: int | None = None, key_bits: i
     """Group documents whose texts are the same bytes. The largest ``doc_id`` of each group stays.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` for every document. A null
-    text is the empty text. Rows without an id are left out, rows that share one count once, other columns
-    are ignored, and an empty table gives no rows.
+    text is the empty text, and one of any length is compared whole. Rows without an id are left out, rows that
+    share one count once, other columns are ignored, and an empty table gives no rows.
 
     ``page_bytes`` is what a bucket holds before it splits; by default the corpus fills a few pages for each
     shuffle partition. Fewer ``key_bits`` make longer collision chains. Neither changes the result.

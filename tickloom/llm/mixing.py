@@ -40,7 +40,8 @@ def mix_sources(
 
     No source gives more than ``max_epochs`` times its words; what it lacks is shared among the others by
     weight. Documents are served whole, so a source ends within about one document of its target and the
-    stream never exceeds the budget. The result depends on the rows and the ``seed``, not on their layout.
+    stream stops before the first one that would exceed the budget, however long that is. Equal finish times go
+    to the smaller id. The result depends on the rows and the ``seed``, not on their layout.
 
     Null is a source like any other, and one without a positive weight gives nothing. A document without
     words has size 0 and is not served. Rows without an id are left out, rows that share one count once,

@@ -67,8 +67,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = CROWD) ->
     ``kept`` bytes, which may be cut inside a character. A core that occurs ``crowd`` times is spread over
     several tasks, which doesn't change the result.
 
-    A null text is empty, and a text shorter than ``min_bytes`` is never cut. Rows without an id are left out,
-    rows that share one count once, other columns are ignored, and an empty table gives no rows.
+    A null text is empty, one shorter than ``min_bytes`` is never cut, and one of any length is searched whole.
+    Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty
+    table gives no rows.
     """
     layout, texts = _Layout(min_bytes, min(crowd, CROWD)), id_and_bytes(docs)
     repeated_cores = count_fingerprints(texts, layout.core_fingerprints).repeated

@@ -40,7 +40,7 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole text, append ``end_id``, and store the ids in the new folder ``path``.
 
-    A shard takes about ``shard_bytes`` of text, and never part of a document. ``by_word`` is for tokenizers
+    A shard takes about ``shard_bytes`` of text, or one longer document whole. ``by_word`` is for tokenizers
     that drop white space and encode the words between it independently: a frequent word then goes through
     the tokenizer only once per worker.
 
