@@ -7,6 +7,7 @@ costs about ten bytes of shuffle each, and spares the later steps most of the co
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,9 @@ _CHUNK_BYTES = 4 * 2**20
 _ENTRIES_PER_BUCKET = 2**20
 _FREQUENT_IN_CHUNK = 3
 _MOST_SALTED = 2**18
+_ENTRIES = "bucket int, doc_ids binary, fingerprints binary"
+_SIZES = "bucket int, doc_ids binary, sizes binary"
+_REPEATED = "doc_id long, size long, fingerprints array<long>, counts array<short>"
 
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 """Gives the 64-bit fingerprints of a batch of texts end to end, and their offsets."""
@@ -37,12 +41,14 @@ class Census(NamedTuple):
     sizes: DataFrame
     """Every ``doc_id`` with its ``size``, the number of its fingerprints."""
     repeated: Step
-    """Each ``doc_id`` that has repeated ``fingerprints``, with those in ascending order and their ``counts``."""
+    """Each ``doc_id`` and ``size`` with enough repeated ``fingerprints``: those in order, and their ``counts``."""
 
 
-def count_fingerprints(docs: DataFrame, fingerprinter: Fingerprinter) -> Census:
+def count_fingerprints(docs: DataFrame, fingerprinter: Fingerprinter, least_share: Fraction = Fraction(0)) -> Census:
     """Count what ``fingerprinter`` finds in the ``text`` of each ``doc_id``.
 
+    A document is told its repeated fingerprints if it has any, and they are at least ``least_share`` of its own.
+
     All occurrences of a fingerprint meet in the bucket that owns it. A first pass finds those fingerprints
     that are certain to reach ``CROWD``. They need no owner and are dealt out by document, so that one in a
     third of all documents burdens no task.
@@ -69,14 +75,22 @@ def count_fingerprints(docs: DataFrame, fingerprinter: Fingerprinter) -> Census:
         distinct, counts = distinct[counts > 1], counts[counts > 1]
         places = pc.index_in(fingerprints, pa.array(distinct)).fill_null(-1).to_numpy()
         doc_ids, places = unpack(entries, "doc_ids")[places >= 0], places[places >= 0]
-        replies = pack(scramble(doc_ids) % buckets, doc_ids=doc_ids, fingerprints=distinct[places], counts=counts[places])
-        return pa.table(replies)
+        found = {"fingerprints": distinct[places], "counts": counts[places]}
+        return pa.table(pack(scramble(doc_ids) % buckets, doc_ids=doc_ids, **found))
+
+    def send_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = batch["doc_id"].to_numpy()
+            yield pack(scramble(doc_ids) % buckets, doc_ids=doc_ids, sizes=batch["size"].to_numpy())
+
+    def assemble(received: pa.Table) -> pa.Table:
+        is_size = received["sizes"].is_valid()
+        return _by_document(received.filter(pc.invert(is_size)), received.filter(is_size), least_share)
 
-    packed = "bucket int, doc_ids binary, fingerprints binary"
-    replies = for_each_bucket(docs.mapInArrow(send_to_owners, packed), answer, f"{packed}, counts binary")
-    repeated = for_each_bucket(replies, _by_document, "doc_id long, fingerprints array<long>, counts array<short>")
     sizes = survey.rows.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("count").alias("size"))
-    return Census(sizes, Step(repeated))
+    replies = for_each_bucket(docs.mapInArrow(send_to_owners, _ENTRIES), answer, f"{_ENTRIES}, counts binary")
+    both = replies.unionByName(sizes.mapInArrow(send_sizes, _SIZES), allowMissingColumns=True)
+    return Census(sizes, Step(for_each_bucket(both, assemble, _REPEATED)))
 
 
 def _survey(docs: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
@@ -94,18 +108,20 @@ def _survey(docs: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
     return docs.mapInArrow(count, "doc_id long, fingerprint long, count long")
 
 
-def _by_document(replies: pa.Table) -> pa.Table:
+def _by_document(replies: pa.Table, documents: pa.Table, least_share: Fraction) -> pa.Table:
     doc_ids, fingerprints = unpack(replies, "doc_ids"), unpack(replies, "fingerprints")
     order = np.lexsort((fingerprints, doc_ids))
     order = order[group_offsets(doc_ids[order], fingerprints[order])[:-1]]
     offsets = group_offsets(doc_ids[order])
-    return pa.table(
-        {
-            "doc_id": doc_ids[order[offsets[:-1]]],
-            "fingerprints": lists(fingerprints[order], offsets),
-            "counts": lists(unpack(replies, "counts", np.int16)[order], offsets),
-        }
-    )
+    doc_ids = doc_ids[order[offsets[:-1]]]
+    sizes = unpack(documents, "sizes")[pc.index_in(doc_ids, pa.array(unpack(documents, "doc_ids"))).to_numpy()]
+    columns = {
+        "doc_id": doc_ids,
+        "size": sizes,
+        "fingerprints": lists(fingerprints[order], offsets),
+        "counts": lists(unpack(replies, "counts", np.int16)[order], offsets),
+    }
+    return pa.table(columns).filter(np.diff(offsets) * least_share.denominator >= sizes * least_share.numerator)
 
 
 def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:

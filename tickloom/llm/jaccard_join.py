@@ -24,10 +24,13 @@ from tickloom.llm.fingerprints import count_fingerprints
 from tickloom.llm.signatures import CLASS_LIMITS, prefix_signatures, shingle_sets
 from tickloom.llm.steps import Step, id_and_bytes
 from tickloom.operators.graph import connected_components
+from tickloom.operators.skew import join_summary
 
 _POSTING = "signature long, doc_id long, size long, reach long, typicality double"
+# Two classes, and their components as the ends of an edge.
+_CANDIDATE = ("left_id", "right_id", "src", "dst")
 _TOKENS_AT_ONCE = 2**18
-# Pivot rounds end when few pairs are left for each posting, or when a round has hardly lowered their number.
+# Passes with pivots end when few pairs are left for each posting, or when one has hardly lowered their number.
 _PAIRS_PER_POSTING = 4
 _STALLED = 0.75
 
@@ -47,24 +50,23 @@ class JaccardJoin:
         if words < 1 or not 0 < threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        self._sizes, repeated = count_fingerprints(id_and_bytes(docs), partial(shingle_sets, words=words))
-
-        shared = F.size("fingerprints").cast("long")
-        content = F.sha2(F.col("fingerprints").cast("string"), 256)
-        identity = F.when(shared == F.col("size"), content).otherwise(F.col("doc_id").cast("string"))
-        hopeful = repeated.rows.join(self._sizes, "doc_id").where(self._reaches(shared, F.col("size")))
-        self._sets = Step(hopeful.withColumn("identity", identity)).rows
-        repeated.drop()
-
-        classes = Step(self._sets.groupBy("identity").agg(F.min("doc_id").alias("class_id"))).rows
-        self._members = self._sets.join(classes, "identity").select("doc_id", "class_id")
-        leaders = self._sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "semi")
+        shingler = partial(shingle_sets, words=words)
+        self._sizes, hopeful = count_fingerprints(id_and_bytes(docs), shingler, least_share=self._threshold)
+
+        # A set with a unique token equals no other, so only the wholly repeated ones are compared.
+        content = F.unhex(F.sha2(F.col("fingerprints").cast("string"), 256)).alias("content")
+        contents = hopeful.rows.where(F.size("fingerprints") == F.col("size")).select("doc_id", content)
+        firsts = contents.groupBy("content").agg(F.min("doc_id").alias("class_id"))
+        self._copies = Step(join_summary(contents, firsts, ["content"]).where("doc_id > class_id").drop("content")).rows
+        self._sets = Step(hopeful.rows.join(self._copies, "doc_id", "anti")).rows
+        hopeful.drop()
+
         post = partial(_post_signatures, threshold=self._threshold, class_limits=class_limits)
-        self._postings = Step(leaders.drop("identity").mapInArrow(post, _POSTING)).rows
+        self._postings = Step(self._sets.mapInArrow(post, _POSTING)).rows
 
     def classes(self) -> DataFrame:
         """Every ``doc_id`` with its ``n_shingles``, and its ``class_id``: the least id with the same non-empty set."""
-        return self._sizes.join(self._members, "doc_id", "left").select(
+        return self._sizes.join(self._copies, "doc_id", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id")
         )
 
@@ -73,15 +75,16 @@ class JaccardJoin:
 
         A group of near copies has as many links as pairs. Use :meth:`components` unless those are wanted.
         """
-        candidates = _sharing_a_signature(self._postings, self._postings, F.col("a.doc_id") < F.col("b.doc_id"))
-        return self._verified(candidates.select("a.doc_id", "b.doc_id").toDF("left_id", "right_id").distinct())
+        ids = ("a.doc_id", "b.doc_id")
+        pairs = _meeting(self._postings, self._postings, ["signature"]).select(F.least(*ids), F.greatest(*ids))
+        return self._verified(pairs.toDF("left_id", "right_id").distinct())
 
     def components(self) -> DataFrame:
         """Every ``doc_id`` with ``n_shingles``, ``component_id`` (the least id that links reach) and ``class_id``.
 
-        A link inside a component changes nothing, so those pairs are never formed. While signatures bring
-        together many classes, each class is verified against just one pivot, which joins a group of near
-        copies with work in proportion to its size. Then every remaining candidate pair is verified.
+        A link inside a component changes nothing, so those pairs are never formed. First, and for as long
+        as that pays, each class is verified against just one pivot, which joins a group of near copies with
+        work in proportion to its size. Then every remaining candidate pair is verified.
         """
         labels = self.classes().withColumn("component", F.col("class_id"))
         postings, pairs_before = self._postings.withColumn("component", F.col("doc_id")), math.inf
@@ -92,7 +95,8 @@ class JaccardJoin:
                 break
             live = Step(postings.join(mixed.rows, "signature").where(F.col("reach") >= F.col("least_size"))).rows
             mixed.drop()
-            is_last = not _PAIRS_PER_POSTING * mixed["postings"] < mixed["pairs"] < _STALLED * pairs_before
+            pivots_pay = _PAIRS_PER_POSTING * mixed["postings"] < mixed["pairs"] < _STALLED * pairs_before
+            is_last = attempt > 0 and not pivots_pay
             merges = connected_components(self._verified(_across_components(live) if is_last else _with_pivots(live)))
             labels = _relabelled(labels, merges)
             if is_last:
@@ -101,7 +105,7 @@ class JaccardJoin:
         return labels.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "class_id")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are similar. Only repeated tokens can be in an intersection, so the stored sets suffice."""
+        """The candidates that are similar. Only repeated tokens can be shared, so the stored sets suffice."""
         sets = self._sets.select("doc_id", F.struct("size", "fingerprints"))
         both = candidates.join(sets.toDF("left_id", "left"), "left_id").join(sets.toDF("right_id", "right"), "right_id")
         overlap = F.size(F.array_intersect("left.fingerprints", "right.fingerprints")).cast("long")
@@ -156,20 +160,26 @@ def _with_pivots(live: DataFrame) -> DataFrame:
     pivot = F.col("pivot")
     fitting = live.where((F.col("component") != pivot["component"]) & _within_reach(F.struct("size", "reach"), pivot))
     best = fitting.groupBy("doc_id", "component").agg(F.max("pivot").alias("pivot"))
-    return best.select("doc_id", "pivot.doc_id", "component", "pivot.component").toDF("left_id", "right_id", "src", "dst")
+    return best.select("doc_id", "pivot.doc_id", "component", "pivot.component").toDF(*_CANDIDATE)
 
 
 def _across_components(live: DataFrame) -> DataFrame:
-    """All candidates in different components. One of the two lies outside the signature's major component."""
-    minors = live.where(F.col("component") != F.col("major"))
-    once = (F.col("b.component") == F.col("b.major")) | (F.col("a.component") < F.col("b.component"))
-    pairs = _sharing_a_signature(minors, live, once).select("a.doc_id", "b.doc_id", "a.component", "b.component")
-    return pairs.toDF("left_id", "right_id", "src", "dst").distinct()
+    """All candidates in different components. A signature's major component never meets itself in the join."""
+    is_major = F.col("component") == F.col("major")
+    may_meet = F.when(is_major, F.lit([False])).otherwise(F.lit([False, True]))
+    smaller, larger = live.withColumn("in_major", is_major), live.withColumn("in_major", F.explode(may_meet))
+    pairs = _meeting(smaller, larger, ["signature", "in_major"]).where("a.component != b.component")
+    return pairs.select("a.doc_id", "b.doc_id", "a.component", "b.component").toDF(*_CANDIDATE).distinct()
 
 
-def _sharing_a_signature(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
-    fits = _within_reach(F.struct("a.size", "a.reach"), F.struct("b.size", "b.reach"))
-    return a.alias("a").join(b.alias("b"), "signature").where(condition & fits)
+def _meeting(smaller: DataFrame, larger: DataFrame, keys: list[str]) -> DataFrame:
+    """Postings ``a`` and ``b`` within each other's reach, of which ``a`` is the smaller set.
+
+    So ``a`` must reach at least its own size, and heavily edited copies, which don't, never meet each other.
+    """
+    a, b = (F.struct(f"{side}.size", f"{side}.doc_id", f"{side}.reach") for side in "ab")
+    joined = smaller.where("reach >= size").alias("a").join(larger.alias("b"), keys)
+    return joined.where((a < b) & _within_reach(a, b))
 
 
 def _within_reach(one: Column, other: Column) -> Column:
