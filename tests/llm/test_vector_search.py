@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import as_docs
-from tickloom.llm.mtree import MTree
+from tickloom.llm.mtree import MTree, search_in_turn
 from tickloom.llm.vector_search import VectorIndex, quantize
 
 
@@ -46,13 +46,27 @@ def test_huge_components_keep_exact_scores():
     searched(np.array([[1, 2], [2**55, 1], [2**55, 2], [-3, 1], [1, 1]]), np.array([0, 3]), k=2, page_size=2)
 
 
-def test_a_forest_answers_blocks_of_queries_over_odd_rows(spark):
+@pytest.mark.parametrize("spread", [2, 500])
+def test_hits_in_one_tree_prune_the_next_without_losing_a_tie(spread):
+    vectors, queries = np.random.default_rng(3).integers(-spread, spread + 1, (2_000, 3)), np.arange(0, 2_000, 100)
+    # The smallest ids, which win the ties, are in the last tree.
+    trees = [MTree.build(ids, vectors[ids], 8) for ids in np.split(np.arange(2_000), 10)[::-1]]
+    hits, computed = search_in_turn(trees, queries, vectors[queries], 10)
+    expected = best_by_brute_force(dict(enumerate(vectors.tolist())), queries.tolist(), 10)
+    assert list(zip(hits.ids.tolist(), hits.scores.tolist())) == [(vec_id, score) for *_, vec_id, score in expected]
+    assert computed < sum(tree.search(queries, vectors[queries], 10)[1] for tree in trees)
+
+
+@pytest.mark.parametrize("grove_bytes", [1, 2**26])
+def test_a_forest_answers_blocks_of_queries_over_odd_rows(spark, configure, grove_bytes):
+    configure("spark.sql.shuffle.partitions", 3)
     chance = np.random.default_rng(2)
     usable = dict(enumerate([*chance.normal(size=(200, 6)).tolist(), *[[0.5] * 6] * 100, [], [3.0], [0.0] * 9], -50))
     unusable = [(500, None), (510, [1.0, None]), (520, [math.nan]), (530, [-math.inf]), (None, [9.0] * 6)]
     with_repeats = [*usable.items(), *list(usable.items())[:30], *unusable]
     rows = as_docs(spark, with_repeats, "vec_id long, embedding array<double>")
     vectors = rows.withColumn("vector", quantize("embedding"))
-    found = VectorIndex(vectors, tree_size=40, page_size=4).search(vectors.where("vec_id % 10 = 0"), block_size=12)
+    index = VectorIndex(vectors, tree_size=40, page_size=4)
+    found = index.search(vectors.where("vec_id % 10 = 0"), block_size=12, grove_bytes=grove_bytes)
     floors = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in usable.items()}
     assert sorted(found.collect()) == list(best_by_brute_force(floors, range(-50, 253, 10), k=10))

@@ -9,6 +9,7 @@ By the triangle inequality these rule out subtrees, and even entries whose dista
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -63,11 +64,14 @@ class MTree(NamedTuple):
             entries, covered = routing, covered * page_size
         return cls(ids[order], vectors[order], *map(np.stack, zip(*pages)))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[Hits, int]:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> tuple[Hits, int]:
         """Each query's best ``k`` vectors other than the one with its own id, and how many scores were computed.
 
         Every query has its own queue of pages, ordered by their least possible distance. All queries take
         their next page in the same step, and a query is done when that page can't beat its k-th hit.
+        Vectors that score below a query's entry in ``floors`` are not looked for.
         """
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width], ((0, 0), (0, max(0, width - queries.shape[1]))))
@@ -77,12 +81,17 @@ class MTree(NamedTuple):
         def distance(askers: np.ndarray, scores: np.ndarray) -> np.ndarray:
             return np.sqrt((base[askers] - 2 * scores.astype(np.float64)).clip(min=0))
 
+        def limit(askers: np.ndarray, scores: np.ndarray) -> np.ndarray:
+            return distance(askers, scores) + _SLACK * np.sqrt(base[askers])
+
         queues = np.full((len(queries), len(self.objects)), np.inf)
         queues[:, -1] = 0
         # No distance is known above the root, and a comparison with NaN rules nothing out.
         to_routers = np.full_like(queues, np.nan)
         limits = np.full(len(queries), np.finfo(np.float64).max)
-        hits, computed = Hits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind)), 0
+        if floors is not None:
+            limits = np.minimum(limits, limit(np.arange(len(queries)), floors))
+        hits, computed = _no_hits(kind), 0
         while (askers := np.flatnonzero(queues.min(axis=1) <= limits)).size:
             pages = queues[askers].argmin(axis=1)
             queues[askers, pages] = np.inf
@@ -100,10 +109,25 @@ class MTree(NamedTuple):
             if found.any():
                 hits, is_last = _best(hits, Hits(askers[found], self.ids[objects[found]], scores[found]), k)
                 full = hits.queries[is_last]
-                limits[full] = distance(full, hits.scores[is_last]) + _SLACK * np.sqrt(base[full])
+                limits[full] = limit(full, hits.scores[is_last])
         return hits._replace(scores=hits.scores.clip(_SCORES.min, _SCORES.max).astype(np.int64)), computed
 
 
+def search_in_turn(trees: Iterable[MTree], query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[Hits, int]:
+    """What :meth:`MTree.search` gives for several trees. Each is pruned from its root by the k-th hit so far."""
+    hits, floors, computed = _no_hits(np.int64), np.full(len(queries), -np.inf), 0
+    for tree in trees:
+        found, scored = tree.search(query_ids, queries, k, floors)
+        hits, is_last = _best(hits, found, k)
+        floors[hits.queries[is_last]] = hits.scores[is_last]
+        computed += scored
+    return hits, computed
+
+
+def _no_hits(score_type: type) -> Hits:
+    return Hits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, score_type))
+
+
 def _best(old: Hits, new: Hits, k: int) -> tuple[Hits, np.ndarray]:
     """Each query's best ``k`` of both, and which of them is a k-th."""
     both = Hits(*map(np.append, old, new))

@@ -1,7 +1,9 @@
 """Exact top-k search by inner product over a forest of M-trees.
 
-Vectors are dealt to trees of bounded size by a hash of their id, so copies of one vector spread evenly. Each
-tree answers the queries block by block, and only its best ``k`` per query go on to the final ranking.
+Vectors are dealt to trees of bounded size by a hash of their id, so copies of one vector spread evenly. A task
+holds a *grove*, as many trees as fit a bounded memory, and answers the queries block by block. So a block is sent
+once to each grove, what it finds in one tree prunes the next, and only the grove's best ``k`` per query go on to the
+final ranking.
 """
 
 from __future__ import annotations
@@ -9,6 +11,8 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import flat_lists
-from tickloom.llm.mtree import MTree
+from tickloom.llm.mtree import MTree, search_in_turn
 from tickloom.llm.steps import Step, shuffle_width
 
 
@@ -42,49 +46,54 @@ class VectorIndex:
         def build(rows: pa.Table) -> pa.Table:
             return pa.table({"part": rows["part"][:1], "arrays": [_saved(MTree.build(*_matrix(rows), page_size))]})
 
-        dealt, self._tree_count = _dealt(vectors, tree_size)
-        self._trees = Step(dealt.groupBy("part").applyInArrow(build, "part int, arrays binary")).rows
+        trees = _dealt(vectors, tree_size).groupBy("part").applyInArrow(build, "part int, arrays binary")
+        self._trees = Step(trees, bytes=F.sum(F.length("arrays")))
 
-    def search(self, queries: DataFrame, k: int = 10, block_size: int = 512) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, block_size: int = 512, grove_bytes: int = 2**26) -> DataFrame:
         """The ``k`` best others for each ``vec_id`` and ``vector``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         A tie goes to the smaller id. A score beyond 64 bits is reported as the nearest one that fits.
+        A grove has about ``grove_bytes`` of trees at most, or a single larger one. No size changes the result.
         """
 
         def as_block(rows: pa.Table) -> pa.Table:
             return pa.table({"arrays": [_saved(_matrix(rows))]})
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for is_block, saved in zip(batch["is_block"].to_pylist(), batch["arrays"]):
+            rows = (row for batch in batches for row in zip(batch["grove"], batch["is_block"], batch["arrays"]))
+            for _, of_grove in groupby(rows, key=itemgetter(0)):
+                trees = []
+                for _, is_block, saved in of_grove:
                     arrays = np.load(io.BytesIO(saved.as_py())).values()
-                    if not is_block:
-                        tree = MTree(*arrays)
+                    if not is_block.as_py():
+                        trees.append(MTree(*arrays))
                         continue
                     query_ids, vectors = arrays
-                    hits, _ = tree.search(query_ids, vectors, k)
+                    hits, _ = search_in_turn(trees, query_ids, vectors, k)
                     columns = {"query_id": query_ids[hits.queries], "vec_id": hits.ids, "score": hits.scores}
                     yield pa.record_batch(columns)
 
-        blocks = Step(_dealt(queries, block_size)[0].groupBy("part").applyInArrow(as_block, "arrays binary")).rows
-        each_tree = F.explode(F.sequence(F.lit(0), F.lit(self._tree_count - 1))).alias("part")
-        visits = blocks.select(each_tree, "arrays", F.lit(True).alias("is_block"))
-        work = self._trees.withColumn("is_block", F.lit(False)).unionByName(visits)
-        tasks = min(self._tree_count, shuffle_width(queries.sparkSession))
-        trees_first = work.repartitionById(tasks, "part").sortWithinPartitions("part", "is_block")
+        filled = math.ceil((self._trees["bytes"] or 0) / grove_bytes)
+        groves = min(max(filled, shuffle_width(queries.sparkSession)), self._trees["rows"] or 1)
+        blocks = Step(_dealt(queries, block_size).groupBy("part").applyInArrow(as_block, "arrays binary")).rows
+        each_grove = F.explode(F.sequence(F.lit(0), F.lit(groves - 1))).alias("grove")
+        visits = blocks.select(each_grove, "arrays", F.lit(True).alias("is_block"))
+        planted = self._trees.rows.withColumns({"grove": F.col("part") % groves, "is_block": F.lit(False)})
+        work = planted.select(visits.columns).union(visits)
+        trees_first = work.repartitionById(groves, "grove").sortWithinPartitions("grove", "is_block")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         hits = trees_first.mapInArrow(answer, "query_id long, vec_id long, score long")
         return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _dealt(rows: DataFrame, part_size: int) -> tuple[DataFrame, int]:
-    """The usable rows, each with its ``part``, and the number of parts."""
+def _dealt(rows: DataFrame, part_size: int) -> DataFrame:
+    """The usable rows, each with its ``part``."""
     usable = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(
         F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     )
     parts = max(1, math.ceil(rows.count() / part_size))
     once = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    return once.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
+    return once.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
