@@ -54,6 +54,15 @@ def test_sparse_series_get_few_slices_however_wide_the_shuffle(spark, configure)
     assert len(set(tuples(with_slices(rows, ["key"], ["ts"]), "key", "_slice"))) < 500
 
 
+def test_copies_of_one_row_do_not_crowd_the_others_out_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(slices, "_MOST_SAMPLES", 1_000)
+    rows = spark.range(60_000).select(F.timestamp_seconds("id").alias("ts"))
+    in_every_sample = rows.orderBy(F.xxhash64("ts")).limit(1)
+    copies = in_every_sample.select(F.explode(F.array_repeat("ts", 30_000)).alias("ts"))
+    sizes = Counter(number for _, number in tuples(with_slices(rows.union(copies), [], ["ts"]).distinct()))
+    assert max(sizes.values()) < 3_000
+
+
 def test_running_values(spark, series):
     value = F.col("value")
     large = F.when(value > 47, value)

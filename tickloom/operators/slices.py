@@ -63,5 +63,7 @@ def _sampled_places(rows: DataFrame, place: Column, row_hash: Column) -> np.ndar
 
     sample = sampled(_FIRST_SAMPLE).limit(_MOST_SAMPLES + 1).collect()
     if len(sample) > _MOST_SAMPLES:
-        sample = sampled(_FIRST_SAMPLE * _MOST_SAMPLES / sampled(_FIRST_SAMPLE).count()).collect()
+        # A hash takes all copies of a row or none. No cut can part them, so they count as one.
+        share = _FIRST_SAMPLE * min(1, _MOST_SAMPLES / sampled(_FIRST_SAMPLE).distinct().count())
+        sample = sampled(share).distinct().limit(_MOST_SAMPLES).collect()
     return np.array(sorted(row.place for row in sample), np.int64)
