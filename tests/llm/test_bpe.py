@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import json
+import random
+import string
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -43,6 +46,13 @@ def test_characters_of_every_script_split_like_in_the_library(tokenizer, model):
     assert model.encode(pa.array(texts)).to_pylist() == library_ids(tokenizer, texts)
 
 
+def test_a_very_long_word_takes_few_rounds(tokenizer, model):
+    texts = ["".join(random.Random(0).choices(string.ascii_lowercase, k=50_000))]
+    with mock.patch.object(model, "_ranks", wraps=model._ranks) as look_up:
+        assert model.encode(pa.array(texts)).to_pylist() == library_ids(tokenizer, texts)
+    assert look_up.call_count < 300
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 255) | st.integers(50_250, 50_260) | st.integers(0, 50_000)))
 def test_any_ids_decode_like_in_the_library(tokenizer, model, ids):

@@ -3,6 +3,9 @@
 The distinct words of a batch lie in one flat array of symbols. In each round every word merges its
 lowest-ranked pair, whose rank comes from a binary search over the sorted pair keys. Finished words
 leave the array, and only the pairs next to a merge are looked up again.
+
+A word takes one round for each rank in it, which is thousands for text without spaces. So words are first
+cut between any two bytes that no merge joins. The parts merge exactly as they would have within the word.
 """
 
 from __future__ import annotations
@@ -109,12 +112,16 @@ class ByteBpe:
         self._sorted_keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._key_ranks = np.append(order, _NO_MERGE).astype(np.int32)
 
+        as_byte = {ord(character): byte for byte, character in enumerate(alphabet)}
+        self._may_join = np.zeros((256, 256), bool)
+        for a, b in pairs:
+            self._may_join[as_byte[ord(a[-1])], as_byte[ord(b[0])]] = True
+
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
         self._special_words = pa.array([content.encode() for content in special], pa.binary())
         self._special_ids = np.array(list(special.values()), np.int32)
 
-        as_byte = {ord(character): byte for byte, character in enumerate(alphabet)}
         spellings = {number: content.encode() for content, number in special.items()}
         for token, number in vocabulary.items():
             if number not in spellings:
@@ -127,7 +134,9 @@ class ByteBpe:
         """The list of ids of each text."""
         characters = Characters(texts)
         words = characters.split(self._word_starts(characters))
-        ids, offsets = self._merge(*self._symbols(words.distinct))
+        symbols, word_offsets, part_offsets = self._symbols(words.distinct)
+        ids, offsets = self._merge(symbols, np.diff(part_offsets))
+        offsets = offsets[np.searchsorted(part_offsets, word_offsets)]
         lengths = np.diff(offsets)[words.codes]
         return lists(ids[ranges_of(offsets[words.codes], lengths)], offsets_of(lengths)[words.offsets])
 
@@ -161,14 +170,17 @@ class ByteBpe:
             is_start[end] = True
         return is_start[:-1]
 
-    def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One symbol for each byte of a word, or for a whole special token; and the number of them in each word."""
+    def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One symbol for each byte of a word, or for a whole special token; and the offsets of words and of parts."""
         data, offsets = flat_bytes(words)
         special = pc.index_in(words, self._special_words).fill_null(-1).to_numpy()
         symbols, is_special = self._byte_ids[data], special >= 0
         symbols[offsets[:-1][is_special]] = self._special_ids[special[is_special]]
         lengths = np.where(is_special, 1, np.diff(offsets))
-        return symbols[ranges_of(offsets[:-1], lengths)], lengths
+        kept, word_offsets = ranges_of(offsets[:-1], lengths), offsets_of(lengths)
+        is_cut = np.append(~self._may_join[data[kept - 1], data[kept]], True)
+        is_cut[word_offsets] = True
+        return symbols[kept], word_offsets, np.flatnonzero(is_cut)
 
     def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Run merge rounds until no word has a known pair. Returns the words' ids and their offsets."""
