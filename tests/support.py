@@ -112,6 +112,21 @@ def stated(name: str, data_dir: str) -> pa.Table:
         return connection.sql(duckdb_sql(name)).to_arrow_table()
 
 
+def task_metrics(spark: SparkSession, action: Callable[[], object], metric: str) -> list[int]:
+    """Run ``action``, and give the total of a task ``metric`` for each stage of the jobs that it started."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return [getattr(scala.statusStore().lastStageAttempt(stage), metric)() for stage in stages if _ran(spark, stage)]
+
+
 def assert_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows, allowing floating-point values to differ in their last few digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
@@ -127,6 +142,11 @@ def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert_rows(tuples(actual), tuples(expected))
 
 
+def _ran(spark: SparkSession, stage: int) -> bool:
+    info = spark.sparkContext.statusTracker().getStageInfo(stage)
+    return bool(info and info.numCompletedTasks)
+
+
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

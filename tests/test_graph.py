@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, stated, tuples
+from tests.support import assert_rows, frame, stated, task_metrics, tuples
 from tickloom.operators import graph
 from tickloom.plans.bitcoin.network import btc_spend_depth
 from tickloom.plans.ethereum.network import eth_address_rank
@@ -85,6 +86,18 @@ def test_address_rank_solves_the_linear_system(spark, data_dir):
     assert tuples(eth_address_rank(spark, data_dir)) == expected
 
 
+def test_ranking_a_larger_graph_collects_no_more_from_the_executors(spark, configure):
+    # Both graphs then take the same tasks, each of which reports a few kilobytes of metrics.
+    configure("spark.sql.shuffle.partitions", 1)
+
+    def collected(nodes):
+        ends = (F.pmod(F.xxhash64("id", F.lit(end)), F.lit(nodes)).alias(end) for end in ("src", "dst"))
+        edges = spark.range(3 * nodes, numPartitions=2).select(*ends)
+        return sum(task_metrics(spark, lambda: graph.page_rank(edges, tolerance=1e9).count(), "resultSize"))
+
+    assert collected(20_000) < 1.5 * collected(200)
+
+
 def test_funds_move_on_only_in_a_later_block(spark):
     edges = [
         *[("s", "a", 5), ("a", "same block", 5), ("a", "too early", 1), ("a", "s", 9)],

@@ -11,13 +11,14 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, grouped, tuples
+from tests.support import assert_rows, at, frame, grouped, task_metrics, tuples
 from tickloom.operators import running, slices, sliding
 from tickloom.operators.asof import asof_join, lookback_price
 from tickloom.operators.quantiles import exact_median
 from tickloom.operators.resample import explode_range, sample_and_hold
 from tickloom.operators.running import Running
 from tickloom.operators.slices import SLICE_SETTING, with_slices
+from tickloom.plans.market.changes import horizon_returns
 
 SERIES = "key string, ts timestamp, seq long, value double"
 ORDER = ["ts", "seq"]
@@ -143,6 +144,31 @@ def test_lookback_takes_the_first_priced_quote_of_its_hour(spark):
     assert found == {asset: price for asset, (_, price) in histories.items()}
 
 
+def test_named_lookbacks_each_find_the_first_quote_of_their_own_range(spark, series):
+    lookbacks, tolerances = {"now": 0, "near": 55, "far": 29_410}, {"now": 0, "near": 2, "far": 600}
+    expected = []
+    for rows in series:
+        for _, ts, seq, _ in rows:
+            found = []
+            for name, lookback in lookbacks.items():
+                lo = ts.replace(microsecond=0) - timedelta(seconds=lookback)
+                hi = lo + timedelta(seconds=tolerances[name])
+                found += next((row[1:] for row in rows if lo <= row[1] <= hi), [None] * 3)
+            expected.append((seq, *found))
+    quotes = as_frame(spark, series).toDF("asset", "ts", "seq", "price").withColumn("currency", F.lit("usd"))
+    columns = [f"{name}_{field}" for name in lookbacks for field in ("ts", "seq", "price")]
+    assert_rows(tuples(lookback_price(quotes, quotes, lookbacks, tolerances), "seq", *columns), expected)
+
+
+def test_quotes_are_not_shuffled_once_per_horizon(spark):
+    count = 20_000
+    times = spark.range(count).select(F.col("id").alias("seq"), F.timestamp_millis(F.col("id") * 10).alias("ts"))
+    quotes = times.withColumns({"asset": F.lit("a"), "currency": F.lit("usd"), "price": F.col("seq") + 1.0})
+    shuffled = task_metrics(spark, lambda: horizon_returns(quotes).toArrow(), "shuffleWriteRecords")
+    # Once to drop copies and once for the sweep, beside a few points per second.
+    assert count <= sum(shuffled) < 2.1 * count
+
+
 @pytest.mark.parametrize(("max_age_s", "last_minute"), [(None, 3), (300, 7), (270, 6)])
 def test_sample_and_hold_loses_overwritten_values_and_drops_stale_ones(spark, max_age_s, last_minute):
     readings = frame(spark, SERIES, [("k", at(10), 3, 1.0), ("k", at(50), 2, 2.0), ("k", at(150), 1, 3.0)])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,40 +14,74 @@ from tickloom.operators.running import AFTER_TIES, BEFORE_TIES, Running, among_t
 from tickloom.sources.tables import time_range
 
 
-def asof_join(rows: DataFrame, points: DataFrame, keys: Sequence[str], at: Column, *, forward: bool) -> DataFrame:
+def asof_join(
+    rows: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    *,
+    forward: bool,
+    lags_s: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Add ``match``: the key's last point at or before the time ``at`` or, with ``forward``, its first at or after.
 
     ``points`` has its own time in a column ``at``, one row at most per key and time, and no nulls. Rows
     and points are laid on one time line and each row picks up the nearest point, so the work is a sort
     and never a comparison of all pairs. Without a point, all fields of ``match`` are null.
+
+    ``lags_s`` names several matches instead, each for the time that many seconds before ``at``. The points
+    are moved forward by each lag, so a row is shuffled once and meets all of its matches in one place.
     """
-    carried = {name: f"_point_{name}" for name in points.drop("at", *keys).columns}
-    probes = rows.withColumns({"_at": at, "_tie": among_ties(rows), "_is_probe": F.lit(True)})
+    lags_s = lags_s or {"match": 0}
+    fields = points.drop("at", *keys).columns
     met_first = F.lit(AFTER_TIES if forward else BEFORE_TIES)
-    marks = points.withColumnsRenamed({**carried, "at": "_at"}).withColumn("_tie", met_first)
-    nearest = {name: Running(last_present, F.col(name), backward=forward) for name in carried.values()}
-    swept = with_running(probes.unionByName(marks, allowMissingColumns=True), keys, ["_at"], nearest, tie_break="_tie")
-    match = F.struct(*(F.col(column).alias(name) for name, column in carried.items()))
-    return swept.where("_is_probe").select(*rows.columns, match.alias("match"))
+    line = rows.withColumns({"_at": at, "_tie": among_ties(rows), "_is_probe": F.lit(True)})
+    nearest, matches = {}, []
+    for match, lag in lags_s.items():
+        carried = {name: f"_{match}_{name}" for name in fields}
+        marks = points.withColumnsRenamed({**carried, "at": "_at"})
+        moved = marks.withColumns({"_at": add_seconds("_at", lag), "_tie": met_first})
+        # Unlike a generator, a union lets the sample that places the slices be drawn before any shuffle.
+        line = line.unionByName(moved, allowMissingColumns=True)
+        nearest |= {column: Running(last_present, F.col(column), backward=forward) for column in carried.values()}
+        matches.append(F.struct(*(F.col(column).alias(name) for name, column in carried.items())).alias(match))
+    swept = with_running(line, keys, ["_at"], nearest, tie_break="_tie")
+    return swept.where("_is_probe").select(*rows.columns, *matches)
 
 
 def lookback_price(
-    quotes: DataFrame, history: DataFrame, lookback_s: Column | int = DAY, tolerance_s: Column | int = HOUR
+    quotes: DataFrame,
+    history: DataFrame,
+    lookback_s: Column | int | Mapping[str, int] = DAY,
+    tolerance_s: Column | int | Mapping[str, int] = HOUR,
 ) -> DataFrame:
     """Add ``ref_seq``, ``ref_ts`` and ``ref_price``: the pair's first priced quote in the lookback range.
 
     The search runs forward, so a quote just before the range never matches. Ties go to the lowest
     ``seq``. Ranges begin on whole seconds, so only the first quote of each second can ever match,
     and a dense history shrinks to that before it is shuffled.
+
+    Several lookbacks, given by name, share one sweep. Each adds the three columns with its name in place
+    of ``ref``, and may have a tolerance of its own under the same name.
     """
     priced = history.where(F.col("price").isNotNull())
     by_second = priced.select(*PAIR, *QUOTE_ORDER, "price", F.unix_seconds("ts").alias("second"))
     # A point stands at the end of its second, so that quotes can keep the fractions by which a burst is split.
     second_end = F.timestamp_micros((F.col("second") + 1) * MICROS - 1)
-    points = earliest(by_second, ["second", *PAIR], QUOTE_ORDER).withColumn("at", second_end).drop("second")
-    matched = asof_join(quotes, points, PAIR, add_seconds("ts", -lookback_s), forward=True)
-    in_range = F.col("match.ts") <= lookback_bounds("ts", lookback_s, tolerance_s)["hi"]
-    found = [F.when(in_range, F.col("match")[name]).alias(f"ref_{name}") for name in ("seq", "ts", "price")]
+    # With the pair first, the points come out sorted by series, and compress far better in the sweep's shuffle.
+    points = earliest(by_second, [*PAIR, "second"], QUOTE_ORDER).withColumn("at", second_end).drop("second")
+    if isinstance(lookback_s, Mapping):
+        lookbacks, at, lags_s = lookback_s, F.col("ts"), lookback_s
+    else:
+        # A single lookback may differ from quote to quote, so it moves the quotes and not the points.
+        lookbacks, at, lags_s = {"ref": lookback_s}, add_seconds("ts", -lookback_s), {"ref": 0}
+    matched = asof_join(quotes, points, PAIR, at, forward=True, lags_s={f"_{ref}": lag for ref, lag in lags_s.items()})
+    found = []
+    for ref, lookback in lookbacks.items():
+        match = F.col(f"_{ref}")
+        tolerance = tolerance_s[ref] if isinstance(tolerance_s, Mapping) else tolerance_s
+        in_range = match["ts"] <= lookback_bounds("ts", lookback, tolerance)["hi"]
+        found += [F.when(in_range, match[name]).alias(f"{ref}_{name}") for name in ("seq", "ts", "price")]
     return matched.select(*quotes.columns, *found)
 
 

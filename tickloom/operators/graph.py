@@ -120,6 +120,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     The score of nodes without outgoing links is shared among all. That share is measured whenever the
     scores are written and held for the few steps until the next write, which has the same fixed point.
     Iteration ends once no score changes by more than ``tolerance`` of itself.
+
+    Every join is a merge join. Left to choose, Spark broadcasts the scores or links while they are a few
+    megabytes, and so passes them through its coordinating process again in each of dozens of steps.
     """
     nodes, links = _numbered(materialize(edges.groupBy("src", "dst").count()))
     score = F.col("score")
@@ -136,7 +139,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         scores = state.rows.withColumn("score", score / sums["total"])
         floor = scores.withColumns({"before": score, "score": F.lit(base)})
         for _ in range(_RANK_STEPS_PER_WRITE):
-            flows = join_summary(links, scores, ["id"])
+            flows = join_summary(links, scores.hint("merge"), ["id"])
             inflow = flows.select("target", damping * score * F.col("share")).toDF("id", "score")
             scores = (
                 floor.unionByName(inflow, allowMissingColumns=True)
@@ -145,7 +148,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             )
         sums = state.advance(scores, **measures)
     normalised = (score / F.lit(sums["total"])).alias("score")
-    return nodes.join(state.rows, "id").select("node", normalised, "links_in", "links_out")
+    return nodes.join(state.rows.hint("merge"), "id").select("node", normalised, "links_in", "links_out")
 
 
 def _numbered(counted_edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -162,8 +165,8 @@ def _numbered(counted_edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     by_node = counted_edges.select(F.inline(ends)).groupBy("node").agg(*degrees)
     nodes = materialize(by_node.withColumn("id", F.monotonically_increasing_id()))
     links = (
-        counted_edges.join(nodes.withColumnRenamed("node", "src"), "src")
-        .join(nodes.select("node", "id").toDF("dst", "target"), "dst")
+        counted_edges.join(nodes.withColumnRenamed("node", "src").hint("merge"), "src")
+        .join(nodes.select("node", "id").toDF("dst", "target").hint("merge"), "dst")
         .select("id", "target", (F.col("count") / F.col("links_out")).alias("share"))
     )
     return nodes, materialize(links)

@@ -23,15 +23,13 @@ def daily_changes(quotes: DataFrame) -> DataFrame:
 def horizon_returns(quotes: DataFrame, hours: Sequence[int] = (1, 24, 72)) -> DataFrame:
     """Every usable quote's ``return_<h>h`` for each horizon, whose tolerance is a 24th of its length.
 
-    All horizons are looked up in one pass over the history.
+    All horizons are looked up in one sweep, in which each quote stays a single row.
     """
-    probes = clean(quotes).withColumn("hours", F.explode(F.lit(list(hours))))
-    horizon = F.col("hours")
-    matched = asof.lookback_price(probes, usable(quotes), horizon * clock.HOUR, horizon * (clock.HOUR // HOURS_PER_DAY))
-    change = price_performance(F.col("price"), F.col("ref_price"))
-    returns = (F.max(F.when(horizon == h, change)).alias(f"return_{h}h") for h in hours)
-    # A quote's lookups lie in different slices, so combining them before the shuffle would gain nothing.
-    return matched.repartition("seq").groupBy(*quotes.columns).agg(*returns)
+    lookbacks = {f"ref_{h}h": h * clock.HOUR for h in hours}
+    tolerances = {ref: lookback // HOURS_PER_DAY for ref, lookback in lookbacks.items()}
+    matched = asof.lookback_price(clean(quotes), usable(quotes), lookbacks, tolerances)
+    returns = (price_performance(F.col("price"), F.col(f"ref_{h}h_price")).alias(f"return_{h}h") for h in hours)
+    return matched.select(*quotes.columns, *returns)
 
 
 def rank_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
