@@ -11,13 +11,14 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, grouped, task_metrics, tuples
+from tests.support import assert_rows, assert_same_table, at, frame, grouped, stated, task_metrics, tuples
+from tickloom.catalog import named_queries
 from tickloom.operators import running, slices, sliding
-from tickloom.operators.asof import asof_join, lookback_price
+from tickloom.operators.asof import asof_join, in_stretches, lookback_price
 from tickloom.operators.quantiles import exact_median
 from tickloom.operators.resample import explode_range, sample_and_hold
 from tickloom.operators.running import Running
-from tickloom.operators.slices import SLICE_SETTING, with_slices
+from tickloom.operators.slices import SLICE_SETTING, TASK_ROWS_SETTING, with_slices
 from tickloom.plans.market.changes import horizon_returns
 
 SERIES = "key string, ts timestamp, seq long, value double"
@@ -169,6 +170,43 @@ def test_quotes_are_not_shuffled_once_per_horizon(spark):
     assert count <= sum(shuffled) < 2.1 * count
 
 
+def even_quotes(spark, count, gap_s):
+    """Two pairs in turn. Spark would drop the columns of a constant pair from its groupings."""
+    name, ts = (F.col("id") % 2).cast("string"), F.timestamp_seconds(F.col("id") * gap_s)
+    quotes = spark.range(count).select("id", ts, name, F.concat(name, name), F.col("id") + 1.0)
+    return quotes.toDF("seq", "ts", "asset", "currency", "price")
+
+
+def most_rows_in_a_task(rows):
+    return max(Counter(tuples(rows.withColumn("task", F.spark_partition_id()), "task")).values())
+
+
+def test_sparse_quotes_lose_their_copies_and_become_history_in_one_shuffle(spark, configure):
+    configure(TASK_ROWS_SETTING, 2_000)
+    count = 30_000
+    quotes = even_quotes(spark, count, gap_s=10)
+    shuffled = task_metrics(spark, lambda: horizon_returns(quotes).toArrow(), "shuffleWriteRecords")
+    # After that shuffle, the sweep takes each quote and a point for each of the three horizons.
+    assert count <= sum(shuffled) < 5.5 * count
+
+
+def test_a_long_series_gets_more_tasks_than_the_shuffle_is_wide(spark, configure):
+    configure(TASK_ROWS_SETTING, 2_000)
+    counted = running.with_running(even_quotes(spark, 100_000, 1), ["asset"], ORDER, {"n": running.count_so_far()})
+    assert most_rows_in_a_task(counted) < 8_000
+
+
+def test_a_burst_is_not_gathered_in_one_task(spark, configure):
+    configure(TASK_ROWS_SETTING, 2_000)
+    assert most_rows_in_a_task(in_stretches(even_quotes(spark, 40_000, gap_s=0).repartition(8))) < 8_000
+
+
+@pytest.mark.parametrize("name", ["multi_horizon_returns", "lookback_price"])
+def test_smaller_tasks_give_the_same_lookbacks(spark, configure, sample_dir, name):
+    configure(TASK_ROWS_SETTING, 2_500)
+    assert_same_table(named_queries()[name](spark, sample_dir), stated(name, sample_dir))
+
+
 @pytest.mark.parametrize(("max_age_s", "last_minute"), [(None, 3), (300, 7), (270, 6)])
 def test_sample_and_hold_loses_overwritten_values_and_drops_stale_ones(spark, max_age_s, last_minute):
     readings = frame(spark, SERIES, [("k", at(10), 3, 1.0), ("k", at(50), 2, 2.0), ("k", at(150), 1, 3.0)])

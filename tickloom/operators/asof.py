@@ -7,12 +7,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, HOUR, MICROS, add_seconds, lookback_bounds
+from tickloom.functions.clock import DAY, HOUR, MICROS, MINUTE, add_seconds, lookback_bounds, period_index
 from tickloom.operators.picking import earliest
 from tickloom.operators.quotes import PAIR, QUOTE_ORDER
 from tickloom.operators.running import AFTER_TIES, BEFORE_TIES, Running, among_ties, last_present, with_running
+from tickloom.operators.slices import rows_per_task, sorting_tasks
 from tickloom.sources.tables import time_range
 
+_STRETCH_S = 10 * MINUTE
+_SAMPLES_PER_TASK = 200
+
 
 def asof_join(
     rows: DataFrame,
@@ -65,11 +69,13 @@ def lookback_price(
     of ``ref``, and may have a tolerance of its own under the same name.
     """
     priced = history.where(F.col("price").isNotNull())
-    by_second = priced.select(*PAIR, *QUOTE_ORDER, "price", F.unix_seconds("ts").alias("second"))
+    # A second lies in one stretch. Grouping by both spares the result of in_stretches another shuffle.
+    periods = {"_stretch": _stretch(), "second": F.unix_seconds("ts")}
+    by_second = priced.select(*PAIR, *QUOTE_ORDER, "price").withColumns(periods)
     # A point stands at the end of its second, so that quotes can keep the fractions by which a burst is split.
     second_end = F.timestamp_micros((F.col("second") + 1) * MICROS - 1)
     # With the pair first, the points come out sorted by series, and compress far better in the sweep's shuffle.
-    points = earliest(by_second, [*PAIR, "second"], QUOTE_ORDER).withColumn("at", second_end).drop("second")
+    points = earliest(by_second, [*PAIR, *periods], QUOTE_ORDER).withColumn("at", second_end).drop(*periods)
     if isinstance(lookback_s, Mapping):
         lookbacks, at, lags_s = lookback_s, F.col("ts"), lookback_s
     else:
@@ -85,6 +91,26 @@ def lookback_price(
     return matched.select(*quotes.columns, *found)
 
 
+def in_stretches(quotes: DataFrame) -> DataFrame:
+    """Lay out quotes that are their own history, and add ``_stretch``, the number of a period of some minutes.
+
+    A large table is shuffled by pair and stretch, into tasks that fit in memory. Dropping copies, while
+    ``_stretch`` is still there, and reducing the history in :func:`lookback_price` then need no shuffle of their
+    own. If a burst would crowd one task, the rows stay where they are, and both steps combine them map-side.
+    """
+    most = rows_per_task(quotes)
+    share = min(1.0, _SAMPLES_PER_TASK / most)
+    sizes = quotes.sample(share, seed=0).groupBy(*PAIR, _stretch()).agg((F.count("*") / share).alias("size"))
+    count, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+    if largest <= most and (tasks := sorting_tasks(quotes, count)):
+        quotes = quotes.repartition(tasks, *PAIR, _stretch())
+    return quotes.withColumn("_stretch", _stretch())
+
+
+def _stretch() -> Column:
+    return period_index("ts", _STRETCH_S)
+
+
 def within_lookback(history: DataFrame, quotes: DataFrame) -> DataFrame:
     """The stretch of ``history`` that a batch of ``quotes`` looks back to, by a filter that reaches the scan."""
     first, last = time_range(quotes, "ts")

@@ -3,7 +3,8 @@
 ``Window.partitionBy(key)`` sorts a whole series in one task, and one asset or producer can hold a
 third of a table. Here each series is cut into slices along its order. Slices are summarised with a
 map-side aggregate, a window over the summaries gives what each slice inherits from the others, and
-that value joins the slice as a seed row. No task then sorts more than a slice of any series.
+that value joins the slice as a seed row. No task then sorts more than a slice of any series, and
+the number of tasks grows with the rows, so that their sorts stay in memory.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.slices import with_slices
+from tickloom.operators.slices import slices_and_tasks
 
 # Values of a tie-break that come before, and after, every one that :func:`among_ties` gives.
 BEFORE_TIES, AFTER_TIES = -(2**63), 2**63 - 1
@@ -75,10 +76,16 @@ def with_running(
     :func:`last_present`, at most one of the tied rows may have a value.
     """
     full_order = [*order, tie_break] if tie_break else order
-    placed = with_slices(rows, keys, full_order) if slice_no is None else rows.withColumn("_slice", slice_no)
+    if slice_no is None:
+        placed, tasks = slices_and_tasks(rows, keys, full_order)
+    else:
+        placed, tasks = rows.withColumn("_slice", slice_no), None
     values = {name: running.value for name, running in columns.items()}
     sliced = placed.withColumns({**values, "_is_row": F.lit(True)})
     seeded = sliced.unionByName(_seeds(sliced, keys, order, columns), allowMissingColumns=True)
+    if tasks:
+        # Dealt out in turn, since a hash would give some tasks several times their share of the slices.
+        seeded = seeded.repartitionById(tasks, "_slice")
 
     def in_slice(running: Running) -> WindowSpec:
         # A sort settles most comparisons on its first column alone, so the most varied one leads.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import takewhile
 
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import period_index
 
 SLICE_SETTING = "spark.tickloom.sliceSeconds"
+TASK_ROWS_SETTING = "spark.tickloom.rowsPerTask"
 
+# About 100 MB in a sort.
+_ROWS_PER_TASK = 500_000
 _SLICES_PER_PARTITION = 8
 _MOST_SLICES = 2**16
 _SAMPLES_PER_SLICE = 8
@@ -23,6 +27,21 @@ _LEAST_LONG = -(2**63)
 _WHOLE_TYPES = ("timestamp", "bigint", "int", "boolean")
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """How many rows a task can sort without spilling them to disk."""
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, None) or _ROWS_PER_TASK)
+
+
+def sorting_tasks(rows: DataFrame, count: float) -> int | None:
+    """How many tasks sort ``count`` rows in memory; ``None`` for so few that Spark's own choice does.
+
+    Spark goes by a fixed width and by compressed bytes, and rows in a sort are several times larger.
+    """
+    spark = rows.sparkSession
+    needed, cores = math.ceil(count / rows_per_task(rows)), spark.sparkContext.defaultParallelism
+    return max(needed, cores) if needed > min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))) else None
+
+
 def with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_width_s: int | None = None
 ) -> DataFrame:
@@ -33,15 +52,24 @@ def with_slices(
     ``order`` begins with a time, and no slice spans more than ``max_width_s`` of it. :data:`SLICE_SETTING`
     cuts by time alone, and saves the sample where rows are known to be even.
     """
+    return slices_and_tasks(rows, keys, order, max_width_s)[0]
+
+
+def slices_and_tasks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_width_s: int | None = None
+) -> tuple[DataFrame, int | None]:
+    """The result of :func:`with_slices`, and the :func:`sorting_tasks` for it as measured on the same sample."""
     settings = rows.sparkSession.conf
     if fixed_width := settings.get(SLICE_SETTING, None):
-        return rows.withColumn("_slice", period_index(order[0], min(int(fixed_width), max_width_s or int(fixed_width))))
+        width_s = min(int(fixed_width), max_width_s or int(fixed_width))
+        return rows.withColumn("_slice", period_index(order[0], width_s)), None
     types = dict(rows.dtypes)
     leading = list(takewhile(lambda name: types[name] in _WHOLE_TYPES, order))
     numbers = (F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("long") for name in leading)
     place = F.array(F.xxhash64(F.lit(0), *keys), *(F.coalesce(number, F.lit(_LEAST_LONG)) for number in numbers))
-    sample = _sampled_places(rows, place, F.xxhash64(*keys, *leading))
-    wanted = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    sample, share = _sampled_places(rows, place, F.xxhash64(*keys, *leading))
+    tasks = sorting_tasks(rows, len(sample) / share)
+    wanted = _SLICES_PER_PARTITION * max(tasks or 0, int(settings.get("spark.sql.shuffle.partitions")))
     halvings = max(1, min(wanted, len(sample) // _SAMPLES_PER_SLICE)).bit_length() - 1
 
     # A binary search, unrolled: each step halves every slice at the median of its sample.
@@ -52,18 +80,22 @@ def with_slices(
         sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + (F.col("_place") >= cut).cast("int"))
     if max_width_s:
         sliced = sliced.withColumn("_slice", F.col("_slice") + period_index(order[0], max_width_s))
-    return sliced.drop("_place")
+    return sliced.drop("_place"), tasks
 
 
-def _sampled_places(rows: DataFrame, place: Column, row_hash: Column) -> np.ndarray:
-    """The places of a bounded sample, in order. Spark pushes its filter below any aggregate by these columns."""
+def _sampled_places(rows: DataFrame, place: Column, row_hash: Column) -> tuple[np.ndarray, float]:
+    """The places of a bounded sample, in order, and its share of the rows.
+
+    Spark pushes the sample's filter below any aggregate by these columns.
+    """
 
     def sampled(share: float) -> DataFrame:
         return rows.where(row_hash < _LEAST_LONG + int(share * 2**64)).select(place.alias("place"))
 
-    sample = sampled(_FIRST_SAMPLE).limit(_MOST_SAMPLES + 1).collect()
+    share = _FIRST_SAMPLE
+    sample = sampled(share).limit(_MOST_SAMPLES + 1).collect()
     if len(sample) > _MOST_SAMPLES:
         # A hash takes all copies of a row or none. No cut can part them, so they count as one.
         share = _FIRST_SAMPLE * min(1, _MOST_SAMPLES / sampled(_FIRST_SAMPLE).distinct().count())
         sample = sampled(share).distinct().limit(_MOST_SAMPLES).collect()
-    return np.array(sorted(row.place for row in sample), np.int64)
+    return np.array(sorted(row.place for row in sample), np.int64), share

@@ -15,9 +15,15 @@ from tickloom.operators.quotes import PAIR, QUOTE_ORDER, clean, in_dollars, usab
 from tickloom.sources.tables import read_table
 
 
+def daily_references(quotes: DataFrame) -> DataFrame:
+    """Every distinct quote with the quote of 24 hours earlier from the same table."""
+    history = asof.in_stretches(quotes)
+    return asof.lookback_price(history.distinct().drop("_stretch"), history)
+
+
 def daily_changes(quotes: DataFrame) -> DataFrame:
     """Every distinct quote with its price of 24 hours earlier and the three measures of the change."""
-    return with_changes(asof.lookback_price(quotes.distinct(), quotes).drop("ref_seq"))
+    return with_changes(daily_references(quotes).drop("ref_seq"))
 
 
 def horizon_returns(quotes: DataFrame, hours: Sequence[int] = (1, 24, 72)) -> DataFrame:
@@ -27,7 +33,8 @@ def horizon_returns(quotes: DataFrame, hours: Sequence[int] = (1, 24, 72)) -> Da
     """
     lookbacks = {f"ref_{h}h": h * clock.HOUR for h in hours}
     tolerances = {ref: lookback // HOURS_PER_DAY for ref, lookback in lookbacks.items()}
-    matched = asof.lookback_price(clean(quotes), usable(quotes), lookbacks, tolerances)
+    history = asof.in_stretches(usable(quotes))
+    matched = asof.lookback_price(clean(history).drop("_stretch"), history, lookbacks, tolerances)
     returns = (price_performance(F.col("price"), F.col(f"ref_{h}h_price")).alias(f"return_{h}h") for h in hours)
     return matched.select(*quotes.columns, *returns)
 
@@ -71,8 +78,7 @@ def lookback_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier quote with which each archived quote is compared."""
-    quotes = read_table(spark, data_dir, "price_quotes")
-    return asof.lookback_price(quotes.distinct(), quotes)
+    return daily_references(read_table(spark, data_dir, "price_quotes"))
 
 
 def multi_horizon_returns(spark: SparkSession, data_dir: str) -> DataFrame:
