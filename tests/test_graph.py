@@ -98,6 +98,24 @@ def test_ranking_a_larger_graph_collects_no_more_from_the_executors(spark, confi
     assert collected(20_000) < 1.5 * collected(200)
 
 
+def test_a_pair_that_keeps_its_score_costs_the_ranking_little_more(spark):
+    dice = random.Random(6)
+    mixed = [(dice.randrange(95), dice.randrange(100)) for _ in range(600)]
+
+    def collected(links):
+        counts = np.zeros((np.max(links) + 1,) * 2)
+        for src, dst in links:
+            counts[dst, src] += 1
+        flow = counts / np.maximum(counts.sum(axis=0), 1)
+        scores = np.linalg.solve(np.eye(len(flow)) - 0.85 * flow, np.ones(len(flow)))
+        edges, ranks = frame(spark, "src long, dst long", links), []
+        sizes = task_metrics(spark, lambda: ranks.extend(tuples(graph.page_rank(edges), "node", "score")), "resultSize")
+        assert_rows(ranks, enumerate((scores / scores.sum()).tolist()))
+        return sum(sizes)
+
+    assert collected([*mixed, (0, 100), (100, 101), (101, 100)]) < 2 * collected(mixed)
+
+
 def test_funds_move_on_only_in_a_later_block(spark):
     edges = [
         *[("s", "a", 5), ("a", "same block", 5), ("a", "too early", 1), ("a", "s", 9)],

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from tickloom.operators.skew import join_summary
 from tickloom.sources.scratch import LoopState, materialize, scratch_folder
 
 _RANK_STEPS_PER_WRITE = 4
+_RANK_WRITES_TO_BLEND = 4
 _MOST_WAITS_TO_SKIP = 8
 
 
@@ -119,38 +121,74 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     The score of nodes without outgoing links is shared among all. That share is measured whenever the
     scores are written and held for the few steps until the next write, which has the same fixed point.
-    Iteration ends once no score changes by more than ``tolerance`` of itself.
+    Iteration ends once these steps change no score by more than ``tolerance`` of itself.
+
+    Score evens out slowly between parts that few links connect, and every step costs Spark's coordinating
+    process a report from each task. So the steps start from a blend of the last few results, in which
+    that slow drift cancels out.
 
     Every join is a merge join. Left to choose, Spark broadcasts the scores or links while they are a few
     megabytes, and so passes them through its coordinating process again in each of dozens of steps.
     """
     nodes, links = _numbered(materialize(edges.groupBy("src", "dst").count()))
-    score = F.col("score")
+    scores, moves = F.col("scores"), F.col("moves")
     measures = {
         "nodes": F.count("*"),
-        "total": F.sum(score),
-        "idle": F.sum(F.when(F.col("is_idle"), score).otherwise(0.0)),
-        "change": F.max(F.abs(F.col("before") / score - 1)),
+        "total": F.sum(scores[0]),
+        "idle": F.sum(F.when(F.col("is_idle"), scores[0]).otherwise(0.0)),
+        "change": F.max(F.abs(F.col("before") / scores[0] - 1)),
+        **{f"product_{age}": F.sum(F.get(moves, 0) * F.get(moves, age)) for age in range(_RANK_WRITES_TO_BLEND)},
     }
+    even = {"before": F.lit(math.inf), "scores": F.array(F.lit(1.0)), "moves": F.array().cast("array<double>")}
     state = LoopState(nodes.select("id", (F.col("links_out") == 0).alias("is_idle")))
-    sums = state.advance(state.rows.withColumns({"before": F.lit(math.inf), "score": F.lit(1.0)}), **measures)
-    while sums["nodes"] and sums["change"] > tolerance:
-        base = (1 - damping + damping * sums["idle"] / sums["total"]) / sums["nodes"]
-        scores = state.rows.withColumn("score", score / sums["total"])
-        floor = scores.withColumns({"before": score, "score": F.lit(base)})
-        for _ in range(_RANK_STEPS_PER_WRITE):
-            flows = join_summary(links, scores.hint("merge"), ["id"])
-            inflow = flows.select("target", damping * score * F.col("share")).toDF("id", "score")
-            scores = (
-                floor.unionByName(inflow, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(F.max("is_idle").alias("is_idle"), F.max("before").alias("before"), F.sum(score).alias("score"))
-            )
-        sums = state.advance(scores, **measures)
-    normalised = (score / F.lit(sums["total"])).alias("score")
+    sums = [state.advance(state.rows.withColumns(even), **measures)]
+    while sums[0]["nodes"] and sums[0]["change"] > tolerance:
+        weights = _blend_weights(sums[:-1], damping)
+        total, idle = (sum(weight * past[name] for weight, past in zip(weights, sums)) for name in ("total", "idle"))
+        blend = sum(weight / total * scores[age] for age, weight in enumerate(weights))
+        # Weights may be negative, so an early blend can overshoot.
+        start = state.rows.withColumn("before", F.greatest(blend, F.lit(0.0)))
+        base = (1 - damping + damping * max(idle / total, 0.0)) / sums[0]["nodes"]
+        sums.insert(0, state.advance(_rank_steps(start, links, base, damping), **measures))
+    normalised = (scores[0] / F.lit(sums[0]["total"])).alias("score")
     return nodes.join(state.rows.hint("merge"), "id").select("node", normalised, "links_in", "links_out")
 
 
+def _rank_steps(start: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
+    """Take a few steps from ``before``, and put the result in front of each node's ``scores`` and ``moves``.
+
+    A move is the change over the root of the score. At that scale, passing score on shortens the vector of
+    all moves, also where many links meet in a hub.
+    """
+    score, before = base + F.zeroifnull("inflow"), F.col("before")
+    inflows = start.select("id", (before - base).alias("inflow"))
+    for _ in range(_RANK_STEPS_PER_WRITE):
+        flows = join_summary(links, inflows.hint("merge"), ["id"], "left")
+        inflows = flows.groupBy("target").agg(F.sum(damping * score * F.col("share"))).toDF("id", "inflow")
+    newest = {"scores": score, "moves": (score - before) / F.sqrt(score)}
+    recent = {name: F.slice(F.array_prepend(name, value), 1, _RANK_WRITES_TO_BLEND) for name, value in newest.items()}
+    # A left join would push a filter into the last step's links, which then couldn't share the others' shuffle.
+    return start.join(inflows.hint("merge"), "id", "full").withColumns(recent).drop("inflow")
+
+
+def _blend_weights(sums: list[dict[str, float]], damping: float) -> list[float]:
+    """Weights for the last results, newest first, that add up to 1 and under which their moves cancel best.
+
+    This is the acceleration from Anderson, "Iterative Procedures for Nonlinear Integral Equations" (1965).
+    Each of ``sums`` has the inner products of one write's moves with themselves and with those before.
+    Unless the newest moves are clearly the shortest so far, their result stands alone, which always converges.
+    """
+    squares = [past["product_0"] for past in sums]
+    if len(sums) < 2 or squares[0] >= damping * min(squares[1:]):
+        return [1.0]
+    ages = range(min(len(sums), _RANK_WRITES_TO_BLEND))
+    products = np.array([[sums[min(i, j)][f"product_{abs(i - j)}"] for j in ages] for i in ages])
+    scale = products.diagonal() ** -0.5
+    # The small addition keeps this solvable when the moves are parallel.
+    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-10 * np.eye(len(ages)), scale)
+    return (weights / weights.sum()).tolist()
+
+
 def _numbered(counted_edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes with an ``id`` and their degrees, and each link's ``share`` of its source's links.
 
