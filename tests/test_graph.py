@@ -116,6 +116,28 @@ def test_a_pair_that_keeps_its_score_costs_the_ranking_little_more(spark):
     assert collected([*mixed, (0, 100), (100, 101), (101, 100)]) < 2 * collected(mixed)
 
 
+def test_short_rings_that_keep_their_score_are_ranked_in_few_steps(spark, monkeypatch):
+    written, advance = [], graph.LoopState.advance
+
+    def counting(state, rows, **measures):
+        written.append(advance(state, rows, **measures))
+        return written[-1]
+
+    monkeypatch.setattr(graph.LoopState, "advance", counting)
+    dice = random.Random(7)
+    links = [(dice.randrange(950), node % 1_000) for node in range(6_000)]
+    for ring in ([1_000], [1_001, 1_002], [1_003, 1_004, 1_005]):
+        links += zip([0, *ring], [*ring, ring[0]])
+    counts = np.zeros((1_006, 1_006))
+    for src, dst in links:
+        counts[dst, src] += 1
+    flow = counts / np.maximum(counts.sum(axis=0), 1)
+    scores = np.linalg.solve(np.eye(len(flow)) - 0.85 * flow, np.ones(len(flow)))
+    ranks = graph.page_rank(frame(spark, "src long, dst long", links))
+    assert_rows(tuples(ranks, "node", "score"), enumerate((scores / scores.sum()).tolist()))
+    assert len(written) < 15
+
+
 def test_funds_move_on_only_in_a_later_block(spark):
     edges = [
         *[("s", "a", 5), ("a", "same block", 5), ("a", "too early", 1), ("a", "s", 9)],

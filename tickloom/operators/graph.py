@@ -18,7 +18,7 @@ from tickloom.operators.skew import join_summary
 from tickloom.sources.scratch import LoopState, materialize, scratch_folder
 
 _RANK_STEPS_PER_WRITE = 4
-_RANK_WRITES_TO_BLEND = 4
+_RANK_WRITES_TO_BLEND = 6
 _MOST_WAITS_TO_SKIP = 8
 
 
@@ -125,7 +125,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     Score evens out slowly between parts that few links connect, and every step costs Spark's coordinating
     process a report from each task. So the steps start from a blend of the last few results, in which
-    that slow drift cancels out.
+    that slow drift cancels out, as does score that circles in short closed rings. Long rings and chains gain
+    little from this; their number of steps is set by ``damping`` and ``tolerance``.
 
     Every join is a merge join. Left to choose, Spark broadcasts the scores or links while they are a few
     megabytes, and so passes them through its coordinating process again in each of dozens of steps.
