@@ -190,6 +190,48 @@ def test_sparse_quotes_lose_their_copies_and_become_history_in_one_shuffle(spark
     assert count <= sum(shuffled) < 5.5 * count
 
 
+@pytest.mark.parametrize(("rows_per_task", "scans"), [(2_000, 4), (500_000, 5)])
+def test_the_history_is_not_read_or_reduced_once_per_horizon(spark, configure, output, rows_per_task, scans):
+    configure(TASK_ROWS_SETTING, rows_per_task)
+    count = 20_000
+    even_quotes(spark, count, gap_s=10).write.parquet(output)
+    quotes = spark.read.parquet(output)
+    assert sum(task_metrics(spark, lambda: horizon_returns(quotes).toArrow(), "inputRecords")) <= scans * count
+    # Quotes and points are fetched for the seeds and for the sweep, which then sorts a quote and three points.
+    assert sum(task_metrics(spark, lambda: horizon_returns(quotes).toArrow(), "shuffleReadRecords")) < 8.5 * count
+
+
+def test_more_lookbacks_get_smaller_tasks(spark, configure):
+    configure(TASK_ROWS_SETTING, 3_000)
+    assert most_rows_in_a_task(in_stretches(even_quotes(spark, 30_000, gap_s=60), lookbacks=3)) < 1_500
+
+
+def test_lookbacks_of_equal_length_keep_their_own_tolerances(spark):
+    quotes = frame(spark, "price_quotes", [(1, at(5), "a", "usd", 1.0), (2, at(60), "a", "usd", 2.0)])
+    found = lookback_price(quotes, quotes, {"tight": 60, "loose": 60}, {"tight": 1, "loose": 10})
+    assert tuples(found, "seq", "tight_seq", "loose_seq") == [(1, None, None), (2, None, 1)]
+
+
+@pytest.mark.parametrize("rows_per_task", [3, 500_000])
+def test_horizons_with_missing_values_copies_and_no_rows(spark, configure, rows_per_task):
+    configure(TASK_ROWS_SETTING, rows_per_task)
+    expected = [
+        (1, at(), "a", "usd", 1.0, None, None, None),
+        (2, at(hours=48), "a", "usd", 2.0, None, None, None),
+        (3, at(hours=71), "a", "usd", 4.0, None, 1.0, 3.0),
+        (4, at(hours=72), "a", "usd", 8.0, 1.0, 3.0, 7.0),
+        (4, at(hours=73), "a", "usd", 4.0, -0.5, None, None),
+        (5, None, "a", "usd", 9.0, None, None, None),
+        (6, at(), None, "usd", 2.0, None, None, None),
+        (7, at(hours=1), None, "usd", 3.0, 0.5, None, None),
+        (8, at(hours=1), "usd", None, 5.0, None, None, None),
+    ]
+    unusable = [(0, at(), "a", "usd", price) for price in (None, 0.0, -1.0, float("nan"), float("inf"))]
+    quotes = frame(spark, "price_quotes", [row[:5] for row in expected] * 2 + unusable)
+    assert_rows(tuples(horizon_returns(quotes)), expected)
+    assert tuples(horizon_returns(frame(spark, "price_quotes", []))) == []
+
+
 def test_a_long_series_gets_more_tasks_than_the_shuffle_is_wide(spark, configure):
     configure(TASK_ROWS_SETTING, 2_000)
     counted = running.with_running(even_quotes(spark, 100_000, 1), ["asset"], ORDER, {"n": running.count_so_far()})

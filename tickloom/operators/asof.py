Reduce the history once for all horizons in multi_horizon_returns

Symptom: multi_horizon_returns scanned the quotes seven times, and every horizon added a scan and two more reductions of the history.
Evidence: asof_join had one union branch per lag. Each drew its own sample from the table, and each was fetched and sorted again for the seeds and for the sweep. 3,015,000 quotes cost 21,105,000 rows read and 12 sort aggregates.
Fix: One pass over the points now yields them at every lag. The sample goes by a point's unmoved time, so it still reaches the scan, and in_stretches sizes its tasks for the number of lookbacks.
Effect: at 1 GB of input CPU 1726 -> 1305 s, shuffle 3.77 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.37 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 202 -> 151 MB; at 6 GB of input CPU 7015 -> 5535 s, shuffle 22.55 -> 21.61 GB, spill 0.00 -> 0.00 GB, read 34.22 -> 20.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1653 -> 1319 s, shuffle 3.77 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.37 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 202 -> 151 MB.

@@ -35,21 +35,27 @@ def asof_join(
 
     ``lags_s`` names several matches instead, each for the time that many seconds before ``at``. The points
     are moved forward by each lag, so a row is shuffled once and meets all of its matches in one place.
+    One pass over the points serves all lags.
     """
     lags_s = lags_s or {"match": 0}
     fields = points.drop("at", *keys).columns
     met_first = F.lit(AFTER_TIES if forward else BEFORE_TIES)
-    line = rows.withColumns({"_at": at, "_tie": among_ties(rows), "_is_probe": F.lit(True)})
-    nearest, matches = {}, []
+    values, matches = {}, []
     for match, lag in lags_s.items():
         carried = {name: f"_{match}_{name}" for name in fields}
-        marks = points.withColumnsRenamed({**carried, "at": "_at"})
-        moved = marks.withColumns({"_at": add_seconds("_at", lag), "_tie": met_first})
-        # Unlike a generator, a union lets the sample that places the slices be drawn before any shuffle.
-        line = line.unionByName(moved, allowMissingColumns=True)
-        nearest |= {column: Running(last_present, F.col(column), backward=forward) for column in carried.values()}
+        values |= {column: F.when(F.col("_lag") == lag, F.col(name)) for name, column in carried.items()}
         matches.append(F.struct(*(F.col(column).alias(name) for name, column in carried.items())).alias(match))
-    swept = with_running(line, keys, ["_at"], nearest, tie_break="_tie")
+    lags = sorted(set(lags_s.values()))
+    marks = (
+        points.withColumn("_lag", F.explode(F.lit(lags)) if len(lags) > 1 else F.lit(lags[0]))
+        .withColumns({**values, "_at": add_seconds("at", F.col("_lag")), "_unmoved": F.col("at"), "_tie": met_first})
+        .drop("at", "_lag", *fields)
+    )
+    probes = rows.withColumns({"_at": at, "_unmoved": at, "_tie": among_ties(rows), "_is_probe": F.lit(True)})
+    line = probes.unionByName(marks, allowMissingColumns=True)
+    nearest = {column: Running(last_present, F.col(column), backward=forward) for column in values}
+    # A sample that doesn't depend on the lag is drawn at the scan, before any shuffle that makes the points.
+    swept = with_running(line, keys, ["_at"], nearest, tie_break="_tie", sample_by=["_unmoved", "_tie"])
     return swept.where("_is_probe").select(*rows.columns, *matches)
 
 
@@ -91,18 +97,20 @@ def lookback_price(
     return matched.select(*quotes.columns, *found)
 
 
-def in_stretches(quotes: DataFrame) -> DataFrame:
+def in_stretches(quotes: DataFrame, lookbacks: int = 1) -> DataFrame:
     """Lay out quotes that are their own history, and add ``_stretch``, the number of a period of some minutes.
 
     A large table is shuffled by pair and stretch, into tasks that fit in memory. Dropping copies, while
     ``_stretch`` is still there, and reducing the history in :func:`lookback_price` then need no shuffle of their
     own. If a burst would crowd one task, the rows stay where they are, and both steps combine them map-side.
+
+    A task hands on each of its points once per lookback, so more ``lookbacks`` get more and smaller tasks.
     """
     most = rows_per_task(quotes)
     share = min(1.0, _SAMPLES_PER_TASK / most)
     sizes = quotes.sample(share, seed=0).groupBy(*PAIR, _stretch()).agg((F.count("*") / share).alias("size"))
     count, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
-    if largest <= most and (tasks := sorting_tasks(quotes, count)):
+    if largest <= most and (tasks := sorting_tasks(quotes, count * lookbacks)):
         quotes = quotes.repartition(tasks, *PAIR, _stretch())
     return quotes.withColumn("_stretch", _stretch())
 

@@ -68,16 +68,18 @@ def with_running(
     columns: Mapping[str, Running],
     slice_no: Column | None = None,
     tie_break: str | None = None,
+    sample_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add running ``columns`` to each series of ``keys``.
 
     ``slice_no`` must never fall along ``order``. By default the slices are measured, and ``order`` must begin
     with a timestamp. ``tie_break`` orders tied rows further, so that a slice can end between them. With
-    :func:`last_present`, at most one of the tied rows may have a value.
+    :func:`last_present`, at most one of the tied rows may have a value. For ``sample_by``, see
+    :func:`slices_and_tasks`.
     """
     full_order = [*order, tie_break] if tie_break else order
     if slice_no is None:
-        placed, tasks = slices_and_tasks(rows, keys, full_order)
+        placed, tasks = slices_and_tasks(rows, keys, full_order, sample_by=sample_by)
     else:
         placed, tasks = rows.withColumn("_slice", slice_no), None
     values = {name: running.value for name, running in columns.items()}

@@ -56,9 +56,16 @@ def with_slices(
 
 
 def slices_and_tasks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_width_s: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    max_width_s: int | None = None,
+    sample_by: Sequence[str] = (),
 ) -> tuple[DataFrame, int | None]:
-    """The result of :func:`with_slices`, and the :func:`sorting_tasks` for it as measured on the same sample."""
+    """The result of :func:`with_slices`, and the :func:`sorting_tasks` for it as measured on the same sample.
+
+    The sample is drawn by a hash of ``keys`` and ``order``, or of ``keys`` and ``sample_by`` if that is given.
+    """
     settings = rows.sparkSession.conf
     if fixed_width := settings.get(SLICE_SETTING, None):
         width_s = min(int(fixed_width), max_width_s or int(fixed_width))
@@ -67,7 +74,7 @@ def slices_and_tasks(
     leading = list(takewhile(lambda name: types[name] in _WHOLE_TYPES, order))
     numbers = (F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("long") for name in leading)
     place = F.array(F.xxhash64(F.lit(0), *keys), *(F.coalesce(number, F.lit(_LEAST_LONG)) for number in numbers))
-    sample, share = _sampled_places(rows, place, F.xxhash64(*keys, *leading))
+    sample, share = _sampled_places(rows, place, F.xxhash64(*keys, *(sample_by or leading)))
     tasks = sorting_tasks(rows, len(sample) / share)
     wanted = _SLICES_PER_PARTITION * max(tasks or 0, int(settings.get("spark.sql.shuffle.partitions")))
     halvings = max(1, min(wanted, len(sample) // _SAMPLES_PER_SLICE)).bit_length() - 1

@@ -33,7 +33,7 @@ def horizon_returns(quotes: DataFrame, hours: Sequence[int] = (1, 24, 72)) -> Da
     """
     lookbacks = {f"ref_{h}h": h * clock.HOUR for h in hours}
     tolerances = {ref: lookback // HOURS_PER_DAY for ref, lookback in lookbacks.items()}
-    history = asof.in_stretches(usable(quotes))
+    history = asof.in_stretches(usable(quotes), len(lookbacks))
     matched = asof.lookback_price(clean(history).drop("_stretch"), history, lookbacks, tolerances)
     returns = (price_performance(F.col("price"), F.col(f"ref_{h}h_price")).alias(f"return_{h}h") for h in hours)
     return matched.select(*quotes.columns, *returns)
