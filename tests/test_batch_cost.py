@@ -6,9 +6,10 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import at, deliver, frame, tuples
+from tests.support import at, deliver, frame, task_metrics, tuples
 from tickloom.sources import folders
 from tickloom.sources.files import Location, count_numbered
 from tickloom.sources.keyed_table import KeyedTable, read_output
@@ -30,6 +31,12 @@ def rewritten_hours(spark, start, table, deliveries, folder, result):
     return sorted(re.search("hour=(.*?)/", name)[1] for name in files[1] - files[0])
 
 
+def stream_changes(spark, folder, rows):
+    """Deliver more quotes, and run the stream of their changes until it has taken them."""
+    stream = stream_files(spark, deliver(folder / "input", "price_quotes", rows), TABLES["price_quotes"])
+    quotes.start_changes(stream, str(folder)).awaitTermination()
+
+
 def test_a_lookup_opens_only_the_batches_and_reads_only_the_minutes_of_its_rows(spark, output):
     def rows(minutes):
         return frame(spark, "seq long, ts timestamp", [(minute, at(minutes=minute)) for minute in minutes])
@@ -46,6 +53,42 @@ def test_a_lookup_opens_only_the_batches_and_reads_only_the_minutes_of_its_rows(
     assert log.read().count() == spark.read.parquet(output).count() == 14_401
 
 
+def test_a_log_notes_the_periods_of_just_the_rows_that_it_added(spark, output):
+    def append(batch_id, *minutes):
+        log = BatchLog(spark, output, "ts")
+        rows = frame(spark, "seq long, ts timestamp", [(minute, at(minutes=minute)) for minute in minutes])
+        added = log.append_unseen(rows, ["seq"], batch_id)
+        assert log.periods(batch_id) == periods_of(added, "ts")
+        return tuples(added, "seq")
+
+    assert append(0, 1, 1, 2_000) == [(1,), (2_000,)]
+    assert append(1, 1, 60) == append(1, 1, 60) == [(60,)]
+    assert append(2, 60) == append(3) == []
+
+
+def test_quotes_are_not_read_again_to_learn_their_times(spark, tmp_path):
+    rows = [(minute, at(minutes=minute), "a", "usd", 1.0) for minute in range(5_000)]
+    read = task_metrics(spark, lambda: stream_changes(spark, tmp_path, rows), "inputRecords")
+    # Once to store them, twice for the sample, once as history, and as probes for the seeds and the sweep.
+    assert len(rows) <= sum(read) <= 6 * len(rows)
+
+
+def test_changes_at_the_edges_of_a_period_with_missing_values_copies_and_no_rows(spark, tmp_path):
+    early = [(1, at(), "a", "usd", 1.0), (2, at(3_899), "b", "usd", 0.0), (0, at(), "a", "usd", None)]
+    a_day_on = [(3, at(days=1), "a", "usd", 2.0), (4, at(299.999999, days=1), "b", "usd", 3.0)]
+    nameless = [(5, at(), None, "usd", 2.0), (6, at(days=1), None, "usd", 3.0)]
+    for rows in ([], a_day_on * 2 + nameless, a_day_on, early):
+        stream_changes(spark, tmp_path, rows)
+    changes = quotes.read_changes(spark, str(tmp_path))
+    assert tuples(changes, "seq", "ref_seq", "performance") == [(3, 1, 1.0), (4, 2, None), (6, 5, 0.5)]
+
+
+def test_a_quote_without_a_time_stops_the_stream_instead_of_getting_lost(spark, tmp_path):
+    with pytest.raises(StreamingQueryException):
+        stream_changes(spark, tmp_path, [(1, at(), "a", "usd", 1.0), (2, None, "a", "usd", 1.0)])
+    assert not (tmp_path / "history" / "batch_id=0").exists()
+
+
 def test_late_quotes_rewrite_only_their_own_hours_of_the_candles(spark, tmp_path):
     week = [(hour, at(hours=hour), "a", "usd", 1.0) for hour in range(0, HOURS, 6)]
     few = [(1_000, at(hours=HOURS), "a", "usd", 2.0), (1_001, at(1, hours=HOURS - 30), "a", "usd", 3.0), week[0]]

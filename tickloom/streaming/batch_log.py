@@ -15,7 +15,7 @@ from functools import reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,6 +43,13 @@ def shifted(periods: Collection[int], least_s: int, most_s: int) -> set[int]:
     return {period + step for period in periods for step in steps}
 
 
+def ends_of(spark: SparkSession, periods: Collection[int], time: str) -> DataFrame:
+    """The ``time`` at which the first of the periods begins and the last one ends; no rows without a period."""
+    edges = F.lit([min(periods), max(periods) + 1] if periods else []).cast("array<long>")
+    times = F.transform(edges, lambda edge: F.timestamp_seconds(edge * PERIOD_S))
+    return spark.range(1, numPartitions=1).select(F.explode(times).alias(time))
+
+
 class BatchLog:
     """The rows of a stream's batches so far, by their ``time``. Every batch must be appended, from 0 on.
 
@@ -61,8 +68,15 @@ class BatchLog:
         self._notes = {span: self._note(span) for span in spans}
         return read_folders(like.sparkSession, self._folders(spans, periods), like.schema).where(self._within(periods))
 
-    def append(self, rows: DataFrame, periods: Collection[int], batch_id: int) -> DataFrame:
-        """Log a batch's rows, which fall in ``periods``, and return them read back. A replay adds nothing."""
+    def periods(self, batch_id: int) -> set[int]:
+        """The periods of a logged batch, without reading its rows."""
+        return set(self._note(range(batch_id, batch_id + 1))["periods"])
+
+    def append(self, rows: DataFrame, periods: Collection[int] | None, batch_id: int) -> DataFrame:
+        """Log a batch's rows, which fall in ``periods``, and return them read back. A replay adds nothing.
+
+        If ``periods`` is ``None``, they are gathered while the rows are written.
+        """
         own = range(batch_id, batch_id + 1)
         self._write(own, rows, periods)
         for shorter, length in pairwise(_SPAN_LENGTHS):
@@ -75,10 +89,11 @@ class BatchLog:
 
     def append_unseen(self, batch: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Log and return the rows that no earlier batch had. Rows with equal ``keys`` must be copies."""
-        periods, unseen = periods_of(batch, self._time), batch.distinct()
+        unseen = batch.distinct()
         if batch_id:
+            periods = periods_of(batch, self._time)
             unseen = not_yet_in(self.earlier(batch.select(*keys, self._time), periods, batch_id), unseen, keys)
-        return self.append(unseen, periods, batch_id)
+        return self.append(unseen, None, batch_id)
 
     def read(self) -> DataFrame:
         """All batches so far, compacted."""
@@ -91,13 +106,17 @@ class BatchLog:
         rows = read_folders(self._spark, self._folders(spans), StructType.fromJson(self._note(spans[0])["schema"]))
         return self._compact(rows) if self._compact else rows
 
-    def _write(self, span: range, rows: DataFrame, periods: Collection[int]) -> None:
+    def _write(self, span: range, rows: DataFrame, periods: Collection[int] | None) -> None:
         target = self._location(span)
         if not target.exists():
-            draft = target.draft()
-            in_order = gather_by_day(rows, self._time).sortWithinPartitions("day", self._time)
-            in_order.write.partitionBy("day").parquet(draft.path)
-            note = {"schema": rows.schema.jsonValue(), "periods": sorted(periods), "days": draft.names()}
+            draft, dated, written = target.draft(), gather_by_day(rows, self._time), Observation()
+            if periods is None:
+                # A row in no period would never be read back.
+                period = F.coalesce(period_index(self._time, PERIOD_S), F.raise_error(f"A row has no {self._time}"))
+                dated = dated.observe(written, F.collect_set(period).alias("periods"))
+            dated.sortWithinPartitions("day", self._time).write.partitionBy("day").parquet(draft.path)
+            held = written.get["periods"] if periods is None else periods
+            note = {"schema": rows.schema.jsonValue(), "periods": sorted(held), "days": draft.names()}
             (draft / _NOTE).create_text(json.dumps(note))
             draft.publish_as(target)
 

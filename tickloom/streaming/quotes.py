@@ -15,7 +15,7 @@ from tickloom.sources.folders import write_batch
 from tickloom.sources.keyed_table import KeyedTable, read_output
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import stream_table
-from tickloom.streaming.batch_log import BatchLog, periods_of, shifted
+from tickloom.streaming.batch_log import BatchLog, ends_of, periods_of, shifted
 from tickloom.streaming.runner import AVAILABLE_NOW, start_batches, start_distinct_batches
 
 
@@ -30,12 +30,15 @@ def start_changes(quotes: DataFrame, output: str, trigger: str = AVAILABLE_NOW)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         fresh = history.append_unseen(batch, ["seq"], batch_id)
-        a_day_on = shifted(periods_of(fresh, "ts"), DAY - HOUR, DAY + 1)
+        fresh_periods = history.periods(batch_id)
+        a_day_on = shifted(fresh_periods, DAY - HOUR, DAY + 1)
         affected = _looking_back_to(history.earlier(fresh, a_day_on, batch_id), fresh)
         probes = fresh.withColumn("revised", F.lit(False)).unionByName(affected.withColumn("revised", F.lit(True)))
-        a_day_back = shifted(periods_of(probes, "ts"), -DAY - 1, HOUR - DAY)
+        probe_periods = fresh_periods | periods_of(affected, "ts")
+        a_day_back = shifted(probe_periods, -DAY - 1, HOUR - DAY)
         known = history.earlier(fresh, a_day_back, batch_id).unionByName(fresh)
-        matched = lookback_price(probes, within_lookback(known, probes)).where(F.col("ref_seq").isNotNull())
+        in_reach = within_lookback(known, ends_of(batch.sparkSession, probe_periods, "ts"))
+        matched = lookback_price(probes, in_reach).where(F.col("ref_seq").isNotNull())
         write_batch(with_changes(matched.drop("ref_ts")), f"{output}/changes", batch_id)
 
     return start_batches(quotes.where(F.col("price").isNotNull()), revise, output, trigger)
