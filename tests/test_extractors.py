@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests import payloads
-from tests.support import assert_same_table, at, frame, input_table, records, stated, strict_json, tuples
+from tests.support import assert_same_table, at, frame, input_table, records, stated, strict_json, task_metrics, tuples
 from tickloom.catalog import named_queries
 from tickloom.operators import feed
 from tickloom.operators.markup import html_elements
@@ -132,6 +132,39 @@ def test_a_second_extraction_completes_the_first(spark, odd_dir, output):
     assert_same_table(extract_sources(*inputs, output), stated("extract_all_sources", odd_dir))
 
 
+def extract_rows(spark, output, lists=(), responses=(), pages=(), frames=()):
+    tables = {"btc_list_responses": lists, "btc_tx_responses": responses, "eth_pages": pages, "feed_frames": frames}
+    return tuples(extract_sources(*(frame(spark, name, rows) for name, rows in tables.items()), output))
+
+
+def test_the_report_reads_neither_the_frames_nor_the_new_records_again(spark, tmp_path, output):
+    count = 2_000
+    frame(spark, "feed_frames", [(i, 0, at(i), '{"a": 1}') for i in range(count)]).write.parquet(f"{tmp_path}/frames")
+    others = [frame(spark, name, []) for name in ("btc_list_responses", "btc_tx_responses", "eth_pages")]
+    frames = spark.read.parquet(f"{tmp_path}/frames")
+    read = task_metrics(spark, lambda: extract_sources(*others, frames, output).collect(), "inputRecords")
+    assert count <= sum(read) < 1.1 * count
+
+
+def test_the_report_counts_the_dates_that_a_rerun_keeps_but_not_those_that_it_empties(spark, output):
+    first = [(day, 0, at(days=day), '{"a": 1, "b": 2}') for day in range(3)]
+    assert ("feed", 3, 0, 6, 0) in extract_rows(spark, output, frames=first)
+    second = [(0, 0, at(), '{"a": 1}'), (1, 0, at(days=1), None)]
+    assert ("feed", 2, 1, 3, 0) in extract_rows(spark, output, frames=second)
+    assert tuples(read_output(spark, f"{output}/feed"), "frame_id") == [(0,), (2,), (2,)]
+
+
+def test_the_report_counts_empty_documents_repeated_ids_and_missing_values(spark, output):
+    lists = [(1, at(), 200, "[]"), (1, at(), 200, "[]"), (2, at(), None, None)]
+    pages = [(1, "url", at(), 200, payloads.explorer_page([])), (1, "url", at(), 200, None)]
+    frames = [(1, 0, at(), '{"a": 1}'), (1, 0, at(), '{"b": 1}'), (None, 0, None, '{"c": 1}'), (2, 0, at(), "{}")]
+    assert extract_rows(spark, output, lists=lists, pages=pages, frames=frames * 2) == [
+        ("bitcoin", 3, 1, 0, 0),
+        ("ethereum", 2, 1, 0, 0),
+        ("feed", 3, 0, 3, 0),
+    ]
+
+
 @pytest.mark.parametrize("query", ["feed_sections", "stream_feed_sections"])
 def test_sections_parse_back_to_the_members_of_their_frame(spark, data_dir, query):
     expected = []

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import bitcoin, ethereum, feed
 from tickloom.plans.bitcoin.extract import listed_transactions, resolve_lists
 from tickloom.session import side_by_side
-from tickloom.sources.folders import replace_days
+from tickloom.sources.folders import replace_days_and_count
 from tickloom.sources.keyed_table import read_output
 from tickloom.sources.quarantine import quarantine_path, replace_quarantine
 from tickloom.sources.scratch import cached, scratch_folder
@@ -36,25 +37,28 @@ def extract_sources(
             "feed": (feed.sections(parsed), frames, "received_at"),
         }
         writes = (
-            partial(replace_days, accepted, f"{output}/{name}", time, source.select(time))
+            partial(replace_days_and_count, accepted, f"{output}/{name}", time, source.select(time))
             for name, (accepted, source, time) in tables.items()
         )
         records = dict(zip(tables, side_by_side(spark, writes)))
         rejected = [bitcoin.rejected_entries(resolved), ethereum.rejected_rows(rows), feed.rejected_frames(parsed)]
         times = lists.select("fetched_at").union(pages.select("fetched_at")).union(frames.select("received_at"))
         replace_quarantine(reduce(DataFrame.union, rejected), output, times)
-    documents = {"bitcoin": lists, "ethereum": pages, "feed": frames.select("frame_id").distinct()}
-    return _report(documents, records, read_output(spark, quarantine_path(output)))
+        documents = {"bitcoin": lists, "ethereum": pages, "feed": parsed.select("frame_id").distinct()}
+        report = _report(documents, records, read_output(spark, quarantine_path(output)))
+        # Its row per source is computed here, while the parsed frames are still at hand.
+        return spark.createDataFrame(report.toArrow())
 
 
-def _report(documents: dict[str, DataFrame], records: dict[str, DataFrame], quarantine: DataFrame) -> DataFrame:
-    def counted(name: str, tables: dict[str, DataFrame]) -> list[DataFrame]:
-        return [rows.agg(F.lit(source).alias("source"), F.count("*").alias(name)) for source, rows in tables.items()]
-
-    refused = quarantine.groupBy("source").agg(
-        F.count_if(F.isnull("position")).alias("unreadable"), F.count("position").alias("rejected")
+def _report(documents: dict[str, DataFrame], records: dict[str, int], quarantine: DataFrame) -> DataFrame:
+    given = [rows.select(F.lit(source), F.lit(1)).toDF("source", "documents") for source, rows in documents.items()]
+    stored = pa.table({"source": list(records), "records": list(records.values())})
+    refused = quarantine.select(
+        "source",
+        F.isnull("position").cast("int").alias("unreadable"),
+        F.isnotnull("position").cast("int").alias("rejected"),
     )
-    parts = [refused, *counted("documents", documents), *counted("records", records)]
+    parts = [*given, quarantine.sparkSession.createDataFrame(stored), refused]
     counts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     names = ("documents", "unreadable", "records", "rejected")
     return counts.groupBy("source").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))

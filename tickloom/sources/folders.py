@@ -53,14 +53,21 @@ def replace_days(
     covering: DataFrame | None = None,
     within: Sequence[str] = (),
     order: Sequence[str] = (),
+    tally: Observation | None = None,
 ) -> DataFrame:
     """Store ``rows`` by the UTC date of ``time``, replacing just those dates; return the table.
 
     ``covering`` has the times of the input that the rows were made from. Its dates are replaced too, so one
     that now yields no rows is emptied. ``within`` names whole-number columns whose folders come before the date.
+    ``tally`` gets the ``days`` that were written and the number of their ``rows``.
     """
     spark, layout = rows.sparkSession, [*within, "day"]
-    dated = gather_by_day(rows, time, within).sortWithinPartitions(*layout, *order)
+    dated = gather_by_day(rows, time, within)
+    if tally is not None:
+        # Counted after the last shuffle, where a task that runs again adds nothing twice.
+        days = F.collect_set("day").cast("array<string>")
+        dated = dated.observe(tally, days.alias("days"), F.count("day").alias("rows"))
+    dated = dated.sortWithinPartitions(*layout, *order)
     stale = set() if covering is None else _covered_folders(Location(spark, path), len(layout), covering)
     written = Observation()
     if stale:
@@ -72,6 +79,15 @@ def replace_days(
     return read_folders(spark, [path], dated.schema).select(*rows.columns)
 
 
+def replace_days_and_count(rows: DataFrame, path: str, time: str, covering: DataFrame | None = None) -> int:
+    """:func:`replace_days`, giving the number of rows in the table. The dates just written are not read back."""
+    spark, tally = rows.sparkSession, Observation()
+    table = replace_days(rows, path, time, covering, tally=tally)
+    written = {f"day={day}" for day in tally.get["days"]}
+    others = [f"{path}/{name}" for name in Location(spark, path).names() if name not in written]
+    return tally.get["rows"] + (read_folders(spark, others, table.schema).count() if others else 0)
+
+
 def not_yet_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys the much larger table ``stored`` lacks."""
     return rows.join(_shared_keys(stored, rows, keys), list(keys), "left_anti").select(*rows.columns)
